@@ -1,0 +1,84 @@
+"""Name vectors from a pretrained sentence model in ONNX format. Needs ``onnxruntime`` and ``tokenizers``."""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkFiles, TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkwright.kernels.arrays import to_lists
+from linkwright.kernels.trigrams import unit_rows
+from linkwright.sources import files
+
+MODEL_FILE = "model.onnx"
+TOKENIZER_FILE = "tokenizer.json"
+
+BATCH_SIZE = 512
+WINDOW_TOKENS = 128
+
+
+def _load(folder: str, window: int) -> Callable[[list[str]], np.ndarray]:
+    """A function from texts to the sums of their token states, run on the task's GPU if it has one."""
+    import onnxruntime
+    from tokenizers import Tokenizer
+
+    task = TaskContext.get()
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = task.cpus()
+    providers = ["CPUExecutionProvider"]
+    if gpu := task.resources().get("gpu"):
+        providers.insert(0, ("CUDAExecutionProvider", {"device_id": int(gpu.addresses[0])}))
+    model = onnxruntime.InferenceSession(f"{folder}/{MODEL_FILE}", options, providers)
+    tokenizer = Tokenizer.from_file(f"{folder}/{TOKENIZER_FILE}")
+    tokenizer.enable_truncation(window)
+    tokenizer.no_padding()
+
+    def encode(texts: list[str]) -> np.ndarray:
+        windows = [
+            (row, part.ids)
+            for row, encoded in enumerate(tokenizer.encode_batch(texts))
+            for part in (encoded, *encoded.overflowing)
+        ]
+        lengths = np.array([len(ids) for _, ids in windows])
+        mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
+        tokens = np.zeros(mask.shape, np.int64)
+        tokens[mask] = [token for _, ids in windows for token in ids]
+        inputs = {"input_ids": tokens, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(tokens)}
+        states = model.run(None, {wanted.name: inputs[wanted.name] for wanted in model.get_inputs()})[0]
+        sums = np.zeros((len(texts), states.shape[2]))
+        np.add.at(sums, [row for row, _ in windows], states.sum(axis=1, dtype=np.float64, where=mask[:, :, None]))
+        return sums
+
+    return encode
+
+
+def embed_with_sentence_model(
+    records: DataFrame, model_dir: str, batch_size: int = BATCH_SIZE, window: int = WINDOW_TOKENS
+) -> DataFrame:
+    """Add ``embedding``: the mean token state of the raw name (null as empty), scaled to length 1.
+
+    ``model_dir`` holds the model, whose first output is the token states, and its tokenizer. Each task
+    loads them once. Equal names in a batch are encoded once, names of similar length go to the model
+    together, and a name longer than the model's ``window`` is read whole, window by window.
+    """
+    spark = records.sparkSession
+    model_dir = model_dir.rstrip("/")
+    files.require(spark, f"{model_dir}/{MODEL_FILE}", f"{model_dir}/{TOKENIZER_FILE}")
+    spark.sparkContext.addFile(model_dir, recursive=True)
+
+    @F.arrow_udf("array<double>")
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = _load(SparkFiles.get(posixpath.basename(model_dir)), window)
+        for names in batches:
+            distinct = sorted(pc.unique(names).to_pylist(), key=len)
+            sums = np.vstack([encode(distinct[start : start + batch_size]) for start in range(0, len(distinct), batch_size)])
+            vectors = to_lists(unit_rows(sums)[0].ravel(), sums.shape[1])
+            yield vectors.take(pc.index_in(names, pa.array(distinct)))
+
+    return records.withColumn("embedding", embed(F.coalesce("business_name", F.lit(""))))
