@@ -2,34 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from linkwright.functions.text import is_ascii
-from linkwright.kernels import strings
+from linkwright.kernels.arrays import in_larger_batches
+from linkwright.kernels.strings import compare_strings
 
-_jaro_winkler = F.arrow_udf(strings.jaro_winkler, DoubleType())
-_byte_edit_distance = F.arrow_udf(strings.edit_distance, DoubleType())
 
+class Comparison(NamedTuple):
+    """Two string columns, and the field name for each wanted measure: 'jaro_winkler' or 'distance'."""
 
-def jaro_winkler(left: Column | str, right: Column | str) -> Column:
-    """Jaro-Winkler similarity over UTF-8 bytes; 0 when no byte matches, even for two empty strings."""
-    return _jaro_winkler(left, right)
+    left: str
+    right: str
+    fields: dict[str, str]
 
 
-def edit_similarity(left: Column | str, right: Column | str, unit: str = "byte") -> Column:
-    """One minus the Levenshtein distance over the longer length in code points.
+def compare_bytes(comparisons: Sequence[Comparison]) -> Column:
+    """A struct of Jaro-Winkler similarities and Levenshtein distances over UTF-8 bytes.
 
-    With ``unit="byte"`` the distance counts UTF-8 bytes, so the result can be negative outside
-    ASCII; with ``unit="char"`` it counts code points. Spark's ``levenshtein`` knows only code points
-    and fills the whole distance matrix, so it is used just where the two units differ.
+    Jaro-Winkler is 0 when no byte matches, even for two empty strings. All comparisons share one trip
+    to Python. Spark has no Jaro-Winkler, and its ``levenshtein`` knows only code points.
     """
-    if unit not in ("byte", "char"):
-        raise ValueError(f"unit must be 'byte' or 'char', not {unit!r}")
-    distance = _byte_edit_distance(left, right)
-    if unit == "char":
-        distance = F.when(is_ascii(left) & is_ascii(right), distance).otherwise(F.levenshtein(left, right))
+    measures = [tuple(comparison.fields) for comparison in comparisons]
+    names = [name for comparison in comparisons for name in comparison.fields.values()]
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in in_larger_batches(batches):
+            texts = batch.flatten()
+            results = map(compare_strings, texts[::2], texts[1::2], measures)
+            yield pa.StructArray.from_arrays([column for result in results for column in result], names)
+
+    columns = [column for comparison in comparisons for column in (comparison.left, comparison.right)]
+    return compare(F.struct(*(F.col(column).alias(f"text{place}") for place, column in enumerate(columns))))
+
+
+def character_distance(left: str, right: str, byte_distance: str) -> Column:
+    """Levenshtein distance over code points. For ASCII text it is the distance over bytes."""
+    return F.when(is_ascii(left) & is_ascii(right), F.col(byte_distance)).otherwise(F.levenshtein(left, right))
+
+
+def edit_similarity(left: str, right: str, distance: Column) -> Column:
+    """One minus the distance over the longer length in code points; a distance in bytes can make it negative."""
     return 1.0 - distance / F.greatest(F.length(left), F.length(right), F.lit(1))
 
 
@@ -40,7 +59,7 @@ def shared_count(left: Column | str, right: Column | str) -> Column:
 
 def jaccard(shared: str, left_size: str, right_size: str) -> Column:
     """Jaccard similarity from set sizes; 0 for two empty sets."""
-    return F.col(shared) / F.greatest(F.col(left_size) + F.col(right_size) - F.col(shared), F.lit(1))
+    return F.expr(f"{shared} / greatest({left_size} + {right_size} - {shared}, 1)")
 
 
 def dot_product(left: Column | str, right: Column | str) -> Column:

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+LARGE_BATCH_BYTES = 32 << 20
+
+
+def in_larger_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Join batches up to about ``LARGE_BATCH_BYTES``, so that rare, slow cases are worked on together."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= LARGE_BATCH_BYTES:
+            yield pa.concat_arrays(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run starts when runs of these lengths lie end to end."""

@@ -6,9 +6,11 @@ of the values of the boxes that hold it. Null features are NaN here.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 from math import factorial
+from operator import and_, iand
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,8 @@ import numpy as np
 MASK_BITS = 64
 MASKS_PER_GROUP = 32
 
-# Row, leaf and feature combinations tested at a time when sharing out scores.
+# Rows scored at a time, and row, leaf and feature combinations tested at a time for Shapley values.
+ROWS_PER_STEP = 1024
 TESTS_PER_STEP = 1 << 20
 
 
@@ -30,48 +33,69 @@ class Leaves(NamedTuple):
     values: np.ndarray
 
 
+def _bounds(leaves: Leaves, feature: int) -> np.ndarray:
+    """The sorted upper ends of a feature's stretches. NaN sorts beyond them, into a stretch of its own."""
+    return np.unique(np.concatenate([leaves.above[..., feature], leaves.up_to[..., feature], [np.inf]], axis=None))
+
+
 def _as_masks(holds: np.ndarray) -> np.ndarray:
     return np.packbits(np.ascontiguousarray(holds), axis=-1, bitorder="little").view(np.uint64)[..., 0]
 
 
-class MaskTables:
-    """Per feature, which leaves each stretch between split values leaves possible; null is the last."""
+class _MaskGroup:
+    """For some rows of leaves and each feature: the leaves that each stretch between split values allows."""
 
-    def __init__(self, leaves: Leaves):
+    def __init__(self, leaves: Leaves, all_bounds: list[np.ndarray]):
         self.values = np.pad(leaves.values, ((0, 0), (0, 1))).ravel()
         self.rows = np.arange(len(leaves.values)) * (MASK_BITS + 1)
-        self.bounds, self.masks = [], []
-        for above, up_to, holds_null in zip(*(np.moveaxis(side, -1, 0) for side in leaves[:3])):
-            bounds = np.unique(np.concatenate([above, up_to, [np.inf]], axis=None))
-            inside = (bounds[:, None, None] > above) & (bounds[:, None, None] <= up_to)
-            self.bounds.append(bounds)
-            self.masks.append(_as_masks(np.concatenate([inside, holds_null[None]])))
-
-    def _total(self, reached: np.ndarray) -> np.ndarray:
+        self.stretches, self.masks = [], []
+        for feature, model_bounds in enumerate(all_bounds):
+            bounds = _bounds(leaves, feature)[:, None, None]
+            inside = (bounds > leaves.above[..., feature]) & (bounds <= leaves.up_to[..., feature])
+            self.masks.append(_as_masks(np.concatenate([inside, leaves.holds_null[None, ..., feature]])))
+            self.stretches.append(bounds.ravel().searchsorted(np.append(model_bounds, np.nan)).astype(np.uint16))
+
+    def allowed(self, places: list[np.ndarray]) -> Iterator[np.ndarray]:
+        for masks, stretches, place in zip(self.masks, self.stretches, places):
+            yield masks.take(stretches.take(place), axis=0)
+
+    def total(self, reached: np.ndarray) -> np.ndarray:
         return self.values.take(np.bitwise_count(reached - 1) + self.rows).sum(axis=1)
 
-    def log_odds(self, features: np.ndarray, withheld: Sequence[int | None]) -> Iterator[np.ndarray]:
-        """The rows' sums of leaf values, once for each feature to read as null (``None`` for none)."""
-        possible = [
-            masks.take(np.searchsorted(bounds, column), axis=0)
-            for bounds, masks, column in zip(self.bounds, self.masks, features)
-        ]
-        for hidden in withheld:
-            chosen = (self.masks[place][-1] if place == hidden else rows for place, rows in enumerate(possible))
-            yield self._total(np.broadcast_to(reduce(np.bitwise_and, chosen), possible[0].shape))
 
+class Scorer:
+    """Finds all of a row's leaves at once by intersecting one bit mask per feature, without walking a tree."""
 
-def mask_tables(leaves: Leaves) -> list[MaskTables]:
-    starts = range(0, len(leaves.values), MASKS_PER_GROUP)
-    return [MaskTables(Leaves(*(part[start : start + MASKS_PER_GROUP] for part in leaves))) for start in starts]
-
+    def __init__(self, leaves: Leaves):
+        self.bounds = [_bounds(leaves, feature) for feature in range(leaves.above.shape[-1])]
+        self.groups = [
+            _MaskGroup(Leaves(*(part[start : start + MASKS_PER_GROUP] for part in leaves)), self.bounds)
+            for start in range(0, len(leaves.values), MASKS_PER_GROUP)
+        ]
 
-def log_odds(tables: list[MaskTables], features: np.ndarray, withheld: Sequence[int | None] = (None,)) -> np.ndarray:
-    """One row of log-odds for each entry of ``withheld``; ``features`` has one row per feature."""
-    total = np.zeros((len(withheld), features.shape[1]))
-    for group in tables:
-        total += list(group.log_odds(features, withheld))
-    return total
+    def _steps(self, features: np.ndarray) -> Iterator[tuple[slice, _MaskGroup, Iterator[np.ndarray]]]:
+        for start in range(0, features.shape[1], ROWS_PER_STEP):
+            rows = slice(start, start + ROWS_PER_STEP)
+            places = [bounds.searchsorted(values[rows]) for bounds, values in zip(self.bounds, features)]
+            yield from ((rows, group, group.allowed(places)) for group in self.groups)
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        """The log-odds of each column of ``features``, which has one row per feature."""
+        total = np.zeros(features.shape[1])
+        for rows, group, allowed in self._steps(features):
+            total[rows] += group.total(reduce(iand, allowed))
+        return total
+
+    def ablated_log_odds(self, features: np.ndarray) -> np.ndarray:
+        """A row of log-odds as they are, then one for each feature read as null."""
+        totals = np.zeros((len(features) + 1, features.shape[1]))
+        for rows, group, allowed in self._steps(features):
+            allowed, any_leaf = list(allowed), ~np.uint64(0)
+            before = list(accumulate(allowed, and_, initial=any_leaf))
+            after = list(accumulate(reversed(allowed[1:]), and_, initial=any_leaf))[::-1]
+            without = (earlier & masks[-1] & later for earlier, masks, later in zip(before, group.masks, after))
+            totals[:, rows] += [group.total(reached) for reached in (before[-1], *without)]
+        return totals
 
 
 def shapley_values(leaves: Leaves, features: np.ndarray) -> np.ndarray:

@@ -7,15 +7,20 @@ so what it needs from the word before is ready and strings of any length take th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from linkwright.kernels.arrays import spans
+
 WORD = 64
 NO_BYTE = 256
 
+# Pattern words worked on together; keeps the working arrays in cache.
+WORDS_PER_STEP = 16_384
+
 # Winkler's bonus per common leading byte, how many bytes earn it, and the similarity it starts above.
 LEAD_BONUS = 0.1
 LEAD_BYTES = 4
@@ -23,63 +28,63 @@ BONUS_ABOVE = 0.7
 
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(WORD + 1)], np.uint64)
 
+# The words and pairs that take part in a step, the text byte each reads, and where that occurs in the word.
+_Step = tuple[tuple[slice, slice], np.ndarray, np.ndarray]
+
 
 def _lengths(strings: pa.Array) -> np.ndarray:
     return pc.binary_length(strings).to_numpy().astype(np.int64)
 
 
-def _byte_rows(strings: pa.Array, filled: np.ndarray) -> np.ndarray:
-    """A row per string, with its bytes in the ``filled`` places and ``NO_BYTE`` elsewhere."""
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), b"")[0].as_buffer()
-    rows = np.full(filled.shape, NO_BYTE, np.uint16)
-    rows[filled] = np.frombuffer(joined, np.uint8)
-    return rows
+def _bytes(strings: pa.Array) -> np.ndarray:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), b"")
+    return np.frombuffer(joined[0].as_buffer(), np.uint8)
 
 
 class _Pairs:
-    """Pairs of similar size, longest text first. Texts are right-aligned so that all end together."""
+    """Pairs of similar size, longest text first. Shorter texts join later, so that all end together."""
 
     def __init__(self, patterns: pa.Array, texts: pa.Array):
         self.pattern_lengths, self.text_lengths = _lengths(patterns), _lengths(texts)
         self.words = max(-(-self.pattern_lengths.max() // WORD), 1)
-        self.width = max(self.text_lengths[0], 1)
-        self.shape = (self.words, len(texts))
-        self.word = np.arange(self.words)[:, None]
-        self.text_starts = self.width - self.text_lengths
-        self.texts = _byte_rows(texts, np.arange(self.width) >= self.text_starts[:, None])
+        self.shape, self.word = (self.words, len(texts)), np.arange(self.words)[:, None]
+        self.text = np.append(_bytes(texts), NO_BYTE)
+        self.text_starts = np.cumsum(self.text_lengths) - self.text_lengths
+        self.first_step = self.text_lengths[0] - self.text_lengths
+
         distinct = patterns.dictionary_encode()
-        self.pattern_of = distinct.indices.to_numpy()
-        filled = np.arange(self.words * WORD) < _lengths(distinct.dictionary)[:, None]
-        self.patterns = _byte_rows(distinct.dictionary, filled)
-
-    def steps(self) -> Iterator[tuple[int, tuple[slice, slice], np.ndarray]]:
-        """Each step, the words and pairs that take part in it, and where their text byte occurs."""
-        pattern, place = np.nonzero(self.patterns != NO_BYTE)
-        places = np.zeros(len(self.patterns) * self.words * (NO_BYTE + 1), np.uint64)
-        slots = (pattern * self.words + place // WORD) * (NO_BYTE + 1) + self.patterns[pattern, place]
-        np.add.at(places, slots, _LOW_BITS[place % WORD] + 1)
+        self.pattern_of, rows = distinct.indices.to_numpy(), np.arange(len(distinct.dictionary))
+        places, values = spans(rows * self.words * WORD, _lengths(distinct.dictionary)), _bytes(distinct.dictionary)
+        self.patterns = np.zeros((len(rows), self.words * WORD), np.uint8)
+        self.patterns.ravel()[places] = values
+        self.occurrences = np.zeros(len(rows) * self.words * (NO_BYTE + 1), np.uint64)
+        np.add.at(self.occurrences, places // WORD * (NO_BYTE + 1) + values, _LOW_BITS[places % WORD] + 1)
+
+    def steps(self) -> Iterator[_Step]:
+        longest = int(self.text_lengths[0])
         tables = (self.pattern_of * self.words + self.word) * (NO_BYTE + 1)
-        columns = np.full((self.width + 2 * (self.words - 1), self.shape[1]), NO_BYTE, np.uint16)
-        columns[self.words - 1 :][: self.width] = self.texts.T
-        started = np.searchsorted(self.text_starts, np.arange(self.width + self.words - 1), side="right")
+        origins = self.text_starts - self.first_step - self.word
+        started = np.searchsorted(self.first_step, np.arange(longest + self.words - 1), side="right")
         for step, count in enumerate(started.tolist()):
-            live = (slice(max(step - self.width + 1, 0), self.words), slice(count))
-            yield step, live, places.take(tables[live] + columns[step : step + self.words][::-1][live])
+            live = (slice(max(step - longest + 1, 0), self.words), slice(count))
+            at = origins[live] + step
+            if self.words > 1:
+                at[at < self.text_starts[:count]] = -1
+            yield live, at, self.occurrences.take(tables[live] + self.text.take(at))
 
 
-def _edit_distances(pairs: _Pairs) -> np.ndarray:
+def _edit_distances(pairs: _Pairs, steps: Iterable[_Step]) -> np.ndarray:
     """Myers' algorithm: track where a column of the distance matrix rises and falls."""
     rises, falls = np.full(pairs.shape, _LOW_BITS[WORD]), np.zeros(pairs.shape, np.uint64)
     carry_up, carry_down = np.zeros((2, pairs.words + 1, pairs.shape[1]), np.uint64)
     carry_up[0] = 1
-    for _, live, equal in pairs.steps():
-        rise, fall = rises[live], falls[live]
-        equal |= carry_down[live]
+    for live, _, occurs in steps:
+        rise, fall, equal = rises[live], falls[live], occurs | carry_down[live]
         level = (((equal & rise) + rise) ^ rise) | equal | fall
         up, down = fall | ~(level | rise), level & rise
-        shifted_up = (up << 1) | carry_up[live]
-        rises[live] = (down << 1) | carry_down[live] | ~(level | shifted_up)
-        falls[live] = shifted_up & level
+        shifted_up = (up + up) | carry_up[live]
+        np.bitwise_or((down + down) | carry_down[live], ~(level | shifted_up), out=rise)
+        np.bitwise_and(shifted_up, level, out=fall)
         if pairs.words > 1:
             carry_up[1:][live], carry_down[1:][live] = up >> (WORD - 1), down >> (WORD - 1)
     inside = _LOW_BITS.take(pairs.pattern_lengths - WORD * pairs.word, mode="clip")
@@ -87,59 +92,60 @@ def _edit_distances(pairs: _Pairs) -> np.ndarray:
     return pairs.text_lengths + change.sum(axis=0)
 
 
-def _jaro_winklers(pairs: _Pairs) -> np.ndarray:
+def _jaro_winklers(pairs: _Pairs, steps: Iterable[_Step]) -> np.ndarray:
+    """Each text byte takes the first free equal pattern byte within a window that slides along."""
     reach = np.maximum(np.maximum(pairs.pattern_lengths, pairs.text_lengths) // 2 - 1, 0)
-    centre = -pairs.text_starts - (WORD + 1) * pairs.word
-    low, high = centre - reach, centre + reach + 1
-    free = np.full(pairs.shape, _LOW_BITS[WORD])
-    unmatched = np.ones((pairs.width + 2 * (pairs.words - 1), pairs.shape[1]), bool)
-    for step, live, equal in pairs.steps():
-        waiting = unmatched[step : step + pairs.words][::-1][live]
-        equal &= _LOW_BITS.take(high[live] + step, mode="clip") ^ _LOW_BITS.take(low[live] + step, mode="clip")
-        equal &= free[live]
+    lag = (WORD + 1) * pairs.word
+    windows = _LOW_BITS.take(reach - lag, mode="clip")
+    opens, closes = pairs.first_step + lag - reach, pairs.first_step + lag + reach
+    free, matched = np.full(pairs.shape, _LOW_BITS[WORD]), np.zeros(len(pairs.text), bool)
+    for step, (live, at, occurs) in enumerate(steps):
+        window = windows[live]
+        window += window
+        window |= (opens[live] <= step) & (step <= closes[live])
+        choices = occurs & window & free[live]
+        found = choices != 0
         if pairs.words > 1:
-            equal *= waiting
-        free[live] ^= equal & -equal
-        waiting &= equal == 0
+            choices[matched[at]] = 0
+            found |= matched[at]
+        free[live] ^= choices & -choices
+        matched[at] = found
 
-    taken = np.ascontiguousarray(~free.T)
+    taken, patterns = np.ascontiguousarray(~free.T), pairs.patterns.take(pairs.pattern_of, axis=0)
     matches = np.bitwise_count(taken).sum(axis=1, dtype=np.int64)
-    patterns = pairs.patterns[pairs.pattern_of]
-    in_pattern = patterns[np.unpackbits(taken.view(np.uint8), axis=1, bitorder="little").view(bool)]
-    in_text = pairs.texts[~unmatched[pairs.words - 1 :][: pairs.width].T]
-    out_of_order = np.diff(np.searchsorted(np.flatnonzero(in_pattern != in_text), np.cumsum(matches)), prepend=0)
+    in_pattern = patterns.compress(np.unpackbits(taken.view(np.uint8), bitorder="little").view(bool))
+    misplaced = np.flatnonzero(in_pattern != pairs.text.compress(matched))
+    transposed = np.diff(np.searchsorted(misplaced, np.cumsum(matches)), prepend=0) // 2
     jaro = (
         matches / np.maximum(pairs.pattern_lengths, 1)
         + matches / np.maximum(pairs.text_lengths, 1)
-        + (matches - out_of_order // 2) / np.maximum(matches, 1)
+        + (matches - transposed) / np.maximum(matches, 1)
     ) / 3
 
-    first_places = np.minimum(pairs.text_starts[:, None] + np.arange(LEAD_BYTES), pairs.width - 1)
-    alike = patterns[:, :LEAD_BYTES] == np.take_along_axis(pairs.texts, first_places, axis=1)
-    lead = np.minimum(alike.cumprod(axis=1).sum(axis=1), pairs.text_lengths)
-    return np.where(jaro > BONUS_ABOVE, jaro + lead * LEAD_BONUS * (1 - jaro), jaro)
-
-
-def _by_size(measure: Callable[[_Pairs], np.ndarray], left: pa.Array, right: pa.Array) -> pa.Array:
-    """Apply a symmetric measure to classes of similar size, so that a long string pads no short one."""
-    missing = pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False)
-    left, right = (side.cast(pa.binary()).fill_null(b"") for side in (left, right))
-    # Left strings repeat, so they make cheap patterns; a long text, though, would cost many steps.
-    swap = _lengths(right) > np.maximum(_lengths(left), 2 * WORD)
-    patterns, texts = pc.if_else(swap, right, left), pc.if_else(swap, left, right)
-    size_class = np.ceil(np.log2(np.maximum(_lengths(patterns), WORD)))
-    order = np.argsort(-_lengths(texts), kind="stable")
-    order = order[~missing[order]]
-    result = np.zeros(len(left))
-    for size in np.unique(size_class[order]):
-        rows = order[size_class[order] == size]
-        result[rows] = measure(_Pairs(patterns.take(rows), texts.take(rows)))
-    return pa.array(result, mask=missing)
-
-
-def edit_distance(left: pa.Array, right: pa.Array) -> pa.Array:
-    return _by_size(_edit_distances, left, right)
-
-
-def jaro_winkler(left: pa.Array, right: pa.Array) -> pa.Array:
-    return _by_size(_jaro_winklers, left, right)
+    lead, alike = 0, jaro > BONUS_ABOVE
+    for place in range(LEAD_BYTES):
+        alike &= patterns[:, place] == pairs.text.take(pairs.text_starts + place, mode="clip")
+        lead += alike & (place < np.minimum(pairs.pattern_lengths, pairs.text_lengths))
+    return jaro + lead * LEAD_BONUS * (1 - jaro)
+
+
+def compare_strings(left: pa.Array, right: pa.Array, measures: tuple[str, ...]) -> list[pa.Array]:
+    """The ``measures`` ('jaro_winkler', 'distance') of each pair; null where a side is null."""
+    missing = np.asarray(pc.or_(left.is_null(), right.is_null()))
+    both = pa.concat_arrays([left, right]).cast(pa.binary()).fill_null(b"")
+    lengths, rows = _lengths(both), np.flatnonzero(~missing)
+    # Both measures are symmetric. Left strings repeat and so make cheap patterns, but a long text costs many steps.
+    swap = lengths[rows + len(left)] > np.maximum(lengths[rows], 2 * WORD)
+    patterns, texts = rows + swap * len(left), rows + ~swap * len(left)
+    size_class = np.ceil(np.log2(np.maximum(lengths[patterns] / WORD, 1))).astype(int)
+    results = np.zeros((len(measures), len(left)))
+    for size in np.unique(size_class):
+        members = np.flatnonzero(size_class == size)
+        for chunk in np.array_split(members, min((len(members) << size) // WORDS_PER_STEP + 1, len(members))):
+            chunk = chunk[np.argsort(-lengths[texts[chunk]])]
+            pairs = _Pairs(both.take(patterns[chunk]), both.take(texts[chunk]))
+            shared_steps = list(pairs.steps()) if pairs.words <= 2 else None
+            for result, measure in zip(results, measures):
+                compute = {"jaro_winkler": _jaro_winklers, "distance": _edit_distances}[measure]
+                result[rows[chunk]] = compute(pairs, shared_steps or pairs.steps())
+    return [pa.array(result, mask=missing) for result in results]

@@ -19,13 +19,13 @@ _SCHEMA = "s1_id string, o_id string, source int, proba double"
 def _mutual_favourites(pairs: DataFrame) -> DataFrame:
     """The pairs that come first for both their records. No earlier pair can block them."""
     favourite = F.expr("min(struct(-proba AS cost, s1_id, o_id)) AS best")
-    of_masters, of_records = (pairs.groupBy("source", end).agg(favourite).select("source", "best.*") for end in PAIR)
+    of_masters, of_records = (pairs.groupBy(end, "source").agg(favourite).select("source", "best.*") for end in PAIR)
     return of_masters.join(of_records, PAIR, "left_semi").selectExpr(*PAIR, "source", "-cost AS proba")
 
 
 def _still_open(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
     for end in PAIR:
-        pairs = pairs.join(chosen, ["source", end], "left_anti")
+        pairs = pairs.join(chosen, [end, "source"], "left_anti")
     return materialize(pairs.select(_COLUMNS), "open-pairs")
 
 

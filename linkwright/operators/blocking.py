@@ -63,9 +63,9 @@ def blocks_of_masters(records: DataFrame, blocking: Blocking, summary: Column) -
     """One row per master record (``s1_id``) and usable block, with a ``summary`` of its noisy records."""
     documents = as_documents(records)
     members = postings(noisy_of(documents)).join(usable_blocks(documents, blocking), BLOCK)
-    blocks = members.groupBy(*BLOCK, "freq").agg(summary)
+    blocks = spread(members, "term", "country").groupBy(*BLOCK, "freq").agg(summary)
     masters = postings(masters_of(documents)).selectExpr("entity_id AS s1_id", "country", "term")
-    return masters.join(blocks, ["country", "term"])
+    return masters.join(blocks, ["term", "country"])
 
 
 def partner_sets(records: DataFrame, blocking: Blocking, routes: dict[str, Column]) -> DataFrame:

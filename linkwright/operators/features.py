@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.defaults import PAIR
-from linkwright.functions.similarity import edit_similarity, jaccard, jaro_winkler
+from linkwright.functions.similarity import Comparison, character_distance, compare_bytes, edit_similarity, jaccard
 from linkwright.operators.blocking import token_overlaps
 from linkwright.operators.normalize import attach_records
 
@@ -27,33 +27,43 @@ FEATURES = (
     "name_len_diff",
 )
 
-_TEXTS = ["name_normalized_full", "name_normalized_core", "addr_normalized_full"]
+# The normalised texts that are compared, and the column that each measure of them goes to.
+_STRING_MEASURES = {
+    "name_normalized_full": {"jaro_winkler": "name_jw_full"},
+    "name_normalized_core": {"jaro_winkler": "name_jw_core", "distance": "name_distance"},
+    "addr_normalized_full": {"jaro_winkler": "addr_jw_full", "distance": "addr_distance"},
+}
+_EDITED = {"name": "name_normalized_core", "addr": "addr_normalized_full"}
 
 
 def _both(field: str) -> tuple[str, str]:
     return f"left_{field}", f"right_{field}"
 
 
-def _jaro_winkler_columns() -> list[Column]:
-    names = ["name_jw_full", "name_jw_core", "addr_jw_full"]
-    return [jaro_winkler(*_both(field)).alias(name) for name, field in zip(names, _TEXTS)]
-
-
-def _edit_columns(unit: str, suffix: str = "") -> list[Column]:
-    return [
-        edit_similarity(*_both("name_normalized_core"), unit).alias(f"name_lev_sim{suffix}"),
-        edit_similarity(*_both("addr_normalized_full"), unit).alias(f"addr_lev_sim{suffix}"),
+def _with_measures(joined: DataFrame, *measures: str) -> DataFrame:
+    comparisons = [
+        Comparison(*_both(text), wanted)
+        for text, columns in _STRING_MEASURES.items()
+        if (wanted := {measure: columns[measure] for measure in measures if measure in columns})
     ]
+    return joined.withColumn("_measures", compare_bytes(comparisons)).select(*joined.columns, "_measures.*")
 
 
 def jaro_winkler_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Jaro-Winkler similarity of full names, core names and addresses, for pairs of known records."""
-    return attach_records(pairs, records, _TEXTS).select(*PAIR, *_jaro_winkler_columns())
+    measured = _with_measures(attach_records(pairs, records, list(_STRING_MEASURES)), "jaro_winkler")
+    return measured.select(*PAIR, "name_jw_full", "name_jw_core", "addr_jw_full")
 
 
 def edit_similarity_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Edit similarity of core names and addresses, by bytes and by characters."""
-    return attach_records(pairs, records, _TEXTS).select(*PAIR, *_edit_columns("byte"), *_edit_columns("char", "_char"))
+    by_bytes, by_characters = [], []
+    for field, text in _EDITED.items():
+        texts, distance = _both(text), f"{field}_distance"
+        by_bytes.append(edit_similarity(*texts, F.col(distance)).alias(f"{field}_lev_sim"))
+        by_characters.append(edit_similarity(*texts, character_distance(*texts, distance)).alias(f"{field}_lev_sim_char"))
+    measured = _with_measures(attach_records(pairs, records, list(_EDITED.values())), "distance")
+    return measured.select(*PAIR, *by_bytes, *by_characters)
 
 
 def pair_features(pairs: DataFrame, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,21 +71,17 @@ def pair_features(pairs: DataFrame, records: DataFrame, keep: tuple[str, ...] =
 
     Ranked candidates already know their token overlaps, which spares joining the token lists.
     """
-    sized = records.selectExpr(
-        "*", "size(array_distinct(name_tokens)) AS name_size", "size(array_distinct(addr_tokens)) AS addr_size"
-    )
-    fields = [*_TEXTS, "name_tokens", "addr_tokens", "name_size", "addr_size", "addr_pin_candidates", "name_legal_markers"]
-    joined = attach_records(pairs, sized, fields)
+    sized = records.selectExpr("*", *(f"size(array_distinct({field}_tokens)) AS {field}_size" for field in _EDITED))
+    lists = ["name_tokens", "addr_tokens", "addr_pin_candidates", "name_legal_markers"]
+    joined = attach_records(pairs, sized, [*_STRING_MEASURES, *lists, "name_size", "addr_size"])
     if "name_ov" not in pairs.columns:
         joined = joined.withColumns(token_overlaps())
-    left_core, right_core = _both("name_normalized_core")
-    return joined.select(
-        "*",
-        *_jaro_winkler_columns(),
-        *_edit_columns("byte"),
-        jaccard("name_ov", *_both("name_size")).alias("name_tok_jaccard"),
-        jaccard("addr_ov", *_both("addr_size")).alias("addr_tok_jaccard"),
-        F.arrays_overlap(*_both("addr_pin_candidates")).cast("int").alias("pin_match"),
-        F.arrays_overlap(*_both("name_legal_markers")).cast("int").alias("legal_marker_match"),
-        F.abs(F.length(left_core) - F.length(right_core)).cast("long").alias("name_len_diff"),
-    ).select(*PAIR, *FEATURES, *keep)
+    derived = {
+        "pin_match": F.expr("int(arrays_overlap(left_addr_pin_candidates, right_addr_pin_candidates))"),
+        "legal_marker_match": F.expr("int(arrays_overlap(left_name_legal_markers, right_name_legal_markers))"),
+        "name_len_diff": F.expr("bigint(abs(length(left_name_normalized_core) - length(right_name_normalized_core)))"),
+    }
+    for field, text in _EDITED.items():
+        derived[f"{field}_lev_sim"] = edit_similarity(*_both(text), F.col(f"{field}_distance"))
+        derived[f"{field}_tok_jaccard"] = jaccard(f"{field}_ov", *_both(f"{field}_size"))
+    return _with_measures(joined, "jaro_winkler", "distance").withColumns(derived).select(*PAIR, *FEATURES, *keep)

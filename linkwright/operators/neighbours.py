@@ -26,7 +26,7 @@ from linkwright.kernels.nearest import NEAREST, SCORE_UNIT, nearest_in_tile
 from linkwright.kernels.trigrams import unit_rows
 from linkwright.operators.normalize import masters_of, noisy_of
 from linkwright.session import cores, spread, stack
-from linkwright.sources.scratch import materialize
+from linkwright.sources.scratch import materialize, materialize_small
 
 POOL = ["source", "country"]
 _QUERY = [*POOL, "s1_id"]
@@ -80,7 +80,7 @@ def _merge(lists: DataFrame, k: int, most_lists: int) -> DataFrame:
 def _search_tiles(queries: DataFrame, pool: DataFrame, by: list[str], search: NeighbourSearch) -> tuple[DataFrame, int]:
     """Each query's best in every pool tile of its group, and the most tiles that one pool has."""
     for_speed = f"least({cores(pool.sparkSession)}, ceil(double(queries) * count / {LEAST_SCORES_PER_TILE}))"
-    tilings = materialize(
+    tilings = materialize_small(
         queries.groupBy(by)
         .agg(F.count("*").alias("queries"))
         .join(pool.groupBy(by).count(), by)
@@ -211,7 +211,7 @@ def approximate_neighbours(
     largest = large.agg(F.max("count")).first()[0]
     if largest is None:
         return exact_neighbours(served, pool, search)
-    large = materialize(large.select(POOL), "large-pools")
+    large = materialize_small(large.select(POOL), "large-pools")
     in_large = (rows.join(large, POOL, "left_semi") for rows in (queries, served, pool))
     in_small = _exact_lists(served.join(large, POOL, "left_anti"), pool, search)
     return _as_pairs(stack([in_small, _cell_lists(*in_large, largest, search)]))

@@ -24,6 +24,8 @@ NAME_FIELDS = (
     "name_legal_markers",
 )
 ADDRESS_FIELDS = ("addr_normalized_full", "addr_tokens", "addr_pin_candidates")
+TOKEN_FIELDS = ("name_tokens", "addr_tokens")
+TEXT_FIELDS = ("name_normalized_full", "name_normalized_core", "addr_normalized_full")
 
 
 def normalize_names(records: DataFrame, markers: Sequence[str] = text.LEGAL_MARKERS) -> DataFrame:
@@ -67,9 +69,10 @@ def normalize_records(records: DataFrame) -> DataFrame:
     return normalize_addresses(normalize_names(records))
 
 
-def prepare_records(rows: DataFrame) -> DataFrame:
-    """Distinct normalised records, stored once because blocking and features read them several times."""
-    return materialize(normalize_records(spread(rows.distinct(), "entity_id")), "records")
+def prepare_records(rows: DataFrame, fields: Sequence[str] = (*NAME_FIELDS, *ADDRESS_FIELDS)) -> DataFrame:
+    """Distinct records with the given raw or normalised ``fields``, stored because jobs read them several times."""
+    normalized = normalize_records(spread(rows.distinct(), "entity_id"))
+    return materialize(normalized.select("source", "entity_id", "country", *fields), "records")
 
 
 def masters_of(records: DataFrame) -> DataFrame:

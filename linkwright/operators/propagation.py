@@ -18,7 +18,7 @@ MAX_HOLDERS = 40
 
 def exact_value_links(noisy: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """``entity_id, link`` for each core name or address that a few records of one country share."""
-    key = ["country", "field", "value"]
+    key = ["value", "field", "country"]
     values = noisy.selectExpr(
         "entity_id",
         "country",

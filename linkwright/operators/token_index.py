@@ -18,7 +18,8 @@ from linkwright.functions.ids import hash_bucket
 from linkwright.kernels.ranking import ADDRESS_TAG, NAME_TAG, RANKED, rank_partners
 from linkwright.session import cores, deal_out, shuffle_width, spread
 
-BLOCK = ["source", "country", "term"]
+# The most selective key comes first, because Spark sorts fastest on the first one.
+BLOCK = ["term", "country", "source"]
 
 # Records ranked together; their posting lists must fit in one task's memory.
 OWNERS_PER_SHARD = 4096
@@ -55,7 +56,8 @@ def postings(documents: DataFrame) -> DataFrame:
 
 def term_frequencies(documents: DataFrame, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:
     """Per noisy source, country and term: occurrences and holders on each side, and ``freq`` in all."""
-    occurrences = documents.selectExpr("source", "country", "terms", "posexplode(terms) AS (place, term)")
+    # The outer form keeps Spark from building every document's terms a second time to skip empty ones.
+    occurrences = documents.selectExpr("*", "posexplode_outer(terms) AS (place, term)").where("term IS NOT NULL")
     tallies = [
         tally
         for source in (MASTER_SOURCE, *sources)
@@ -89,7 +91,7 @@ def crowded_within(documents: DataFrame, max_frequency: int) -> DataFrame:
 def posting_lists(entries: DataFrame) -> DataFrame:
     """Per block, the ``ids`` that hold its rare term and, a line for each, their ``frequent`` terms."""
     return (
-        spread(entries, "country", "term")
+        spread(entries, "term", "country")
         .groupBy(BLOCK)
         .agg(F.collect_list(F.struct("entity_id", "frequent")).alias("entries"))
         .select(*BLOCK, F.col("entries.entity_id").alias("ids"), F.concat_ws("\n", "entries.frequent").alias("frequent"))
@@ -99,7 +101,7 @@ def posting_lists(entries: DataFrame) -> DataFrame:
 def build_index(documents: DataFrame, crowded: DataFrame) -> DataFrame:
     """The posting lists of all terms but the ``crowded``, which each document carries along instead."""
     marked = postings(documents).join(crowded.selectExpr(*BLOCK, "true AS is_crowded"), BLOCK, "left")
-    per_document = marked.groupBy("source", "entity_id", "country").agg(
+    per_document = marked.groupBy("entity_id", "source", "country").agg(
         F.expr("collect_list(if(is_crowded, NULL, term)) AS rare"),
         F.expr("concat_ws(' ', collect_list(if(is_crowded, term, NULL))) AS frequent"),
     )
@@ -119,7 +121,7 @@ def look_up(owners: DataFrame, index: DataFrame, top_k: int | None) -> DataFrame
         hash_bucket(shards, "entity_id").alias("shard"), "entity_id", "country", F.array_distinct("terms").alias("terms")
     )
     wanted = postings(sharded).select("shard", "country", "term").distinct()
-    blocks = index.join(wanted.hint("shuffle_merge"), ["country", "term"])
+    blocks = index.join(wanted.hint("shuffle_merge"), ["term", "country"])
     partitions = min(shards, shuffle_width(spark))
     return (
         deal_out(sharded, "shard", partitions)

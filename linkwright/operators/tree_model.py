@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from linkwright.defaults import MATCH_THRESHOLD, PAIR
 from linkwright.functions.measures import log_loss
 from linkwright.kernels.arrays import to_lists
-from linkwright.kernels.leaves import MASK_BITS, Leaves, log_odds, mask_tables, shapley_values
+from linkwright.kernels.leaves import MASK_BITS, Leaves, Scorer, shapley_values
 from linkwright.operators.features import FEATURES
 from linkwright.session import small_table
 
 # A model is sent to every executor; 500 trees of 63 leaves have 62,500 nodes.
-MAX_NODES = 1_000_000
+MAX_NODES = 500_000
 
 
 class Node(NamedTuple):
@@ -92,17 +92,17 @@ def _feature_rows(inputs: pa.StructArray) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in inputs.flatten()], np.float64)
 
 
-def _probability(log_odds_column: Column) -> Column:
-    return 1.0 / (1.0 + F.exp(-log_odds_column))
+def _probability(log_odds: Column) -> Column:
+    return 1.0 / (1.0 + F.exp(-log_odds))
 
 
 def score_pairs(features: DataFrame, model: TreeModel, name: str = "proba") -> DataFrame:
     """Add the model's match probability to each row of features."""
-    tables = mask_tables(model.leaves)
+    scorer = Scorer(model.leaves)
 
     @F.arrow_udf("double")
     def evaluate(inputs: pa.Array) -> pa.Array:
-        return pa.array(log_odds(tables, _feature_rows(inputs))[0])
+        return pa.array(scorer.log_odds(_feature_rows(inputs)))
 
     # Spark would otherwise copy the whole computation into any later filter on the score.
     once = evaluate.asNondeterministic()
@@ -111,12 +111,11 @@ def score_pairs(features: DataFrame, model: TreeModel, name: str = "proba") -> D
 
 def feature_ablation(labelled: DataFrame, model: TreeModel, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Log loss and decisions with no feature withheld and with each one in turn read as null."""
-    tables = mask_tables(model.leaves)
-    withheld = [None, *range(len(model.features))]
+    scorer, withheld = Scorer(model.leaves), ("none", *model.features)
 
     @F.arrow_udf("array<double>")
     def evaluate(inputs: pa.Array) -> pa.Array:
-        return to_lists(log_odds(tables, _feature_rows(inputs), withheld).T.ravel(), len(withheld))
+        return to_lists(scorer.ablated_log_odds(_feature_rows(inputs)).T.ravel(), len(withheld))
 
     is_match = F.col("proba") >= threshold
     outcomes = (
@@ -132,7 +131,7 @@ def feature_ablation(labelled: DataFrame, model: TreeModel, threshold: float = M
             F.count_if(is_match != F.col("was_match")).alias("flipped"),
         )
     )
-    variants = small_table(labelled.sparkSession, enumerate(("none", *model.features)), "variant int, withheld string")
+    variants = small_table(labelled.sparkSession, enumerate(withheld), "variant int, withheld string")
     return variants.join(outcomes, "variant", "left").drop("variant").fillna(0, ["matches", "true_matches", "flipped"])
 
 

@@ -12,11 +12,12 @@ from linkwright.operators.blocking import top_candidates
 from linkwright.operators.decisions import best_scores, scores_from
 from linkwright.operators.embeddings import embed_names
 from linkwright.operators.features import pair_features
-from linkwright.operators.normalize import prepare_records
+from linkwright.operators.neighbours import approximate_neighbours, pool_of, queries_of
+from linkwright.operators.normalize import TEXT_FIELDS, TOKEN_FIELDS, prepare_records
 from linkwright.operators.sentence_model import embed_with_sentence_model
 from linkwright.operators.tree_model import TreeModel
 from linkwright.operators.truth import label_pairs, truth_pairs
-from linkwright.session import concurrently
+from linkwright.session import concurrently, spread
 from linkwright.sources.scratch import materialize
 from linkwright.sources.tables import read_sources, read_table, source_table
 from linkwright.sources.tsv import tsv_path, write_tsv
@@ -42,6 +43,14 @@ class Dataset:
         """Distinct normalised records."""
         return prepare_records(self.rows(split, sources))
 
+    def tokens(self, *columns: str, split: str = "train", sources: Sequence[int] = SOURCES) -> DataFrame:
+        """Distinct records with just the token lists that blocking reads, and any raw ``columns``."""
+        return prepare_records(self.rows(split, sources), (*TOKEN_FIELDS, *columns))
+
+    def texts(self, *columns: str, sources: Sequence[int] = SOURCES) -> DataFrame:
+        """Distinct train records with just their normalised texts, and any further ``columns``."""
+        return prepare_records(self.rows("train", sources), (*TEXT_FIELDS, *columns))
+
     def features(self, split: str = "train") -> DataFrame:
         """The features of every capped token candidate."""
         records = self.records(split)
@@ -61,14 +70,17 @@ class Dataset:
         named = self.distinct("business_name", "country", split=split, sources=sources)
         if countries is not None:
             named = named.join(countries, "country", "left_semi")
+        named = spread(named, "entity_id")
         if sentence_model is None:
             embedded = embed_names(named, self.table("encoder_grams"))
         else:
             embedded = embed_with_sentence_model(named, sentence_model)
         return materialize(embedded.select("source", "entity_id", "country", "embedding"), "vectors")
 
-    def records_and_vectors(self) -> list[DataFrame]:
-        return concurrently(self.spark, lambda prepare: prepare(), [self.records, self.vectors])
+    def neighbours(self) -> DataFrame:
+        """Each train master record's approximately nearest names."""
+        vectors = self.vectors()
+        return approximate_neighbours(queries_of(vectors), pool_of(vectors))
 
     def entities(self, split: str = "train") -> DataFrame:
         """The ``s1_id`` and ``country`` of every master record."""

@@ -12,6 +12,7 @@ from linkwright.operators.normalize import ADDRESS_FIELDS, NAME_FIELDS
 from linkwright.session import stack
 from linkwright.sources import files
 from linkwright.sources.scratch import materialize, scratch_folder
+from linkwright.sources.stages import read_if_present
 
 CANDIDATE_SCHEMA = "s1_id string, o_id string, source int, by_name_token int, by_addr_token int"
 CAPPED_SCHEMA = f"{CANDIDATE_SCHEMA}, name_ov int, addr_ov int, pair_rank int"
@@ -57,6 +58,11 @@ class Workspace:
     def entities(self, split: str) -> DataFrame:
         return self.normalized(split, MASTER_SOURCE).selectExpr("entity_id AS s1_id")
 
+    def validation_pairs(self) -> DataFrame:
+        """The labelled features of the validation side, as training stored them."""
+        files.require(self.spark, self.path("learning_pairs", "_SUCCESS"))
+        return read_if_present(self.spark, self.path("learning_pairs", "side=validation"), f"{FEATURE_SCHEMA}, label int")
+
     def pairs(self, stage: str, split: str, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:
         """The stored 'candidates', 'capped' pairs or 'features' of ``sources``."""
         path = self.path(stage, split)

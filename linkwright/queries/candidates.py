@@ -21,23 +21,23 @@ def _names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each name and address token occurs per country and source, and whether it is rare enough."""
-    return blocking.token_frequencies(Dataset(spark, data_dir).records())
+    return blocking.token_frequencies(Dataset(spark, data_dir).tokens())
 
 
 def block_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All master and noisy records of one country that share a rare token, stored per source and country."""
-    return preparation.block(Workspace(spark), "train", records=Dataset(spark, data_dir).records()).drop("country")
+    return preparation.block(Workspace(spark), "train", records=Dataset(spark, data_dir).tokens()).drop("country")
 
 
 def cap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 most promising token candidates per master record and source, stored per source and country."""
-    return preparation.cap(Workspace(spark), "train", records=Dataset(spark, data_dir).records()).drop("country")
+    return preparation.cap(Workspace(spark), "train", records=Dataset(spark, data_dir).tokens()).drop("country")
 
 
 def refresh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capped pairs that the record feed adds, removes or sends back for scoring, merged into the stored ones."""
     data = Dataset(spark, data_dir)
-    before = data.records()
+    before = data.tokens()
     latest = materialize(changes.latest_changes(changes.valid_changes(data.table("record_feed"))), "latest-changes")
     after = materialize(changes.apply_to_records(before, latest), "records")
     return maintenance.refresh_candidates(Workspace(spark), before, after, latest.select("entity_id"))
@@ -46,39 +46,39 @@ def refresh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocking_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, the share of true pairs that survive token blocking and the cap."""
     data = Dataset(spark, data_dir)
-    records = data.records()
+    records = data.tokens()
     return blocking_quality.blocking_recall(data.true_pairs(), records, top_candidates(records))
 
 
 def missed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true pairs that never reach the matcher, each with the reason."""
     data = Dataset(spark, data_dir)
-    records = data.records()
+    records = data.tokens()
     return blocking_quality.missed_pairs(data.true_pairs(), records, top_candidates(records))
 
 
 def blocking_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall, purity, reduction and unserved master records of the capped candidates, per source and country."""
     data = Dataset(spark, data_dir)
-    records = data.records()
+    records = data.tokens()
     return blocking_quality.quality_by_country(data.true_pairs(), records, top_candidates(records))
 
 
 def blocking_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparisons that token blocking would cause with and without the frequency cap, from counts alone."""
-    return blocking_quality.cost_forecast(Dataset(spark, data_dir).records())
+    return blocking_quality.cost_forecast(Dataset(spark, data_dir).tokens())
 
 
 def frequency_cap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates and recall per source for token frequency caps from 50 to 1,000."""
     data = Dataset(spark, data_dir)
-    return blocking_quality.frequency_cap_sweep(data.true_pairs(), data.records())
+    return blocking_quality.frequency_cap_sweep(data.true_pairs(), data.tokens())
 
 
 def top_k_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates and recall per source when 1 to 80 are kept for each master record."""
     data = Dataset(spark, data_dir)
-    return blocking_quality.top_k_recall_curve(data.true_pairs(), data.records())
+    return blocking_quality.top_k_recall_curve(data.true_pairs(), data.tokens())
 
 
 def approx_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def approx_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def estimate(split: str) -> DataFrame:
-        return blocking_quality.estimate_candidate_counts(data.records(split)).selectExpr(f"'{split}' AS split", "*")
+        return blocking_quality.estimate_candidate_counts(data.tokens(split=split)).selectExpr(f"'{split}' AS split", "*")
 
     return stack(concurrently(spark, estimate, SPLITS))
 
@@ -98,7 +98,7 @@ def sorted_neighbourhood_candidates(spark: SparkSession, data_dir: str) -> DataF
 
 def ngram_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 records per master record and source that share the most rare five-grams of its name."""
-    return name_blocking.ngram_candidates(Dataset(spark, data_dir).records())
+    return name_blocking.ngram_candidates(Dataset(spark, data_dir).texts())
 
 
 def trigram_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +113,9 @@ def typo_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs whose name and address together share at least seven tenths of their trigrams."""
-    return fuzzy_joins.similar_records(Dataset(spark, data_dir).records())
+    return fuzzy_joins.similar_records(Dataset(spark, data_dir).tokens())
 
 
 def master_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master records that look like the same business, although the list should have none."""
-    return master_index.master_duplicates(Dataset(spark, data_dir).records(sources=[MASTER_SOURCE]))
+    return master_index.master_duplicates(Dataset(spark, data_dir).tokens(sources=[MASTER_SOURCE]))

@@ -43,7 +43,7 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored master list with missing addresses, a consensus postal code and an alias from matched records."""
     data = Dataset(spark, data_dir)
-    enriched = enrichment.enrich_masters(data.logged_matches(), data.records())
+    enriched = enrichment.enrich_masters(data.logged_matches(), data.texts("business_address", "addr_pin_candidates"))
     return write_table(enriched, Workspace(spark).path("enriched_masters"))
 
 
@@ -68,10 +68,10 @@ def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known matches, spread along noisy records that share an exact name or address."""
     data = Dataset(spark, data_dir)
-    return propagation.propagate_matches(data.logged_matches(), data.records(sources=NOISY_SOURCES))
+    return propagation.propagate_matches(data.logged_matches(), data.texts(sources=NOISY_SOURCES))
 
 
 def new_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched noisy records grouped by exact name or address, as proposed new businesses."""
     data = Dataset(spark, data_dir)
-    return clusters.new_entity_groups(data.logged_matches(), data.records(sources=NOISY_SOURCES))
+    return clusters.new_entity_groups(data.logged_matches(), data.texts(sources=NOISY_SOURCES))

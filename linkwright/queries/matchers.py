@@ -18,6 +18,7 @@ from linkwright.plans import prediction, training
 from linkwright.plans.dataset import Dataset
 from linkwright.plans.end_to_end import LinkingRun
 from linkwright.plans.workspace import Workspace
+from linkwright.session import together
 from linkwright.sources.matchers import save_model, save_threshold
 from linkwright.sources.scratch import materialize
 from linkwright.sources.tables import TRUTH_TABLE, source_table
@@ -44,7 +45,7 @@ def train_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_hybrid_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on token and embedding candidates together, with the name vectors' score as a further feature."""
     data = Dataset(spark, data_dir)
-    records, vectors = data.records_and_vectors()
+    records, vectors = together(spark, data.records, data.vectors)
     pairs = hybrid_candidates(top_candidates(records), approximate_neighbours(queries_of(vectors), pool_of(vectors)))
     pairs = with_embedding_score(learning_pairs(label_pairs(pairs.drop("embed_score"), data.true_pairs())), vectors)
     labelled = pair_features(pairs, records, keep=("embed_score", "label"))
@@ -73,10 +74,10 @@ def unsupervised_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_entity_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied model's mean F0.5 per validation entity at 16 thresholds; the best one is saved."""
     data = Dataset(spark, data_dir)
-    records = data.records()
+    records, work = together(spark, data.records, lambda: _with_supplied_matcher(data))
     pairs = top_candidates(records, masters=masters_of(records).where(~on_train_side("entity_id")))
     validation = label_pairs(pair_features(pairs, records), data.true_pairs())
-    return training.tune(_with_supplied_matcher(data), validation, data.entities())
+    return training.tune(work, validation, data.entities())
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +90,8 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the test records with the supplied model; write and return each master's candidate and match lists."""
     data = Dataset(spark, data_dir)
-    work = _with_supplied_matcher(data)
-    return prediction.predict(
-        data.features("test"), data.entities("test"), work.model_path, work.threshold_path, work.path("output")
-    )
+    features, work = together(spark, lambda: data.features("test"), lambda: _with_supplied_matcher(data))
+    return prediction.predict(features, data.entities("test"), work.model_path, work.threshold_path, work.path("output"))
 
 
 def link_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_token_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abbreviations and transliterations that true pairs repeatedly show, as proposals for the normaliser."""
     data = Dataset(spark, data_dir)
-    return enrichment.token_aliases(data.true_pairs(), data.records())
+    return enrichment.token_aliases(data.true_pairs(), data.tokens())
 
 
 def merge_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write a folder per country without sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Stages and stream batches repeat the same steps, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -42,7 +46,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), cores(spark))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash ``rows`` over the full shuffle width.
 
     Adaptive execution sizes partitions by bytes, which leaves cores idle when rows are small but
@@ -78,6 +82,11 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
         return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different independent jobs at once and return their results in order."""
+    return concurrently(spark, lambda job: job(), jobs)
+
+
 @contextmanager
 def setting_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a SQL setting a value inside the block, unless the user has set it."""

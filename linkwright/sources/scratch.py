@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.sources.files import locate
 
+MAX_LOCAL_ROWS = 10_000
+
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -68,3 +70,9 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     path = scratch_folder(spark, label)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_small(rows: DataFrame, label: str, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+    """Like ``materialize``, for a table that is usually tiny: if it is, it becomes a local table instead."""
+    head = rows.limit(max_local_rows + 1).toArrow()
+    return rows.sparkSession.createDataFrame(head, rows.schema) if len(head) <= max_local_rows else materialize(rows, label)

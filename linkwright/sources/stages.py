@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.defaults import NOISY_SOURCES
-from linkwright.session import setting_default, small_table
+from linkwright.session import small_table
 from linkwright.sources import files
-from linkwright.sources.scratch import materialize
+from linkwright.sources.scratch import materialize_small
 
 UNIT = ["source", "country"]
 
-# Files that a task keeps open before it falls back to sorting its rows by folder.
-_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "32")
-
 
 def country_key(country: Column) -> Column:
     """A folder name for a country. The country itself stays in the rows.
@@ -29,11 +26,7 @@ def country_key(country: Column) -> Column:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it read back."""
-    if partition_by:
-        with setting_default(rows.sparkSession, *_OPEN_FILES):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    else:
-        rows.write.mode("overwrite").parquet(path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -81,12 +74,11 @@ class UnitStore:
     def write_rows(self, rows: DataFrame) -> None:
         """Replace the folders of the units in ``rows``, without marking them finished."""
         writer = rows.withColumn("country_key", country_key(F.col("country"))).write.partitionBy("source", "country_key")
-        with setting_default(self.spark, *_OPEN_FILES):
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.rows_path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.rows_path)
 
     def complete(self, units: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> int:
         """Store ``compute(pending)`` for those of ``units`` that are not finished, and return their number."""
-        pending = materialize(units.select(UNIT).join(self.ledger(), UNIT, "left_anti"), "pending-units")
+        pending = materialize_small(units.select(UNIT).join(self.ledger(), UNIT, "left_anti"), "pending-units")
         todo = pending.count()
         if todo:
             run = (self.ledger().agg(F.max("run")).first()[0] or 0) + 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkwright.defaults import MAX_TOKEN_FREQUENCY
 from linkwright.operators.changes import VALUES, check_changes, feed_quality, latest_changes, valid_changes
-from linkwright.operators.normalize import noisy_of, normalize_records, prepare_records
+from linkwright.operators.normalize import TOKEN_FIELDS, noisy_of, normalize_records, prepare_records
 from linkwright.operators.token_index import BLOCK, as_documents, field_and_token, record_terms, term_frequencies
 from linkwright.sources.record_store import RecordStore
 from linkwright.sources.scratch import materialize
@@ -81,7 +81,7 @@ class TokenFrequencies(StreamJob):
         schema = "source int, country string, term string, freq_before bigint, freq_after bigint"
         self.frequencies = KeyedTable(spark, f"{folder}/frequencies", schema, BLOCK)
         if not self.frequencies.versions():
-            records = prepare_records(starting_rows)
+            records = prepare_records(starting_rows, ("business_name", "business_address", *TOKEN_FIELDS))
             self.records.seed(noisy_of(records))
             counts = term_frequencies(as_documents(records))
             self.frequencies.upsert(counts.selectExpr(*BLOCK, "freq AS freq_before", "freq AS freq_after"), 0)
