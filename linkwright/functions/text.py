@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from functools import cache
 from itertools import groupby
 
@@ -27,22 +28,21 @@ LEGAL_MARKERS = (
     "pvt",
 )
 
-# A Devanagari character, a word of a name, a token of an address, and a postal code in any script.
+# A Devanagari character, a word of a name and a token of an address.
 DEVANAGARI = r"[\x{0900}-\x{097F}]"
 NAME_WORD = r"[a-z0-9\x{0900}-\x{097F}]+"
 ADDRESS_TOKEN = r"(?U)[^\s\x1c-\x1f.,#]+"
-POSTAL_CODE = r"\A\p{Nd}{5,6}\z"
 
-# Every character with a combining class lies in this range of code points.
-_COMBINING_RANGE = range(0x300, 0x20000)
+# All combining characters and all digits lie in the first two Unicode planes.
+_CODE_POINTS = range(0x20000)
 
 
 @cache
-def _combining_pattern() -> str:
-    """A regular expression for one character of non-zero canonical combining class."""
-    runs = groupby(map(chr, _COMBINING_RANGE), key=lambda character: unicodedata.combining(character) > 0)
-    spans = [list(run) for combines, run in runs if combines]
-    return r"(?=\P{ASCII})[" + "".join(f"{span[0]}-{span[-1]}" for span in spans) + "]"
+def _character_class(holds: Callable[[str], object]) -> str:
+    """A regular expression for one character with a property that Java lacks or knows only in part."""
+    runs = groupby(map(chr, _CODE_POINTS), key=lambda character: bool(holds(character)))
+    spans = [list(run) for is_member, run in runs if is_member]
+    return "[" + "".join(f"{span[0]}-{span[-1]}" for span in spans) + "]"
 
 
 def is_ascii(text: Column | str) -> Column:
@@ -56,7 +56,8 @@ def fold(text: Column | str) -> Column:
     """
     lowered = F.lower(text)
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(True))
-    return F.when(~is_ascii(text), F.regexp_replace(decomposed, _combining_pattern(), "")).otherwise(lowered)
+    combining = r"(?=\P{ASCII})" + _character_class(unicodedata.combining)
+    return F.when(~is_ascii(text), F.regexp_replace(decomposed, combining, "")).otherwise(lowered)
 
 
 def name_words(name: Column | str) -> Column:
@@ -69,6 +70,11 @@ def address_tokens(address: Column | str) -> Column:
     return F.regexp_extract_all(fold(address), F.lit(ADDRESS_TOKEN), 0)
 
 
+def is_postal_code(token: Column) -> Column:
+    """Whether a token is exactly five or six decimal digits, of any script."""
+    return token.rlike(rf"\A(?![a-z]){_character_class(str.isdecimal)}{{5,6}}\z")
+
+
 def has_devanagari(text: Column | str) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(DEVANAGARI)), F.lit(False))
 

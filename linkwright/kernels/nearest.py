@@ -5,14 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from linkwright.kernels.arrays import to_matrix
+from linkwright.kernels.arrays import starts_of, to_matrix
 
 # Scores are compared in millionths. A neighbour's ``cost`` is its score in that unit, negated, so
 # that ascending order of (cost, id) is the order of the result.
 SCORE_UNIT = 1_000_000
 
-# Scores computed at a time; keeps the product in cache.
-SCORES_PER_STEP = 1 << 18
+# The shape of one matrix product; keeps it in cache.
+QUERIES_PER_STEP = 128
+TARGETS_PER_STEP = 1024
+
+LISTS_PER_BATCH = 1000
 
 NEAREST = pa.schema(
     [
@@ -24,32 +27,48 @@ NEAREST = pa.schema(
 )
 
 
+def _best_keys(vectors: np.ndarray, targets: np.ndarray, fractions: np.ndarray, k: int) -> np.ndarray:
+    """Per vector, its ``k`` lowest keys. A key is a rounded cost plus the target's fraction, which breaks ties.
+
+    The first stretch of targets sets a bar for each vector. Of the later ones, which lose every tie,
+    only the few that pass the bar are looked at again. Both matrices end in a spare column, of ones in
+    ``targets``, through which the product itself subtracts the bar.
+    """
+    head = max(TARGETS_PER_STEP, k)
+    best = np.rint(vectors @ targets[:head].T)
+    best += fractions[:head]
+    best.partition(k - 1)
+    for start in range(head, len(targets), TARGETS_PER_STEP):
+        bars = np.floor(best[:, k - 1]) - 0.5
+        vectors[:, -1] = -bars
+        excess = vectors @ targets[start : start + TARGETS_PER_STEP].T
+        passing = np.flatnonzero(excess <= 0)
+        row, column = np.divmod(passing, excess.shape[1])
+        keys = np.rint(excess.take(passing) + bars[row]) + fractions[start + column]
+        counts = np.bincount(row, minlength=len(vectors))
+        offers = np.full((len(vectors), counts.max()), np.inf)
+        offers[row, np.arange(len(row)) - starts_of(counts)[row]] = keys
+        best = np.hstack([best[:, :k], offers])
+        best.partition(k - 1)
+    return np.sort(best[:, :k])
+
+
 def nearest_in_tile(queries: pa.Table, pool: pa.Table, k: int) -> pa.Table:
     """Per query, its ``k`` best pool records in order, less those not cheaper than its ``cost_to_beat``."""
     if not len(queries) or not len(pool):
         return NEAREST.empty_table()
-    pool = pool.sort_by("o_id")
-    k = min(k, len(pool))
-    vectors, targets = to_matrix(queries["embedding"]) * -SCORE_UNIT, to_matrix(pool["embedding"]).T.copy()
-
-    # A record's place rides in the fraction of its cost, so one selection settles scores and ties.
+    pool = pool.select(["o_id", "embedding"]).sort_by("o_id")
+    vectors = np.column_stack([to_matrix(queries["embedding"]) * -SCORE_UNIT, np.zeros(len(queries))])
+    targets = np.column_stack([to_matrix(pool["embedding"]), np.ones(len(pool))])
     places = 1 << len(pool).bit_length()
     fractions = np.arange(len(pool)) / places
-    best = np.empty((len(queries), k))
-    step = max(SCORES_PER_STEP // len(pool), 16)
-    buffer = np.empty((min(step, len(queries)), len(pool)))
-    for start in range(0, len(queries), step):
-        some = vectors[start : start + step]
-        keys = np.matmul(some, targets, out=buffer[: len(some)])
-        np.rint(keys, out=keys)
-        keys += fractions
-        keys.partition(k - 1, axis=1)
-        best[start : start + step] = keys[:, :k]
-    best.sort(axis=1)
+    steps = np.array_split(vectors, -(-len(vectors) // QUERIES_PER_STEP))
+    best = np.vstack([_best_keys(some, targets, fractions, min(k, len(pool))) for some in steps])
 
     costs = np.floor(best)
     wanted = costs < queries["cost_to_beat"].to_numpy()[:, None]
     ids = pool["o_id"].take(((best - costs)[wanted] * places).astype(np.int64)).combine_chunks()
     entries = pa.StructArray.from_arrays([costs[wanted].astype(np.int32), ids], ["cost", "o_id"])
     lists = pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), entries)
-    return pa.table([queries["source"], queries["country"], queries["s1_id"], lists], NEAREST).filter(wanted[:, 0])
+    found = pa.table([queries["source"], queries["country"], queries["s1_id"], lists], NEAREST).filter(wanted[:, 0])
+    return pa.Table.from_batches(found.to_batches(LISTS_PER_BATCH), NEAREST)

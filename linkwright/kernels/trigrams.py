@@ -1,4 +1,4 @@
-"""Character trigrams of a batch of texts: MinHash bands, name vectors, and a learning step for them."""
+"""Character trigrams of a batch of texts, the name vectors they sum to, and a learning step for those."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linkwright.defaults import SEED
-from linkwright.kernels.arrays import spans, starts_of, to_lists
+from linkwright.kernels.arrays import spans, starts_of
 
 
 def trigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -19,20 +18,6 @@ def trigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points[first] << 42 | points[first + 1] << 21 | points[first + 2], counts
 
 
-def minhash_bands(texts: pa.Array, bands: int, rows: int) -> pa.Array:
-    """Per text, one key for each band of ``rows`` minimum hashes. Every text must have a trigram."""
-    codes, counts = trigram_codes(texts)
-    odd = np.random.default_rng(SEED).integers(0, 2**64, (bands + 1, rows), np.uint64) | 1
-    for multiplier in odd[-1]:
-        codes = (codes ^ codes >> 29) * multiplier
-    starts = starts_of(counts)
-    keys = np.zeros((bands, len(texts)), np.uint64)
-    for band in range(bands):
-        for multiplier in odd[band]:
-            keys[band] += np.minimum.reduceat(codes * multiplier, starts)
-    return to_lists(keys.T.ravel().view(np.int64), bands)
-
-
 def known_grams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a trigram of the sorted ``vocabulary``: its text and its place there."""
     codes, counts = trigram_codes(texts)

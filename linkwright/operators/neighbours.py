@@ -25,22 +25,22 @@ from linkwright.kernels.arrays import to_matrix
 from linkwright.kernels.nearest import NEAREST, SCORE_UNIT, nearest_in_tile
 from linkwright.kernels.trigrams import unit_rows
 from linkwright.operators.normalize import masters_of, noisy_of
-from linkwright.session import cores, spread, stack
+from linkwright.session import cores, deal_out, shuffle_width, stack
 from linkwright.sources.scratch import materialize, materialize_small
 
 POOL = ["source", "country"]
-_QUERY = [*POOL, "s1_id"]
+_QUERY = ["s1_id", *POOL]
 _ANY_COST = 2 * SCORE_UNIT
 
 # Partial result lists that one query merges at a time.
 MERGE_FAN_IN = 256
 
-# Tiles of fewer scores than this are not worth a task of their own.
-LEAST_SCORES_PER_TILE = 4_000_000
+# Fewer queries than this are not worth a further copy of their pool.
+LEAST_QUERIES_PER_TILE = 2000
 
 # The cell centres are broadcast, so their number is bounded; larger cells are tiled.
 MAX_CELLS = 16_384
-TRAINING_ROWS_PER_CELL = 64
+TRAINING_ROWS_PER_CELL = 256
 TRAINING_ITERATIONS = 8
 
 
@@ -49,9 +49,9 @@ class NeighbourSearch:
     """How many neighbours to find, and how to divide the work."""
 
     k: int = TOP_NEIGHBOURS
-    queries_per_tile: int = 8192
-    pool_per_tile: int = 65_536
-    pool_per_cell: int = 1024
+    queries_per_tile: int = 20_000
+    pool_per_tile: int = 250_000
+    pool_per_cell: int = 8000
     target_recall: float = 0.95
     calibration_queries: int = 400
 
@@ -77,9 +77,10 @@ def _merge(lists: DataFrame, k: int, most_lists: int) -> DataFrame:
     return lists
 
 
-def _search_tiles(queries: DataFrame, pool: DataFrame, by: list[str], search: NeighbourSearch) -> tuple[DataFrame, int]:
-    """Each query's best in every pool tile of its group, and the most tiles that one pool has."""
-    for_speed = f"least({cores(pool.sparkSession)}, ceil(double(queries) * count / {LEAST_SCORES_PER_TILE}))"
+def _search_tiles(queries: DataFrame, pool: DataFrame, by: list[str], search: NeighbourSearch) -> tuple[DataFrame, DataFrame]:
+    """Each query's best in every pool tile of its group, and how many tiles each group has."""
+    width = shuffle_width(pool.sparkSession)
+    for_speed = f"least({cores(pool.sparkSession)}, ceil(queries / {LEAST_QUERIES_PER_TILE}))"
     tilings = materialize_small(
         queries.groupBy(by)
         .agg(F.count("*").alias("queries"))
@@ -94,12 +95,14 @@ def _search_tiles(queries: DataFrame, pool: DataFrame, by: list[str], search: Ne
 
     def tiled(rows: DataFrame, own: str, other: str, record_id: str, *carried: str):
         placed = rows.join(tilings, by).select(
-            *(F.col(name).alias(name) for name in (*by, record_id, *carried)),
+            *by,
+            record_id,
+            *carried,
             hash_bucket(F.col(f"{own}_tiles"), record_id).alias(f"{own}_tile"),
             F.expr(f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile"),
         )
-        tile = [*by, "query_tile", "pool_tile"]
-        return spread(placed, *tile).groupBy(tile)
+        slot = (hash_bucket(width, *by, "pool_tile") + F.col("query_tile")) % width
+        return deal_out(placed.withColumn("slot", slot), "slot", width, *by, "query_tile", "pool_tile")
 
     if "cost_to_beat" not in queries.columns:
         queries = queries.withColumn("cost_to_beat", F.lit(_ANY_COST))
@@ -109,13 +112,16 @@ def _search_tiles(queries: DataFrame, pool: DataFrame, by: list[str], search: Ne
         .cogroup(tiled(pool, "pool", "query", "o_id", "embedding"))
         .applyInArrow(lambda some, others: nearest_in_tile(some, others, k), from_arrow_schema(NEAREST))
     )
-    most_tiles = tilings.groupBy(POOL).agg(F.sum("pool_tiles").alias("tiles")).agg(F.max("tiles")).first()[0]
-    return lists, most_tiles or 0
+    return lists, tilings
+
+
+def _most_tiles(tilings: DataFrame, by: list[str]) -> int:
+    return tilings.groupBy(by).agg(F.sum("pool_tiles").alias("tiles")).agg(F.max("tiles")).first()[0] or 0
 
 
 def _exact_lists(queries: DataFrame, pool: DataFrame, search: NeighbourSearch) -> DataFrame:
-    lists, most_tiles = _search_tiles(queries, pool, POOL, search)
-    return _merge(lists, search.k, most_tiles)
+    lists, tilings = _search_tiles(queries, pool, POOL, search)
+    return _merge(lists, search.k, _most_tiles(tilings, POOL))
 
 
 def _as_pairs(lists: DataFrame) -> DataFrame:
@@ -131,7 +137,7 @@ def exact_neighbours(queries: DataFrame, pool: DataFrame, search: NeighbourSearc
 
 def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     """Of records with one vector only the ``k`` lowest ids can be anyone's neighbours, so keep those."""
-    place = F.row_number().over(Window.partitionBy(*POOL, "embedding").orderBy("o_id"))
+    place = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), *POOL, "embedding").orderBy("o_id"))
     return pool.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
@@ -183,13 +189,13 @@ def _cell_lists(queries: DataFrame, served: DataFrame, pool: DataFrame, largest:
     probing = materialize(probing.withColumn("cells", _nearest_cells(centres, F.expr("nvl(probes, 1)"))), "probes")
 
     cell = [*POOL, "cell"]
-    at_home, most_tiles = _search_tiles(probing.withColumn("cell", F.col("cells")[0]), celled, cell, search)
-    at_home = materialize(_merge(at_home, search.k, most_tiles), "nearest")
+    at_home, tilings = _search_tiles(probing.withColumn("cell", F.col("cells")[0]), celled, cell, search)
+    at_home = materialize(_merge(at_home, search.k, _most_tiles(tilings, cell)), "nearest")
     bars = at_home.selectExpr(*_QUERY, f"get(nearest, {search.k - 1}).cost AS cost_to_beat")
     onward = probing.join(bars, _QUERY, "left").fillna({"cost_to_beat": _ANY_COST})
     onward = onward.withColumn("cell", F.expr("explode(slice(cells, 2, size(cells)))"))
-    nearby, most_tiles = _search_tiles(onward, celled, cell, search)
-    found = materialize(_merge(stack([at_home, nearby]), search.k, most_tiles + 1), "nearest")
+    nearby, tilings = _search_tiles(onward, celled, cell, search)
+    found = materialize(_merge(stack([at_home, nearby]), search.k, _most_tiles(tilings, POOL) + 1), "nearest")
 
     complete = found.where(F.size("nearest") == search.k)
     short = materialize(served.join(complete, _QUERY, "left_anti"), "short")

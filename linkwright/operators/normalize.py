@@ -50,7 +50,7 @@ def normalize_names(records: DataFrame, markers: Sequence[str] = text.LEGAL_MARK
 
 def normalize_addresses(records: DataFrame) -> DataFrame:
     """Add the ``ADDRESS_FIELDS``."""
-    postal_codes = F.filter("_tokens", lambda token: token.rlike(text.POSTAL_CODE))
+    postal_codes = F.filter("_tokens", text.is_postal_code)
     return (
         records.withColumn("_tokens", text.address_tokens("business_address"))
         .withColumns(

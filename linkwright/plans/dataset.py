@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,10 @@ from linkwright.operators.embeddings import embed_names
 from linkwright.operators.features import pair_features
 from linkwright.operators.neighbours import approximate_neighbours, pool_of, queries_of
 from linkwright.operators.normalize import TEXT_FIELDS, TOKEN_FIELDS, prepare_records
-from linkwright.operators.sentence_model import embed_with_sentence_model
 from linkwright.operators.tree_model import TreeModel
 from linkwright.operators.truth import label_pairs, truth_pairs
-from linkwright.session import concurrently, spread
-from linkwright.sources.scratch import materialize
+from linkwright.plans.embedding import Encoder, name_vectors
+from linkwright.session import concurrently
 from linkwright.sources.tables import read_sources, read_table, source_table
 from linkwright.sources.tsv import tsv_path, write_tsv
 
@@ -59,23 +59,12 @@ class Dataset:
     def labelled_features(self) -> DataFrame:
         return label_pairs(self.features(), self.true_pairs())
 
-    def vectors(
-        self,
-        split: str = "train",
-        sources: Sequence[int] = SOURCES,
-        countries: DataFrame | None = None,
-        sentence_model: str | None = None,
-    ) -> DataFrame:
-        """Distinct records, of the given ``countries`` if any, with their name ``embedding``."""
-        named = self.distinct("business_name", "country", split=split, sources=sources)
-        if countries is not None:
-            named = named.join(countries, "country", "left_semi")
-        named = spread(named, "entity_id")
-        if sentence_model is None:
-            embedded = embed_names(named, self.table("encoder_grams"))
-        else:
-            embedded = embed_with_sentence_model(named, sentence_model)
-        return materialize(embedded.select("source", "entity_id", "country", "embedding"), "vectors")
+    def encoder(self) -> Encoder:
+        return partial(embed_names, grams=self.table("encoder_grams"))
+
+    def vectors(self) -> DataFrame:
+        """Distinct train records with their name ``embedding``."""
+        return name_vectors(self.rows(), self.encoder())
 
     def neighbours(self) -> DataFrame:
         """Each train master record's approximately nearest names."""

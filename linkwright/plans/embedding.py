@@ -2,47 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.defaults import MASTER_SOURCE, NOISY_SOURCES, PAIR
 from linkwright.operators.neighbours import NeighbourSearch, approximate_neighbours, pool_of, queries_of
-from linkwright.plans.dataset import Dataset
 from linkwright.plans.preparation import linkable_units
 from linkwright.plans.reporting import report_rows
 from linkwright.plans.workspace import Workspace
-from linkwright.sources import files
+from linkwright.session import spread, stack
+from linkwright.sources.scratch import materialize
 from linkwright.sources.stages import UNIT, UnitStore
-from linkwright.sources.tables import source_table, table_path
 
 NEIGHBOUR_SCHEMA = "s1_id string, o_id string, source int, country string, embed_score double"
 
+# Adds ``embedding`` to records: ``embed_names`` or ``embed_with_sentence_model`` with its model bound.
+Encoder = Callable[[DataFrame], DataFrame]
+
+
+def name_vectors(rows: DataFrame, encode: Encoder) -> DataFrame:
+    """The distinct records of ``rows`` with their name ``embedding``, stored so that each is encoded once."""
+    key = ["source", "entity_id", "country"]
+    named = spread(rows.select(*key, "business_name").distinct(), "entity_id")
+    return materialize(encode(named).select(*key, "embedding"), "vectors")
+
 
 def embed_candidates(
-    data: Dataset,
     work: Workspace,
     split: str,
+    encode: Encoder,
     sources: Sequence[int] = NOISY_SOURCES,
     search: NeighbourSearch = NeighbourSearch(),
-    sentence_model: str | None = None,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Store each master record's nearest names, computing only the unfinished sources and countries.
 
-    Names are encoded with the dataset's gram weights, or with the ``sentence_model`` in that folder.
+    Names come from ``rows`` or else from the stored normalised sources, all of which must be there.
     """
-    needed = (MASTER_SOURCE, *sources)
-    inputs = [table_path(data.data_dir, source_table(split, source)) for source in needed]
-    files.require(data.spark, *inputs, sentence_model or table_path(data.data_dir, "encoder_grams"))
+    rows = rows or stack(work.normalized(split, source) for source in (MASTER_SOURCE, *sources))
+    is_wanted = F.col("source").isin(*sources)
 
     def compute(pending: DataFrame) -> DataFrame:
-        vectors = data.vectors(split, needed, countries=pending, sentence_model=sentence_model)
-        queries, pool = (rows.join(pending, UNIT, "left_semi") for rows in (queries_of(vectors, sources), pool_of(vectors)))
-        return approximate_neighbours(queries, pool, search).drop("neighbour_rank")
+        needed = pending.union(pending.withColumn("source", F.lit(MASTER_SOURCE)))
+        vectors = name_vectors(rows.join(needed, UNIT, "left_semi"), encode)
+        return approximate_neighbours(queries_of(vectors, sources), pool_of(vectors), search).drop("neighbour_rank")
 
     store = UnitStore(work.spark, work.path("neighbours", split), NEIGHBOUR_SCHEMA)
-    store.complete(linkable_units(data.rows(split, needed)), compute)
-    is_wanted = F.col("source").isin(*sources)
+    store.complete(linkable_units(rows).where(is_wanted), compute)
     report_rows(f"{split} embedding candidates", store.ledger().where(is_wanted))
     return store.read().where(is_wanted).select(*PAIR, *UNIT, "embed_score")

@@ -12,7 +12,7 @@ from linkwright.operators.normalize import ADDRESS_FIELDS, NAME_FIELDS
 from linkwright.session import stack
 from linkwright.sources import files
 from linkwright.sources.scratch import materialize, scratch_folder
-from linkwright.sources.stages import read_if_present
+from linkwright.sources.stages import UnitStore, read_if_present
 
 CANDIDATE_SCHEMA = "s1_id string, o_id string, source int, by_name_token int, by_addr_token int"
 CAPPED_SCHEMA = f"{CANDIDATE_SCHEMA}, name_ov int, addr_ov int, pair_rank int"
@@ -58,6 +58,10 @@ class Workspace:
     def entities(self, split: str) -> DataFrame:
         return self.normalized(split, MASTER_SOURCE).selectExpr("entity_id AS s1_id")
 
+    def capped_units(self, split: str) -> UnitStore:
+        """Where the resumable form of the cap stage keeps its pairs."""
+        return UnitStore(self.spark, self.path("capped_units", split), _PAIR_TABLES["capped"])
+
     def validation_pairs(self) -> DataFrame:
         """The labelled features of the validation side, as training stored them."""
         files.require(self.spark, self.path("learning_pairs", "_SUCCESS"))

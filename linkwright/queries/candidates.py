@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.defaults import MASTER_SOURCE, SPLITS
-from linkwright.operators import blocking, blocking_quality, changes, fuzzy_joins, master_index, name_blocking
+from linkwright.operators import blocking, blocking_quality, changes, fuzzy_joins, master_index, name_blocking, typo_join
 from linkwright.operators.blocking import top_candidates
 from linkwright.operators.normalize import normalize_names
 from linkwright.plans import maintenance, preparation
@@ -108,12 +108,12 @@ def trigram_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typo_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every noisy name that is one or two edits away from a master name of its country."""
-    return fuzzy_joins.typo_name_pairs(normalize_names(Dataset(spark, data_dir).rows()))
+    return typo_join.typo_name_pairs(normalize_names(Dataset(spark, data_dir).rows()))
 
 
 def approx_similar_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs whose name and address together share at least seven tenths of their trigrams."""
-    return fuzzy_joins.similar_records(Dataset(spark, data_dir).tokens())
+    return fuzzy_joins.similar_records(Dataset(spark, data_dir).texts())
 
 
 def master_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

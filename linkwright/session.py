@@ -55,12 +55,12 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def deal_out(rows: DataFrame, number: str, partitions: int) -> GroupedData:
-    """Group by a running ``number``, dealing the groups to partitions in turn; hashing would pile some up.
+def deal_out(rows: DataFrame, number: str, partitions: int, *keys: str) -> GroupedData:
+    """Group by ``number`` and ``keys``, dealing the numbers to partitions in turn; hashing would pile some up.
 
     The columns get new identities, which Spark needs to cogroup two tables of common descent.
     """
-    return rows.toDF(*rows.columns).repartitionById(partitions, number).groupBy(number)
+    return rows.toDF(*rows.columns).repartitionById(partitions, number).groupBy(number, *keys)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

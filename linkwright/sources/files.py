@@ -57,6 +57,9 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     require(spark, path)
     system, location = locate(spark, path)
+    if system.getScheme() == "file":
+        # Skip the local file system's checksum files, which an edit by hand would contradict.
+        system = system.getRawFileSystem()
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from linkwright.sources import files
 from linkwright.sources.scratch import materialize_small
 
 UNIT = ["source", "country"]
+_FOLDERS = ["source", "country_key"]
 
 
 def country_key(country: Column) -> Column:
@@ -62,28 +64,34 @@ class UnitStore:
         return read_if_present(self.spark, self.ledger_path, "source int, country string, run int, rows bigint")
 
     def _stored(self) -> DataFrame:
-        return read_if_present(self.spark, self.rows_path, f"{self.schema}, country_key string")
+        return read_if_present(self.spark, self.rows_path, f"{self.schema}, stamp bigint, country_key string")
 
     def read(self, country: str | None = None) -> DataFrame:
         """The rows of the finished units; for one ``country``, only its folders are opened."""
         rows = self._stored()
         if country is not None:
             rows = rows.where(F.col("country_key") == country_key(F.lit(country)))
-        return rows.join(self.ledger().where("rows > 0"), UNIT, "left_semi").drop("country_key")
+        return rows.join(self.ledger().where("rows > 0"), UNIT, "left_semi").drop("stamp", "country_key")
 
-    def write_rows(self, rows: DataFrame) -> None:
-        """Replace the folders of the units in ``rows``, without marking them finished."""
-        writer = rows.withColumn("country_key", country_key(F.col("country"))).write.partitionBy("source", "country_key")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.rows_path)
+    def write_rows(self, rows: DataFrame) -> DataFrame:
+        """Replace the folders of the units in ``rows``, without marking them finished, and return what was written.
+
+        The rows are stamped, which tells them from what a stopped run left in a unit that now has none.
+        """
+        stamp = time.time_ns()
+        stamped = rows.withColumns({"stamp": F.lit(stamp), "country_key": country_key(F.col("country"))})
+        stamped.write.option("partitionOverwriteMode", "dynamic").parquet(self.rows_path, "overwrite", _FOLDERS)
+        return self._stored().where(F.col("stamp") == stamp)
 
     def complete(self, units: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> int:
         """Store ``compute(pending)`` for those of ``units`` that are not finished, and return their number."""
-        pending = materialize_small(units.select(UNIT).join(self.ledger(), UNIT, "left_anti"), "pending-units")
+        ledger = self.ledger()
+        pending = materialize_small(units.select(UNIT).join(ledger, UNIT, "left_anti"), "pending-units")
         todo = pending.count()
         if todo:
-            run = (self.ledger().agg(F.max("run")).first()[0] or 0) + 1
-            self.write_rows(compute(pending).join(pending, UNIT, "left_semi"))
-            folders = pending.withColumn("country_key", country_key(F.col("country")))
-            written = folders.join(self._stored().groupBy("source", "country_key").count(), ["source", "country_key"], "left")
-            written.selectExpr(*UNIT, f"{run} AS run", "nvl(count, 0) AS rows").write.mode("append").parquet(self.ledger_path)
+            run = (ledger.agg(F.max("run")).first()[0] or 0) + 1
+            sizes = self.write_rows(compute(pending).join(pending, UNIT, "left_semi")).groupBy(_FOLDERS).count()
+            entries = pending.withColumn("country_key", country_key(F.col("country"))).join(sizes, _FOLDERS, "left")
+            entries = entries.selectExpr(*UNIT, f"{run} AS run", "nvl(count, 0) AS rows")
+            entries.hint("rebalance").write.parquet(self.ledger_path, "append")
         return todo

@@ -44,12 +44,9 @@ def source_table(split: str, source: int) -> str:
     return f"{split}_source{source}"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The named table. A missing one is refused here, before any work starts."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_sources(spark: SparkSession, data_dir: str, split: str, sources: Sequence[int] = SOURCES) -> DataFrame:

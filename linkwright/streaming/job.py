@@ -18,6 +18,7 @@ class StreamJob(ABC):
     version, so nothing is lost or doubled. No row is ever too late, so no job uses a watermark.
     """
 
+    feed = "record_feed"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -81,6 +81,7 @@ class RecordLinks(_MasterLookup):
 class MatchLists(StreamJob):
     """Keeps every master record's match list in step with the latest score of each of its pairs."""
 
+    feed = "score_log"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = MATCH_THRESHOLD):
