@@ -102,7 +102,7 @@ def _predict(spark: SparkSession, options: Options) -> None:
     """Link the test records with a saved model and threshold."""
     work = Workspace(spark, options.work)
     matcher = options.model or work.model_path, options.threshold_file or work.threshold_path
-    prediction.predict(work.pairs("features", "test"), work.entities("test"), *matcher, options.output)
+    prediction.predict(work.pairs("features", "test"), work.entities("test"), *matcher, options.output, options.max_parts)
 
 
 def _embed(spark: SparkSession, options: Options) -> None:
@@ -186,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_cross_validate, "work")
     predict = command(_predict, "work", "output")
     predict.add_argument("--threshold-file", help="default: the one in the work folder")
+    predict.add_argument("--max-parts", type=int, help="most files per result; default: one per task")
     embed = command(_embed, "work", splits=True, sources=NOISY_SOURCES, settings=[NeighbourSearch])
     encoder = embed.add_mutually_exclusive_group(required=True)
     encoder.add_argument("--grams", help="Parquet table of trigram weights")

@@ -97,9 +97,10 @@ def _rank_source(owners: pa.Table, blocks: pa.Table, top_k: int | None) -> Itera
         )
 
 
-def rank_partners(owners: pa.Table, blocks: pa.Table, top_k: int | None) -> pa.Table:
+def rank_partners(owners: pa.Table, blocks: pa.Table, top_k: int | None, keep: pc.Expression | None) -> pa.Table:
     """Each owner's partners per source: both fields before one, then more shared terms, then lower id."""
     batches = []
     for source in pc.unique(blocks["source"]):
         batches.extend(_rank_source(owners, blocks.filter(pc.equal(blocks["source"], source)), top_k))
-    return pa.Table.from_batches(batches, RANKED)
+    ranked = pa.Table.from_batches(batches, RANKED)
+    return ranked if keep is None else ranked.filter(keep)

@@ -26,7 +26,7 @@ from linkwright.operators.token_index import (
     postings,
     term_frequencies,
 )
-from linkwright.session import spread
+from linkwright.session import join_summary, spread
 
 FLAGS = ["by_name_token", "by_addr_token"]
 CANDIDATE_COLUMNS = [*PAIR, "source", *FLAGS]
@@ -65,7 +65,7 @@ def blocks_of_masters(records: DataFrame, blocking: Blocking, summary: Column) -
     members = postings(noisy_of(documents)).join(usable_blocks(documents, blocking), BLOCK)
     blocks = spread(members, "term", "country").groupBy(*BLOCK, "freq").agg(summary)
     masters = postings(masters_of(documents)).selectExpr("entity_id AS s1_id", "country", "term")
-    return masters.join(blocks, ["term", "country"])
+    return join_summary(masters, blocks, ["term", "country"])
 
 
 def partner_sets(records: DataFrame, blocking: Blocking, routes: dict[str, Column]) -> DataFrame:

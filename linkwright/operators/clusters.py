@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkwright.defaults import MASTER_SOURCE, PAIR
 from linkwright.operators.components import connected_components
 from linkwright.operators.propagation import exact_value_links
-from linkwright.session import concurrently
+from linkwright.session import concurrently, join_summary
 from linkwright.sources.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def match_clusters(pairs: DataFrame, records: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.count_if(F.col("source") == MASTER_SOURCE).alias("masters"),
     )
-    return members.join(clusters, "component").drop("component")
+    return join_summary(members, clusters, "component").drop("component")
 
 
 def cluster_quality(pairs: DataFrame, true_pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def cluster_quality(pairs: DataFrame, true_pairs: DataFrame, records: DataFrame)
     )
     sized = cells
     for size, key in {"shared": ["predicted", "actual"], "in_predicted": ["predicted"], "in_actual": ["actual"]}.items():
-        sized = sized.join(cells.groupBy(key).agg(F.sum("count").alias(size)), key)
+        sized = join_summary(sized, cells.groupBy(key).agg(F.sum("count").alias(size)), key)
     return sized.groupBy("country").agg(
         F.expr("sum(count) AS records"),
         F.expr("sum(count * (shared / in_predicted)) / sum(count) AS mean_precision"),
@@ -70,4 +70,5 @@ def new_entity_groups(matches: DataFrame, noisy: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         (F.min("source") != F.max("source")).alias("in_both_sources"),
     )
-    return members.join(groups, "component").selectExpr("entity_id AS o_id", "group_id", "group_size", "in_both_sources")
+    grouped = join_summary(members, groups, "component")
+    return grouped.selectExpr("entity_id AS o_id", "group_id", "group_size", "in_both_sources")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkwright.functions.ids import hash_bucket
 from linkwright.kernels.graphs import label_components
+from linkwright.session import join_summary
 from linkwright.sources.scratch import materialize
 
 # The most edges of one connected piece that a single task is given.
@@ -52,7 +53,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     remainder = edges.withColumn("part", F.lit(0)).groupBy("part")
     labels = remainder.applyInArrow(label_components, "node string, component string")
     for leaders in reversed(merges):
-        labelled = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        labelled = join_summary(leaders, labels.toDF("leader", "component"), "leader", "left")
         labels = labelled.selectExpr("node", "nvl(component, leader) AS component")
     return labels
 
@@ -69,9 +70,9 @@ def split_by_size(
     if total <= edges_per_task:
         return edges.withColumn("part", F.lit(0)), None
     components = connected_components(edges.select(a, b), edges_per_task).toDF(a, "component")
-    labelled = materialize(edges.join(components, a), "components")
+    labelled = materialize(join_summary(edges, components, a), "components")
     oversize = labelled.groupBy("component").count().where(F.col("count") > edges_per_task)
     part = hash_bucket(-(-total // edges_per_task), "component").alias("part")
-    small = labelled.join(oversize, "component", "left_anti").select(*edges.columns, part)
-    large = materialize(labelled.join(oversize, "component", "left_semi"), "large-components")
+    small = join_summary(labelled, oversize, "component", "left_anti").select(*edges.columns, part)
+    large = materialize(join_summary(labelled, oversize, "component", "left_semi"), "large-components")
     return small, None if large.isEmpty() else large

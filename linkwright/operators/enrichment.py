@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwright.operators.normalize import attach_records, masters_of
+from linkwright.operators.normalize import attach_records, masters_of, noisy_of
 from linkwright.sources.scratch import materialize
 
 LEAST_ALIAS_VOTES = 3
@@ -16,15 +16,16 @@ def enrich_masters(matches: DataFrame, records: DataFrame) -> DataFrame:
 
     A master without a usable address takes that of its best-scored copy. Ties go to the lowest value.
     """
-    fields = ["business_address", "addr_normalized_full", "addr_pin_candidates", "name_normalized_core"]
-    copies = attach_records(matches, records, fields)
-    offer = "struct(-proba, o_id AS donor_id, right_business_address AS donated)"
+    # Joining the copies last leaves a much-matched master's rows spread out, to be pre-aggregated where they lie.
+    own_names = masters_of(records).selectExpr("entity_id AS s1_id", "name_normalized_core AS own_name")
+    copies = matches.join(own_names, "s1_id").join(noisy_of(records).withColumnRenamed("entity_id", "o_id"), "o_id")
+    offer = "struct(-proba, o_id AS donor_id, business_address AS donated)"
     donors = copies.groupBy("s1_id").agg(
-        F.count("*").alias("copies"), F.expr(f"min(if(right_addr_normalized_full != '', {offer}, NULL)) AS donor")
+        F.count("*").alias("copies"), F.expr(f"min(if(addr_normalized_full != '', {offer}, NULL)) AS donor")
     )
 
-    other_name = "nullif(right_name_normalized_core, left_name_normalized_core)"
-    ballots = f"stack(2, 'postal_code', array_distinct(right_addr_pin_candidates), 'alias_name', array({other_name}))"
+    other_name = "nullif(name_normalized_core, own_name)"
+    ballots = f"stack(2, 'postal_code', array_distinct(addr_pin_candidates), 'alias_name', array({other_name}))"
     winners = (
         copies.selectExpr("s1_id", f"{ballots} AS (topic, choices)")
         .selectExpr("s1_id", "topic", "explode(choices) AS choice")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkwright.defaults import PAIR
 from linkwright.functions.similarity import Comparison, character_distance, compare_bytes, edit_similarity, jaccard
 from linkwright.operators.blocking import token_overlaps
-from linkwright.operators.normalize import attach_records
+from linkwright.operators.normalize import TOKEN_FIELDS, attach_records
 
 # The model's inputs, in order.
 FEATURES = (
@@ -66,22 +66,34 @@ def edit_similarity_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
     return measured.select(*PAIR, *by_bytes, *by_characters)
 
 
-def pair_features(pairs: DataFrame, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The ids, the ``FEATURES`` and the columns in ``keep`` of candidate pairs.
+def _with_agreement(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Pairs with both records and the features that need no string measure.
 
     Ranked candidates already know their token overlaps, which spares joining the token lists.
     """
     sized = records.selectExpr("*", *(f"size(array_distinct({field}_tokens)) AS {field}_size" for field in _EDITED))
-    lists = ["name_tokens", "addr_tokens", "addr_pin_candidates", "name_legal_markers"]
+    lists = [*TOKEN_FIELDS, "addr_pin_candidates", "name_legal_markers"]
     joined = attach_records(pairs, sized, [*_STRING_MEASURES, *lists, "name_size", "addr_size"])
     if "name_ov" not in pairs.columns:
         joined = joined.withColumns(token_overlaps())
-    derived = {
-        "pin_match": F.expr("int(arrays_overlap(left_addr_pin_candidates, right_addr_pin_candidates))"),
-        "legal_marker_match": F.expr("int(arrays_overlap(left_name_legal_markers, right_name_legal_markers))"),
-        "name_len_diff": F.expr("bigint(abs(length(left_name_normalized_core) - length(right_name_normalized_core)))"),
-    }
+    return joined.select(
+        "*",
+        *(jaccard(f"{field}_ov", *_both(f"{field}_size")).alias(f"{field}_tok_jaccard") for field in _EDITED),
+        F.arrays_overlap(*_both("addr_pin_candidates")).cast("int").alias("pin_match"),
+        F.arrays_overlap(*_both("name_legal_markers")).cast("int").alias("legal_marker_match"),
+        F.expr("bigint(abs(length(left_name_normalized_core) - length(right_name_normalized_core))) AS name_len_diff"),
+    )
+
+
+def agreement_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Shared tokens and their Jaccard similarity, shared postal codes and legal markers, and the length gap."""
+    overlaps = ["name_ov", "addr_ov", "name_tok_jaccard", "addr_tok_jaccard"]
+    return _with_agreement(pairs, records).select(*PAIR, *overlaps, "pin_match", "legal_marker_match", "name_len_diff")
+
+
+def pair_features(pairs: DataFrame, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ids, the ``FEATURES`` and the columns in ``keep`` of candidate pairs."""
+    measured = _with_measures(_with_agreement(pairs, records), "jaro_winkler", "distance")
     for field, text in _EDITED.items():
-        derived[f"{field}_lev_sim"] = edit_similarity(*_both(text), F.col(f"{field}_distance"))
-        derived[f"{field}_tok_jaccard"] = jaccard(f"{field}_ov", *_both(f"{field}_size"))
-    return _with_measures(joined, "jaro_winkler", "distance").withColumns(derived).select(*PAIR, *FEATURES, *keep)
+        measured = measured.withColumn(f"{field}_lev_sim", edit_similarity(*_both(text), F.col(f"{field}_distance")))
+    return measured.select(*PAIR, *FEATURES, *keep)

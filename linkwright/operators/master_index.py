@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +35,9 @@ def candidates_for_changes(upserts: DataFrame, index: DataFrame, top_k: int = TO
 
 def master_duplicates(masters: DataFrame, least_jaccard: float = DUPLICATE_JACCARD) -> DataFrame:
     """Pairs of master records that share a rare token and most of both their name and address tokens."""
-    pairs = (
-        look_up(as_documents(masters), index_masters(masters), None)
-        .where("owner_id < partner_id AND name_ov > 0 AND addr_ov > 0")
-        .withColumnsRenamed({"owner_id": "first_id", "partner_id": "second_id"})
-    )
+    plausible = (pc.field("owner_id") < pc.field("partner_id")) & (pc.field("name_ov") > 0) & (pc.field("addr_ov") > 0)
+    pairs = look_up(as_documents(masters), index_masters(masters), None, plausible)
+    pairs = pairs.withColumnsRenamed({"owner_id": "first_id", "partner_id": "second_id"})
     fields = ("name", "addr")
     for end in ("first", "second"):
         sizes = [f"size(array_distinct({field}_tokens)) AS {end}_{field}" for field in fields]

@@ -24,8 +24,9 @@ from linkwright.functions.ids import hash_bucket
 from linkwright.kernels.arrays import to_matrix
 from linkwright.kernels.nearest import NEAREST, SCORE_UNIT, nearest_in_tile
 from linkwright.kernels.trigrams import unit_rows
+from linkwright.operators.blocking import FLAGS
 from linkwright.operators.normalize import masters_of, noisy_of
-from linkwright.session import cores, deal_out, shuffle_width, stack
+from linkwright.session import cores, deal_out, shuffle_width, spread, stack
 from linkwright.sources.scratch import materialize, materialize_small
 
 POOL = ["source", "country"]
@@ -226,10 +227,7 @@ def approximate_neighbours(
 def hybrid_candidates(capped: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Token candidates and embedding neighbours together, with a flag for each route that found a pair."""
     key = [*PAIR, "source"]
-    flags = ["by_name_token", "by_addr_token"]
-    return (
-        capped.select(*key, *flags)
-        .hint("shuffle_hash")
-        .join(neighbours.selectExpr(*key, "1 AS by_embedding", "embed_score"), key, "full")
-        .fillna(0, [*flags, "by_embedding"])
-    )
+    routes = stack([capped.select(*key, *FLAGS), neighbours.selectExpr(*key, "1 AS by_embedding", "embed_score")])
+    flags = [F.expr(f"max(nvl({flag}, 0)) AS {flag}") for flag in (*FLAGS, "by_embedding")]
+    # A route lists each pair once and few per master, so aggregating before the shuffle would save nothing.
+    return spread(routes, "s1_id").groupBy(key).agg(*flags, F.max("embed_score").alias("embed_score"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkwright.kernels.graphs import spread_masters
 from linkwright.operators.components import EDGES_PER_TASK, split_by_size
-from linkwright.session import stack
+from linkwright.session import join_summary, stack
 from linkwright.sources.scratch import materialize
 
 # A value that more records than this share is a chain's name or an office block, not one business.
@@ -25,7 +25,7 @@ def exact_value_links(noisy: DataFrame, max_holders: int = MAX_HOLDERS) -> DataF
         "stack(2, 'name:', name_normalized_core, 'address:', addr_normalized_full) AS (field, value)",
     ).where("country IS NOT NULL AND value != ''")
     links = values.groupBy(key).agg(F.count("*").alias("holders"), F.min("entity_id").alias("first"))
-    shared = values.join(links.where(F.col("holders").between(2, max_holders)), key)
+    shared = join_summary(values, links.where(F.col("holders").between(2, max_holders)), key)
     return shared.select("entity_id", F.concat("field", "first").alias("link"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from linkwright.defaults import MASTER_SOURCE, NOISY_SOURCES
 from linkwright.functions.ids import hash_bucket
 from linkwright.kernels.ranking import ADDRESS_TAG, NAME_TAG, RANKED, rank_partners
-from linkwright.session import cores, deal_out, shuffle_width, spread
+from linkwright.session import cores, deal_out, join_summary, shuffle_width, spread
 
 # The most selective key comes first, because Spark sorts fastest on the first one.
 BLOCK = ["term", "country", "source"]
@@ -100,7 +101,7 @@ def posting_lists(entries: DataFrame) -> DataFrame:
 
 def build_index(documents: DataFrame, crowded: DataFrame) -> DataFrame:
     """The posting lists of all terms but the ``crowded``, which each document carries along instead."""
-    marked = postings(documents).join(crowded.selectExpr(*BLOCK, "true AS is_crowded"), BLOCK, "left")
+    marked = join_summary(postings(documents), crowded.selectExpr(*BLOCK, "true AS is_crowded"), BLOCK, "left")
     per_document = marked.groupBy("entity_id", "source", "country").agg(
         F.expr("collect_list(if(is_crowded, NULL, term)) AS rare"),
         F.expr("concat_ws(' ', collect_list(if(is_crowded, term, NULL))) AS frequent"),
@@ -108,12 +109,12 @@ def build_index(documents: DataFrame, crowded: DataFrame) -> DataFrame:
     return posting_lists(per_document.selectExpr("source", "country", "explode(rare) AS term", "entity_id", "frequent"))
 
 
-def look_up(owners: DataFrame, index: DataFrame, top_k: int | None) -> DataFrame:
+def look_up(owners: DataFrame, index: DataFrame, top_k: int | None, keep: pc.Expression | None = None) -> DataFrame:
     """Rank, for each document in ``owners``, the indexed records that share a rare term with it.
 
     Owners are hashed into shards of bounded size and each posting list travels once to each shard
     that needs it. Pairs exist only inside the task that ranks them: just the ``top_k`` per owner and
-    source (all of them for ``None``) ever become rows.
+    source (all of them for ``None``) that pass the test ``keep`` ever become rows.
     """
     spark = owners.sparkSession
     shards = cores(spark) * max(-(-owners.count() // (OWNERS_PER_SHARD * cores(spark))), 1)
@@ -126,5 +127,5 @@ def look_up(owners: DataFrame, index: DataFrame, top_k: int | None) -> DataFrame
     return (
         deal_out(sharded, "shard", partitions)
         .cogroup(deal_out(blocks, "shard", partitions))
-        .applyInArrow(lambda shard, lists: rank_partners(shard, lists, top_k), from_arrow_schema(RANKED))
+        .applyInArrow(lambda shard, lists: rank_partners(shard, lists, top_k, keep), from_arrow_schema(RANKED))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkwright.defaults import PAIR
 from linkwright.functions.ids import source_of
 from linkwright.operators.normalize import attach_records, masters_of
+from linkwright.session import join_summary
 
 _LISTED_IDS = "array_remove(transform(split(matched_entity_ids, ','), piece -> trim(piece)), '')"
 
@@ -41,7 +42,7 @@ def audit_truth(truth: DataFrame, records: DataFrame) -> DataFrame:
 
     mentions = truth.selectExpr("source1_entity_id AS s1_id", f"explode({_LISTED_IDS}) AS o_id")
     pairs = mentions.groupBy(PAIR).agg(F.count("*").alias("mentions"))
-    owners = pairs.groupBy("o_id").agg(F.count("*").alias("owners"))
+    shared = pairs.groupBy("o_id").agg(F.count("*").alias("owners")).where("owners > 1")
     checks = {
         "unknown_right": "right_source IS NULL",
         "repeated_id": "mentions > 1",
@@ -51,5 +52,5 @@ def audit_truth(truth: DataFrame, records: DataFrame) -> DataFrame:
         ),
     }
     issues = F.array_compact(F.array(*(F.when(F.expr(test), issue) for issue, test in checks.items())))
-    checked = attach_records(pairs.join(owners, "o_id"), records, ["source", "country"], "left")
+    checked = join_summary(attach_records(pairs, records, ["source", "country"], "left"), shared, "o_id", "left")
     return list_issues.unionByName(checked.select(F.explode(issues).alias("issue"), *PAIR))

@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -63,6 +64,16 @@ def deal_out(rows: DataFrame, number: str, partitions: int, *keys: str) -> Group
     return rows.toDF(*rows.columns).repartitionById(partitions, number).groupBy(number, *keys)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate on the same keys so that Spark can split a hot key over many tasks.
+
+    Adaptive execution splits skewed joins only when both sides come straight from a shuffle. Rebuilding
+    the summary's columns hides that it is already partitioned, so it gets a shuffle of its own, which
+    also shows Spark whether it is small enough to broadcast.
+    """
+    return rows.join(summary.selectExpr("inline(array(struct(*)))"), keys, how)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

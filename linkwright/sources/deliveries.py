@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkwright.session import join_summary
 from linkwright.sources.tables import RECORD_COLUMNS
 
 # A field and the tab after it: quoted with inner quotes doubled, or literal and not starting with a quote.
@@ -48,7 +49,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         WHEN nvl(entity_id, '') = '' THEN 'no_id'
         ELSE 'ok' END"""
     return (
-        lines.join(_headers(lines), "file_name")
+        join_summary(lines, _headers(lines), "file_name")
         .where("line_no != header_no")
         .withColumn("fields", _raw_fields("line"))
         .withColumns(values)

@@ -66,6 +66,14 @@ def edit_similarity_features(world):
         yield a.id, b.id, *(edit_similarity(*texts, by_bytes) for by_bytes in (True, False) for texts in fields)
 
 
+def agreement_features(world):
+    for a, b in _logged_records(world):
+        shared = [len(set(getattr(a, field)) & set(getattr(b, field))) for field in ("words", "tokens", "codes", "markers")]
+        gap = None if None in (a.core, b.core) else abs(len(a.core) - len(b.core))
+        scores = jaccard(a.words, b.words), jaccard(a.tokens, b.tokens)
+        yield a.id, b.id, *shared[:2], *scores, min(shared[2], 1), min(shared[3], 1), gap
+
+
 def feature_profile(world):
     for label, rows in grouped(labelled_features(world), lambda row: row[-1]).items():
         for feature, column in zip(FEATURES, _matrix(row[2:-1] for row in rows).T):
