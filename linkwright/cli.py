@@ -75,7 +75,9 @@ def _featurize(spark: SparkSession, options: Options) -> None:
     """Store the features of the capped pairs."""
     work = Workspace(spark, options.work)
     for split in options.split:
-        preparation.featurize(work, split, options.source, capped=work.capped_units(split).read() if options.resumable else None)
+        preparation.featurize(
+            work, split, options.source, capped=work.capped_units(split).read() if options.resumable else None
+        )
 
 
 def _label(spark: SparkSession, options: Options) -> None:
@@ -102,7 +104,9 @@ def _predict(spark: SparkSession, options: Options) -> None:
     """Link the test records with a saved model and threshold."""
     work = Workspace(spark, options.work)
     matcher = options.model or work.model_path, options.threshold_file or work.threshold_path
-    prediction.predict(work.pairs("features", "test"), work.entities("test"), *matcher, options.output, options.max_parts)
+    prediction.predict(
+        work.pairs("features", "test"), work.entities("test"), *matcher, options.output, options.max_parts
+    )
 
 
 def _embed(spark: SparkSession, options: Options) -> None:
@@ -112,7 +116,9 @@ def _embed(spark: SparkSession, options: Options) -> None:
     else:
         encode = partial(embed_names, grams=spark.read.schema(SCHEMAS["encoder_grams"]).parquet(options.grams))
     for split in options.split:
-        embedding.embed_candidates(Workspace(spark, options.work), split, encode, options.source, _settings(NeighbourSearch, options))
+        embedding.embed_candidates(
+            Workspace(spark, options.work), split, encode, options.source, _settings(NeighbourSearch, options)
+        )
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -123,7 +129,9 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge the record feed into the stored noisy records."""
     data = Dataset(spark, options.data)
-    maintenance.merge_feed(Workspace(spark, options.work), data.rows(sources=NOISY_SOURCES).distinct(), data.table("record_feed"))
+    maintenance.merge_feed(
+        Workspace(spark, options.work), data.rows(sources=NOISY_SOURCES).distinct(), data.table("record_feed")
+    )
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -136,7 +144,9 @@ def _stream(spark: SparkSession, options: Options) -> None:
         "token-frequencies": lambda: records.TokenFrequencies(spark, folder, data.rows()),
         "feed-quality": lambda: records.FeedQuality(spark, folder),
         "candidates": lambda: matching.ArrivalCandidates(spark, folder, masters()),
-        "links": lambda: matching.RecordLinks(spark, folder, masters(), options.model or Workspace(spark, folder).model_path),
+        "links": lambda: matching.RecordLinks(
+            spark, folder, masters(), options.model or Workspace(spark, folder).model_path
+        ),
         "match-lists": lambda: matching.MatchLists(spark, folder),
     }[options.job]()
     trigger = {"processingTime": options.every} if options.every else {}
@@ -156,7 +166,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linkwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, *folders: str, splits: bool = False, sources: Sequence[int] = (), settings: Sequence[type] = ()):
+    def command(
+        run: Callable, *folders: str, splits: bool = False, sources: Sequence[int] = (), settings: Sequence[type] = ()
+    ):
         own = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         for folder in folders:
@@ -173,7 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
     link = command(_link, "input", "work", "output", settings=[Blocking, Boosting])
     link.add_argument("--stage", choices=STAGES, help="run only this stage")
     for reader in (link, command(_normalize, "input", "work", splits=True, sources=SOURCES)):
-        reader.add_argument("--single-line", action="store_true", help="no field holds a line break, so files may be split")
+        reader.add_argument(
+            "--single-line", action="store_true", help="no field holds a line break, so files may be split"
+        )
     command(_block, "work", splits=True, settings=[Blocking])
     cap = command(_cap, "work", splits=True, sources=NOISY_SOURCES, settings=[Blocking]).add_mutually_exclusive_group()
     cap.add_argument("--from-stored-pairs", action="store_true", help="rank the output of 'block'")

@@ -106,7 +106,9 @@ def shapley_values(leaves: Leaves, features: np.ndarray) -> np.ndarray:
     """
     width = len(features)
     above, up_to, holds_null, values = (part[leaves.values != 0] for part in leaves)
-    chance = np.array([[factorial(a) * factorial(b) / factorial(a + b) for b in range(width + 1)] for a in range(width + 1)])
+    chance = np.array(
+        [[factorial(a) * factorial(b) / factorial(a + b) for b in range(width + 1)] for a in range(width + 1)]
+    )
     needed = ~holds_null.T
     needed_count = needed.sum(axis=0)
     result = np.empty(features.T.shape)

@@ -52,7 +52,9 @@ def _fit_two_classes(patterns: pd.DataFrame) -> pd.DataFrame:
         matches, others = (counts * part / (as_match + as_other) for part in (as_match, as_other))
         estimates = (matches.sum() / counts.sum(), matches @ yes / matches.sum(), others @ yes / others.sum())
         share, m, u = (np.clip(estimate, LEAST_CHANCE, 1 - LEAST_CHANCE) for estimate in estimates)
-    return pd.DataFrame({"source": patterns["source"][0], "signal": list(SIGNALS), "m": m, "u": u, "match_share": share})
+    return pd.DataFrame(
+        {"source": patterns["source"][0], "signal": list(SIGNALS), "m": m, "u": u, "match_share": share}
+    )
 
 
 def unsupervised_weights(features: DataFrame) -> DataFrame:

@@ -49,7 +49,13 @@ class Blocking:
 def token_frequencies(records: DataFrame, blocking: Blocking = Blocking()) -> DataFrame:
     """Occurrences of each token per noisy source, country and field, and whether it is usable."""
     return term_frequencies(as_documents(records)).select(
-        "source", "country", *field_and_token(), "left_count", "right_count", "freq", blocking.is_usable().alias("usable")
+        "source",
+        "country",
+        *field_and_token(),
+        "left_count",
+        "right_count",
+        "freq",
+        blocking.is_usable().alias("usable"),
     )
 
 

@@ -27,7 +27,9 @@ def _totals_per_source(*parts: DataFrame) -> DataFrame:
     """Sum every column of ``parts`` by ``source``; a noisy source without rows gets zeros."""
     sources = small_table(parts[0].sparkSession, [[source] for source in NOISY_SOURCES], "source int")
     rows = stack([sources, *parts])
-    return rows.groupBy("source").agg(*(F.expr(f"zeroifnull(sum(bigint({name}))) AS {name}") for name in rows.columns[1:]))
+    return rows.groupBy("source").agg(
+        *(F.expr(f"zeroifnull(sum(bigint({name}))) AS {name}") for name in rows.columns[1:])
+    )
 
 
 def _curve(totals: DataFrame, setting: str, values: Sequence[int], costs: Sequence[str]) -> DataFrame:
@@ -73,7 +75,9 @@ def blocking_recall(
 ) -> DataFrame:
     """Per source, the true pairs and how many of them survive blocking and the cap."""
     traced = flag_pairs(trace_true_pairs(true_pairs, records, blocking), capped, "in_capped")
-    totals = _totals_per_source(traced.selectExpr("source", "1 AS true_pairs", "is_candidate AS in_blocking", "in_capped"))
+    totals = _totals_per_source(
+        traced.selectExpr("source", "1 AS true_pairs", "is_candidate AS in_blocking", "in_capped")
+    )
     return totals.selectExpr(
         "*",
         "try_divide(100 * in_blocking, true_pairs) AS blocking_pct",
@@ -157,7 +161,11 @@ def top_k_recall_curve(
 def quality_by_country(true_pairs: DataFrame, records: DataFrame, capped: DataFrame) -> DataFrame:
     """Recall, purity and reduction of the capped candidates per source and country of the master list."""
     unit = ["source", "country"]
-    per_master = label_pairs(capped, true_pairs).groupBy(*unit, "s1_id").agg(F.count("*").alias("pairs"), F.sum("label").alias("hits"))
+    per_master = (
+        label_pairs(capped, true_pairs)
+        .groupBy(*unit, "s1_id")
+        .agg(F.count("*").alias("pairs"), F.sum("label").alias("hits"))
+    )
     offered = per_master.groupBy(unit).agg(
         F.sum("pairs").alias("candidate_pairs"), F.count("*").alias("served"), F.sum("hits").alias("found")
     )
@@ -189,8 +197,11 @@ def estimate_candidate_counts(records: DataFrame, blocking: Blocking = Blocking(
     tells how many distinct partners it has.
     """
     blocks = blocks_of_masters(records, blocking, F.hll_sketch_agg("entity_id", SKETCH_PRECISION).alias("sketch"))
-    partners = blocks.groupBy("s1_id", "source").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("raw_pairs"))
+    partners = blocks.groupBy("s1_id", "source").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("raw_pairs")
+    )
     return _totals_per_source(
-        masters_of(records).select(F.explode(F.lit(list(NOISY_SOURCES))).alias("source"), F.lit(1).alias("left_records")),
+        masters_of(records)
+        .select(F.explode(F.lit(list(NOISY_SOURCES))).alias("source"), F.lit(1).alias("left_records")),
         partners.selectExpr("source", "raw_pairs", f"least(raw_pairs, {blocking.top_k}) AS capped_pairs"),
     )

@@ -22,12 +22,13 @@ LOOKUP_SLICES = 4096
 
 def _pool_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge neighbouring steps of one sorted score range until their match rates rise strictly."""
-    names = ("from_score", "pairs", "positives")
     scores, pairs, positives = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
-        scores, pairs, positives = (np.append(kept, batch[name]) for kept, name in zip((scores, pairs, positives), names))
+        scores = np.append(scores, batch["from_score"])
+        pairs, positives = np.append(pairs, batch["pairs"]), np.append(positives, batch["positives"])
         while len(rising := np.flatnonzero(np.diff(positives / pairs, prepend=-1) > 0)) < len(scores):
-            scores, pairs, positives = scores[rising], np.add.reduceat(pairs, rising), np.add.reduceat(positives, rising)
+            scores = scores[rising]
+            pairs, positives = np.add.reduceat(pairs, rising), np.add.reduceat(positives, rising)
     if len(scores):
         columns = [scores, np.append(scores[1:], np.inf), pairs, positives, positives / pairs]
         yield pa.record_batch(columns, ["from_score", "below_score", "pairs", "positives", "calibrated"])

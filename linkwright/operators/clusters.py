@@ -38,7 +38,9 @@ def match_clusters(pairs: DataFrame, records: DataFrame) -> DataFrame:
 def cluster_quality(pairs: DataFrame, true_pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Per country, the mean precision and recall (B-cubed) of predicted against true clusters."""
     predicted, actual = concurrently(
-        records.sparkSession, lambda links: _with_component(records, _between_known(links, records)), [pairs, true_pairs]
+        records.sparkSession,
+        lambda links: _with_component(records, _between_known(links, records)),
+        [pairs, true_pairs],
     )
     cells = materialize(
         records.join(predicted.selectExpr("entity_id", "component AS predicted"), "entity_id")
@@ -48,7 +50,8 @@ def cluster_quality(pairs: DataFrame, true_pairs: DataFrame, records: DataFrame)
         "overlaps",
     )
     sized = cells
-    for size, key in {"shared": ["predicted", "actual"], "in_predicted": ["predicted"], "in_actual": ["actual"]}.items():
+    keys = {"shared": ["predicted", "actual"], "in_predicted": ["predicted"], "in_actual": ["actual"]}
+    for size, key in keys.items():
         sized = join_summary(sized, cells.groupBy(key).agg(F.sum("count").alias(size)), key)
     return sized.groupBy("country").agg(
         F.expr("sum(count) AS records"),

@@ -85,7 +85,9 @@ def best_owner(matches: DataFrame) -> DataFrame:
 def best_master(scored: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Per noisy record, its best-scored pair if that is a match. Scores equal to 9 decimals tie."""
     best = F.expr("min(struct(-round(proba, 9) AS cost, s1_id, proba)) AS best")
-    return scored.groupBy("o_id").agg(best).select("o_id", "best.s1_id", "best.proba").where(F.col("proba") >= threshold)
+    return (
+        scored.groupBy("o_id").agg(best).select("o_id", "best.s1_id", "best.proba").where(F.col("proba") >= threshold)
+    )
 
 
 def review_queue(decided: DataFrame, records: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:

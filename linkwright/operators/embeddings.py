@@ -43,7 +43,10 @@ def _embed_by_join(records: DataFrame, grams: DataFrame) -> DataFrame:
         records.select(*_RECORD, F.explode(character_grams(_encoder_text("business_name"), 3)).alias("gram"))
         .join(grams, "gram")
         .groupBy(_RECORD)
-        .agg(F.expr(f"array({', '.join(f'sum(weights[{n}])' for n in range(width))}) AS sums"), F.count("*").alias("found"))
+        .agg(
+            F.expr(f"array({', '.join(f'sum(weights[{n}])' for n in range(width))}) AS sums"),
+            F.count("*").alias("found"),
+        )
         .withColumn("length", F.sqrt(dot_product("sums", "sums")))
     )
     return records.join(sums, _RECORD, "left").select(
@@ -54,14 +57,17 @@ def _embed_by_join(records: DataFrame, grams: DataFrame) -> DataFrame:
 
 
 def embed_names(records: DataFrame, grams: DataFrame, max_broadcast_grams: int = MAX_BROADCAST_GRAMS) -> DataFrame:
-    """Add to distinct records ``embedding``, the unit-length sum of the raw name's trigram weights, and ``known_grams``.
+    """Add ``embedding`` and ``known_grams`` to distinct records.
 
-    A name without a known trigram gets the zero vector. An encoder too large to broadcast is joined.
+    The embedding is the sum of the raw name's trigram weights scaled to length 1, or the zero vector if
+    no trigram is known. An encoder too large to broadcast is joined.
     """
     table = _bounded(grams, max_broadcast_grams)
     if table is None:
         return _embed_by_join(records, grams)
-    encoder = records.sparkSession.sparkContext.broadcast((trigram_codes(table["gram"])[0], to_matrix(table["weights"])))
+    encoder = records.sparkSession.sparkContext.broadcast(
+        (trigram_codes(table["gram"])[0], to_matrix(table["weights"]))
+    )
 
     @F.arrow_udf("embedding array<double>, known_grams int")
     def encode(texts: pa.Array) -> pa.Array:
@@ -69,7 +75,9 @@ def embed_names(records: DataFrame, grams: DataFrame, max_broadcast_grams: int =
         text, gram = known_grams(texts, vocabulary)
         vectors, _ = unit_rows(sum_rows(text, weights, gram, len(texts)))
         found = np.bincount(text, minlength=len(texts)).astype(np.int32)
-        return pa.StructArray.from_arrays([to_lists(vectors.ravel(), weights.shape[1]), found], ["embedding", "known_grams"])
+        return pa.StructArray.from_arrays(
+            [to_lists(vectors.ravel(), weights.shape[1]), found], ["embedding", "known_grams"]
+        )
 
     return records.withColumn("_encoded", encode(_encoder_text("business_name"))).select(*records.columns, "_encoded.*")
 
@@ -103,7 +111,9 @@ def _mean_updates(examples: DataFrame, encoder: Broadcast, settings: EncoderTrai
                 squares += np.square(gradient).mean(axis=1, keepdims=True)
                 weights -= settings.step_size * gradient / np.sqrt(squares + 0.01)
         touched = np.flatnonzero(squares)
-        yield pa.record_batch({"place": touched, "update": to_lists((weights - start)[touched].ravel(), start.shape[1])})
+        yield pa.record_batch(
+            {"place": touched, "update": to_lists((weights - start)[touched].ravel(), start.shape[1])}
+        )
 
     means = ", ".join(f"avg(update[{n}])" for n in range(encoder.value[1].shape[1]))
     return (
@@ -128,7 +138,8 @@ def adapt_encoder(
         raise ValueError(f"an encoder of more than {MAX_BROADCAST_GRAMS} grams is too large to adapt")
     named = attach_records(true_pairs.drop("source"), records, ["business_name"])
     examples = spread(named, "o_id").select(
-        _encoder_text("left_business_name").alias("master_text"), _encoder_text("right_business_name").alias("noisy_text")
+        _encoder_text("left_business_name").alias("master_text"),
+        _encoder_text("right_business_name").alias("noisy_text"),
     )
     examples = materialize(examples, "name-pairs")
     vocabulary, weights = trigram_codes(table["gram"])[0], to_matrix(table["weights"])

@@ -61,7 +61,9 @@ def edit_similarity_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
     for field, text in _EDITED.items():
         texts, distance = _both(text), f"{field}_distance"
         by_bytes.append(edit_similarity(*texts, F.col(distance)).alias(f"{field}_lev_sim"))
-        by_characters.append(edit_similarity(*texts, character_distance(*texts, distance)).alias(f"{field}_lev_sim_char"))
+        by_characters.append(
+            edit_similarity(*texts, character_distance(*texts, distance)).alias(f"{field}_lev_sim_char")
+        )
     measured = _with_measures(attach_records(pairs, records, list(_EDITED.values())), "distance")
     return measured.select(*PAIR, *by_bytes, *by_characters)
 

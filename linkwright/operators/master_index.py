@@ -43,4 +43,8 @@ def master_duplicates(masters: DataFrame, least_jaccard: float = DUPLICATE_JACCA
         sizes = [f"size(array_distinct({field}_tokens)) AS {end}_{field}" for field in fields]
         pairs = pairs.join(masters.selectExpr(f"entity_id AS {end}_id", *sizes), f"{end}_id")
     scores = {f"{field}_tok_jaccard": jaccard(f"{field}_ov", f"first_{field}", f"second_{field}") for field in fields}
-    return pairs.withColumns(scores).where(F.least(*scores) >= least_jaccard).select("first_id", "second_id", "country", *scores)
+    return (
+        pairs.withColumns(scores)
+        .where(F.least(*scores) >= least_jaccard)
+        .select("first_id", "second_id", "country", *scores)
+    )

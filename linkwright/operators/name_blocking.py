@@ -10,7 +10,15 @@ from linkwright.functions.text import character_grams
 from linkwright.kernels.ranking import NAME_TAG
 from linkwright.operators.normalize import masters_of, noisy_of
 from linkwright.operators.ordered import with_position
-from linkwright.operators.token_index import BLOCK, as_documents, as_terms, look_up, posting_lists, postings, term_frequencies
+from linkwright.operators.token_index import (
+    BLOCK,
+    as_documents,
+    as_terms,
+    look_up,
+    posting_lists,
+    postings,
+    term_frequencies,
+)
 
 NEIGHBOURHOOD_REACH = 10
 GRAM_SIZE = 5
@@ -41,7 +49,9 @@ def sorted_neighbourhood(records: DataFrame, reach: int = NEIGHBOURHOOD_REACH) -
         "position AS centre",
         f"explode(sequence((position - {reach}) DIV {stretch}, (position + {reach}) DIV {stretch})) AS stretch",
     )
-    noisy = placed.where("NOT is_master").selectExpr(*unit, "entity_id AS o_id", "position", f"position DIV {stretch} AS stretch")
+    noisy = placed.where("NOT is_master").selectExpr(
+        *unit, "entity_id AS o_id", "position", f"position DIV {stretch} AS stretch"
+    )
     return (
         masters.join(noisy, [*unit, "stretch"])
         .selectExpr(*PAIR, "source", "int(abs(position - centre)) AS distance")

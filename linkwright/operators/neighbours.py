@@ -78,7 +78,9 @@ def _merge(lists: DataFrame, k: int, most_lists: int) -> DataFrame:
     return lists
 
 
-def _search_tiles(queries: DataFrame, pool: DataFrame, by: list[str], search: NeighbourSearch) -> tuple[DataFrame, DataFrame]:
+def _search_tiles(
+    queries: DataFrame, pool: DataFrame, by: list[str], search: NeighbourSearch
+) -> tuple[DataFrame, DataFrame]:
     """Each query's best in every pool tile of its group, and how many tiles each group has."""
     width = shuffle_width(pool.sparkSession)
     for_speed = f"least({cores(pool.sparkSession)}, ceil(queries / {LEAST_QUERIES_PER_TILE}))"
@@ -181,7 +183,9 @@ def _probe_counts(queries: DataFrame, celled: DataFrame, centres: Broadcast, sea
     )
 
 
-def _cell_lists(queries: DataFrame, served: DataFrame, pool: DataFrame, largest: int, search: NeighbourSearch) -> DataFrame:
+def _cell_lists(
+    queries: DataFrame, served: DataFrame, pool: DataFrame, largest: int, search: NeighbourSearch
+) -> DataFrame:
     """Search each query's own cell, then its next nearest cells for anything better than what it has."""
     pool = materialize(_without_surplus_copies(pool, search.k), "pool")
     centres = pool.sparkSession.sparkContext.broadcast(_learn_centres(pool, largest, search))

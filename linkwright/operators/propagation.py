@@ -36,7 +36,9 @@ def _hop(members: DataFrame) -> DataFrame:
 
 
 def _finish(parts: DataFrame, hops: int) -> DataFrame:
-    return parts.groupBy("part").applyInArrow(lambda part: spread_masters(part, hops), "o_id string, s1_id string, hops int")
+    return parts.groupBy("part").applyInArrow(
+        lambda part: spread_masters(part, hops), "o_id string, s1_id string, hops int"
+    )
 
 
 def propagate_matches(matches: DataFrame, noisy: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

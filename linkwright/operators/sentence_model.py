@@ -77,7 +77,9 @@ def embed_with_sentence_model(
         encode = _load(SparkFiles.get(posixpath.basename(model_dir)), window)
         for names in batches:
             distinct = sorted(pc.unique(names).to_pylist(), key=len)
-            sums = np.vstack([encode(distinct[start : start + batch_size]) for start in range(0, len(distinct), batch_size)])
+            sums = np.vstack(
+                [encode(distinct[start : start + batch_size]) for start in range(0, len(distinct), batch_size)]
+            )
             vectors = to_lists(unit_rows(sums)[0].ravel(), sums.shape[1])
             yield vectors.take(pc.index_in(names, pa.array(distinct)))
 

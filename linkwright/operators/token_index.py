@@ -67,7 +67,9 @@ def term_frequencies(documents: DataFrame, sources: Sequence[int] = NOISY_SOURCE
             f"count_if(source = {source} AND array_position(terms, term) = place + 1) AS holders{source}",
         )
     ]
-    per_source = ", ".join(f"struct({n} AS source, count{n} AS right_count, holders{n} AS right_holders)" for n in sources)
+    per_source = ", ".join(
+        f"struct({n} AS source, count{n} AS right_count, holders{n} AS right_holders)" for n in sources
+    )
     return (
         occurrences.groupBy("country", "term")
         .agg(*map(F.expr, tallies))
@@ -95,7 +97,9 @@ def posting_lists(entries: DataFrame) -> DataFrame:
         spread(entries, "term", "country")
         .groupBy(BLOCK)
         .agg(F.collect_list(F.struct("entity_id", "frequent")).alias("entries"))
-        .select(*BLOCK, F.col("entries.entity_id").alias("ids"), F.concat_ws("\n", "entries.frequent").alias("frequent"))
+        .select(
+            *BLOCK, F.col("entries.entity_id").alias("ids"), F.concat_ws("\n", "entries.frequent").alias("frequent")
+        )
     )
 
 
@@ -119,7 +123,10 @@ def look_up(owners: DataFrame, index: DataFrame, top_k: int | None, keep: pc.Exp
     spark = owners.sparkSession
     shards = cores(spark) * max(-(-owners.count() // (OWNERS_PER_SHARD * cores(spark))), 1)
     sharded = owners.select(
-        hash_bucket(shards, "entity_id").alias("shard"), "entity_id", "country", F.array_distinct("terms").alias("terms")
+        hash_bucket(shards, "entity_id").alias("shard"),
+        "entity_id",
+        "country",
+        F.array_distinct("terms").alias("terms"),
     )
     wanted = postings(sharded).select("shard", "country", "term").distinct()
     blocks = index.join(wanted.hint("shuffle_merge"), ["term", "country"])

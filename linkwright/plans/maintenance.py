@@ -35,7 +35,11 @@ def ingest(work: Workspace, lines: DataFrame) -> DataFrame:
     line_schema = "file_name string, line_no bigint"
     outputs = [
         (parsed.where("status = 'ok'"), work.path("accepted_records"), f"{line_schema}, {RECORD_SCHEMA}"),
-        (parsed.where("status != 'ok'"), work.path("quarantined_lines"), f"{line_schema}, line_text string, status string"),
+        (
+            parsed.where("status != 'ok'"),
+            work.path("quarantined_lines"),
+            f"{line_schema}, line_text string, status string",
+        ),
     ]
     accepted, quarantined = concurrently(work.spark, lambda output: _append_new(*output, _LINE), outputs)
     loaded = stack([accepted.withColumn("status", F.lit("ok")), quarantined]).select(*_LINE, "status", *RECORD_COLUMNS)

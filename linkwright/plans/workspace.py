@@ -65,7 +65,9 @@ class Workspace:
     def validation_pairs(self) -> DataFrame:
         """The labelled features of the validation side, as training stored them."""
         files.require(self.spark, self.path("learning_pairs", "_SUCCESS"))
-        return read_if_present(self.spark, self.path("learning_pairs", "side=validation"), f"{FEATURE_SCHEMA}, label int")
+        return read_if_present(
+            self.spark, self.path("learning_pairs", "side=validation"), f"{FEATURE_SCHEMA}, label int"
+        )
 
     def pairs(self, stage: str, split: str, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:
         """The stored 'candidates', 'capped' pairs or 'features' of ``sources``."""

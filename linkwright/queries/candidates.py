@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.defaults import MASTER_SOURCE, SPLITS
-from linkwright.operators import blocking, blocking_quality, changes, fuzzy_joins, master_index, name_blocking, typo_join
+from linkwright.operators import (
+    blocking,
+    blocking_quality,
+    changes,
+    fuzzy_joins,
+    master_index,
+    name_blocking,
+    typo_join,
+)
 from linkwright.operators.blocking import top_candidates
 from linkwright.operators.normalize import normalize_names
 from linkwright.plans import maintenance, preparation
@@ -86,7 +94,9 @@ def approx_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def estimate(split: str) -> DataFrame:
-        return blocking_quality.estimate_candidate_counts(data.tokens(split=split)).selectExpr(f"'{split}' AS split", "*")
+        return blocking_quality.estimate_candidate_counts(data.tokens(split=split)).selectExpr(
+            f"'{split}' AS split", "*"
+        )
 
     return stack(concurrently(spark, estimate, SPLITS))
 

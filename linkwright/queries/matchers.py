@@ -91,7 +91,9 @@ def predict_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the test records with the supplied model; write and return each master's candidate and match lists."""
     data = Dataset(spark, data_dir)
     features, work = together(spark, lambda: data.features("test"), lambda: _with_supplied_matcher(data))
-    return prediction.predict(features, data.entities("test"), work.model_path, work.threshold_path, work.path("output"))
+    return prediction.predict(
+        features, data.entities("test"), work.model_path, work.threshold_path, work.path("output")
+    )
 
 
 def link_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

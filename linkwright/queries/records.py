@@ -87,4 +87,6 @@ def learn_token_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored noisy records after the feed's upserts and deletes; the latest change of each one wins."""
     data = Dataset(spark, data_dir)
-    return maintenance.merge_feed(Workspace(spark), data.rows(sources=NOISY_SOURCES).distinct(), data.table("record_feed"))
+    return maintenance.merge_feed(
+        Workspace(spark), data.rows(sources=NOISY_SOURCES).distinct(), data.table("record_feed")
+    )

@@ -47,7 +47,9 @@ def country_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area, average precision and log loss, over all pairs and per source."""
     scopes = F.array_compact(F.array(F.lit("all"), F.concat(F.lit("source"), source_of("o_id"))))
-    return evaluation.ranking_quality(Dataset(spark, data_dir).logged_scores().withColumn("scope", F.explode(scopes)), "scope")
+    return evaluation.ranking_quality(
+        Dataset(spark, data_dir).logged_scores().withColumn("scope", F.explode(scopes)), "scope"
+    )
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,9 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a monotone map from scores to match rates on the training side; apply it to the other."""
     scored = Dataset(spark, data_dir).logged_scores()
-    steps = write_table(calibration.fit_calibration(scored.where(on_train_side())), Workspace(spark).path("calibration"))
+    steps = write_table(
+        calibration.fit_calibration(scored.where(on_train_side())), Workspace(spark).path("calibration")
+    )
     return calibration.apply_calibration(scored.where(~on_train_side()), steps)
 
 

@@ -28,7 +28,10 @@ def _headers(lines: DataFrame) -> DataFrame:
     once_each = " AND ".join(f"size(filter(names, name -> name = '{column}')) = 1" for column in RECORD_COLUMNS)
     return (
         lines.groupBy("file_name")
-        .agg(F.min("line_no").alias("header_no"), F.regexp_replace(F.min_by("line", "line_no"), r"\A\x{FEFF}", "").alias("header"))
+        .agg(
+            F.min("line_no").alias("header_no"),
+            F.regexp_replace(F.min_by("line", "line_no"), r"\A\x{FEFF}", "").alias("header"),
+        )
         .withColumn("names", F.transform(_raw_fields("header"), _unquoted))
         .withColumn("has_good_header", F.expr(f"names IS NOT NULL AND {once_each}"))
     )
@@ -40,7 +43,10 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     A file's lines are parsed wherever they lie; only its header is looked up.
     """
     lines = lines.withColumn("line", F.regexp_replace("line_text", r"\r\z", ""))
-    values = {column: _unquoted(F.expr(f"get(fields, int(array_position(names, '{column}')) - 1)")) for column in RECORD_COLUMNS}
+    values = {
+        column: _unquoted(F.expr(f"get(fields, int(array_position(names, '{column}')) - 1)"))
+        for column in RECORD_COLUMNS
+    }
     status = """CASE
         WHEN NOT has_good_header THEN 'bad_header'
         WHEN line = '' THEN 'blank'

@@ -75,4 +75,6 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 def materialize_small(rows: DataFrame, label: str, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
     """Like ``materialize``, for a table that is usually tiny: if it is, it becomes a local table instead."""
     head = rows.limit(max_local_rows + 1).toArrow()
-    return rows.sparkSession.createDataFrame(head, rows.schema) if len(head) <= max_local_rows else materialize(rows, label)
+    if len(head) > max_local_rows:
+        return materialize(rows, label)
+    return rows.sparkSession.createDataFrame(head, rows.schema)

@@ -43,8 +43,13 @@ class StreamJob(ABC):
             with scratch_scope():
                 self.store(batch, number + 1)
 
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(store_batch)
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger or {"availableNow": True})
+        writer = (
+            self.transform(stream)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(store_batch)
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**(trigger or {"availableNow": True}))
+        )
         with setting_default(self.spark, "spark.sql.shuffle.partitions", str(shuffle_width(self.spark))):
             return writer.start()
 

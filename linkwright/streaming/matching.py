@@ -58,11 +58,18 @@ class RecordLinks(_MasterLookup):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, master_rows: DataFrame, model_path: str, threshold: float = MATCH_THRESHOLD
+        self,
+        spark: SparkSession,
+        folder: str,
+        master_rows: DataFrame,
+        model_path: str,
+        threshold: float = MATCH_THRESHOLD,
     ):
         super().__init__(spark, folder, master_rows)
         self.model, self.threshold = load_model(spark, model_path), threshold
-        self.links = KeyedTable(spark, f"{folder}/links", "o_id string, change_id bigint, s1_id string, proba double", ["o_id"])
+        self.links = KeyedTable(
+            spark, f"{folder}/links", "o_id string, change_id bigint, s1_id string, proba double", ["o_id"]
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return normalize_records(latest_changes(valid_changes(stream)).drop("changes"))

@@ -14,7 +14,8 @@ START = datetime(2025, 3, 1, 22, 30)
 SYLLABLES = "ka ri mo ta ve lu sha no pi den".split()
 TRADES = ["Foods", "Café", "Motors", "Textiles Group"]
 FORMS = ["", " Inc.", " Pvt. Ltd.", " & Co", " Limited"]
-COUNTRIES = ["US"] * 9 + ["India"] * 3 + ["us", "", "US ", "a/b", "a_b", "a b", "Côte d'Ivoire", "01", "x=%2F", "NULL", None]
+ODD_COUNTRIES = ["us", "", "US ", "a/b", "a_b", "a b", "Côte d'Ivoire", "01", "x=%2F", "NULL", None]
+COUNTRIES = ["US"] * 9 + ["India"] * 3 + ODD_COUNTRIES
 
 ODD_TEXTS = [
     None,
@@ -51,7 +52,9 @@ def _misspelt(rng: random.Random, text: str) -> str:
 
 
 def _noisy_copy(rng: random.Random, name: str, address: str, country: str | None) -> tuple:
-    name = rng.choice([name, name.upper(), _misspelt(rng, name), _misspelt(rng, _misspelt(rng, name)), name.replace(" ", "")])
+    name = rng.choice(
+        [name, name.upper(), _misspelt(rng, name), _misspelt(rng, _misspelt(rng, name)), name.replace(" ", "")]
+    )
     address = rng.choice([address, address, address.replace("Road", "Rd."), _misspelt(rng, address), "Road", None])
     return name, address, country if rng.random() < 0.9 else rng.choice(COUNTRIES)
 
@@ -65,7 +68,9 @@ class _Split:
             brand, street = ("".join(rng.choices(SYLLABLES, k=size)).title() for size in (3, 2))
             name = f"{brand} {rng.choice(TRADES[:1] * 4 + TRADES)}{rng.choice(FORMS)}"
             values = name, f"#{rng.randint(1, 60)}, {street} Road, {rng.randint(99950, 100050)}", rng.choice(COUNTRIES)
-            copies = [self.add(rng.choice((2, 3)), *_noisy_copy(rng, *values)) for _ in range(rng.choice((0, 2, 3, 4, 5)))]
+            copies = [
+                self.add(rng.choice((2, 3)), *_noisy_copy(rng, *values)) for _ in range(rng.choice((0, 2, 3, 4, 5)))
+            ]
             self.truth[self.add(1, *values)] = copies
         for text, other in zip(ODD_TEXTS, rng.sample(ODD_TEXTS, len(ODD_TEXTS))):
             self.truth[self.add(1, text, text, "US")] = [self.add(2, text, other, "US"), self.add(3, other, text, "US")]
@@ -79,7 +84,10 @@ class _Split:
 def _add_hard_cases(split: _Split, rng: random.Random) -> list[tuple[str, str, float]]:
     """Add frequencies at the cap, long texts, shared values and long chains; return the scores they need."""
     # "z" occurs exactly 500 times against source 2 and 501 times against source 3; "road" is over the cap in one.
-    split.truth[split.add(1, "Z", None, "Edge")] = [split.add(2, "z " * 499, None, "Edge"), split.add(3, "z " * 500, "", "Edge")]
+    split.truth[split.add(1, "Z", None, "Edge")] = [
+        split.add(2, "z " * 499, None, "Edge"),
+        split.add(3, "z " * 500, "", "Edge"),
+    ]
     split.add(2, None, "road " * 500, "US")
     split.add(1, "Only Here", "1 Lone Road", "Fiji")
     split.add(1, "Nothing", None, "Apart")
@@ -118,10 +126,15 @@ def _score_rows(split: _Split, needed: list[tuple[str, str, float]], rng: random
     pairs = [(master, record, rng.uniform(0.6, 1)) for master, copies in split.truth.items() for record in copies[:3]]
     pairs += [(rng.choice([*masters, "S1-0"]), rng.choice([*everyone, "S2-0", "X"]), rng.random()) for _ in range(400)]
     pairs += [(masters[3], record, rng.random() ** 2) for record in everyone]
-    rows = [(*pair, START) for pair in needed] + [(masters[0], 'S2-"odd"\tid', 0.9, START), (masters[0], "other", 1.0, START)]
+    rows = [(*pair, START) for pair in needed] + [
+        (masters[0], 'S2-"odd"\tid', 0.9, START),
+        (masters[0], "other", 1.0, START),
+    ]
     for master, record, proba in pairs + rng.sample(pairs, 150):
         proba = rng.choice([proba] * 12 + [round(proba, 1)] * 4 + [None, 0.0, 0.1, 0.8, 1.0])
-        rows.append((master, record, proba, rng.choice([None] + [START + timedelta(hours=5 * step) for step in range(12)])))
+        rows.append(
+            (master, record, proba, rng.choice([None] + [START + timedelta(hours=5 * step) for step in range(12)]))
+        )
     return rows + rng.sample(rows, 40)
 
 
@@ -173,7 +186,9 @@ def _delivery_rows() -> list[tuple]:
         "broken": f'{header}\t"extra',
         "blank": "",
     }
-    rows = [(name, 3 * number + 5, line) for name, first in headers.items() for number, line in enumerate([first, *body])]
+    rows = [
+        (name, 3 * number + 5, line) for name, first in headers.items() for number, line in enumerate([first, *body])
+    ]
     return [*rows, ("header only", 0, header)]
 
 
@@ -181,7 +196,9 @@ def write_tables(folder: Path, template_dir: str, tables: dict[str, list[tuple]]
     """Write ``tables`` with the schemas in ``template_dir``, whose model and encoder are taken as they are."""
     for name, rows in tables.items():
         schema = pq.read_schema(f"{template_dir}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet"
+        )
     for name in ("matcher_nodes", "encoder_grams"):
         pq.write_table(pq.read_table(f"{template_dir}/{name}.parquet"), folder / f"{name}.parquet")
     return str(folder)

@@ -62,7 +62,9 @@ def blocking_quality_by_country(world):
     offered = grouped(world.capped("train"), lambda ids: (world.noisy[ids[1]].source, world.masters[ids[0]].country))
     for source, country in product((2, 3), {record.country for record in world.records(1)} - {None}):
         pairs = set(offered[source, country])
-        truth = {(a, b) for a, b in world.truth_of(source) if a in world.masters and world.masters[a].country == country}
+        truth = {
+            (a, b) for a, b in world.truth_of(source) if a in world.masters and world.masters[a].country == country
+        }
         found, possible = len(truth & pairs), sizes[1, country] * sizes[source, country]
         unserved = sizes[1, country] - len({master for master, _ in pairs})
         rates = ratio(found, len(truth)), ratio(found, len(pairs)), ratio(possible - len(pairs), possible)
@@ -94,7 +96,8 @@ def top_k_recall_curve(world):
         lists, true_pairs = _labels_by_rank(world, source), len(world.truth_of(source))
         for k in (1, 2, 5, 10, 20, 40, 80):
             kept = [label for labels in lists for label in labels[:k]]
-            yield source, k, len(kept), sum(len(labels) > k for labels in lists), true_pairs, sum(kept), ratio(sum(kept), true_pairs)
+            entities_cut = sum(len(labels) > k for labels in lists)
+            yield source, k, len(kept), entities_cut, true_pairs, sum(kept), ratio(sum(kept), true_pairs)
 
 
 def check_approx_candidate_counts(rows, world):
@@ -127,7 +130,9 @@ def ngram_candidates(world):
     for source in (2, 3):
         for records in _by_country(filter(_glued, world.records(1, source))).values():
             held = {record.id: set(grams(_glued(record), 5) or [_glued(record)]) for record in records}
-            holders = grouped(((gram, record) for record in records for gram in held[record.id]), lambda entry: entry[0])
+            holders = grouped(
+                ((gram, record) for record in records for gram in held[record.id]), lambda entry: entry[0]
+            )
             for master in (record for record in records if record.source == 1):
                 usable = [holders[gram] for gram in held[master.id] if len(holders[gram]) <= 500]
                 shared = Counter(record.id for entries in usable for _, record in entries if record.source != 1)
@@ -152,14 +157,17 @@ def trigram_name_pairs(world):
 def typo_name_pairs(world):
     for country, left, left_grams, _, right, right_grams, _ in _text_pairs(world, lambda record: record.core):
         # An edit spoils at most three trigrams, which rules out most pairs cheaply.
-        if min(len(left), len(right)) >= 6 and len(left_grams - right_grams) <= 6 and levenshtein(left, right) in (1, 2):
+        is_plausible = min(len(left), len(right)) >= 6 and len(left_grams - right_grams) <= 6
+        if is_plausible and levenshtein(left, right) in (1, 2):
             yield country, left, right, levenshtein(left, right)
 
 
 def check_approx_similar_records(rows, world):
     qualifying = {
         (master.id, record.id, record.source, jaccard(left, right))
-        for _, _, left, masters, _, right, noisy in _text_pairs(world, lambda record: " ".join(record.words + record.tokens))
+        for _, _, left, masters, _, right, noisy in _text_pairs(
+            world, lambda record: " ".join(record.words + record.tokens)
+        )
         if 17 * len(left & right) >= 7 * (len(left) + len(right))
         for master, record in product(masters, noisy)
     }

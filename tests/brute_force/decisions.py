@@ -14,7 +14,9 @@ def _joined(ids):
 
 def id_lists(scored, masters):
     pairs = grouped(scored, lambda pair: pair[0])
-    return [(m, *(_joined(pair[1] for pair in pairs[m] if scored[pair] >= least) for least in (0.1, 0.8))) for m in masters]
+    return [
+        (m, *(_joined(pair[1] for pair in pairs[m] if scored[pair] >= least) for least in (0.1, 0.8))) for m in masters
+    ]
 
 
 def select_matches(world):
@@ -52,10 +54,14 @@ def one_to_one_matches(world):
 
 
 def review_queue(world):
-    entries = [(world.logged[a.id, b.id], a, b) for a, b in world.known(world.logged) if world.logged[a.id, b.id] >= 0.1]
+    entries = [
+        (world.logged[a.id, b.id], a, b) for a, b in world.known(world.logged) if world.logged[a.id, b.id] >= 0.1
+    ]
     for (country, is_match), queue in grouped(entries, lambda entry: (entry[1].country, entry[0] >= 0.8)).items():
         queue.sort(key=lambda entry: (entry[0] if is_match else -entry[0], entry[1].id, entry[2].id))
-        yield from ((a.id, b.id, country, is_match, rank, p, a.name, b.name) for rank, (p, a, b) in enumerate(queue[:100], 1))
+        yield from (
+            (a.id, b.id, country, is_match, rank, p, a.name, b.name) for rank, (p, a, b) in enumerate(queue[:100], 1)
+        )
 
 
 def _commonest(values):

@@ -68,7 +68,9 @@ def edit_similarity_features(world):
 
 def agreement_features(world):
     for a, b in _logged_records(world):
-        shared = [len(set(getattr(a, field)) & set(getattr(b, field))) for field in ("words", "tokens", "codes", "markers")]
+        shared = [
+            len(set(getattr(a, field)) & set(getattr(b, field))) for field in ("words", "tokens", "codes", "markers")
+        ]
         gap = None if None in (a.core, b.core) else abs(len(a.core) - len(b.core))
         scores = jaccard(a.words, b.words), jaccard(a.tokens, b.tokens)
         yield a.id, b.id, *shared[:2], *scores, min(shared[2], 1), min(shared[3], 1), gap
@@ -94,16 +96,26 @@ def feature_drift(world):
 
 
 def split_entities(world):
-    return [(master, draw(f"split:{master}"), "train" if in_training(master) else "validation") for master in world.masters]
+    return [
+        (master, draw(f"split:{master}"), "train" if in_training(master) else "validation") for master in world.masters
+    ]
 
 
 def downsample_negatives(world):
-    return [row for row in _labelled(world) if in_training(row[0]) and (row[3] or draw(f"negative:42:{row[0]}:{row[1]}") < 10)]
+    return [
+        row
+        for row in _labelled(world)
+        if in_training(row[0]) and (row[3] or draw(f"negative:42:{row[0]}:{row[1]}") < 10)
+    ]
 
 
 def split_summary(world):
     sides = grouped(_labelled(world), lambda row: in_training(row[0]))
-    for subset, rows in (("train", sides[True]), ("validation", sides[False]), ("train_sample", downsample_negatives(world))):
+    for subset, rows in (
+        ("train", sides[True]),
+        ("validation", sides[False]),
+        ("train_sample", downsample_negatives(world)),
+    ):
         positives = sum(row[3] for row in rows)
         yield subset, len(rows), len({row[0] for row in rows}), positives, ratio(positives, len(rows))
 
@@ -120,7 +132,9 @@ def tune_entity_threshold(world):
     entities = [master for master in world.masters if not in_training(master)]
     if not entities:
         return []
-    curve = {t: mean(row[5] for row in scores_per_entity(world, world.scored("train"), entities, t)) for t in ENTITY_GRID}
+    curve = {
+        t: mean(row[5] for row in scores_per_entity(world, world.scored("train"), entities, t)) for t in ENTITY_GRID
+    }
     return [(threshold, len(entities), score, threshold == best_threshold(curve)) for threshold, score in curve.items()]
 
 
@@ -131,7 +145,8 @@ def feature_ablation(world):
     for withheld in ("none", *FEATURES):
         proba = world.probabilities(np.where([name == withheld for name in FEATURES], np.nan, features))
         after = np.array(proba) >= 0.8
-        yield withheld, log_loss(zip(proba, labels)), *(int(rows.sum()) for rows in (after, after & labels, after != before))
+        counts = [int(rows.sum()) for rows in (after, after & labels, after != before)]
+        yield withheld, log_loss(zip(proba, labels)), *counts
 
 
 def shapley_by_subsets(nodes, features):
@@ -166,12 +181,15 @@ def compare_matchers(world):
     for master in world.masters:
         old, new, true = (set(pairs[master]) for pairs in lists)
         if old != new:
-            yield master, len(old & new), len(new - old), len(old - new), *(f05(len(s & true), len(s), len(true)) for s in (old, new))
+            scores = [f05(len(matches & true), len(matches), len(true)) for matches in (old, new)]
+            yield master, len(old & new), len(new - old), len(old - new), *scores
 
 
 def stream_match_records(world):
     lookups = masters_for(world, world.latest_changes.values())
-    features = [features_of(pair.right, pair.left, pair.by_name, pair.by_address) for _, pairs in lookups for pair in pairs]
+    features = [
+        features_of(pair.right, pair.left, pair.by_name, pair.by_address) for _, pairs in lookups for pair in pairs
+    ]
     probabilities = iter(world.probabilities(features))
     for change, pairs in lookups:
         scored = [(pair.right.id, next(probabilities)) for pair in pairs]
@@ -194,7 +212,9 @@ def unsupervised_match_weights(world):
         for _ in range(50):
             odds = share / (1 - share) * np.where(yes, m / u, (1 - m) / (1 - u)).prod(axis=1)
             w, rest = odds / (1 + odds), 1 / (1 + odds)
-            share, m, u = (np.clip(value, 1e-6, 1 - 1e-6) for value in (w.mean(), w @ yes / w.sum(), rest @ yes / rest.sum()))
+            share, m, u = (
+                np.clip(value, 1e-6, 1 - 1e-6) for value in (w.mean(), w @ yes / w.sum(), rest @ yes / rest.sum())
+            )
         yield from ((source, *values, float(share)) for values in zip(signals, m.tolist(), u.tolist()))
 
 
@@ -227,7 +247,9 @@ def check_train_hybrid_matcher(rows, world):
 
 
 def check_cross_validate_matcher(rows, world):
-    assert_same_rows([row[:5] for row in rows], [(*row[:3], draw(f"split:{row[0]}") % 5, row[3]) for row in _labelled(world)])
+    assert_same_rows(
+        [row[:5] for row in rows], [(*row[:3], draw(f"split:{row[0]}") % 5, row[3]) for row in _labelled(world)]
+    )
     for fold in grouped(rows, lambda row: row[3]).values():
         _assert_precise([(row[5], row[4]) for row in fold], 0.88)
 

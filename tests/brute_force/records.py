@@ -71,7 +71,10 @@ def source_profile(world):
         for country, rows in grouped(world.rows(split, source), lambda row: row.country).items():
             records = {row.id: row for row in rows}.values()
             names = Counter(r.core for r in records if r.core)
-            flags = [(r.name is None, r.address is None, not r.words + r.tokens, r.devanagari, bool(r.codes)) for r in records]
+            flags = [
+                (r.name is None, r.address is None, not r.words + r.tokens, r.devanagari, bool(r.codes))
+                for r in records
+            ]
             longest = [
                 max((len(text) for text in texts if text is not None), default=None)
                 for texts in zip(*((r.name, r.address) for r in records))
@@ -104,7 +107,10 @@ def check_approx_frequent_tokens(rows, world):
 def learn_token_aliases(world):
     votes, turnout = Counter(), Counter()
     for left, right in world.known(world.truth):
-        for field, a, b in (("name", set(left.words), set(right.words)), ("address", set(left.tokens), set(right.tokens))):
+        for field, a, b in (
+            ("name", set(left.words), set(right.words)),
+            ("address", set(left.tokens), set(right.tokens)),
+        ):
             if len(a - b) == len(b - a) == 1:
                 votes[field, *(a - b), *(b - a)] += 1
                 turnout[field, *(b - a)] += 1

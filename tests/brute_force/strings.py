@@ -17,16 +17,22 @@ def is_devanagari(character: str) -> bool:
 
 
 def fold(text: str) -> list[str]:
-    return [character for character in unicodedata.normalize("NFKD", text.lower()) if unicodedata.combining(character) == 0]
+    return [
+        character for character in unicodedata.normalize("NFKD", text.lower()) if unicodedata.combining(character) == 0
+    ]
 
 
 def name_fields(name: str | None) -> tuple:
     if name is None:
         return None, None, [], False, []
-    spelt = (" and " if c == "&" else c if "a" <= c <= "z" or "0" <= c <= "9" or is_devanagari(c) else " " for c in fold(name))
+    spelt = (
+        " and " if c == "&" else c if "a" <= c <= "z" or "0" <= c <= "9" or is_devanagari(c) else " "
+        for c in fold(name)
+    )
     words = "".join(spelt).split()
     core = [word for word in words if word not in MARKERS]
-    return " ".join(words), " ".join(core), core, any(map(is_devanagari, name)), sorted(filter(MARKERS.__contains__, words))
+    markers = sorted(word for word in words if word in MARKERS)
+    return " ".join(words), " ".join(core), core, any(map(is_devanagari, name)), markers
 
 
 def address_fields(address: str | None) -> tuple:

@@ -51,7 +51,9 @@ def _neighbours(world):
 
 
 def embed_names(world):
-    return [(r.source, r.id, _encoded(world)[r.id][0].tolist(), _encoded(world)[r.id][1]) for r in world.records(1, 2, 3)]
+    return [
+        (r.source, r.id, _encoded(world)[r.id][0].tolist(), _encoded(world)[r.id][1]) for r in world.records(1, 2, 3)
+    ]
 
 
 def exact_neighbours(world):
@@ -67,7 +69,8 @@ def check_embedding_candidates(rows, world):
     assert len({row[:2] for row in rows}) == len(rows)
     assert Counter((row[0], row[2]) for row in rows) == {key: len(nearest) for key, nearest in exact.items()}
     for master, record, source, country, score in rows:
-        assert world.masters[master].country == world.noisy[record].country == country and world.noisy[record].source == source
+        assert world.masters[master].country == world.noisy[record].country == country
+        assert world.noisy[record].source == source
         assert abs(score - encoded[master][0] @ encoded[record][0]) < 5.01e-7
     for unit in grouped(rows, lambda row: row[2:4]).values():
         assert mean(row[4] >= exact[row[0], row[2]][-1][1] - 2e-6 for row in unit) >= 0.9
@@ -121,7 +124,9 @@ def embedding_hit_rate(world):
         wanted = {row[:2] for row in sample_missed_entities(world) if row[0] in world.masters and row[1] in pool}
         ranked = dict(_rank(_encoded(world), {master for master, _ in wanted}, pool))
         for k in (20, 50, 100):
-            hits = sum(any((master, record) in wanted for record, _ in nearest[:k]) for master, nearest in ranked.items())
+            hits = sum(
+                any((master, record) in wanted for record, _ in nearest[:k]) for master, nearest in ranked.items()
+            )
             yield source, k, len(ranked), hits, ratio(100 * hits, len(ranked)) or 0.0
 
 

@@ -81,7 +81,9 @@ def frequencies(records: Iterable[Record]) -> Counter:
     return Counter(key for record in records for key in blocking_keys(record))
 
 
-def ranked_partners(owners: list[Record], partners: list[Record], counts: Counter, cap: int = 500) -> Iterable[list[Pair]]:
+def ranked_partners(
+    owners: list[Record], partners: list[Record], counts: Counter, cap: int = 500
+) -> Iterable[list[Pair]]:
     """For each owner, all records that share a usable token with it, best first."""
     holders = defaultdict(list)
     for partner in partners:
@@ -105,7 +107,9 @@ def ranked_partners(owners: list[Record], partners: list[Record], counts: Counte
             )
             for partner in met.values()
         ]
-        yield sorted(pairs, key=lambda pair: (-pair.by_name - pair.by_address, -pair.name_ov - pair.addr_ov, pair.right.id))
+        yield sorted(
+            pairs, key=lambda pair: (-pair.by_name - pair.by_address, -pair.name_ov - pair.addr_ov, pair.right.id)
+        )
 
 
 def features_of(left: Record, right: Record, by_name: int, by_address: int) -> tuple:
@@ -218,7 +222,11 @@ class World:
     def valid_changes(self) -> list:
         """The distinct valid changes, earliest first."""
         feed = set(self.table("record_feed"))
-        valid = (row for row in feed if source_of(row.entity_id) and row.change_kind in ("upsert", "delete") and row.changed_at)
+        valid = (
+            row
+            for row in feed
+            if source_of(row.entity_id) and row.change_kind in ("upsert", "delete") and row.changed_at
+        )
         return sorted(valid, key=lambda row: (row.changed_at, row.change_id))
 
     @cached_property
@@ -228,8 +236,12 @@ class World:
     @cached_property
     def merged(self) -> list[Record]:
         untouched = [record for record in self.noisy.values() if record.id not in self.latest_changes]
-        return untouched + [record_of(change) for change in self.latest_changes.values() if change.change_kind == "upsert"]
+        return untouched + [
+            record_of(change) for change in self.latest_changes.values() if change.change_kind == "upsert"
+        ]
 
 
 def record_of(change: tuple) -> Record:
-    return make_record(source_of(change.entity_id), change.entity_id, change.business_name, change.business_address, change.country)
+    return make_record(
+        source_of(change.entity_id), change.entity_id, change.business_name, change.business_address, change.country
+    )

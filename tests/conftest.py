@@ -9,6 +9,9 @@ from linkwright.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.brute_force import World
 
+# Thousands of tiny jobs finish sooner without the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption("--all-datasets", action="store_true", help="check every query on every dataset; slow")
@@ -23,8 +26,7 @@ def spark():
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kolkata",
         }
@@ -45,7 +47,9 @@ def awkward_dir(tmp_path_factory, data_root) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, data_root) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), f"{data_root}/sf0.001", {name: [] for name in awkward_tables()})
+    return write_tables(
+        tmp_path_factory.mktemp("empty"), f"{data_root}/sf0.001", {name: [] for name in awkward_tables()}
+    )
 
 
 @pytest.fixture(scope="session")

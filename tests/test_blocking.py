@@ -52,7 +52,11 @@ def test_a_name_on_a_third_of_all_records_makes_no_pairs_but_counts_as_overlap(s
 
 @pytest.mark.parametrize(
     ("join", "query"),
-    [(typo_name_pairs, "typo_name_pairs"), (trigram_name_pairs, "trigram_name_pairs"), (similar_records, "approx_similar_records")],
+    [
+        (typo_name_pairs, "typo_name_pairs"),
+        (trigram_name_pairs, "trigram_name_pairs"),
+        (similar_records, "approx_similar_records"),
+    ],
 )
 def test_refining_costly_blocks_loses_no_pair(records, world, join, query):
     verify(query, rows_of(join(records, comparisons_per_entry=1)), world)

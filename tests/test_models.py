@@ -59,7 +59,9 @@ def test_any_trees_score_and_explain_as_walking_them_does():
     rows = rng.choice([np.nan, -2, 0, 0.25, 0.375, 0.5, 1, 7], (1500, len(FEATURES)))
     leaves = TreeModel(nodes).leaves
     assert Scorer(leaves).log_odds(rows.T) == pytest.approx(walk_trees(nodes, rows))
-    assert shapley_values(leaves, rows[:3].T) == pytest.approx(np.array([shapley_by_subsets(nodes, row) for row in rows[:3]]))
+    assert shapley_values(leaves, rows[:3].T) == pytest.approx(
+        np.array([shapley_by_subsets(nodes, row) for row in rows[:3]])
+    )
 
 
 def test_a_saved_matcher_comes_back_unchanged(spark, tmp_path):
@@ -98,12 +100,16 @@ def test_boosting_learns_nulls_and_interactions_and_stops_at_its_best(spark):
     assert len(leaves) == fit.trees < 200 and max(leaves.values()) <= 63
     # Noise alone costs 0.325.
     assert fit.validation_loss < 0.37
-    assert log_loss(rows_of(score_pairs(validation, fit.model).select("proba", "label"))) == pytest.approx(fit.validation_loss)
+    assert log_loss(
+        rows_of(score_pairs(validation, fit.model).select("proba", "label"))
+    ) == pytest.approx(fit.validation_loss)
 
 
 def test_boosting_keeps_to_its_limits_and_leaves_nothing_cached(spark):
     cached = spark.sparkContext._jsc.getPersistentRDDs().size()
-    fit = fit_boosted_trees(noisy_examples(spark, 500, 1), settings=Boosting(max_trees=7, max_leaves=5), features=["x", "y"])
+    fit = fit_boosted_trees(
+        noisy_examples(spark, 500, 1), settings=Boosting(max_trees=7, max_leaves=5), features=["x", "y"]
+    )
     assert Counter(node.tree_id for node in fit.model.nodes if node.is_leaf) == dict.fromkeys(range(1, 8), 5)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 

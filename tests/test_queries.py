@@ -46,7 +46,9 @@ def pytest_generate_tests(metafunc):
     if metafunc.function is test_query_returns_the_right_rows:
         chosen = {"supplied": ON_SUPPLIED_TABLES, "awkward": QUERIES, "empty": ON_EMPTY_TABLES}
         everything = metafunc.config.getoption("--all-datasets", False)
-        cases = [(dataset, query) for dataset, queries in chosen.items() for query in (QUERIES if everything else queries)]
+        cases = [
+            (dataset, query) for dataset, queries in chosen.items() for query in (QUERIES if everything else queries)
+        ]
         metafunc.parametrize(("dataset", "query"), cases)
 
 

@@ -33,7 +33,9 @@ def test_any_text_survives_tab_separated_files(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_file_from_a_spreadsheet_is_read(spark, tmp_path, multiline):
     (tmp_path / "t.tsv").write_bytes('\N{BYTE ORDER MARK}a\tb\r\n"x ""y"""\t\r\nJoe\'s 5" Nails\t""\r\n'.encode())
-    assert_same_rows(read_tsv(spark, f"{tmp_path}/t.tsv", ["a", "b"], multiline), [('x "y"', None), ("Joe's 5\" Nails", "")])
+    assert_same_rows(
+        read_tsv(spark, f"{tmp_path}/t.tsv", ["a", "b"], multiline), [('x "y"', None), ("Joe's 5\" Nails", "")]
+    )
 
 
 def test_missing_files_and_columns_are_refused(spark, tmp_path):
@@ -56,14 +58,18 @@ def test_every_spelling_of_a_country_gets_its_own_folder(spark, tmp_path):
 def test_rewriting_one_source_leaves_the_other_alone(spark, tmp_path):
     write_per_source(small_table(spark, [(2, "US", 1), (2, "Fiji", 2), (3, "US", 3)], UNIT_ROWS), str(tmp_path))
     other = data_files(tmp_path / "source=3")
-    assert_same_rows(write_per_source(small_table(spark, [(2, "US", 4)], UNIT_ROWS), str(tmp_path), [2]), [(2, "US", 4)])
+    assert_same_rows(
+        write_per_source(small_table(spark, [(2, "US", 4)], UNIT_ROWS), str(tmp_path), [2]), [(2, "US", 4)]
+    )
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("value"), [(3,), (4,)])
     assert data_files(tmp_path / "source=3") == other
 
 
 def test_a_unit_store_computes_only_what_is_unfinished(spark, tmp_path):
     rows = small_table(spark, [(2, "", 1), (2, "US", 2), (2, "US", 3), (3, "US", 4)], UNIT_ROWS)
-    units = small_table(spark, [(2, ""), (2, "Empty"), (2, "US"), (3, "US"), (3, "Emptied")], "source int, country string")
+    units = small_table(
+        spark, [(2, ""), (2, "Empty"), (2, "US"), (3, "US"), (3, "Emptied")], "source int, country string"
+    )
     store = UnitStore(spark, str(tmp_path), UNIT_ROWS)
     assert store.complete(units.where("country IN ('', 'Empty')"), lambda pending: rows) == 2
     finished = data_files(tmp_path)
@@ -75,7 +81,9 @@ def test_a_unit_store_computes_only_what_is_unfinished(spark, tmp_path):
     assert resumed.complete(units, lambda pending: pytest.fail("nothing is left to compute")) == 0
     assert_same_rows(resumed.read(), rows)
     assert_same_rows(resumed.read("US").select("value"), [(2,), (3,), (4,)])
-    assert_same_rows(resumed.ledger(), [(2, "", 1, 1), (2, "Empty", 1, 0), (2, "US", 2, 2), (3, "US", 2, 1), (3, "Emptied", 2, 0)])
+    assert_same_rows(
+        resumed.ledger(), [(2, "", 1, 1), (2, "Empty", 1, 0), (2, "US", 2, 2), (3, "US", 2, 1), (3, "Emptied", 2, 0)]
+    )
     assert finished.items() <= data_files(tmp_path).items()
 
 
@@ -89,7 +97,9 @@ def test_a_keyed_table_across_replays_snapshots_and_a_failed_write(spark, tmp_pa
         assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(before=2), [(1, 4), (3, 3)])
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(2).selectExpr("int(id) AS key", "int(if(id = 0, 0, raise_error('stopped'))) AS value"), 5)
+        table.upsert(
+            spark.range(2).selectExpr("int(id) AS key", "int(if(id = 0, 0, raise_error('stopped'))) AS value"), 5
+        )
     assert_same_rows(table.read(), expected.items())
     assert table.next_version() == 5
 

@@ -81,7 +81,8 @@ def test_hand_worked_measures(left, right, similarity, distance):
 
 
 near_word_ends = st.sampled_from([0, 1, 2, 3, 7, 63, 64, 65, 127, 128, 129, 200, 300])
-texts = st.none() | st.text(max_size=12) | near_word_ends.flatmap(lambda size: st.text("ab\0", min_size=size, max_size=size))
+repetitive = near_word_ends.flatmap(lambda size: st.text("ab\0", min_size=size, max_size=size))
+texts = st.none() | st.text(max_size=12) | repetitive
 
 
 @given(st.lists(st.tuples(texts, texts), min_size=1, max_size=8))

@@ -6,7 +6,13 @@ import pytest
 
 from linkwright.operators import embedding_quality, neighbours
 from linkwright.operators.embeddings import embed_names
-from linkwright.operators.neighbours import NeighbourSearch, approximate_neighbours, exact_neighbours, pool_of, queries_of
+from linkwright.operators.neighbours import (
+    NeighbourSearch,
+    approximate_neighbours,
+    exact_neighbours,
+    pool_of,
+    queries_of,
+)
 from linkwright.plans.dataset import Dataset
 from linkwright.session import small_table
 from tests.brute_force import World, vectors, verify
@@ -26,7 +32,9 @@ def test_an_empty_encoder_is_refused(data):
 def test_exact_search_does_not_depend_on_the_tiles(data, world, monkeypatch):
     monkeypatch.setattr(neighbours, "MERGE_FAN_IN", 3)
     embedded = data.vectors()
-    found = exact_neighbours(queries_of(embedded), pool_of(embedded), NeighbourSearch(queries_per_tile=30, pool_per_tile=25))
+    found = exact_neighbours(
+        queries_of(embedded), pool_of(embedded), NeighbourSearch(queries_per_tile=30, pool_per_tile=25)
+    )
     verify("exact_neighbours", rows_of(found.drop("country")), world)
 
 
@@ -43,7 +51,9 @@ def test_search_by_cells_reaches_its_recall_with_full_lists(spark, data_root):
 def test_copies_zero_vectors_and_sparse_cells_still_get_k_neighbours(spark):
     directions = [[1.0, 0.0]] * 1500 + [[0.0, 1.0]] * 2 + [[0.0, 0.0]] * 3
     schema = "source int, country string, {} string, embedding array<double>"
-    pool = small_table(spark, [(2, "US", f"S2-{n:04}", vector) for n, vector in enumerate(directions)], schema.format("o_id"))
+    pool = small_table(
+        spark, [(2, "US", f"S2-{n:04}", vector) for n, vector in enumerate(directions)], schema.format("o_id")
+    )
     queries = small_table(spark, [(2, "US", f"S1-{n}", directions[n]) for n in (0, 1500, 1502)], schema.format("s1_id"))
     scores = {"S1-0": [1.0] * 4, "S1-1500": [1.0, 1.0, 0.0, 0.0], "S1-1502": [0.0] * 4}
     search = NeighbourSearch(k=4, pool_per_tile=100, pool_per_cell=500, target_recall=0.1)
