@@ -13,6 +13,9 @@ from linkwright.functions.text import is_ascii
 from linkwright.kernels.arrays import in_larger_batches
 from linkwright.kernels.strings import compare_strings
 
+# Long strings are rare and slow; in large batches they are worked on together.
+BATCH_BYTES = 32 << 20
+
 
 class Comparison(NamedTuple):
     """Two string columns, and the field name for each wanted measure: 'jaro_winkler' or 'distance'."""
@@ -33,7 +36,7 @@ def compare_bytes(comparisons: Sequence[Comparison]) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in in_larger_batches(batches):
+        for batch in in_larger_batches(batches, BATCH_BYTES):
             texts = batch.flatten()
             results = map(compare_strings, texts[::2], texts[1::2], measures)
             yield pa.StructArray.from_arrays([column for result in results for column in result], names)

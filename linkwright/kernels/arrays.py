@@ -8,16 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-LARGE_BATCH_BYTES = 32 << 20
 
-
-def in_larger_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Join batches up to about ``LARGE_BATCH_BYTES``, so that rare, slow cases are worked on together."""
+def in_larger_batches(batches: Iterator[pa.Array], target_bytes: int) -> Iterator[pa.Array]:
+    """Join batches until they reach ``target_bytes``."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= LARGE_BATCH_BYTES:
+        if size >= target_bytes:
             yield pa.concat_arrays(held)
             held, size = [], 0
     if held:
@@ -39,6 +37,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def to_columns(rows: pa.StructArray) -> np.ndarray:
+    """Structs of numbers as one row per field, with NaN for null."""
+    return np.array([column.to_numpy(zero_copy_only=False) for column in rows.flatten()], np.float64)
+
+
 def to_lists(values: np.ndarray | pa.Array, width: int) -> pa.ListArray:
     """Flat values as lists of ``width`` each."""
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)

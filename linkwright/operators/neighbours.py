@@ -83,7 +83,8 @@ def _search_tiles(
 ) -> tuple[DataFrame, DataFrame]:
     """Each query's best in every pool tile of its group, and how many tiles each group has."""
     width = shuffle_width(pool.sparkSession)
-    for_speed = f"least({cores(pool.sparkSession)}, ceil(queries / {LEAST_QUERIES_PER_TILE}))"
+    # A few whole pools need more tiles to keep every core busy; cells are many as it is.
+    for_speed = f"least({cores(pool.sparkSession) if by == POOL else 1}, ceil(queries / {LEAST_QUERIES_PER_TILE}))"
     tilings = materialize_small(
         queries.groupBy(by)
         .agg(F.count("*").alias("queries"))

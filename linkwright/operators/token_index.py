@@ -129,7 +129,7 @@ def look_up(owners: DataFrame, index: DataFrame, top_k: int | None, keep: pc.Exp
         F.array_distinct("terms").alias("terms"),
     )
     wanted = postings(sharded).select("shard", "country", "term").distinct()
-    blocks = index.join(wanted.hint("shuffle_merge"), ["term", "country"])
+    blocks = index.join(wanted, ["term", "country"])
     partitions = min(shards, shuffle_width(spark))
     return (
         deal_out(sharded, "shard", partitions)

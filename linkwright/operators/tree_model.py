@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linkwright.defaults import MATCH_THRESHOLD, PAIR
 from linkwright.functions.measures import log_loss
-from linkwright.kernels.arrays import to_lists
+from linkwright.kernels.arrays import to_columns, to_lists
 from linkwright.kernels.leaves import MASK_BITS, Leaves, Scorer, shapley_values
 from linkwright.operators.features import FEATURES
 from linkwright.session import small_table
@@ -88,10 +88,6 @@ class TreeModel:
         return F.expr(f"struct({', '.join(f'float({name}) AS {name}' for name in self.features)})")
 
 
-def _feature_rows(inputs: pa.StructArray) -> np.ndarray:
-    return np.array([column.to_numpy(zero_copy_only=False) for column in inputs.flatten()], np.float64)
-
-
 def _probability(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 
@@ -102,7 +98,7 @@ def score_pairs(features: DataFrame, model: TreeModel, name: str = "proba") -> D
 
     @F.arrow_udf("double")
     def evaluate(inputs: pa.Array) -> pa.Array:
-        return pa.array(scorer.log_odds(_feature_rows(inputs)))
+        return pa.array(scorer.log_odds(to_columns(inputs)))
 
     # Spark would otherwise copy the whole computation into any later filter on the score.
     once = evaluate.asNondeterministic()
@@ -115,7 +111,7 @@ def feature_ablation(labelled: DataFrame, model: TreeModel, threshold: float = M
 
     @F.arrow_udf("array<double>")
     def evaluate(inputs: pa.Array) -> pa.Array:
-        return to_lists(scorer.ablated_log_odds(_feature_rows(inputs)).T.ravel(), len(withheld))
+        return to_lists(scorer.ablated_log_odds(to_columns(inputs)).T.ravel(), len(withheld))
 
     is_match = F.col("proba") >= threshold
     outcomes = (
@@ -141,7 +137,7 @@ def explain_scores(features: DataFrame, model: TreeModel) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def share_out(inputs: pa.Array) -> pa.Array:
-        return to_lists(shapley_values(leaves, _feature_rows(inputs)).round(9).ravel() + 0.0, width)
+        return to_lists(shapley_values(leaves, to_columns(inputs)).round(9).ravel() + 0.0, width)
 
     base_value = float(leaves.values[leaves.holds_null.all(axis=-1)].sum())
     shares = features.select(*PAIR, share_out.asNondeterministic()(model.inputs()).alias("shares"))

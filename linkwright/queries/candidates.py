@@ -15,7 +15,7 @@ from linkwright.operators import (
     typo_join,
 )
 from linkwright.operators.blocking import top_candidates
-from linkwright.operators.normalize import normalize_names
+from linkwright.operators.normalize import normalize_names, normalize_records
 from linkwright.plans import maintenance, preparation
 from linkwright.plans.dataset import Dataset
 from linkwright.plans.workspace import Workspace
@@ -27,9 +27,14 @@ def _names(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_names(Dataset(spark, data_dir).distinct("business_name", "country"))
 
 
+def _read_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct normalised train records for a job that makes a single pass and so need not store them."""
+    return normalize_records(Dataset(spark, data_dir).rows().distinct())
+
+
 def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each name and address token occurs per country and source, and whether it is rare enough."""
-    return blocking.token_frequencies(Dataset(spark, data_dir).tokens())
+    return blocking.token_frequencies(_read_once(spark, data_dir))
 
 
 def block_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +79,7 @@ def blocking_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 def blocking_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparisons that token blocking would cause with and without the frequency cap, from counts alone."""
-    return blocking_quality.cost_forecast(Dataset(spark, data_dir).tokens())
+    return blocking_quality.cost_forecast(_read_once(spark, data_dir))
 
 
 def frequency_cap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

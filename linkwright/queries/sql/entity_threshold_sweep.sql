@@ -11,7 +11,10 @@ judged AS (
     SELECT s1_id, o_id, proba, truth.o_id IS NOT NULL AS is_true FROM logged FULL JOIN truth USING (s1_id, o_id)
 ),
 entities AS (
-    SELECT entity_id, unnest([50, 60, 70, 75, 80, 85, 88, 90] || range(92, 100)) / 100 AS threshold FROM train_source1
+    SELECT entity_id,
+        unnest([0.5, 0.6, 0.7, 0.75, 0.8, 0.85, 0.88, 0.9, 0.92, 0.93, 0.94, 0.95, 0.96, 0.97, 0.98, 0.99])::DOUBLE
+        AS threshold
+    FROM train_source1
 ),
 counts AS (
     SELECT threshold,

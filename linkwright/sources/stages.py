@@ -38,7 +38,11 @@ def write_per_source(rows: DataFrame, path: str, sources: Sequence[int] = NOISY_
     if "country" in rows.columns:
         stored, folders = rows.withColumn("country_key", country_key(F.col("country"))), ["country_key"]
     if len(sources) > 1:
-        return write_table(stored, path, ["source", *folders]).select(*rows.columns)
+        together = write_table(stored, path, ["source", *folders])
+        # Each source gets a marker of its own, which a later rewrite of just that source takes away until it is done.
+        for source in sources:
+            files.write_bytes(rows.sparkSession, f"{path}/source={source}/_SUCCESS", b"")
+        return together.select(*rows.columns)
     alone = write_table(stored.drop("source"), f"{path}/source={sources[0]}", folders)
     return alone.withColumn("source", F.lit(sources[0])).select(*rows.columns)
 

@@ -15,6 +15,7 @@ from linkwright.operators.tree_model import score_pairs
 from linkwright.session import spread, stack
 from linkwright.sources import files
 from linkwright.sources.matchers import load_model
+from linkwright.sources.scratch import materialize
 from linkwright.sources.stages import write_table
 from linkwright.sources.versioned import AppendedTable, KeyedTable
 from linkwright.streaming.job import StreamJob
@@ -76,7 +77,10 @@ class RecordLinks(_MasterLookup):
 
     def store(self, batch: DataFrame, version: int) -> None:
         batch = self.settled(batch)
-        features = pair_features(candidates_for_changes(batch, self.index), stack([self.masters, batch]))
+        # Once Spark knows how few the candidates are, it need not shuffle the master list to meet them.
+        candidates = materialize(candidates_for_changes(batch, self.index), "candidates")
+        needed = self.masters.join(candidates.selectExpr("s1_id AS entity_id"), "entity_id", "left_semi")
+        features = pair_features(candidates, stack([needed, batch]))
         links = best_master(score_pairs(features, self.model), self.threshold)
         changed = batch.selectExpr("entity_id AS o_id", "change_id", "is_deleted")
         self.links.upsert(changed.join(links, "o_id", "left"), version, removed="is_deleted")

@@ -16,13 +16,24 @@ Record = namedtuple("Record", "source id name address country full core words de
 Pair = namedtuple("Pair", "left right by_name by_address name_ov addr_ov")
 
 # The model's inputs, in order.
-FEATURES = (
-    "source by_name_token by_addr_token name_jw_full name_jw_core name_lev_sim name_tok_jaccard addr_jw_full "
-    "addr_lev_sim addr_tok_jaccard pin_match legal_marker_match name_len_diff"
-).split()
+FEATURES = [
+    "source",
+    "by_name_token",
+    "by_addr_token",
+    "name_jw_full",
+    "name_jw_core",
+    "name_lev_sim",
+    "name_tok_jaccard",
+    "addr_jw_full",
+    "addr_lev_sim",
+    "addr_tok_jaccard",
+    "pin_match",
+    "legal_marker_match",
+    "name_len_diff",
+]
 
 # The thresholds tried for entities.
-ENTITY_GRID = [percent / 100 for percent in (50, 60, 70, 75, 80, 85, 88, 90, *range(92, 100))]
+ENTITY_GRID = [0.5, 0.6, 0.7, 0.75, 0.8, 0.85, 0.88, 0.9, 0.92, 0.93, 0.94, 0.95, 0.96, 0.97, 0.98, 0.99]
 
 
 def grouped(items: Iterable, key: Callable) -> dict:

@@ -114,6 +114,12 @@ def test_boosting_keeps_to_its_limits_and_leaves_nothing_cached(spark):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
+def test_boosting_does_not_depend_on_partitioning(spark):
+    examples, settings = noisy_examples(spark, 500, 1), Boosting(max_trees=3, max_leaves=4)
+    first, second = (fit_boosted_trees(examples.repartition(n), None, settings, ["x", "y"]) for n in (2, 5))
+    assert first.model.nodes == second.model.nodes
+
+
 def test_the_bootstrap_does_not_depend_on_partitioning(spark):
     scores = small_table(spark, [[number % 7 / 7] for number in range(300)], "f05 double")
     assert_same_rows(bootstrap_interval(scores, ["f05"]), bootstrap_interval(scores.repartition(5), ["f05"]))

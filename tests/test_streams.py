@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from linkwright.sources.versioned import KeyedTable
 from linkwright.streaming.matching import MatchLists
 from linkwright.streaming.records import CurrentRecords, NormalizedChanges, TokenFrequencies
 from tests.brute_force import verify
@@ -40,5 +41,8 @@ def test_a_batch_that_is_written_twice_counts_once(data, world, tmp_path, kind,
     with pytest.raises(StreamingQueryException, match="killed"):
         doomed.start(stream).awaitTermination()
     restarted = open_job()
+    for table in vars(restarted).values():
+        if isinstance(table, KeyedTable):
+            table.snapshot_every = 2
     restarted.start(stream).awaitTermination()
     verify(query, rows_of(restarted.result()), world)
