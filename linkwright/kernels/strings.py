@@ -66,7 +66,7 @@ class _Pairs:
         origins = self.text_starts - self.first_step - self.word
         started = np.searchsorted(self.first_step, np.arange(longest + self.words - 1), side="right")
         for step, count in enumerate(started.tolist()):
-            live = (slice(max(step - longest + 1, 0), self.words), slice(count))
+            live = (slice(max(step - longest + 1, 0), min(step + 1, self.words)), slice(count))
             at = origins[live] + step
             if self.words > 1:
                 at[at < self.text_starts[:count]] = -1
@@ -96,7 +96,7 @@ def _jaro_winklers(pairs: _Pairs, steps: Iterable[_Step]) -> np.ndarray:
     """Each text byte takes the first free equal pattern byte within a window that slides along."""
     reach = np.maximum(np.maximum(pairs.pattern_lengths, pairs.text_lengths) // 2 - 1, 0)
     lag = (WORD + 1) * pairs.word
-    windows = _LOW_BITS.take(reach - lag, mode="clip")
+    windows = _LOW_BITS.take(reach - lag + np.maximum(pairs.word - pairs.first_step, 0), mode="clip")
     opens, closes = pairs.first_step + lag - reach, pairs.first_step + lag + reach
     free, matched = np.full(pairs.shape, _LOW_BITS[WORD]), np.zeros(len(pairs.text), bool)
     for step, (live, at, occurs) in enumerate(steps):

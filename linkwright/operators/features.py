@@ -1,4 +1,10 @@
-"""The pair features that matchers learn from."""
+"""The pair features that matchers learn from.
+
+``source`` and the two flags say where a pair came from. ``_jw_`` features are Jaro-Winkler similarities,
+``_lev_sim`` edit similarities and ``_tok_jaccard`` the overlap of token sets; a *core* name lacks its legal
+markers. ``pin_match`` and ``legal_marker_match`` are 1 if the records share a postal code or a marker. A null
+name or address makes that field's string and length features null, and its set features 0.
+"""
 
 from __future__ import annotations
 

@@ -30,8 +30,9 @@ TEXT_FIELDS = ("name_normalized_full", "name_normalized_core", "addr_normalized_
 
 def normalize_names(records: DataFrame, markers: Sequence[str] = text.LEGAL_MARKERS) -> DataFrame:
     """Add the ``NAME_FIELDS``. Legal markers are split off wherever in the name they stand."""
-    core = F.filter("_words", lambda word: ~word.isin(*markers))
-    legal = F.filter("_words", lambda word: ~F.array_contains("_core", word))
+    known = F.lit(list(markers))
+    core = F.filter("_words", lambda word: ~F.array_contains(known, word))
+    legal = F.filter("_words", lambda word: F.array_contains(known, word))
     return (
         records.withColumn("_words", text.name_words("business_name"))
         .withColumn("_core", core)
