@@ -39,6 +39,11 @@ _FOLDERS = {
 _STREAMS = ("normalize", "current-records", "token-frequencies", "feed-quality", "candidates", "links", "match-lists")
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _settings(kind: type, options: Options):
     return kind(**{field.name: getattr(options, field.name) for field in dataclasses.fields(kind)})
 
@@ -171,6 +176,9 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         own = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
+        own.add_argument(
+            "--conf", action="append", default=[], type=_key_and_value, metavar="KEY=VALUE", help="Spark setting"
+        )
         for folder in folders:
             own.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         if splits:
@@ -222,4 +230,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    options.run(build_session(), options)
+    options.run(build_session(dict(options.conf)), options)

@@ -104,21 +104,24 @@ def missed_pairs(
 
 
 def cost_forecast(records: DataFrame, blocking: Blocking = Blocking()) -> DataFrame:
-    """Comparisons that blocking causes per source, country and field, with and without the frequency cap."""
+    """Comparisons that blocking causes per source, country and field, with and without the frequency cap.
+
+    A count beyond 64 bits is null.
+    """
     tokens = term_frequencies(as_documents(records)).select(
         "source",
         "country",
         *field_and_token(),
         blocking.is_usable().alias("usable"),
-        F.expr("left_holders * right_holders AS block"),
+        F.expr("CAST(left_holders AS decimal(15)) * CAST(right_holders AS decimal(15)) AS block"),
     )
     return tokens.groupBy("source", "country", "field").agg(
         F.expr("count(*) AS tokens"),
         F.expr("count_if(NOT usable) AS dropped_tokens"),
-        F.expr("sum(if(usable, block, 0)) AS capped_comparisons"),
-        F.expr("sum(block) AS uncapped_comparisons"),
+        F.expr("try_cast(sum(if(usable, block, 0)) AS bigint) AS capped_comparisons"),
+        F.expr("try_cast(sum(block) AS bigint) AS uncapped_comparisons"),
         F.expr("min_by(token, struct(-block, token)) AS largest_token"),
-        F.expr("max(block) AS largest_block"),
+        F.expr("try_cast(max(block) AS bigint) AS largest_block"),
     )
 
 

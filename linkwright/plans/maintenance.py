@@ -10,7 +10,7 @@ from linkwright.operators.blocking import Blocking, top_candidates
 from linkwright.operators.changes import affected_masters, candidate_changes, check_changes, valid_changes
 from linkwright.plans.reporting import report_rows
 from linkwright.plans.workspace import CANDIDATE_SCHEMA, Workspace
-from linkwright.session import concurrently, stack
+from linkwright.session import concurrently, stack, together
 from linkwright.sources.deliveries import parse_deliveries
 from linkwright.sources.record_store import RecordStore
 from linkwright.sources.scratch import materialize
@@ -25,7 +25,8 @@ def _append_new(rows: DataFrame, path: str, schema: str, key: list[str]) -> Data
     """Append the rows whose key the table does not hold yet, and return the table."""
     spark = rows.sparkSession
     stored = read_if_present(spark, path, schema)
-    rows.select(stored.columns).join(stored, key, "left_anti").write.mode("append").parquet(path)
+    related = stored.join(rows.select(key[0]).distinct(), key[0], "left_semi")
+    rows.join(related, key, "left_anti").select(stored.columns).write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -81,9 +82,15 @@ def refresh_candidates(
     records that those can affect are ranked again.
     """
     table = candidate_table(work)
-    if not table.versions():
-        table.upsert(top_candidates(before, blocking), 0)
-    masters = materialize(affected_masters(before, after, changed, blocking), "affected-masters")
+
+    def store_first_candidates() -> None:
+        if not table.versions():
+            table.upsert(top_candidates(before, blocking), 0)
+
+    def find_affected() -> DataFrame:
+        return materialize(affected_masters(before, after, changed, blocking), "affected-masters")
+
+    _, masters = together(work.spark, store_first_candidates, find_affected)
     earlier = table.read(among=masters.selectExpr("entity_id AS s1_id"))
     changes = materialize(candidate_changes(earlier, top_candidates(after, blocking, masters), changed), "pair-changes")
     apply_candidate_changes(table, changes)

@@ -49,7 +49,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash ``rows`` over the full shuffle width.
+    """Share ``rows`` out over the full shuffle width, by ``keys`` if there are any.
 
     Adaptive execution sizes partitions by bytes, which leaves cores idle when rows are small but
     the work on each is heavy.

@@ -87,7 +87,11 @@ def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, t
     save_threshold(spark, 0.8, f"{tmp_path}/chosen.txt")
     main(["cap", "--work", work.root, "--split", "test", "--source", "3", "--from-stored-pairs"])
     main(["featurize", "--work", work.root, "--split", "test", "--source", "3"])
-    main(["predict", "--work", work.root, "--output", output, "--threshold-file", f"{tmp_path}/chosen.txt"])
+    for command in ("cap", "featurize"):
+        main([command, "--work", work.root, "--split", "test", "--source", "2", "--resumable"])
+    predict = ["predict", "--work", work.root, "--output", output, "--max-parts", "1"]
+    main([*predict, "--threshold-file", f"{tmp_path}/chosen.txt"])
+    assert len(list((tmp_path / "output").rglob("part-*"))) == 2
     verify("predict_matches", rows_of(read_results(spark, output)), world)
 
     embed = ["embed", "--work", work.root, "--split", "train", "--grams", f"{data.data_dir}/encoder_grams.parquet"]
