@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,9 @@ ADDRESS_TAG = "a"
 # Posting entries expanded at a time; keeps the working arrays in cache.
 ENTRIES_PER_STEP = 1 << 15
 
+_NAME, _ADDRESS = 1, 2
+_LOW_HALF = (1 << 32) - 1
+
 RANKED = pa.schema(
     [
         ("owner_id", pa.string()),
@@ -28,79 +33,113 @@ RANKED = pa.schema(
 )
 
 
+class _Partners:
+    """The records in a shard's posting lists, numbered in id order so that ties fall to the lower id."""
+
+    def __init__(self, blocks: pa.Table):
+        entries = pc.list_flatten(blocks["ids"]).combine_chunks().dictionary_encode()
+        by_id = pc.sort_indices(entries.dictionary).to_numpy()
+        self.ids = entries.dictionary.take(by_id)
+        self.of_entry = np.argsort(by_id)[entries.indices.to_numpy()]
+
+        # Every entry of a record carries the same frequent terms, so one entry each is read.
+        an_entry = np.empty(len(self.ids), np.int64)
+        an_entry[self.of_entry] = np.arange(len(entries))
+        lines = pc.list_flatten(pc.split_pattern(blocks["frequent"], "\n"))
+        lists = pc.split_pattern(lines.take(an_entry), " ")
+        frequent = pc.list_flatten(lists).combine_chunks().dictionary_encode()
+        self.vocabulary, self.frequent_terms = frequent.dictionary, frequent.indices.to_numpy()
+        self.frequent_sizes = pc.list_value_length(lists).to_numpy()
+        self.frequent_starts = starts_of(self.frequent_sizes)
+
+
+class _Terms(NamedTuple):
+    """One element per owner and term, in order of owner."""
+
+    owner: np.ndarray
+    field: np.ndarray
+    list_start: np.ndarray
+    list_size: np.ndarray
+    vocabulary_place: np.ndarray
+
+
+def _terms_of(owners: pa.RecordBatch, blocks: pa.Table, partners: _Partners) -> _Terms:
+    """Where each term's posting list lies, empty if it has none, and its place among the frequent terms."""
+    terms, owner = owners["terms"].flatten(), pc.list_parent_indices(owners["terms"]).to_numpy()
+    field = np.where(pc.starts_with(terms, NAME_TAG), _NAME, _ADDRESS)
+    wanted = pc.binary_join_element_wise(terms, owners["country"].take(owner), " ")
+    offered = pc.binary_join_element_wise(blocks["term"], blocks["country"], " ").combine_chunks()
+    block = pc.index_in(wanted, offered).fill_null(len(blocks)).to_numpy()
+    sizes = np.append(pc.list_value_length(blocks["ids"]).to_numpy(), 0)
+    place = pc.index_in(terms, partners.vocabulary).fill_null(len(partners.vocabulary)).to_numpy()
+    return _Terms(owner, field, starts_of(sizes)[block], sizes[block], place)
+
+
+def _in_steps(terms: _Terms, partners: _Partners) -> Iterator[_Terms]:
+    """The terms of a few owners at a time: few enough for their entries and their table of frequent terms."""
+    load = np.bincount(terms.owner, terms.list_size) + len(partners.vocabulary) / 64
+    step = (starts_of(load) // ENTRIES_PER_STEP)[terms.owner]
+    for rows in np.split(np.arange(len(step)), np.flatnonzero(np.diff(step)) + 1):
+        if terms.list_size[rows].any():
+            yield _Terms(*(column[rows] for column in terms))
+
+
 def _count_by_field(pair: np.ndarray, field: np.ndarray, pairs: int) -> np.ndarray:
-    """Per pair, its name terms (field 1) and its address terms (field 2); field 0 is not counted."""
+    """A row of counts per pair for names and one for addresses; field 0 is not counted."""
     return np.bincount(pair * 3 + field, minlength=3 * pairs).reshape(-1, 3).T[1:]
 
 
-def _rank_source(owners: pa.Table, blocks: pa.Table, top_k: int | None) -> Iterator[pa.RecordBatch]:
-    owner_ids, countries, term_lists = (owners[name].combine_chunks() for name in ("entity_id", "country", "terms"))
-    terms, holder = term_lists.flatten(), pc.list_parent_indices(term_lists).to_numpy()
-    field = 1 + pc.starts_with(terms, ADDRESS_TAG).to_numpy(zero_copy_only=False)
-
-    # Partners are numbered in id order, so that ties fall to the lower id.
-    entry_ids = pc.list_flatten(blocks["ids"]).combine_chunks().dictionary_encode()
-    by_id = pc.sort_indices(entry_ids.dictionary).to_numpy()
-    partner_ids, partner_of = entry_ids.dictionary.take(by_id), np.argsort(by_id)[entry_ids.indices.to_numpy()]
-    an_entry = np.empty(len(partner_ids), np.int64)
-    an_entry[partner_of] = np.arange(len(partner_of))
-
-    # Terms too frequent to block on still count as overlap; each partner brings its own along.
-    frequent_lists = pc.split_pattern(pc.list_flatten(pc.split_pattern(blocks["frequent"], "\n")).take(an_entry), " ")
-    frequent = pc.list_flatten(frequent_lists).combine_chunks().dictionary_encode()
-    frequent_sizes = pc.list_value_length(frequent_lists).to_numpy()
-    frequent_starts, frequent_terms = starts_of(frequent_sizes), frequent.indices.to_numpy()
-    vocabulary = len(frequent.dictionary) + 1
-    as_frequent = pc.index_in(terms, frequent.dictionary).fill_null(vocabulary - 1).to_numpy()
-
-    block_keys = pc.binary_join_element_wise(blocks["term"], blocks["country"], " ").combine_chunks()
-    block = pc.index_in(pc.binary_join_element_wise(terms, countries.take(holder), " "), block_keys)
-    block = block.fill_null(len(blocks)).to_numpy()
-    block_sizes = np.append(pc.list_value_length(blocks["ids"]).to_numpy(), 0)
-    starts, sizes = starts_of(block_sizes)[block], block_sizes[block]
-
-    step_of_owner = starts_of(np.bincount(holder, sizes) + vocabulary / 64) // ENTRIES_PER_STEP
-    for rows in np.split(np.arange(len(holder)), np.flatnonzero(np.diff(step_of_owner[holder])) + 1):
-        if not sizes[rows].any():
-            continue
-        first_owner = holder[rows[0]]
-        local = holder[rows] - first_owner
-        hits = np.repeat(local << 34 | field[rows], sizes[rows]) | partner_of[spans(starts[rows], sizes[rows])] << 2
-        hits.sort()
-        is_new = np.diff(hits >> 2, prepend=-1) > 0
-        pairs = hits[is_new] >> 2
-        owner, partner, place = pairs >> 32, pairs & 0xFFFFFFFF, np.arange(len(pairs))
-        rare = _count_by_field(np.cumsum(is_new) - 1, hits & 3, len(pairs))
-
-        held = np.zeros((local[-1] + 1) * vocabulary, np.uint8)
-        held[local * vocabulary + as_frequent[rows]] = field[rows]
-        counts = frequent_sizes[partner]
-        shared = held[np.repeat(owner * vocabulary, counts) + frequent_terms[spans(frequent_starts[partner], counts)]]
-        overlap = rare + _count_by_field(np.repeat(place, counts), shared, len(pairs))
-
-        merit = overlap[0] + overlap[1]
-        merit += ((rare[0] > 0) & (rare[1] > 0)) * merit.max()
-        order = np.sort((owner * merit.max() - merit) << 32 | place) & 0xFFFFFFFF
-        rank = place - starts_of(np.bincount(owner))[owner] + 1
+def _shared_rare_terms(terms: _Terms, partners: _Partners) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in order, as owners and partners, and the posting lists that each shares."""
+    # Owner, partner and field are packed into one number, so that a plain sort groups them.
+    met = partners.of_entry[spans(terms.list_start, terms.list_size)]
+    hits = np.sort(np.repeat(terms.owner << 34 | terms.field, terms.list_size) | met << 2)
+    is_new = np.diff(hits >> 2, prepend=-1) > 0
+    pairs = hits[is_new] >> 2
+    return pairs >> 32, pairs & _LOW_HALF, _count_by_field(np.cumsum(is_new) - 1, hits & 3, len(pairs))
+
+
+def _shared_frequent_terms(terms: _Terms, partners: _Partners, owner: np.ndarray, partner: np.ndarray) -> np.ndarray:
+    """Terms too frequent to block on still count as overlap: look each partner's up among its owner's."""
+    first, width = terms.owner[0], len(partners.vocabulary) + 1
+    held = np.zeros((terms.owner[-1] - first + 1) * width, np.uint8)
+    held[(terms.owner - first) * width + terms.vocabulary_place] = terms.field
+    counts = partners.frequent_sizes[partner]
+    offered = partners.frequent_terms[spans(partners.frequent_starts[partner], counts)]
+    fields = held[np.repeat((owner - first) * width, counts) + offered]
+    return _count_by_field(np.repeat(np.arange(len(owner)), counts), fields, len(owner))
+
+
+def _best_first(owner: np.ndarray, flags: np.ndarray, overlap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the pairs, which come sorted by owner and partner, and the rank at each place of it."""
+    merit, place = overlap[0] + overlap[1], np.arange(len(owner))
+    merit += (flags[0] & flags[1]) * merit.max()
+    order = np.sort((owner * merit.max() - merit) << 32 | place) & _LOW_HALF
+    return order, place - starts_of(np.bincount(owner))[owner] + 1
+
+
+def _rank_source(owners: pa.RecordBatch, blocks: pa.Table, top_k: int | None) -> Iterator[pa.RecordBatch]:
+    partners = _Partners(blocks)
+    for terms in _in_steps(_terms_of(owners, blocks, partners), partners):
+        owner, partner, rare = _shared_rare_terms(terms, partners)
+        flags, overlap = rare > 0, rare + _shared_frequent_terms(terms, partners, owner, partner)
+        order, rank = _best_first(owner - owner[0], flags, overlap)
         if top_k is not None:
             order, rank = order[rank <= top_k], rank[rank <= top_k]
-        kept_owners = owner[order] + first_owner
-        yield pa.record_batch(
-            [
-                owner_ids.take(kept_owners),
-                partner_ids.take(partner[order]),
-                pa.repeat(blocks["source"][0], len(order)),
-                countries.take(kept_owners),
-                *np.vstack([rare[:, order] > 0, overlap[:, order], rank]).astype(np.int32, order="C"),
-            ],
-            RANKED,
-        )
+        columns = [
+            owners["entity_id"].take(owner[order]),
+            partners.ids.take(partner[order]),
+            pa.repeat(blocks["source"][0], len(order)),
+            owners["country"].take(owner[order]),
+            *np.vstack([flags[:, order], overlap[:, order], rank]).astype(np.int32, order="C"),
+        ]
+        yield pa.record_batch(columns, RANKED)
 
 
 def rank_partners(owners: pa.Table, blocks: pa.Table, top_k: int | None, keep: pc.Expression | None) -> pa.Table:
     """Each owner's partners per source: both fields before one, then more shared terms, then lower id."""
     batches = []
-    for source in pc.unique(blocks["source"]):
-        batches.extend(_rank_source(owners, blocks.filter(pc.equal(blocks["source"], source)), top_k))
+    for some, source in product(owners.combine_chunks().to_batches(), pc.unique(blocks["source"])):
+        batches.extend(_rank_source(some, blocks.filter(pc.equal(blocks["source"], source)), top_k))
     ranked = pa.Table.from_batches(batches, RANKED)
     return ranked if keep is None else ranked.filter(keep)
