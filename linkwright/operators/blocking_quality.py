@@ -13,7 +13,7 @@ from linkwright.operators.blocking import Blocking, blocks_of_masters, partner_s
 from linkwright.operators.normalize import attach_records, masters_of
 from linkwright.operators.profiles import country_blocks
 from linkwright.operators.token_index import BLOCK, as_documents, field_and_token, record_terms, term_frequencies
-from linkwright.operators.truth import flag_pairs, label_pairs
+from linkwright.operators.truth import flag_pairs, label_pairs, true_among
 from linkwright.session import small_table, stack
 
 FREQUENCY_CAPS = (50, 100, 250, 500, 1000)
@@ -74,7 +74,7 @@ def blocking_recall(
     true_pairs: DataFrame, records: DataFrame, capped: DataFrame, blocking: Blocking = Blocking()
 ) -> DataFrame:
     """Per source, the true pairs and how many of them survive blocking and the cap."""
-    traced = flag_pairs(trace_true_pairs(true_pairs, records, blocking), capped, "in_capped")
+    traced = flag_pairs(trace_true_pairs(true_pairs, records, blocking), true_among(capped, true_pairs), "in_capped")
     totals = _totals_per_source(
         traced.selectExpr("source", "1 AS true_pairs", "is_candidate AS in_blocking", "in_capped")
     )
@@ -87,7 +87,7 @@ def blocking_recall(
 
 def lost_pairs(true_pairs: DataFrame, capped: DataFrame) -> DataFrame:
     """The true pairs of the noisy sources that are not among the capped candidates."""
-    return true_pairs.where("source IS NOT NULL").join(capped, PAIR, "left_anti")
+    return true_pairs.where("source IS NOT NULL").join(true_among(capped, true_pairs), PAIR, "left_anti")
 
 
 def missed_pairs(

@@ -25,6 +25,11 @@ def flag_pairs(pairs: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.coalesce(flag, F.lit(0)))
 
 
+def true_among(candidates: DataFrame, true_pairs: DataFrame) -> DataFrame:
+    """The few candidates that are true. Taking these first spares later joins the many that are not."""
+    return candidates.select(PAIR).join(true_pairs, PAIR, "left_semi")
+
+
 def label_pairs(pairs: DataFrame, true_pairs: DataFrame) -> DataFrame:
     """Add ``label``. True pairs that are not among ``pairs`` are not added."""
     return flag_pairs(pairs, true_pairs, "label")

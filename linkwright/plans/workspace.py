@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from linkwright.defaults import MASTER_SOURCE, NOISY_SOURCES
 from linkwright.operators.normalize import ADDRESS_FIELDS, NAME_FIELDS
-from linkwright.session import stack
+from linkwright.session import small_table, stack
 from linkwright.sources import files
 from linkwright.sources.scratch import materialize, scratch_folder
-from linkwright.sources.stages import UnitStore, read_if_present
+from linkwright.sources.stages import UnitStore
 
 CANDIDATE_SCHEMA = "s1_id string, o_id string, source int, by_name_token int, by_addr_token int"
 CAPPED_SCHEMA = f"{CANDIDATE_SCHEMA}, name_ov int, addr_ov int, pair_rank int"
@@ -63,11 +63,12 @@ class Workspace:
         return UnitStore(self.spark, self.path("capped_units", split), _PAIR_TABLES["capped"])
 
     def validation_pairs(self) -> DataFrame:
-        """The labelled features of the validation side, as training stored them."""
+        """The labelled features of the validation side, as training stored them, further features included."""
         files.require(self.spark, self.path("learning_pairs", "_SUCCESS"))
-        return read_if_present(
-            self.spark, self.path("learning_pairs", "side=validation"), f"{FEATURE_SCHEMA}, label int"
-        )
+        path = self.path("learning_pairs", "side=validation")
+        if not files.exists(self.spark, path):
+            return small_table(self.spark, [], f"{FEATURE_SCHEMA}, label int")
+        return self.spark.read.parquet(path)
 
     def pairs(self, stage: str, split: str, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:
         """The stored 'candidates', 'capped' pairs or 'features' of ``sources``."""
