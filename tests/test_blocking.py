@@ -16,6 +16,7 @@ from tests.comparison import assert_same_rows, rows_of
 
 
 def make_records(spark, rows):
+    """Normalised records from rows that are made up for the test; an id's digit tells its source."""
     return prepare_records(small_table(spark, [(*row, int(row[0][1])) for row in rows], f"{RECORD_SCHEMA}, source int"))
 
 
