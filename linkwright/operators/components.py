@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if edges.count() <= edges_per_task:
             break
     remainder = edges.withColumn("part", F.lit(0)).groupBy("part")
-    labels = remainder.applyInArrow(label_components, "node string, component string")
+    kind = edges.schema["a"].dataType.simpleString()
+    labels = remainder.applyInArrow(label_components, f"node {kind}, component {kind}")
     for leaders in reversed(merges):
         labelled = join_summary(leaders, labels.toDF("leader", "component"), "leader", "left")
         labels = labelled.selectExpr("node", "nvl(component, leader) AS component")
