@@ -2,13 +2,14 @@
 
 The rule (Csirik and others, "On the sum-of-squares algorithm for bin packing", 2006) counts the open
 sequences by their remaining gap and puts each piece where the sum of the squared counts becomes smallest.
-That keeps gaps of every size on offer, so most sequences are closed by a piece that fits exactly.
+That keeps gaps of every size on offer, so most sequences are closed by a piece that fits exactly. It may
+also open sequences for pieces that never come, so what is left open at the end is packed once more, by
+the same rule but with a new sequence only where no open one has room.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linkwright.functions.ids import hash_bucket
 from linkwright.llm.tables import store
+from linkwright.session import deal_out, shuffle_width
 
 CAPACITY = 2048
 
@@ -29,8 +31,8 @@ _UNAVAILABLE = np.iinfo(np.int64).max
 class OpenSequences:
     """The sequences of one shard that still have room, by the size of their gap."""
 
-    def __init__(self, capacity: int):
-        self.capacity = capacity
+    def __init__(self, capacity: int, thrifty: bool = False):
+        self.capacity, self.thrifty = capacity, thrifty
         self.counts = np.zeros(capacity + 1, np.int64)
         self.by_gap: dict[int, list[int]] = defaultdict(list)
         self.opened = 0
@@ -41,7 +43,7 @@ class OpenSequences:
         # One count falls by one and another rises by one, but neither full nor empty sequences are counted.
         change = 2 * (after - before + 1)
         change[0] -= 1
-        change[-1] -= 1
+        change[-1] = _UNAVAILABLE - 1 if self.thrifty else change[-1] - 1
         change[:-1][before[:-1] == 0] = _UNAVAILABLE
         return length + int(change.argmin())
 
@@ -61,37 +63,41 @@ class OpenSequences:
         return sequence, self.capacity - gap
 
 
+def place_shard(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """A row of sequence and offset for each of one shard's pieces, which come longest first."""
+    first, second = OpenSequences(capacity), OpenSequences(capacity, thrifty=True)
+    places = np.array([first.place(length) for length in lengths.tolist()])
+    left_open = np.bincount(places[:, 0], lengths) < capacity
+    loose = left_open[places[:, 0]]
+    again = [second.place(length) for length in lengths[loose].tolist()]
+    if second.opened < left_open.sum():
+        places[loose] = np.add(again, [first.opened, 0])
+    return places
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there; a sequence is gapless from 0.
 
     ``pieces`` needs ``length``, from 1 to ``capacity``; rows where it is null or 0 hold nothing and are left
     out. All columns pass through, except that the two new ones replace any of the same name. Pieces are
-    dealt to shards by a hash, repeated rows apart, and each shard is packed longest first, so the same
-    input files give the same sequences. An empty table gives an empty one.
+    dealt to shards of bounded size by a hash of their place in the input, so repeated rows spread evenly
+    and the same files give the same sequences. That hash also breaks ties. An empty table stays empty.
     """
     rows = pieces.where("length > 0").drop("sequence_id", "offset")
     rows = rows.select("length", F.xxhash64(F.monotonically_increasing_id()).alias("draw"), F.struct("*").alias("row"))
     rows = store(rows, "pieces")
     shards = max(-(-rows.count() // pieces_per_shard), 1)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, sequences = None, None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            for row, (shard, length) in enumerate(zip(batch["shard"].to_pylist(), batch["length"].to_pylist())):
-                if shard != current:
-                    current, sequences = shard, OpenSequences(capacity)
-                sequence, offset = sequences.place(length)
-                places[:, row] = sequence * shards + shard, offset
-            yield pa.record_batch({"row": batch["row"], "sequence_id": places[0], "offset": places[1]})
-
-    ordered = (
-        rows.withColumn("shard", hash_bucket(shards, "draw"))
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.desc("length"), "draw")
-    )
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("length", "descending"), ("draw", "ascending")])
+        sequence, offset = place_shard(shard["length"].to_numpy(), capacity).T
+        sequence_id = sequence * shards + shard["shard"][0].as_py()
+        return pa.table({"row": shard["row"], "sequence_id": sequence_id, "offset": offset})
+
+    tasks = min(shards, shuffle_width(rows.sparkSession))
+    by_shard = deal_out(rows.withColumn("shard", hash_bucket(shards, "draw")), "shard", tasks)
     schema = rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    return ordered.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    return by_shard.applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
