@@ -70,7 +70,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
 
 def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Each row of ``documents``, unchanged, as many times as ``plan_mix`` takes it."""
-    drawn = _draw(documents, F.struct(*(documents[place] for place in range(len(documents.columns)))), weights, mix)
+    drawn = _draw(documents, F.struct("*"), weights, mix)
     return drawn.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
