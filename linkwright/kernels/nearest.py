@@ -67,8 +67,13 @@ def nearest_in_tile(queries: pa.Table, pool: pa.Table, k: int) -> pa.Table:
 
     costs = np.floor(best)
     wanted = costs < queries["cost_to_beat"].to_numpy()[:, None]
-    ids = pool["o_id"].take(((best - costs)[wanted] * places).astype(np.int64)).combine_chunks()
-    entries = pa.StructArray.from_arrays([costs[wanted].astype(np.int32), ids], ["cost", "o_id"])
-    lists = pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), entries)
-    found = pa.table([queries["source"], queries["country"], queries["s1_id"], lists], NEAREST).filter(wanted[:, 0])
+    ids = pool["o_id"].take(((best - costs)[wanted] * places).astype(np.int64))
+    return as_lists(queries, wanted.sum(axis=1), costs[wanted], ids)
+
+
+def as_lists(queries: pa.Table, counts: np.ndarray, costs: np.ndarray, ids: pa.ChunkedArray) -> pa.Table:
+    """A row of ``NEAREST`` for each query that has neighbours, from all their costs and ids end to end."""
+    entries = pa.StructArray.from_arrays([costs.astype(np.int32), ids.combine_chunks()], ["cost", "o_id"])
+    lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), entries)
+    found = pa.table([queries["source"], queries["country"], queries["s1_id"], lists], NEAREST).filter(counts > 0)
     return pa.Table.from_batches(found.to_batches(LISTS_PER_BATCH), NEAREST)

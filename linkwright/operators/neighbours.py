@@ -7,54 +7,48 @@ products on tiles of bounded size, and only each query's best ever leave a task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linkwright.defaults import NOISY_SOURCES, PAIR, SEED, TOP_NEIGHBOURS
+from linkwright.defaults import NOISY_SOURCES, PAIR, TOP_NEIGHBOURS
 from linkwright.functions.ids import hash_bucket
-from linkwright.kernels.arrays import to_matrix
+from linkwright.kernels.cells import nearest_in_cells
 from linkwright.kernels.nearest import NEAREST, SCORE_UNIT, nearest_in_tile
-from linkwright.kernels.trigrams import unit_rows
 from linkwright.operators.blocking import FLAGS
 from linkwright.operators.normalize import masters_of, noisy_of
-from linkwright.session import cores, deal_out, shuffle_width, spread, stack
+from linkwright.operators.regions import POOL, REGION, divide_regions
+from linkwright.session import deal_out, shuffle_width, spread, stack
 from linkwright.sources.scratch import materialize, materialize_small
 
-POOL = ["source", "country"]
 _QUERY = ["s1_id", *POOL]
 _ANY_COST = 2 * SCORE_UNIT
 
 # Partial result lists that one query merges at a time.
 MERGE_FAN_IN = 256
 
-# Fewer queries than this are not worth a further copy of their pool.
-LEAST_QUERIES_PER_TILE = 2000
+# A further copy of a pool is worth making for this many queries, or for one per eight of its records if that is more.
+LEAST_QUERIES_PER_TILE = 1000
+_RECORDS_PER_QUERY = 8
 
-# The cell centres are broadcast, so their number is bounded; larger cells are tiled.
-MAX_CELLS = 16_384
-TRAINING_ROWS_PER_CELL = 256
-TRAINING_ITERATIONS = 8
+# Enough divisions for any pool. A region that k-means cannot part in as many is searched tile by tile.
+MAX_DIVISIONS = 5
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """How many neighbours to find, and how to divide the work."""
+    """How many neighbours to find, how to divide the work, and what share of the exact ones the cells must hold."""
 
     k: int = TOP_NEIGHBOURS
     queries_per_tile: int = 20_000
-    pool_per_tile: int = 250_000
-    pool_per_cell: int = 8000
-    target_recall: float = 0.95
-    calibration_queries: int = 400
+    pool_per_tile: int = 120_000
+    pool_per_cell: int = 96
+    target_recall: float = 0.96
+    calibration_queries: int = 256
 
 
 def queries_of(vectors: DataFrame, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:
@@ -78,56 +72,56 @@ def _merge(lists: DataFrame, k: int, most_lists: int) -> DataFrame:
     return lists
 
 
+def _in_one_region(queries: DataFrame, pool: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        queries.selectExpr(*POOL, "0L AS region", "s1_id", "embedding", "true AS at_home"),
+        pool.selectExpr(*POOL, "0L AS region", "o_id", "embedding"),
+    )
+
+
+def _tilings(queries: DataFrame, pool: DataFrame, search: NeighbourSearch) -> DataFrame:
+    """Into how many ``query_tiles`` and ``pool_tiles`` each region is cut."""
+    per_tile = f"least(greatest(count / {_RECORDS_PER_QUERY}, {LEAST_QUERIES_PER_TILE}), {search.queries_per_tile})"
+    both = stack([queries.selectExpr(*REGION, "1 AS query"), pool.selectExpr(*REGION, "1 AS record")])
+    sizes = both.groupBy(REGION).agg(F.count("query").alias("queries"), F.count("record").alias("count"))
+    tilings = sizes.where("queries > 0 AND count > 0 AND country IS NOT NULL").selectExpr(
+        *REGION,
+        f"int(ceil(queries / {per_tile})) AS query_tiles",
+        f"int(ceil(count / {search.pool_per_tile})) AS pool_tiles",
+    )
+    return materialize_small(tilings, "tilings")
+
+
 def _search_tiles(
-    queries: DataFrame, pool: DataFrame, by: list[str], search: NeighbourSearch
-) -> tuple[DataFrame, DataFrame]:
-    """Each query's best in every pool tile of its group, and how many tiles each group has."""
+    queries: DataFrame, pool: DataFrame, tilings: DataFrame, search_tile: Callable[[pa.Table, pa.Table], pa.Table]
+) -> DataFrame:
+    """Each query's list of ``nearest`` from every pool tile of its regions."""
     width = shuffle_width(pool.sparkSession)
-    # A few whole pools need more tiles to keep every core busy; cells are many as it is.
-    for_speed = f"least({cores(pool.sparkSession) if by == POOL else 1}, ceil(queries / {LEAST_QUERIES_PER_TILE}))"
-    tilings = materialize_small(
-        queries.groupBy(by)
-        .agg(F.count("*").alias("queries"))
-        .join(pool.groupBy(by).count(), by)
-        .selectExpr(
-            *by,
-            f"int(greatest(ceil(queries / {search.queries_per_tile}), {for_speed})) AS query_tiles",
-            f"int(ceil(count / {search.pool_per_tile})) AS pool_tiles",
-        ),
-        "tilings",
-    )
 
     def tiled(rows: DataFrame, own: str, other: str, record_id: str, *carried: str):
-        placed = rows.join(tilings, by).select(
-            *by,
+        placed = rows.join(tilings, REGION).select(
+            *REGION,
             record_id,
             *carried,
             hash_bucket(F.col(f"{own}_tiles"), record_id).alias(f"{own}_tile"),
             F.expr(f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile"),
         )
-        slot = (hash_bucket(width, *by, "pool_tile") + F.col("query_tile")) % width
-        return deal_out(placed.withColumn("slot", slot), "slot", width, *by, "query_tile", "pool_tile")
+        slot = (hash_bucket(width, *REGION, "pool_tile") + F.col("query_tile")) % width
+        return deal_out(placed.withColumn("slot", slot), "slot", width, *REGION, "query_tile", "pool_tile")
 
     if "cost_to_beat" not in queries.columns:
         queries = queries.withColumn("cost_to_beat", F.lit(_ANY_COST))
-    k = search.k
-    lists = (
+    return (
         tiled(queries, "query", "pool", "s1_id", "embedding", "cost_to_beat")
         .cogroup(tiled(pool, "pool", "query", "o_id", "embedding"))
-        .applyInArrow(lambda some, others: nearest_in_tile(some, others, k), from_arrow_schema(NEAREST))
+        .applyInArrow(search_tile, from_arrow_schema(NEAREST))
     )
-    return lists, tilings
 
 
 def _most_tiles(tilings: DataFrame, by: list[str]) -> int:
     return tilings.groupBy(by).agg(F.sum("pool_tiles").alias("tiles")).agg(F.max("tiles")).first()[0] or 0
 
 
-def _exact_lists(queries: DataFrame, pool: DataFrame, search: NeighbourSearch) -> DataFrame:
-    lists, tilings = _search_tiles(queries, pool, POOL, search)
-    return _merge(lists, search.k, _most_tiles(tilings, POOL))
-
-
 def _as_pairs(lists: DataFrame) -> DataFrame:
     return lists.selectExpr(*_QUERY, "posexplode(nearest) AS (place, entry)").selectExpr(
         "s1_id", "entry.o_id", *POOL, f"-entry.cost / {SCORE_UNIT} AS embed_score", "place + 1 AS neighbour_rank"
@@ -136,97 +130,45 @@ def _as_pairs(lists: DataFrame) -> DataFrame:
 
 def exact_neighbours(queries: DataFrame, pool: DataFrame, search: NeighbourSearch = NeighbourSearch()) -> DataFrame:
     """Each query's ``k`` best pool records by dot product rounded to 6 decimals; ties go to the lower id."""
-    return _as_pairs(_exact_lists(queries, pool, search))
-
-
-def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
-    """Of records with one vector only the ``k`` lowest ids can be anyone's neighbours, so keep those."""
-    place = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), *POOL, "embedding").orderBy("o_id"))
-    return pool.withColumn("place", place).where(F.col("place") <= k).drop("place")
-
-
-def _learn_centres(pool: DataFrame, largest_pool: int, search: NeighbourSearch) -> np.ndarray:
-    """Directions that divide the largest pool into cells of about ``pool_per_cell`` records."""
-    cells = min(max(largest_pool // search.pool_per_cell, 2), MAX_CELLS)
-    one_in = max(pool.count() // (cells * TRAINING_ROWS_PER_CELL), 1)
-    points = pool.where(hash_bucket(one_in, "o_id") == 0).select(array_to_vector("embedding").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=TRAINING_ITERATIONS, seed=SEED).fit(points)
-    return unit_rows(np.array(model.clusterCenters()))[0]
-
-
-def _nearest_cells(centres: Broadcast, how_many: Column) -> Column:
-    """The numbers of the cells nearest to ``embedding``, nearest first."""
-
-    @F.arrow_udf("array<int>")
-    def nearest(embeddings: pa.Array, counts: pa.Array) -> pa.Array:
-        vectors, counts = to_matrix(embeddings), counts.to_numpy()
-        most, step = counts.max(), max((1 << 22) // len(centres.value), 1)
-        products = (vectors[start : start + step] @ -centres.value.T for start in range(0, len(vectors), step))
-        order = np.vstack([costs.argsort()[:, :most] if most > 1 else costs.argmin(1)[:, None] for costs in products])
-        cells = order[np.arange(most) < counts[:, None]].astype(np.int32)
-        return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), cells)
-
-    return nearest("embedding", how_many)
-
-
-def _probe_counts(queries: DataFrame, celled: DataFrame, centres: Broadcast, search: NeighbourSearch) -> DataFrame:
-    """Per pool, how many cells must be probed to reach the target recall, measured by exact search."""
-    place = F.row_number().over(Window.partitionBy(POOL).orderBy(F.xxhash64("s1_id", F.lit(SEED))))
-    trial = queries.where("exists(embedding, part -> part != 0)").withColumn("place", place)
-    trial = trial.where(F.col("place") <= search.calibration_queries)
-    trial = materialize(trial.withColumn("cells", _nearest_cells(centres, F.lit(len(centres.value)))), "trial")
-    return (
-        exact_neighbours(trial, celled, search)
-        .join(celled.select(*POOL, "o_id", "cell"), [*POOL, "o_id"])
-        .join(trial, _QUERY)
-        .groupBy(POOL)
-        .agg(F.percentile_approx(F.expr("array_position(cells, cell)"), search.target_recall).alias("probes"))
-    )
-
-
-def _cell_lists(
-    queries: DataFrame, served: DataFrame, pool: DataFrame, largest: int, search: NeighbourSearch
-) -> DataFrame:
-    """Search each query's own cell, then its next nearest cells for anything better than what it has."""
-    pool = materialize(_without_surplus_copies(pool, search.k), "pool")
-    centres = pool.sparkSession.sparkContext.broadcast(_learn_centres(pool, largest, search))
-    celled = materialize(pool.withColumn("cell", _nearest_cells(centres, F.lit(1))[0]), "cells")
-    probing = served.join(_probe_counts(queries, celled, centres, search), POOL, "left")
-    probing = materialize(probing.withColumn("cells", _nearest_cells(centres, F.expr("nvl(probes, 1)"))), "probes")
-
-    cell = [*POOL, "cell"]
-    at_home, tilings = _search_tiles(probing.withColumn("cell", F.col("cells")[0]), celled, cell, search)
-    at_home = materialize(_merge(at_home, search.k, _most_tiles(tilings, cell)), "nearest")
-    bars = at_home.selectExpr(*_QUERY, f"get(nearest, {search.k - 1}).cost AS cost_to_beat")
-    onward = probing.join(bars, _QUERY, "left").fillna({"cost_to_beat": _ANY_COST})
-    onward = onward.withColumn("cell", F.expr("explode(slice(cells, 2, size(cells)))"))
-    nearby, tilings = _search_tiles(onward, celled, cell, search)
-    found = materialize(_merge(stack([at_home, nearby]), search.k, _most_tiles(tilings, POOL) + 1), "nearest")
-
-    complete = found.where(F.size("nearest") == search.k)
-    short = materialize(served.join(complete, _QUERY, "left_anti"), "short")
-    return complete if short.isEmpty() else stack([complete, _exact_lists(short, pool, search)])
+    (queries, pool), k = _in_one_region(queries, pool), search.k
+    tilings = _tilings(queries, pool, search)
+    lists = _search_tiles(queries, pool, tilings, lambda some, others: nearest_in_tile(some, others, k))
+    return _as_pairs(_merge(lists, k, _most_tiles(tilings, POOL)))
 
 
 def approximate_neighbours(
-    queries: DataFrame, pool: DataFrame, search: NeighbourSearch = NeighbourSearch(), only: DataFrame | None = None
+    queries: DataFrame, pool: DataFrame, search: NeighbourSearch = NeighbourSearch()
 ) -> DataFrame:
     """Exactly ``min(k, pool size)`` neighbours per query with their true scores, most of them the best.
 
-    A pool that fits one tile is searched exactly, which is cheapest. A larger one is divided into
-    k-means cells, and queries probe as many cells as a trial against exact search shows that pool to
-    need. A query whose cells hold too few records is searched exactly. ``only`` lists the ``s1_id``
-    values to answer; the trial still draws on all queries.
+    Every pool, whatever its size, is cut into k-means cells of about ``pool_per_cell`` records, and a query
+    probes as many of the nearest as a trial against exact search shows it to need. A task makes and searches
+    the cells of one region, and a pool is divided in the same way into as many regions as it takes to fit
+    each in a task. A query searches its home region first, and the others only for something better.
     """
-    served = queries if only is None else queries.join(only, "s1_id", "left_semi")
-    large = pool.dropna(subset=POOL).groupBy(POOL).count().where(F.col("count") > search.pool_per_tile)
-    largest = large.agg(F.max("count")).first()[0]
-    if largest is None:
-        return exact_neighbours(served, pool, search)
-    large = materialize_small(large.select(POOL), "large-pools")
-    in_large = (rows.join(large, POOL, "left_semi") for rows in (queries, served, pool))
-    in_small = _exact_lists(served.join(large, POOL, "left_anti"), pool, search)
-    return _as_pairs(stack([in_small, _cell_lists(*in_large, largest, search)]))
+    settings = search.k, search.pool_per_cell, search.target_recall, search.calibration_queries
+
+    def search_cells(some: pa.Table, others: pa.Table) -> pa.Table:
+        return nearest_in_cells(some, others, *settings)
+
+    queries, pool = _in_one_region(queries, pool)
+    tilings, divisions = _tilings(queries, pool, search), 0
+    while (most_tiles := _most_tiles(tilings, REGION)) > 1 and divisions < MAX_DIVISIONS:
+        divisions += 1
+        # However many divisions there are, together they lose less than the cells do.
+        recall = 1 - (1 - search.target_recall) / 2**divisions
+        oversize = tilings.where("pool_tiles > 1")
+        queries, pool = divide_regions(queries, pool, oversize, search.k, recall, search.calibration_queries)
+        tilings = _tilings(queries, pool, search)
+    if not divisions:
+        return _as_pairs(_search_tiles(queries, pool, tilings, search_cells))
+
+    at_home, visiting = queries.where("at_home"), queries.where("NOT at_home")
+    first = _search_tiles(at_home, pool, _tilings(at_home, pool, search), search_cells)
+    first = materialize(_merge(first, search.k, most_tiles), "nearest")
+    bars = first.selectExpr(*_QUERY, f"nvl(get(nearest.cost, {search.k - 1}), {_ANY_COST}) AS cost_to_beat")
+    better = _search_tiles(visiting.join(bars, _QUERY), pool, tilings, search_cells)
+    return _as_pairs(_merge(stack([first, better]), search.k, _most_tiles(tilings, POOL) + 1))
 
 
 def hybrid_candidates(capped: DataFrame, neighbours: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def check_embedding_candidates(rows, world):
         assert world.noisy[record].source == source
         assert abs(score - encoded[master][0] @ encoded[record][0]) < 5.01e-7
     for unit in grouped(rows, lambda row: row[2:4]).values():
-        assert mean(row[4] >= exact[row[0], row[2]][-1][1] - 2e-6 for row in unit) >= 0.9
+        assert mean(row[4] >= exact[row[0], row[2]][-1][1] - 2e-6 for row in unit) >= 0.9, "the recall is too low"
 
 
 def check_hybrid_candidates(rows, world):
@@ -83,6 +83,16 @@ def check_hybrid_candidates(rows, world):
     check_embedding_candidates([(*row[:3], world.masters[row[0]].country, row[6]) for row in rows if row[5]], world)
 
 
+def assert_near_names_are_among(pairs, masters, world):
+    """For each of the masters, the pairs must hold nearly as many good neighbours as exact search finds."""
+    encoded, lists = _encoded(world), grouped(pairs, lambda pair: (pair[0], world.noisy[pair[1]].source))
+    exact, found = {key: nearest for key, nearest in _neighbours(world).items() if key[0] in masters}, 0
+    for key, nearest in exact.items():
+        assert len(nearest) <= len(lists[key]) <= len(nearest) + 40
+        found += min(sum(encoded[a][0] @ encoded[b][0] >= nearest[-1][1] - 2e-6 for a, b in lists[key]), len(nearest))
+    assert found >= 0.9 * sum(map(len, exact.values()))
+
+
 def check_hybrid_recall(rows, world):
     near = {row[:2] for row in exact_neighbours(world)}
     groups = grouped(world.known(world.truth), lambda pair: (pair[1].source, pair[0].devanagari != pair[1].devanagari))
