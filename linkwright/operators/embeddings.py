@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,12 +10,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkwright.defaults import PAIR
+from linkwright.functions.ids import hash_bucket
 from linkwright.functions.similarity import dot_product
 from linkwright.functions.text import character_grams, padded
 from linkwright.kernels.arrays import to_lists, to_matrix
 from linkwright.kernels.trigrams import contrastive_gradient, known_grams, sum_rows, trigram_codes, unit_rows
 from linkwright.operators.normalize import attach_records
-from linkwright.session import spread
+from linkwright.session import deal_out, shuffle_width
 from linkwright.sources.scratch import materialize
 
 # An encoder of up to this many grams is sent to every executor.
@@ -90,35 +91,33 @@ def with_embedding_score(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class EncoderTraining:
-    """Settings for ``adapt_encoder``."""
+    """Settings for ``adapt_encoder``. Each group of about ``pairs_per_group`` true pairs learns on its own."""
 
     epochs: int = 8
+    pairs_per_group: int = 4096
     batch_size: int = 512
     step_size: float = 0.05
     temperature: float = 0.1
 
 
 def _mean_updates(examples: DataFrame, encoder: Broadcast, settings: EncoderTraining, epoch: int) -> pa.Table:
-    """One epoch: every partition runs AdaGrad over its examples, and Spark averages the updates per gram."""
+    """One epoch: every group runs AdaGrad over its examples, and Spark averages the updates per gram."""
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(group: pa.Table) -> pa.Table:
         vocabulary, start = encoder.value
         weights, squares = start.copy(), np.zeros((len(start), 1))
-        for batch in batches:
-            for offset in range(0, len(batch), settings.batch_size):
-                pairs = batch.slice(offset, settings.batch_size)
-                gradient = contrastive_gradient(pairs, vocabulary, weights, settings.temperature)
-                squares += np.square(gradient).mean(axis=1, keepdims=True)
-                weights -= settings.step_size * gradient / np.sqrt(squares + 0.01)
+        for pairs in group.sort_by("draw").combine_chunks().to_batches(settings.batch_size):
+            gradient = contrastive_gradient(pairs, vocabulary, weights, settings.temperature)
+            squares += np.square(gradient).mean(axis=1, keepdims=True)
+            weights -= settings.step_size * gradient / np.sqrt(squares + 0.01)
         touched = np.flatnonzero(squares)
-        yield pa.record_batch(
-            {"place": touched, "update": to_lists((weights - start)[touched].ravel(), start.shape[1])}
-        )
+        return pa.table({"place": touched, "update": to_lists((weights - start)[touched].ravel(), start.shape[1])})
 
     means = ", ".join(f"avg(update[{n}])" for n in range(encoder.value[1].shape[1]))
+    drawn = examples.withColumn("draw", F.xxhash64("master_text", "noisy_text", F.lit(epoch)))
     return (
-        examples.sortWithinPartitions(F.xxhash64("noisy_text", F.lit(epoch)))
-        .mapInArrow(learn, "place bigint, update array<double>")
+        deal_out(drawn, "group", shuffle_width(examples.sparkSession))
+        .applyInArrow(learn, "place bigint, update array<double>")
         .groupBy("place")
         .agg(F.expr(f"array({means}) AS update"))
         .toArrow()
@@ -131,17 +130,21 @@ def adapt_encoder(
     """New weights for the same grams that move each noisy name towards its master's and away from others.
 
     Contrastive learning by iterative parameter mixing: all true pairs are read in every epoch, and
-    only the weight table, whose size does not depend on the data, is gathered in between.
+    only the weight table, whose size does not depend on the data, is gathered in between. Pairs are
+    grouped by a hash of their ids, so the weights do not depend on the session's partitions.
     """
     table = _bounded(grams, MAX_BROADCAST_GRAMS)
     if table is None:
         raise ValueError(f"an encoder of more than {MAX_BROADCAST_GRAMS} grams is too large to adapt")
     named = attach_records(true_pairs.drop("source"), records, ["business_name"])
-    examples = spread(named, "o_id").select(
+    examples = named.select(
+        *PAIR,
         _encoder_text("left_business_name").alias("master_text"),
         _encoder_text("right_business_name").alias("noisy_text"),
     )
     examples = materialize(examples, "name-pairs")
+    groups = max(-(-examples.count() // settings.pairs_per_group), 1)
+    examples = examples.withColumn("group", hash_bucket(groups, *PAIR)).drop(*PAIR)
     vocabulary, weights = trigram_codes(table["gram"])[0], to_matrix(table["weights"])
     for epoch in range(settings.epochs):
         encoder = grams.sparkSession.sparkContext.broadcast((vocabulary, weights))

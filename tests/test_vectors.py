@@ -1,11 +1,12 @@
-"""The ways of encoding and searching that only large inputs take by default."""
+"""Encoding and searching, with their work divided far more finely than by default."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from linkwright.operators import embedding_quality, neighbours
-from linkwright.operators.embeddings import embed_names
+from linkwright.operators import embedding_quality, neighbours, regions
+from linkwright.operators.embeddings import EncoderTraining, adapt_encoder, embed_names
 from linkwright.operators.neighbours import (
     NeighbourSearch,
     approximate_neighbours,
@@ -38,14 +39,41 @@ def test_exact_search_does_not_depend_on_the_tiles(data, world, monkeypatch):
     verify("exact_neighbours", rows_of(found.drop("country")), world)
 
 
-def test_search_by_cells_reaches_its_recall_with_full_lists(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    embedded = Dataset(spark, folder).vectors()
-    search = NeighbourSearch(pool_per_tile=400, pool_per_cell=40, calibration_queries=100)
-    found = rows_of(approximate_neighbours(queries_of(embedded), pool_of(embedded), search).drop("neighbour_rank"))
-    world = World(folder)
+@pytest.fixture(scope="module")
+def supplied(spark, data_root):
+    return Dataset(spark, f"{data_root}/sf0.01").vectors(), World(f"{data_root}/sf0.01")
+
+
+def search_cells(embedded, search):
+    return rows_of(approximate_neighbours(queries_of(embedded), pool_of(embedded), search).drop("neighbour_rank"))
+
+
+@pytest.mark.parametrize("search", [NeighbourSearch(), NeighbourSearch(pool_per_tile=250, pool_per_cell=20)])
+def test_search_by_cells_reaches_its_recall_with_full_lists(supplied, search, monkeypatch):
+    monkeypatch.setattr(regions, "REGIONS_PER_DIVISION", 3)
+    embedded, world = supplied
+    found = search_cells(embedded, search)
     verify("embedding_candidates", found, world)
-    assert {row[:2] for row in found} != {row[:2] for row in vectors.exact_neighbours(world)}
+    assert sum(row[4] for row in found) < sum(row[3] for row in vectors.exact_neighbours(world)) - 1
+
+
+def test_too_few_probes_miss_the_recall(supplied):
+    embedded, world = supplied
+    found = search_cells(embedded, NeighbourSearch(target_recall=0))
+    with pytest.raises(AssertionError, match="recall"):
+        verify("embedding_candidates", found, world)
+
+
+def test_the_adapted_encoder_does_not_depend_on_the_partitions(data):
+    def weights(partitions):
+        own = Dataset(data.spark.newSession(), data.data_dir)
+        own.spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        settings = EncoderTraining(epochs=2, pairs_per_group=40)
+        adapted = adapt_encoder(own.table("encoder_grams"), own.true_pairs(), own.distinct("business_name"), settings)
+        return np.array([vector for _, vector in sorted(rows_of(adapted))])
+
+    first, supplied = weights(4), np.array([vector for _, vector in sorted(rows_of(data.table("encoder_grams")))])
+    assert np.abs(first - weights(16)).max() < 1e-6 < 1e-2 < np.abs(first - supplied).max()
 
 
 def test_copies_zero_vectors_and_sparse_cells_still_get_k_neighbours(spark):
