@@ -127,7 +127,7 @@ def typo_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs whose name and address together share at least seven tenths of their trigrams."""
+    """All pairs whose name and address together share at least seven tenths of their trigrams."""
     return fuzzy_joins.similar_records(Dataset(spark, data_dir).texts())
 
 

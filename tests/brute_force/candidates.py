@@ -162,8 +162,8 @@ def typo_name_pairs(world):
             yield country, left, right, levenshtein(left, right)
 
 
-def check_approx_similar_records(rows, world):
-    qualifying = {
+def approx_similar_records(world):
+    return {
         (master.id, record.id, record.source, jaccard(left, right))
         for _, _, left, masters, _, right, noisy in _text_pairs(
             world, lambda record: " ".join(record.words + record.tokens)
@@ -171,9 +171,6 @@ def check_approx_similar_records(rows, world):
         if 17 * len(left & right) >= 7 * (len(left) + len(right))
         for master, record in product(masters, noisy)
     }
-    missing = qualifying - set(rows)
-    assert len(set(rows)) == len(rows) and set(rows) <= qualifying
-    assert len(missing) <= max(0.05 * len(qualifying), 3) and all(row[3] < 1 for row in missing)
 
 
 def master_duplicates(world):
@@ -189,15 +186,19 @@ def _merged(world, source):
     return [record for record in world.merged if record.source == source]
 
 
-def refresh_candidates(world):
+def capped_after_changes(world):
     masters = world.records(1)
-    before = {row[:3]: row[3:5] for row in cap_candidates(world)}
-    after = {
-        (pair.left.id, pair.right.id, source): pair[2:4]
+    return [
+        pair
         for source in (2, 3)
         for pairs in ranked_partners(masters, _merged(world, source), frequencies(masters + _merged(world, source)))
         for pair in pairs[:40]
-    }
+    ]
+
+
+def refresh_candidates(world):
+    before = {row[:3]: row[3:5] for row in cap_candidates(world)}
+    after = {(pair.left.id, pair.right.id, pair.right.source): pair[2:4] for pair in capped_after_changes(world)}
     for key in before | after:
         if key not in after:
             yield *key, "removed", *before[key]
