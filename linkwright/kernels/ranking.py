@@ -42,10 +42,12 @@ class _Partners:
         self.ids = entries.dictionary.take(by_id)
         self.of_entry = np.argsort(by_id)[entries.indices.to_numpy()]
 
-        # Every entry of a record carries the same frequent terms, so one entry each is read.
+        # One entry per record is read: any of those that carry its frequent terms.
+        lines = pc.list_flatten(pc.split_pattern(blocks["frequent"], "\n"))
+        carrying = np.flatnonzero(pc.binary_length(lines).to_numpy())
         an_entry = np.empty(len(self.ids), np.int64)
         an_entry[self.of_entry] = np.arange(len(entries))
-        lines = pc.list_flatten(pc.split_pattern(blocks["frequent"], "\n"))
+        an_entry[self.of_entry[carrying]] = carrying
         lists = pc.split_pattern(lines.take(an_entry), " ")
         frequent = pc.list_flatten(lists).combine_chunks().dictionary_encode()
         self.vocabulary, self.frequent_terms = frequent.dictionary, frequent.indices.to_numpy()
@@ -138,8 +140,9 @@ def _rank_source(owners: pa.RecordBatch, blocks: pa.Table, top_k: int | None) ->
 
 def rank_partners(owners: pa.Table, blocks: pa.Table, top_k: int | None, keep: pc.Expression | None) -> pa.Table:
     """Each owner's partners per source: both fields before one, then more shared terms, then lower id."""
-    batches = []
+    kept = [RANKED.empty_table()]
     for some, source in product(owners.combine_chunks().to_batches(), pc.unique(blocks["source"])):
-        batches.extend(_rank_source(some, blocks.filter(pc.equal(blocks["source"], source)), top_k))
-    ranked = pa.Table.from_batches(batches, RANKED)
-    return ranked if keep is None else ranked.filter(keep)
+        for batch in _rank_source(some, blocks.filter(pc.equal(blocks["source"], source)), top_k):
+            ranked = pa.Table.from_batches([batch])
+            kept.append(ranked if keep is None else ranked.filter(keep))
+    return pa.concat_tables(kept)

@@ -27,6 +27,7 @@ from linkwright.operators.token_index import (
     term_frequencies,
 )
 from linkwright.session import join_summary, spread
+from linkwright.sources.scratch import materialize
 
 FLAGS = ["by_name_token", "by_addr_token"]
 CANDIDATE_COLUMNS = [*PAIR, "source", *FLAGS]
@@ -69,17 +70,32 @@ def blocks_of_masters(records: DataFrame, blocking: Blocking, summary: Column) -
     """One row per master record (``s1_id``) and usable block, with a ``summary`` of its noisy records."""
     documents = as_documents(records)
     members = postings(noisy_of(documents)).join(usable_blocks(documents, blocking), BLOCK)
-    blocks = spread(members, "term", "country").groupBy(*BLOCK, "freq").agg(summary)
+    return _with_masters(documents, spread(members, "term", "country").groupBy(*BLOCK, "freq").agg(summary))
+
+
+def _with_masters(documents: DataFrame, blocks: DataFrame) -> DataFrame:
     masters = postings(masters_of(documents)).selectExpr("entity_id AS s1_id", "country", "term")
     return join_summary(masters, blocks, ["term", "country"])
 
 
+def index_noisy_records(
+    records: DataFrame, blocking: Blocking = Blocking(), sources: Sequence[int] = NOISY_SOURCES
+) -> DataFrame:
+    """The stored posting lists of the usable tokens of ``sources``, from which both blocking and the cap can work."""
+    documents = as_documents(records)
+    crowded = term_frequencies(documents, sources).where(~blocking.is_usable())
+    return materialize(build_index(documents.where(F.col("source").isin(*sources)), crowded), "index")
+
+
 def partner_sets(records: DataFrame, blocking: Blocking, routes: dict[str, Column]) -> DataFrame:
     """Per master record and source, the distinct noisy ids in the blocks that each route's test admits.
 
     A block holds at most as many ids as the frequency cap, which bounds every set.
     """
-    blocks = blocks_of_masters(records, blocking, F.collect_list("entity_id").alias("ids"))
+    return _distinct_partners(blocks_of_masters(records, blocking, F.collect_list("entity_id").alias("ids")), routes)
+
+
+def _distinct_partners(blocks: DataFrame, routes: dict[str, Column]) -> DataFrame:
     sets = [
         F.array_distinct(F.flatten(F.collect_list(F.when(admits, F.col("ids"))))).alias(name)
         for name, admits in routes.items()
@@ -87,9 +103,16 @@ def partner_sets(records: DataFrame, blocking: Blocking, routes: dict[str, Colum
     return spread(blocks, "s1_id").groupBy("s1_id", "source", "country").agg(*sets)
 
 
-def token_candidates(records: DataFrame, blocking: Blocking = Blocking()) -> DataFrame:
-    """Every pair that shares a usable token, with a flag for each field that supplies one."""
-    partners = partner_sets(records, blocking, {"by_name": is_name_term(), "by_address": ~is_name_term()})
+def token_candidates(records: DataFrame, blocking: Blocking = Blocking(), index: DataFrame | None = None) -> DataFrame:
+    """Every pair that shares a usable token, with a flag for each field that supplies one.
+
+    ``index`` is that of ``index_noisy_records``, if it has been built already.
+    """
+    fields = {"by_name": is_name_term(), "by_address": ~is_name_term()}
+    if index is None:
+        partners = partner_sets(records, blocking, fields)
+    else:
+        partners = _distinct_partners(_with_masters(as_documents(records), index.select(*BLOCK, "ids")), fields)
     routes = (
         "stack(3, 1, 1, array_intersect(by_name, by_address), "
         "1, 0, array_except(by_name, by_address), "
@@ -107,16 +130,15 @@ def top_candidates(
     blocking: Blocking = Blocking(),
     masters: DataFrame | None = None,
     sources: Sequence[int] = NOISY_SOURCES,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """The best ``top_k`` token candidates per master record and source, with their overlaps and rank.
 
-    Gives the rows of ``cap_candidates(token_candidates(...))`` without ever shuffling the uncapped
-    pairs. ``masters`` names the master records to serve; frequencies always come from all ``records``.
+    Gives the rows of ``cap_candidates(token_candidates(...))``, but moves posting lists instead of pairs.
+    ``masters`` names the master records to serve; frequencies always come from all ``records``.
     """
-    documents = as_documents(records)
-    crowded = term_frequencies(documents, sources).where(~blocking.is_usable())
-    index = build_index(documents.where(F.col("source").isin(*sources)), crowded)
-    owners = masters_of(documents) if masters is None else as_documents(masters)
+    index = index or index_noisy_records(records, blocking, sources)
+    owners = as_documents(masters or masters_of(records))
     ranked = look_up(owners, index, blocking.top_k).withColumnsRenamed({"owner_id": "s1_id", "partner_id": "o_id"})
     return ranked.select(*RANKED_COLUMNS, "country")
 

@@ -10,6 +10,7 @@ from linkwright.defaults import MAX_TOKEN_FREQUENCY, TOP_CANDIDATES
 from linkwright.functions.similarity import jaccard
 from linkwright.operators.blocking import RANKED_COLUMNS
 from linkwright.operators.token_index import as_documents, build_index, crowded_within, look_up
+from linkwright.sources.scratch import materialize
 
 DUPLICATE_JACCARD = 0.5
 
@@ -36,7 +37,7 @@ def candidates_for_changes(upserts: DataFrame, index: DataFrame, top_k: int = TO
 def master_duplicates(masters: DataFrame, least_jaccard: float = DUPLICATE_JACCARD) -> DataFrame:
     """Pairs of master records that share a rare token and most of both their name and address tokens."""
     plausible = (pc.field("owner_id") < pc.field("partner_id")) & (pc.field("name_ov") > 0) & (pc.field("addr_ov") > 0)
-    pairs = look_up(as_documents(masters), index_masters(masters), None, plausible)
+    pairs = look_up(as_documents(masters), materialize(index_masters(masters), "index"), None, plausible)
     pairs = pairs.withColumnsRenamed({"owner_id": "first_id", "partner_id": "second_id"})
     fields = ("name", "addr")
     for end in ("first", "second"):

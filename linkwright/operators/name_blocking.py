@@ -10,15 +10,8 @@ from linkwright.functions.text import character_grams
 from linkwright.kernels.ranking import NAME_TAG
 from linkwright.operators.normalize import masters_of, noisy_of
 from linkwright.operators.ordered import with_position
-from linkwright.operators.token_index import (
-    BLOCK,
-    as_documents,
-    as_terms,
-    look_up,
-    posting_lists,
-    postings,
-    term_frequencies,
-)
+from linkwright.operators.token_index import as_documents, as_terms, build_plain_index, look_up, term_frequencies
+from linkwright.sources.scratch import materialize
 
 NEIGHBOURHOOD_REACH = 10
 GRAM_SIZE = 5
@@ -71,7 +64,7 @@ def ngram_candidates(
     )
     documents = as_documents(records, as_terms(grams, NAME_TAG))
     crowded = term_frequencies(documents).where(F.col("freq") > max_holders)
-    entries = postings(noisy_of(documents)).join(crowded, BLOCK, "left_anti").withColumn("frequent", F.lit(""))
-    return look_up(masters_of(documents), posting_lists(entries), top_k).selectExpr(
+    index = materialize(build_plain_index(noisy_of(documents), crowded), "index")
+    return look_up(masters_of(documents), index, top_k).selectExpr(
         "owner_id AS s1_id", "partner_id AS o_id", "source", "name_ov AS shared_grams", "pair_rank"
     )

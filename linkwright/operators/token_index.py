@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,12 +18,21 @@ from linkwright.defaults import MASTER_SOURCE, NOISY_SOURCES
 from linkwright.functions.ids import hash_bucket
 from linkwright.kernels.ranking import ADDRESS_TAG, NAME_TAG, RANKED, rank_partners
 from linkwright.session import cores, deal_out, join_summary, shuffle_width, spread
+from linkwright.sources.scratch import materialize
 
 # The most selective key comes first, because Spark sorts fastest on the first one.
 BLOCK = ["term", "country", "source"]
 
-# Records ranked together; their posting lists must fit in one task's memory.
-OWNERS_PER_SHARD = 4096
+# What one task ranks at a time, counted in posting entries and the frequent terms of their records.
+LOAD_PER_SHARD = 8_000_000
+
+# Owners that one task puts in order and cuts into shards.
+OWNERS_PER_TASK = 200_000
+
+# A record with more frequent terms than this is *wordy*. Repeating them under each of its rare terms would
+# be quadratic in its length, so they stand once, in a list of their own under this tag and the record's id.
+MAX_CARRIED_TERMS = 24
+WORDY_TAG = "w"
 
 
 def as_terms(tokens: Column | str, tag: str) -> Column:
@@ -92,14 +101,20 @@ def crowded_within(documents: DataFrame, max_frequency: int) -> DataFrame:
 
 
 def posting_lists(entries: DataFrame) -> DataFrame:
-    """Per block, the ``ids`` that hold its rare term and, a line for each, their ``frequent`` terms."""
+    """Per block, the ``ids`` that hold its rare term and, a line for each, their ``frequent`` terms.
+
+    A list also names the lists of its ``wordy`` records, and states the ``load`` of ranking it for one owner.
+    """
     return (
         spread(entries, "term", "country")
         .groupBy(BLOCK)
-        .agg(F.collect_list(F.struct("entity_id", "frequent")).alias("entries"))
-        .select(
-            *BLOCK, F.col("entries.entity_id").alias("ids"), F.concat_ws("\n", "entries.frequent").alias("frequent")
+        .agg(
+            F.collect_list(F.struct("entity_id", "frequent")).alias("entries"),
+            F.collect_list("own_list").alias("wordy"),
+            F.sum("load").alias("load"),
         )
+        .withColumns({"ids": F.col("entries.entity_id"), "frequent": F.concat_ws("\n", "entries.frequent")})
+        .drop("entries")
     )
 
 
@@ -109,30 +124,65 @@ def build_index(documents: DataFrame, crowded: DataFrame) -> DataFrame:
     per_document = marked.groupBy("entity_id", "source", "country").agg(
         F.expr("collect_list(if(is_crowded, NULL, term)) AS rare"),
         F.expr("concat_ws(' ', collect_list(if(is_crowded, term, NULL))) AS frequent"),
+        F.expr("1 + count(is_crowded) AS load"),
+        F.expr(f"if(count(is_crowded) > {MAX_CARRIED_TERMS}, '{WORDY_TAG}' || entity_id, NULL) AS own_list"),
     )
-    return posting_lists(per_document.selectExpr("source", "country", "explode(rare) AS term", "entity_id", "frequent"))
+    entries = per_document.withColumn("term", F.expr("explode(if(own_list IS NULL, rare, rare || array(own_list)))"))
+    return posting_lists(entries.withColumn("frequent", F.expr("if(term != own_list, '', frequent)")))
+
+
+def build_plain_index(documents: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The posting lists of all terms but the ``crowded``, which count for nothing."""
+    entries = postings(documents).join(crowded, BLOCK, "left_anti")
+    return posting_lists(entries.selectExpr("*", "'' AS frequent", "1 AS load", "string(NULL) AS own_list"))
+
+
+def assign_shards(owners: DataFrame, index: DataFrame, tasks: int) -> DataFrame:
+    """The documents with their distinct terms, their ``load`` and a ``shard`` whose load is bounded.
+
+    Owners whose heaviest posting list is the same lie side by side, so that list is sent to few shards.
+    """
+    weighed = (
+        postings(owners)
+        .join(index.select("term", "country", "load"), ["term", "country"], "left")
+        .groupBy("entity_id", "country")
+        .agg(
+            F.collect_set("term").alias("terms"),
+            F.sum("load").alias("load"),
+            F.max(F.shiftleft("load", 32) + F.hash("country", "term")).alias("heaviest"),
+        )
+        .where("load > 0")
+    )
+    task = hash_bucket(tasks, "heaviest")
+    in_order = Window.partitionBy(task).orderBy("heaviest", "entity_id")
+    earlier = F.sum("load").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("load")
+    return weighed.withColumn("shard", (F.floor(earlier / LOAD_PER_SHARD) * tasks + task).cast("int")).drop("heaviest")
+
+
+def lists_for_shards(sharded: DataFrame, index: DataFrame) -> DataFrame:
+    """Each list that a shard needs, once: those of its owners' terms, and those of the wordy records in them."""
+
+    def fetch(wanted: DataFrame, lists: DataFrame) -> DataFrame:
+        return lists.join(wanted.select("shard", "country", "term").distinct(), ["term", "country"])
+
+    wanted = postings(sharded)
+    wordy = fetch(wanted, index.where("size(wordy) > 0")).withColumn("term", F.explode("wordy"))
+    lists = fetch(wanted, index).union(fetch(wordy, index.where(F.col("term").startswith(WORDY_TAG))))
+    return lists.drop("wordy", "load")
 
 
 def look_up(owners: DataFrame, index: DataFrame, top_k: int | None, keep: pc.Expression | None = None) -> DataFrame:
-    """Rank, for each document in ``owners``, the indexed records that share a rare term with it.
+    """Rank, for each document in ``owners``, the records of a stored index that share a rare term with it.
 
-    Owners are hashed into shards of bounded size and each posting list travels once to each shard
-    that needs it. Pairs exist only inside the task that ranks them: just the ``top_k`` per owner and
-    source (all of them for ``None``) that pass the test ``keep`` ever become rows.
+    Pairs exist only inside the task that ranks them, a few owners' at a time: just the ``top_k`` per
+    owner and source (all of them for ``None``) that pass the test ``keep`` ever become rows.
     """
     spark = owners.sparkSession
-    shards = cores(spark) * max(-(-owners.count() // (OWNERS_PER_SHARD * cores(spark))), 1)
-    sharded = owners.select(
-        hash_bucket(shards, "entity_id").alias("shard"),
-        "entity_id",
-        "country",
-        F.array_distinct("terms").alias("terms"),
-    )
-    wanted = postings(sharded).select("shard", "country", "term").distinct()
-    blocks = index.join(wanted, ["term", "country"])
-    partitions = min(shards, shuffle_width(spark))
+    tasks = cores(spark) * max(-(-owners.count() // (OWNERS_PER_TASK * cores(spark))), 1)
+    sharded = materialize(assign_shards(owners, index, tasks).drop("load"), "shards")
+    partitions = max(tasks, shuffle_width(spark))
     return (
         deal_out(sharded, "shard", partitions)
-        .cogroup(deal_out(blocks, "shard", partitions))
+        .cogroup(deal_out(lists_for_shards(sharded, index), "shard", partitions))
         .applyInArrow(lambda shard, lists: rank_partners(shard, lists, top_k, keep), from_arrow_schema(RANKED))
     )

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 import pytest
+from pyspark.sql import functions as F
 
 from linkwright.operators import token_index
-from linkwright.operators.blocking import Blocking, cap_candidates, token_candidates, top_candidates
+from linkwright.operators.blocking import (
+    Blocking,
+    cap_candidates,
+    index_noisy_records,
+    token_candidates,
+    top_candidates,
+)
 from linkwright.operators.fuzzy_joins import similar_records, trigram_name_pairs
-from linkwright.operators.normalize import prepare_records
+from linkwright.operators.normalize import masters_of, prepare_records
 from linkwright.operators.typo_join import typo_name_pairs
 from linkwright.session import small_table
 from linkwright.sources.tables import RECORD_SCHEMA
 from tests.brute_force import verify
+from tests.brute_force.strings import grams
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -39,7 +50,8 @@ def test_frequency_counts_repeats_per_source_and_field(spark):
 
 @pytest.mark.parametrize("blocking", [Blocking(12, 25, 3), Blocking(1000, 4, 7)])
 def test_ranking_in_shards_equals_ranking_all_pairs(records, monkeypatch, blocking):
-    monkeypatch.setattr(token_index, "OWNERS_PER_SHARD", 8)
+    monkeypatch.setattr(token_index, "LOAD_PER_SHARD", 2000)
+    monkeypatch.setattr(token_index, "MAX_CARRIED_TERMS", 2)
     in_two_steps = rows_of(cap_candidates(token_candidates(records, blocking), records, blocking.top_k))
     assert in_two_steps
     assert_same_rows(top_candidates(records, blocking), in_two_steps)
@@ -61,3 +73,31 @@ def test_a_name_on_a_third_of_all_records_makes_no_pairs_but_counts_as_overlap(s
 )
 def test_refining_costly_blocks_loses_no_pair(records, world, join, query):
     verify(query, rows_of(join(records, comparisons_per_entry=1)), world)
+
+
+def test_very_long_addresses_keep_shards_bounded_and_lists_linear(spark, monkeypatch):
+    monkeypatch.setattr(token_index, "LOAD_PER_SHARD", 100_000)
+    common = " ".join(f"floor{word}" for word in range(200))
+    own = [" ".join(f"lot{n}x{word}" for word in range(200)) for n in range(30)]
+    records = make_records(spark, [(f"S{s}-{n}", None, f"{common} {own[n]}", "US") for s in (1, 2) for n in range(30)])
+    index = index_noisy_records(records, Blocking(10, 10))
+    sharded = token_index.assign_shards(token_index.as_documents(masters_of(records)), index, tasks=1)
+    loads = [load for _, load in rows_of(sharded.groupBy("shard").sum("load"))]
+    assert len(loads) > 10 and max(loads) <= 100_000 + 200 * 201
+    sent = token_index.lists_for_shards(sharded, index).agg(F.sum(F.length("frequent"))).first()[0]
+    assert sent < 30 * 2 * len(common)
+    found = top_candidates(records, index=index).select("s1_id", "o_id", "addr_ov")
+    assert_same_rows(found, [(f"S1-{n}", f"S2-{n}", 400) for n in range(30)])
+
+
+def test_similar_records_near_the_limit_are_all_found_with_all_their_copies(spark):
+    draw = random.Random(11)
+    words = [["".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(7)] for _ in range(600)]
+    words += ["fsmssi nltror uedppk khsrma sidfoa cfspul llklru".split()] * 20
+    names = [(" ".join(some[:6]), " ".join(some[:5] + some[6:])) for some in words]
+    rows = [(f"S{side + 1}-{n}", name, None, "US") for n, both in enumerate(names) for side, name in enumerate(both)]
+    sets = [[set(grams(f" {name} ", 3)) for name in both] for both in names]
+    close = [n for n, (a, b) in enumerate(sets) if 10 * len(a & b) >= 7 * len(a | b)]
+    expected = [(f"S1-{n}", f"S2-{m}") for n in close for m in close if names[n] == names[m]]
+    assert len(expected) > 900
+    assert_same_rows(similar_records(make_records(spark, rows)).select("s1_id", "o_id"), expected)
