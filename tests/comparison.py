@@ -1,9 +1,10 @@
-"""Comparing results as unordered rows."""
+"""Comparing results as unordered rows, and checking plans."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def _sort_key(row: tuple) -> tuple[str, list[float]]:
     exact = [value for value in row if not isinstance(value, (float, list))]
     return repr(exact), [value for value in row if isinstance(value, float)]
@@ -32,3 +38,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     for got, wanted in zip(actual, expected):
         assert got == wanted or _close(got, wanted), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    found = [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert not found, f"the plan holds {found}"

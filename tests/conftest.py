@@ -3,11 +3,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from linkwright.plans.dataset import Dataset
 from linkwright.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.brute_force import World
+from tests.comparison import assert_scalable_plan
 
 # Thousands of tiny jobs finish sooner without the optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -17,6 +19,20 @@ def pytest_addoption(parser):
     parser.addoption("--all-datasets", action="store_true", help="check every query on every dataset; slow")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def checked_writes():
+    """Check the plan of every table that is written. What a job returns is often just a scan of such a table."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from linkwright.operators.normalize import attach_records
 from linkwright.operators.ordered import with_position
 from linkwright.queries import decisions, records
 from linkwright.session import join_summary
+from linkwright.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 
 # Thresholds at which a few thousand rows count as a skewed partition.
@@ -46,3 +49,17 @@ def test_names_are_normalised_in_the_jvm_from_just_their_columns(spark, awkward_
 def test_low_scores_are_dropped_at_the_scan_and_queues_are_cut_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(decisions.review_queue(spark, awkward_dir))
     assert "GreaterThanOrEqual(proba,0.1)" in plan and "100, Partial" in plan
+
+
+def test_pairs_of_one_master_are_spread_out_after_their_records_are_attached(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    records = session.range(900).selectExpr("if(id = 0, 1, 2) AS source", "string(id) AS entity_id", "id")
+    attached = attach_records(records.selectExpr("string(id DIV 900) AS s1_id", "entity_id AS o_id"), records, ["id"])
+    assert attached.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
+
+
+def test_the_plan_check_sees_into_stored_tables(spark):
+    with pytest.raises(AssertionError, match="the plan holds"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "all-pairs")
