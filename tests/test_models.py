@@ -6,12 +6,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkwright.kernels.leaves import Scorer, shapley_values
 from linkwright.operators.boosting import Boosting, fit_boosted_trees
 from linkwright.operators.evaluation import bootstrap_interval
 from linkwright.operators.features import FEATURES
+from linkwright.operators.sampling import split_bucket
 from linkwright.operators.tree_model import Node, TreeModel, score_pairs
+from linkwright.plans.training import cross_validate
+from linkwright.plans.workspace import Workspace
 from linkwright.session import small_table
 from linkwright.sources.matchers import load_model, load_threshold, save_model, save_threshold
 from tests.brute_force.matchers import shapley_by_subsets
@@ -120,6 +124,17 @@ def test_boosting_does_not_depend_on_partitioning(spark):
     assert first.model.nodes == second.model.nodes
 
 
+def test_no_label_of_a_fold_influences_its_model(spark):
+    features = {name: F.col("xy"[place % 2]) for place, name in enumerate(FEATURES)}
+    examples, settings = noisy_examples(spark, 1500, 1).withColumns(features), Boosting(0.5, 8, 4, patience=2)
+    flipped = examples.withColumn("label", (F.col("label") + split_bucket() + 1) % 2)
+    first, second = (
+        set(rows_of(cross_validate(Workspace(spark), rows, 2, settings).select("fold", "s1_id", "proba")))
+        for rows in (examples, flipped)
+    )
+    assert {fold for fold, _, _ in first ^ second} == {1}
+
+
 def test_the_bootstrap_does_not_depend_on_partitioning(spark):
     scores = small_table(spark, [[number % 7 / 7] for number in range(300)], "f05 double")
     assert_same_rows(bootstrap_interval(scores, ["f05"]), bootstrap_interval(scores.repartition(5), ["f05"]))
