@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,7 @@ from linkwright.defaults import PAIR
 from linkwright.kernels.graphs import choose_greedily
 from linkwright.operators.components import EDGES_PER_TASK, split_by_size
 from linkwright.operators.ordered import with_position
-from linkwright.session import stack
-from linkwright.sources.scratch import materialize
+from linkwright.sources.scratch import GrowingTable, materialize
 
 _COLUMNS = [*PAIR, "source", "proba"]
 _SCHEMA = "s1_id string, o_id string, source int, proba double"
@@ -26,7 +27,7 @@ def _mutual_favourites(pairs: DataFrame) -> DataFrame:
 def _still_open(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
     for end in PAIR:
         pairs = pairs.join(chosen, [end, "source"], "left_anti")
-    return materialize(pairs.select(_COLUMNS), "open-pairs")
+    return materialize(pairs, "open-pairs")
 
 
 def one_to_one_matches(matches: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -34,17 +35,16 @@ def one_to_one_matches(matches: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     Mutual favourites settle most pairs at once. What stays open falls into independent pieces: those
     that fit a task are finished there, and each larger one settles a task's worth of its best pairs
-    before the next pass, so even one endless chain of competing pairs shortens quickly.
+    per pass. Pieces are worked out anew only in passes 1, 2, 4 and so on; in between their labels are reused.
     """
-    open_pairs = matches.select(_COLUMNS)
-    chosen = []
-    while True:
-        favourites = materialize(_mutual_favourites(open_pairs), "chosen")
-        small, large = split_by_size(_still_open(open_pairs, favourites), *PAIR, edges_per_task)
-        chosen += [favourites, small.groupBy("part").applyInArrow(choose_greedily, _SCHEMA)]
-        if large is None:
-            return stack(chosen)
-        ranked = with_position(large, ["component"], [F.desc("proba"), *PAIR])
+    open_pairs, chosen = matches, GrowingTable(matches.sparkSession, "chosen", _SCHEMA)
+    for turn in count(1):
+        open_pairs = _still_open(open_pairs, chosen.add(_mutual_favourites(open_pairs)))
+        if turn.bit_count() == 1:
+            small, open_pairs = split_by_size(open_pairs.select(_COLUMNS), *PAIR, edges_per_task)
+            chosen.add(small.groupBy("part").applyInArrow(choose_greedily, _SCHEMA))
+        if open_pairs is None or open_pairs.isEmpty():
+            return chosen.read()
+        ranked = with_position(open_pairs, ["component"], [F.desc("proba"), *PAIR])
         leading = ranked.where(F.col("position") <= edges_per_task).groupBy("component")
-        chosen.append(materialize(leading.applyInArrow(choose_greedily, _SCHEMA), "chosen"))
-        open_pairs = _still_open(large, chosen[-1])
+        open_pairs = _still_open(open_pairs, chosen.add(leading.applyInArrow(choose_greedily, _SCHEMA)))

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.kernels.graphs import spread_masters
 from linkwright.operators.components import EDGES_PER_TASK, split_by_size
-from linkwright.session import join_summary, stack
-from linkwright.sources.scratch import materialize
+from linkwright.session import join_summary
+from linkwright.sources.scratch import GrowingTable, materialize
 
 # A value that more records than this share is a chain's name or an office block, not one business.
 MAX_HOLDERS = 40
 
+_SCHEMA = "o_id string, s1_id string, hops int"
+
 
 def exact_value_links(noisy: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """``entity_id, link`` for each core name or address that a few records of one country share."""
@@ -29,37 +31,42 @@ def exact_value_links(noisy: DataFrame, max_holders: int = MAX_HOLDERS) -> DataF
     return shared.select("entity_id", F.concat("field", "first").alias("link"))
 
 
-def _hop(members: DataFrame) -> DataFrame:
-    """Pass masters one link on. A link has few holders and a record two links, so both windows are small."""
-    offered = members.withColumn("offer", F.min("s1_id").over(Window.partitionBy("link"))).where("s1_id IS NULL")
-    return materialize(offered.withColumn("s1_id", F.min("offer").over(Window.partitionBy("o_id"))), "frontier")
+def _hop(members: DataFrame, frontier: DataFrame, behind: DataFrame) -> DataFrame:
+    """The records one link beyond the ``frontier``. Any other that it touches is on it or just ``behind`` it."""
+    offers = members.join(frontier, "o_id").groupBy("link").agg(F.min("s1_id").alias("s1_id"))
+    touched = members.join(offers, "link").groupBy("o_id").agg(F.min("s1_id").alias("s1_id"))
+    return touched.join(frontier.union(behind), "o_id", "left_anti")
+
+
+def _unspent(members: DataFrame, passed: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The members of links that no ``passed`` record holds, with the masters of those on the ``frontier``."""
+    open_links = members.join(members.join(passed, "o_id", "left_semi"), "link", "left_anti")
+    return materialize(open_links.join(frontier.drop("hops"), "o_id", "left"), "members")
 
 
 def _finish(parts: DataFrame, hops: int) -> DataFrame:
-    return parts.groupBy("part").applyInArrow(
-        lambda part: spread_masters(part, hops), "o_id string, s1_id string, hops int"
-    )
+    return parts.groupBy("part").applyInArrow(lambda part: spread_masters(part, hops), _SCHEMA)
 
 
 def propagate_matches(matches: DataFrame, noisy: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each noisy record that reaches a matched one: the fewest ``hops`` and the lowest master that near.
 
-    Hops are taken on the whole table. Spent links drop out, which breaks the rest into pieces; after
-    hops 1, 2, 4 and so on, the pieces that fit a task are searched to their end there.
+    A hop joins and stores only the newly reached records. After hops 1, 2, 4 and so on the spent links
+    are dropped, which breaks the rest into pieces, and those that fit a task are searched to their end there.
     """
-    seeds = matches.groupBy("o_id").agg(F.min("s1_id").alias("s1_id"))
-    seeds = seeds.join(noisy.selectExpr("entity_id AS o_id"), "o_id", "left_semi")
-    reached = [seeds.withColumn("hops", F.lit(0))]
-    members = exact_value_links(noisy).toDF("o_id", "link").join(seeds, "o_id", "left")
+    reached = GrowingTable(matches.sparkSession, "reached", _SCHEMA)
+    seeds = matches.groupBy("o_id").agg(F.min("s1_id").alias("s1_id"), F.lit(0).alias("hops"))
+    behind = frontier = reached.add(seeds.join(noisy.selectExpr("entity_id AS o_id"), "o_id", "left_semi"))
+    members = materialize(exact_value_links(noisy).toDF("o_id", "link"), "members")
     for hops in count(1):
-        stepped = _hop(members)
-        reached.append(stepped.where("s1_id IS NOT NULL").selectExpr("o_id", "s1_id", f"{hops} AS hops").distinct())
-        members = stepped.where("offer IS NULL").select("o_id", "link", "s1_id")
-        if members.where("s1_id IS NOT NULL").isEmpty():
+        behind, frontier = frontier, reached.add(_hop(members, frontier, behind).withColumn("hops", F.lit(hops)))
+        if frontier.isEmpty():
             break
         if hops.bit_count() == 1:
-            small, members = split_by_size(members, "o_id", "link", edges_per_task)
-            reached.append(_finish(small, hops))
-            if members is None:
+            left = _unspent(members, reached.read().where(F.col("hops") < hops), frontier)
+            small, large = split_by_size(left, "o_id", "link", edges_per_task)
+            reached.add(_finish(small, hops))
+            if large is None:
                 break
-    return stack(reached)
+            members = large.select("o_id", "link")
+    return reached.read()

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from linkwright.sources.files import locate
 
@@ -78,3 +79,21 @@ def materialize_small(rows: DataFrame, label: str, max_local_rows: int = MAX_LOC
     if len(head) > max_local_rows:
         return materialize(rows, label)
     return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+class GrowingTable:
+    """A scratch table that a loop adds parts to. However many there are, reading it is one scan."""
+
+    def __init__(self, spark: SparkSession, label: str, schema: str):
+        self._spark, self._schema = spark, StructType.fromDDL(schema)
+        self._path, self._parts = scratch_folder(spark, label), 0
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as a further part and return that part."""
+        self._parts += 1
+        part = f"{self._path}/{self._parts}"
+        rows.select(self._schema.names).write.parquet(part)
+        return self._spark.read.schema(self._schema).parquet(part)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self._path)
