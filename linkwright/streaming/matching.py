@@ -11,28 +11,45 @@ from linkwright.operators.decisions import best_master, list_ids
 from linkwright.operators.features import pair_features
 from linkwright.operators.master_index import candidates_for_changes, index_masters
 from linkwright.operators.normalize import normalize_records
+from linkwright.operators.token_index import WORDY_TAG, record_terms
 from linkwright.operators.tree_model import score_pairs
 from linkwright.session import spread, stack
 from linkwright.sources import files
+from linkwright.sources.buckets import BUCKET, Buckets
 from linkwright.sources.matchers import load_model
 from linkwright.sources.scratch import materialize
-from linkwright.sources.stages import write_table
 from linkwright.sources.versioned import AppendedTable, KeyedTable
 from linkwright.streaming.job import StreamJob
 from linkwright.streaming.records import distinct_changes
 
 
 class _MasterLookup(StreamJob):
-    """Normalises and indexes the raw master list when the job is first opened, and reuses that after restarts."""
+    """Normalises and indexes the raw master list when the job is first opened, and reuses that after restarts.
+
+    Both tables lie in buckets, of which a batch reads only those that it needs.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, master_rows: DataFrame):
         super().__init__(spark, folder)
-        masters_path, index_path = f"{folder}/masters", f"{folder}/master_index"
-        if files.exists(spark, f"{index_path}/_SUCCESS"):
-            self.masters, self.index = spark.read.parquet(masters_path), spark.read.parquet(index_path)
-        else:
-            self.masters = write_table(normalize_records(spread(master_rows, "entity_id")), masters_path)
-            self.index = write_table(index_masters(self.masters), index_path)
+        self.by_id = Buckets.of_folder(spark, folder, "entity_id")
+        # A batch cannot tell which wordy records it will meet, so their few lists share a bucket that is always read.
+        self.by_term = Buckets.of_folder(spark, folder, f"if(startswith(term, '{WORDY_TAG}'), '{WORDY_TAG}', term)")
+        self.masters = self._stored("masters", self.by_id, normalize_records(spread(master_rows, "entity_id")))
+        self.index = self._stored("master_index", self.by_term, index_masters(self.masters))
+
+    def _stored(self, name: str, buckets: Buckets, rows: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        if not files.exists(self.spark, f"{path}/_SUCCESS"):
+            buckets.write(rows, path)
+        return self.spark.read.schema(rows.withColumn(BUCKET, F.lit(0)).schema).parquet(path)
+
+    def candidates_for(self, batch: DataFrame) -> DataFrame:
+        terms = batch.select(F.explode(F.array_append(record_terms(), WORDY_TAG)).alias("term"))
+        return candidates_for_changes(batch, self.index.where(self.by_term.holding(terms)).drop(BUCKET))
+
+    def masters_in(self, pairs: DataFrame) -> DataFrame:
+        ids = pairs.selectExpr("s1_id AS entity_id")
+        return self.masters.where(self.by_id.holding(ids)).drop(BUCKET).join(ids, "entity_id", "left_semi")
 
 
 class ArrivalCandidates(_MasterLookup):
@@ -47,7 +64,7 @@ class ArrivalCandidates(_MasterLookup):
         return normalize_records(distinct_changes(valid_changes(stream).where("change_kind = 'upsert'")))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.candidates.append(candidates_for_changes(self.settled(batch), self.index), version)
+        self.candidates.append(self.candidates_for(self.settled(batch)), version)
 
     def result(self) -> DataFrame:
         return self.candidates.read()
@@ -78,9 +95,8 @@ class RecordLinks(_MasterLookup):
     def store(self, batch: DataFrame, version: int) -> None:
         batch = self.settled(batch)
         # Once Spark knows how few the candidates are, it need not shuffle the master list to meet them.
-        candidates = materialize(candidates_for_changes(batch, self.index), "candidates")
-        needed = self.masters.join(candidates.selectExpr("s1_id AS entity_id"), "entity_id", "left_semi")
-        features = pair_features(candidates, stack([needed, batch]))
+        candidates = materialize(self.candidates_for(batch), "candidates")
+        features = pair_features(candidates, stack([self.masters_in(candidates), batch]))
         links = best_master(score_pairs(features, self.model), self.threshold)
         changed = batch.selectExpr("entity_id AS o_id", "change_id", "is_deleted")
         self.links.upsert(changed.join(links, "o_id", "left"), version, removed="is_deleted")

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from linkwright.operators.normalize import normalize_records
+from linkwright.sources.matchers import save_model
 from linkwright.sources.versioned import KeyedTable
-from linkwright.streaming.matching import MatchLists
-from linkwright.streaming.records import CurrentRecords, NormalizedChanges, TokenFrequencies
+from linkwright.streaming.matching import ArrivalCandidates, MatchLists, RecordLinks
+from linkwright.streaming.records import CurrentRecords, FeedQuality, NormalizedChanges, TokenFrequencies
 from tests.brute_force import verify
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, data_files, rows_of
 
 
 @pytest.mark.parametrize(
@@ -21,6 +24,9 @@ from tests.comparison import rows_of
         (NormalizedChanges, "stream_normalize_changes"),
         (CurrentRecords, "stream_current_records"),
         (TokenFrequencies, "stream_token_frequencies"),
+        (FeedQuality, "stream_feed_quality"),
+        (ArrivalCandidates, "stream_candidates"),
+        (RecordLinks, "stream_match_records"),
         (MatchLists, "stream_match_lists"),
     ],
 )
@@ -28,7 +34,11 @@ def test_a_batch_that_is_written_twice_counts_once(data, world, tmp_path, kind,
     spark, history, inbox = data.spark, data.table(kind.feed), f"{tmp_path}/inbox"
     history.repartition(2, F.rand(7)).write.parquet(inbox)
     stream = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-    open_job = partial(kind, spark, f"{tmp_path}/job", *([data.rows()] if kind is TokenFrequencies else []))
+    masters, model = data.rows(sources=[1]), f"{tmp_path}/model"
+    if kind is RecordLinks:
+        save_model(spark, data.model(), model)
+    inputs = {TokenFrequencies: [data.rows()], ArrivalCandidates: [masters], RecordLinks: [masters, model]}
+    open_job = partial(kind, spark, f"{tmp_path}/job", *inputs.get(kind, []))
 
     doomed = open_job()
 
@@ -46,3 +56,17 @@ def test_a_batch_that_is_written_twice_counts_once(data, world, tmp_path, kind,
             table.snapshot_every = 2
     restarted.start(stream).awaitTermination()
     verify(query, rows_of(restarted.result()), world)
+
+
+def test_a_small_batch_opens_only_its_buckets_of_the_master_list_and_index(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    fields = ["'name' || id AS business_name", "'' AS business_address", "'US' AS country"]
+    masters = session.range(200).selectExpr("1 AS source", "'S1-' || id AS entity_id", *fields)
+    job = ArrivalCandidates(session, str(tmp_path), masters)
+    others = [file for file in data_files(tmp_path) if "name77" not in str(pq.ParquetFile(file).read().to_pydict())]
+    for file in others:
+        file.write_text("made unreadable for the test")
+    assert len(others) == 14
+    batch = session.range(77, 78).selectExpr("id AS change_id", "2 AS source", "'S2-1' AS entity_id", *fields)
+    assert_same_rows(job.masters_in(job.candidates_for(normalize_records(batch))).select("entity_id"), [("S1-77",)])
