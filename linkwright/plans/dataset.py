@@ -19,7 +19,7 @@ from linkwright.operators.tree_model import TreeModel
 from linkwright.operators.truth import label_pairs, truth_pairs
 from linkwright.plans.embedding import Encoder, name_vectors
 from linkwright.session import concurrently
-from linkwright.sources.tables import read_sources, read_table, source_table
+from linkwright.sources.tables import TRUTH_TABLE, read_sources, read_table, source_table
 from linkwright.sources.tsv import tsv_path, write_tsv
 
 
@@ -93,3 +93,7 @@ class Dataset:
         """Lay tables out as the tab-separated input that the file-based jobs read, and return ``folder``."""
         concurrently(self.spark, lambda name: write_tsv(self.table(name), tsv_path(folder, name)), names)
         return folder
+
+    def export_truth(self, folder: str) -> str:
+        """Lay out just the ground truth, and return where it lies."""
+        return tsv_path(self.export_tsv([TRUTH_TABLE], folder), TRUTH_TABLE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,11 @@ from linkwright.operators.neighbours import NeighbourSearch, approximate_neighbo
 from linkwright.plans.preparation import linkable_units
 from linkwright.plans.reporting import report_rows
 from linkwright.plans.workspace import Workspace
-from linkwright.session import spread, stack
-from linkwright.sources.scratch import materialize
+from linkwright.session import spread
+from linkwright.sources.scratch import materialize, materialize_small
 from linkwright.sources.stages import UNIT, UnitStore
 
-NEIGHBOUR_SCHEMA = "s1_id string, o_id string, source int, country string, embed_score double"
-
-# Adds ``embedding`` to records: ``embed_names`` or ``embed_with_sentence_model`` with its model bound.
+# Adds a unit-length ``embedding`` of ``business_name`` to records, as ``embed_names`` does with its weights bound.
 Encoder = Callable[[DataFrame], DataFrame]
 
 
@@ -29,6 +28,21 @@ def name_vectors(rows: DataFrame, encode: Encoder) -> DataFrame:
     return materialize(encode(named).select(*key, "embedding"), "vectors")
 
 
+def store_neighbours(
+    work: Workspace, split: str, units: DataFrame, vectors: Callable[[], DataFrame], search: NeighbourSearch
+) -> UnitStore:
+    """Search and store those of ``units`` that are unfinished. ``vectors`` is called only if there are any."""
+
+    def compute(some: DataFrame) -> DataFrame:
+        queries, pool = (side(vectors()).join(some, UNIT, "left_semi") for side in (queries_of, pool_of))
+        return approximate_neighbours(queries, pool, search).drop("neighbour_rank")
+
+    store = work.neighbours(split)
+    store.complete(units, compute)
+    report_rows(f"{split} embedding candidates", store.ledger())
+    return store
+
+
 def embed_candidates(
     work: Workspace,
     split: str,
@@ -41,15 +55,15 @@ def embed_candidates(
 
     Names come from ``rows`` or else from the stored normalised sources, all of which must be there.
     """
-    rows = rows or stack(work.normalized(split, source) for source in (MASTER_SOURCE, *sources))
+    rows = rows or work.rows(split, sources)
     is_wanted = F.col("source").isin(*sources)
+    units = materialize_small(linkable_units(rows).where(is_wanted), "units")
 
-    def compute(pending: DataFrame) -> DataFrame:
+    @cache
+    def vectors() -> DataFrame:
+        pending = work.neighbours(split).pending(units)
         needed = pending.union(pending.withColumn("source", F.lit(MASTER_SOURCE)))
-        vectors = name_vectors(rows.join(needed, UNIT, "left_semi"), encode)
-        return approximate_neighbours(queries_of(vectors, sources), pool_of(vectors), search).drop("neighbour_rank")
+        return name_vectors(rows.join(needed, UNIT, "left_semi"), encode)
 
-    store = UnitStore(work.spark, work.path("neighbours", split), NEIGHBOUR_SCHEMA)
-    store.complete(linkable_units(rows).where(is_wanted), compute)
-    report_rows(f"{split} embedding candidates", store.ledger().where(is_wanted))
-    return store.read().where(is_wanted).select(*PAIR, *UNIT, "embed_score")
+    stored = store_neighbours(work, split, units, vectors, search).read()
+    return stored.where(is_wanted).select(*PAIR, *UNIT, "embed_score")

@@ -14,7 +14,7 @@ from linkwright.session import concurrently, stack, together
 from linkwright.sources.deliveries import parse_deliveries
 from linkwright.sources.record_store import RecordStore
 from linkwright.sources.scratch import materialize
-from linkwright.sources.stages import read_if_present
+from linkwright.sources.stages import read_if_present, write_table
 from linkwright.sources.tables import QUARANTINED_CHANGE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from linkwright.sources.versioned import KeyedTable
 
@@ -31,7 +31,7 @@ def _append_new(rows: DataFrame, path: str, schema: str, key: list[str]) -> Data
 
 
 def ingest(work: Workspace, lines: DataFrame) -> DataFrame:
-    """Store the good lines as records and quarantine the rest. Returns every line loaded so far."""
+    """Store the good lines, quarantine the rest, and store counts per file. Returns every line loaded so far."""
     parsed = materialize(parse_deliveries(lines), "parsed-lines")
     line_schema = "file_name string, line_no bigint"
     outputs = [
@@ -44,7 +44,7 @@ def ingest(work: Workspace, lines: DataFrame) -> DataFrame:
     ]
     accepted, quarantined = concurrently(work.spark, lambda output: _append_new(*output, _LINE), outputs)
     loaded = stack([accepted.withColumn("status", F.lit("ok")), quarantined]).select(*_LINE, "status", *RECORD_COLUMNS)
-    report_rows("delivery", loaded.groupBy("file_name", "status").count())
+    report_rows("delivery", write_table(loaded.groupBy("file_name", "status").count(), work.path("delivery_counts")))
     return loaded
 
 

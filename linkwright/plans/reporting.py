@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame
 
 log = logging.getLogger("linkwright")
 
-MAX_LOGGED_ROWS = 1000
-
 
 def report(title: str, **figures: object) -> None:
     log.info("%s: %s", title, ", ".join(f"{name}={value!r}" for name, value in figures.items()))
 
 
 def report_rows(title: str, summary: DataFrame) -> None:
-    """Log a summary table row by row. A very long one is cut short in the log, which says so."""
-    rows = summary.orderBy(summary.columns).take(MAX_LOGGED_ROWS + 1)
-    for row in rows[:MAX_LOGGED_ROWS]:
+    """Log every row of a summary table, in order."""
+    for row in summary.orderBy(summary.columns).toLocalIterator():
         report(title, **row.asDict())
-    if len(rows) > MAX_LOGGED_ROWS:
-        log.info("%s: further rows are not logged", title)
 
 
 def counted(title: str, stored: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from linkwright.session import small_table, stack
 from linkwright.sources import files
 from linkwright.sources.scratch import materialize, scratch_folder
 from linkwright.sources.stages import UnitStore
+from linkwright.sources.tables import RECORD_COLUMNS
 
 CANDIDATE_SCHEMA = "s1_id string, o_id string, source int, by_name_token int, by_addr_token int"
 CAPPED_SCHEMA = f"{CANDIDATE_SCHEMA}, name_ov int, addr_ov int, pair_rank int"
@@ -22,20 +23,26 @@ FEATURE_SCHEMA = (
     "name_len_diff bigint"
 )
 
+NEIGHBOUR_SCHEMA = "s1_id string, o_id string, source int, country string, embed_score double"
+
 _PAIR_TABLES = {
     "candidates": f"{CANDIDATE_SCHEMA}, country string",
     "capped": f"{CAPPED_SCHEMA}, country string",
     "features": FEATURE_SCHEMA,
+    "decisions": "s1_id string, o_id string, source int, proba double, is_candidate boolean, is_match boolean",
 }
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        """Work in ``root``, or in a new scratch folder that lasts as long as the application."""
+    def __init__(self, spark: SparkSession, root: str | None = None, matcher: str | None = None):
+        """Work in ``root``, or in a new scratch folder that lasts as long as the application.
+
+        The model and its threshold are kept in the folder ``matcher``, by default the same.
+        """
         self.spark = spark
         self.root = root or scratch_folder(spark, "work")
-        self.model_path = self.path("model")
-        self.threshold_path = self.path("threshold.txt")
+        self.model_path = f"{matcher or self.root}/model"
+        self.threshold_path = f"{matcher or self.root}/threshold.txt"
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -45,15 +52,21 @@ class Workspace:
         files.require(self.spark, self.path(*parts, "_SUCCESS"))
         return self.spark.read.parquet(self.path(*parts))
 
+    def normalized_path(self, split: str, source: int) -> str:
+        return self.path("normalized", split, f"source={source}")
+
     def normalized(self, split: str, source: int) -> DataFrame:
         """The stored normalised rows of one source, repeats and further columns included."""
         return self.table("normalized", split, f"source={source}").withColumn("source", F.lit(source))
 
+    def rows(self, split: str, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:
+        """The stored raw and normalised fields of the master list and of ``sources``, repeats included."""
+        columns = ["source", *RECORD_COLUMNS, *NAME_FIELDS, *ADDRESS_FIELDS]
+        return stack(self.normalized(split, source).select(columns) for source in (MASTER_SOURCE, *sources))
+
     def records(self, split: str, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:
         """The distinct stored records of the master list and of ``sources``."""
-        columns = ["source", "entity_id", "country", *NAME_FIELDS, *ADDRESS_FIELDS]
-        rows = stack(self.normalized(split, source).select(columns) for source in (MASTER_SOURCE, *sources))
-        return materialize(rows.distinct(), "records")
+        return materialize(self.rows(split, sources).drop("business_name", "business_address").distinct(), "records")
 
     def entities(self, split: str) -> DataFrame:
         return self.normalized(split, MASTER_SOURCE).selectExpr("entity_id AS s1_id")
@@ -62,6 +75,9 @@ class Workspace:
         """Where the resumable form of the cap stage keeps its pairs."""
         return UnitStore(self.spark, self.path("capped_units", split), _PAIR_TABLES["capped"])
 
+    def neighbours(self, split: str) -> UnitStore:
+        return UnitStore(self.spark, self.path("neighbours", split), NEIGHBOUR_SCHEMA)
+
     def validation_pairs(self) -> DataFrame:
         """The labelled features of the validation side, as training stored them, further features included."""
         files.require(self.spark, self.path("learning_pairs", "_SUCCESS"))
@@ -71,7 +87,7 @@ class Workspace:
         return self.spark.read.parquet(path)
 
     def pairs(self, stage: str, split: str, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:
-        """The stored 'candidates', 'capped' pairs or 'features' of ``sources``."""
+        """The stored 'candidates', 'capped' pairs, 'features' or 'decisions' of ``sources``."""
         path = self.path(stage, split)
         files.require(self.spark, *(f"{path}/source={source}/_SUCCESS" for source in sources))
         stored = self.spark.read.schema(_PAIR_TABLES[stage]).parquet(path)

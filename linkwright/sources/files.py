@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -51,7 +52,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    write_bytes(spark, path, json.dumps(value, indent=2).encode())
+    """Write under another name and rename, so that a stop leaves the earlier value and not a torn file."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder or '.'}/.{name}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, json.dumps(value, indent=2).encode())
+    (system, source), (_, target) = locate(spark, draft), locate(spark, path)
+    if not system.rename(source, target):
+        # HDFS replaces an existing file only when asked to, which takes its other interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkwright.defaults import NOISY_SOURCES
@@ -16,6 +16,10 @@ from linkwright.sources.scratch import materialize_small
 UNIT = ["source", "country"]
 _FOLDERS = ["source", "country_key"]
 
+# A run saves its work after each of this many equal shares of it, or after this many records if that is sooner.
+COMMITS_PER_RUN = 4
+RECORDS_PER_COMMIT = 20_000_000
+
 
 def country_key(country: Column) -> Column:
     """A folder name for a country. The country itself stays in the rows.
@@ -87,15 +91,31 @@ class UnitStore:
         stamped.write.option("partitionOverwriteMode", "dynamic").parquet(self.rows_path, "overwrite", _FOLDERS)
         return self._stored().where(F.col("stamp") == stamp)
 
+    def pending(self, units: DataFrame) -> DataFrame:
+        return units.join(self.ledger(), UNIT, "left_anti")
+
     def complete(self, units: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> int:
-        """Store ``compute(pending)`` for those of ``units`` that are not finished, and return their number."""
-        ledger = self.ledger()
-        pending = materialize_small(units.select(UNIT).join(ledger, UNIT, "left_anti"), "pending-units")
-        todo = pending.count()
-        if todo:
-            run = (ledger.agg(F.max("run")).first()[0] or 0) + 1
-            sizes = self.write_rows(compute(pending).join(pending, UNIT, "left_semi")).groupBy(_FOLDERS).count()
-            entries = pending.withColumn("country_key", country_key(F.col("country"))).join(sizes, _FOLDERS, "left")
-            entries = entries.selectExpr(*UNIT, f"{run} AS run", "nvl(count, 0) AS rows")
-            entries.hint("rebalance").write.parquet(self.ledger_path, "append")
+        """Store the rows of those ``units`` that are not finished, and return their number.
+
+        Units are taken in order and in groups of about equal ``size``, so many small ones share a job and a
+        large one ends its group. ``compute`` gets one group at a time, and each group is finished before the
+        next is begun: a stop costs only the group at hand.
+        """
+        pending = materialize_small(self.pending(units), "pending-units")
+        todo, total = pending.agg(F.count("*"), F.sum("size")).first()
+        if not todo:
+            return 0
+        earlier = F.sum("size").over(Window.orderBy(UNIT)) - F.col("size")
+        grouped = pending.withColumn("group", F.floor(earlier / min(total / COMMITS_PER_RUN, RECORDS_PER_COMMIT)))
+        grouped = materialize_small(grouped, "unit-groups")
+        run = (self.ledger().agg(F.max("run")).first()[0] or 0) + 1
+        for (group,) in sorted(grouped.select("group").distinct().collect()):
+            some = grouped.where(F.col("group") == group).select(UNIT)
+            self._finish(some, self.write_rows(compute(some).join(some, UNIT, "left_semi")), run)
         return todo
+
+    def _finish(self, units: DataFrame, written: DataFrame, run: int) -> None:
+        keyed = units.withColumn("country_key", country_key(F.col("country")))
+        entries = keyed.join(written.groupBy(_FOLDERS).count(), _FOLDERS, "left")
+        entries = entries.selectExpr(*UNIT, f"{run} AS run", "nvl(count, 0) AS rows")
+        entries.coalesce(1).write.parquet(self.ledger_path, "append")

@@ -7,8 +7,10 @@ empty field and the empty string is a pair of quotes. Nothing is trimmed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linkwright.sources import files
@@ -26,6 +28,24 @@ _DIALECT = {
 # these noncharacters for such internal use; empty unquoted fields are still read as null.
 _UNUSED_NULL_SPELLING = f"{chr(0xFDD0)}null{chr(0xFDD1)}"
 
+# A line on which a quoted field is opened and not closed.
+_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^\t]*+\t)*+"(?:[^"]++|"")*+\z'
+
+# A row of nothing but white space, which Spark skips when it reads line by line.
+_BLANK_ROW = r"^[\x00-\x20]+\z"
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How to read a file.
+
+    ``single_line`` promises that no field holds a line break, which spares looking for one. With
+    ``no_quoting``, a quote is a character like any other.
+    """
+
+    single_line: bool = False
+    no_quoting: bool = False
+
 
 def tsv_path(input_dir: str, table: str) -> str:
     """Where a table lies in an input folder, for example ``train/train_source1.tsv``."""
@@ -37,15 +57,20 @@ def write_tsv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_tsv(spark: SparkSession, path: str, required: Sequence[str], multiline: bool = True) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, required: Sequence[str], dialect: Dialect = Dialect()) -> DataFrame:
     """Read a file, or a folder of files with one header, as string columns.
 
     A header that lacks a ``required`` column is refused; further columns are kept. Each file's
-    header is checked again as it is scanned. Spark reads each file in one task when fields may hold
-    line breaks, so pass ``multiline=False`` to split very large files that have none.
+    header is checked again as it is scanned. Large files are split among tasks, unless some field
+    holds a line break or some row is blank: then each file has to be parsed from its start.
     """
     files.require(spark, path)
-    options = {**_DIALECT, "multiLine": multiline, "nullValue": _UNUSED_NULL_SPELLING}
+    options = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING}
+    if dialect.no_quoting:
+        options["quote"] = ""
+    elif not dialect.single_line:
+        awkward_lines = spark.read.text(path).where(F.col("value").rlike(f"{_OPEN_QUOTE}|{_BLANK_ROW}"))
+        options["multiLine"] = awkward_lines.count() > 0
     header = spark.read.options(**options).csv(path).columns
     missing = [name for name in required if name not in header]
     if missing:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,32 +13,46 @@ from linkwright.plans.workspace import CANDIDATE_SCHEMA, Workspace
 from linkwright.session import small_table
 from linkwright.sources import scratch
 from linkwright.sources.stages import UnitStore, write_per_source
-from linkwright.sources.tsv import read_tsv, write_tsv
+from linkwright.sources.tsv import Dialect, read_tsv, write_tsv
 from linkwright.sources.versioned import KeyedTable
 from tests.awkward_tables import COUNTRIES, ODD_TEXTS
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, data_files
 
 UNIT_ROWS = "source int, country string, value int"
 
 
-def data_files(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
-
-
-def test_any_text_survives_tab_separated_files(spark, tmp_path):
-    rows = [(first, second) for first in ODD_TEXTS for second in ODD_TEXTS]
+@pytest.mark.parametrize("banned", ["", "\r\n"])
+def test_any_text_survives_tab_separated_files(spark, tmp_path, banned):
+    texts = [text for text in ODD_TEXTS if not set(text or "") & set(banned)]
+    rows = [(first, second) for first in texts for second in texts]
     write_tsv(small_table(spark, rows, "a string, b string"), f"{tmp_path}/t.tsv")
     assert_same_rows(read_tsv(spark, f"{tmp_path}/t.tsv", ["a"]), rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_file_from_a_spreadsheet_is_read(spark, tmp_path, multiline):
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect(single_line=True)])
+def test_a_file_from_a_spreadsheet_is_read(spark, tmp_path, dialect):
     (tmp_path / "t.tsv").write_bytes('\N{BYTE ORDER MARK}a\tb\r\n"x ""y"""\t\r\nJoe\'s 5" Nails\t""\r\n'.encode())
     assert_same_rows(
-        read_tsv(spark, f"{tmp_path}/t.tsv", ["a", "b"], multiline), [('x "y"', None), ("Joe's 5\" Nails", "")]
+        read_tsv(spark, f"{tmp_path}/t.tsv", ["a", "b"], dialect), [('x "y"', None), ("Joe's 5\" Nails", "")]
     )
 
 
+def test_a_file_is_split_among_tasks_unless_a_field_holds_a_line_break(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    for name, field, is_split in (("whole", 'x\t""', True), ("broken", '""\nx', False)):
+        (tmp_path / name).write_text("a\tb\n" + f'5" nail\t"{field}"\n' * 200)
+        rows = read_tsv(session, f"{tmp_path}/{name}", ["a"])
+        assert_same_rows(rows, [('5" nail', field.replace('""', '"'))] * 200)
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_without_quoting_a_quote_is_an_ordinary_character(spark, tmp_path):
+    (tmp_path / "t.tsv").write_text('a\tb\n1\t"open\n2\tshut"\n3\t\n')
+    rows = read_tsv(spark, f"{tmp_path}/t.tsv", ["a"], Dialect(no_quoting=True))
+    assert_same_rows(rows, [("1", '"open'), ("2", 'shut"'), ("3", None)])
+
+
 def test_missing_files_and_columns_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_tsv(spark, f"{tmp_path}/absent.tsv", ["a"])
@@ -82,7 +97,7 @@ def test_a_unit_store_computes_only_what_is_unfinished(spark, tmp_path):
     rows = small_table(spark, [(2, "", 1), (2, "US", 2), (2, "US", 3), (3, "US", 4)], UNIT_ROWS)
     units = small_table(
         spark, [(2, ""), (2, "Empty"), (2, "US"), (3, "US"), (3, "Emptied")], "source int, country string"
-    )
+    ).withColumn("size", F.lit(1))
     store = UnitStore(spark, str(tmp_path), UNIT_ROWS)
     assert store.complete(units.where("country IN ('', 'Empty')"), lambda pending: rows) == 2
     finished = data_files(tmp_path)
@@ -100,6 +115,29 @@ def test_a_unit_store_computes_only_what_is_unfinished(spark, tmp_path):
     assert finished.items() <= data_files(tmp_path).items()
 
 
+def test_small_units_share_a_commit_and_a_large_one_ends_its_own(spark, tmp_path):
+    sizes = {"a": 1, "b": 2, "c": 50, "d": 40, "e": 1, "f": 1}
+    units, groups = small_table(spark, [(2, *unit) for unit in sizes.items()], UNIT_ROWS), []
+
+    def compute(some):
+        groups.append("".join(sorted(unit.country for unit in some.collect())))
+        return units
+
+    UnitStore(spark, str(tmp_path), UNIT_ROWS).complete(units.withColumnRenamed("value", "size"), compute)
+    assert groups == ["abc", "d", "ef"]
+
+
+def test_looking_up_a_key_opens_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"])
+    for version in range(2):
+        table.upsert(spark.range(100).selectExpr("id AS key", f"id + {version} AS value"), version)
+    others = [file for file in data_files(tmp_path) if 7 not in pq.ParquetFile(file).read()["key"].to_pylist()]
+    for file in others:
+        file.write_text("made unreadable for the test")
+    assert len(others) == 4
+    assert_same_rows(table.read(among=spark.range(7, 8).toDF("key")), [(7, 8)])
+
+
 def test_a_keyed_table_across_replays_snapshots_and_a_failed_write(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=3)
     expected = {}
