@@ -14,17 +14,22 @@ from pyspark.sql import SparkSession
 from linkwright.defaults import MASTER_SOURCE, NOISY_SOURCES, SOURCES, SPLITS
 from linkwright.operators.blocking import Blocking
 from linkwright.operators.boosting import Boosting
+from linkwright.operators.calibration import apply_calibration, fit_calibration
 from linkwright.operators.embeddings import embed_names
 from linkwright.operators.neighbours import NeighbourSearch
-from linkwright.operators.sentence_model import embed_with_sentence_model
-from linkwright.plans import embedding, maintenance, prediction, preparation, training
+from linkwright.plans import embedding, evaluation, maintenance, prediction, preparation, training
 from linkwright.plans.dataset import Dataset
 from linkwright.plans.end_to_end import STAGES, LinkingRun
-from linkwright.plans.reporting import log
+from linkwright.plans.hybrid import HybridMatcher
+from linkwright.plans.relinking import StoredLinks
+from linkwright.plans.reporting import counted, log
 from linkwright.plans.workspace import Workspace
 from linkwright.queries.catalogue import all_queries
 from linkwright.session import build_session
-from linkwright.sources.tables import SCHEMAS
+from linkwright.sources.matchers import load_calibration, save_calibration
+from linkwright.sources.stages import write_table
+from linkwright.sources.tables import RECORD_COLUMNS, SCHEMAS
+from linkwright.sources.tsv import Dialect
 from linkwright.streaming import matching, records
 
 Options = argparse.Namespace
@@ -35,6 +40,15 @@ _FOLDERS = {
     "work": "folder for stage outputs, the saved matcher and progress",
     "output": "folder for the results",
     "inbox": "folder or pattern in which Parquet files of the feed arrive",
+    "truth": "tab-separated ground truth, a file or a folder of them",
+    "grams": "Parquet table of trigram weights",
+    "changes": "Parquet table of upserts and deletes",
+    "scores": "Parquet table of pairs with their proba",
+    "map": "folder of the saved calibration map",
+}
+_SWITCHES = {
+    "single_line": "promise that no field holds a line break, which spares looking for one",
+    "no_quoting": "read quotes as ordinary characters; in 'link', only those of the ground truth",
 }
 _STREAMS = ("normalize", "current-records", "token-frequencies", "feed-quality", "candidates", "links", "match-lists")
 
@@ -50,14 +64,14 @@ def _settings(kind: type, options: Options):
 
 def _link(spark: SparkSession, options: Options) -> None:
     """Run all unfinished stages, or one, from raw files to result files."""
-    settings = _settings(Blocking, options), _settings(Boosting, options), not options.single_line
+    settings = *(_settings(kind, options) for kind in (Blocking, Boosting, Dialect)), options.max_parts
     LinkingRun(Workspace(spark, options.work), options.input, options.output, *settings).run(options.stage)
 
 
 def _normalize(spark: SparkSession, options: Options) -> None:
     """Clean the names and addresses of raw source files."""
     for split, source in product(options.split, options.source):
-        preparation.normalize(Workspace(spark, options.work), options.input, split, source, not options.single_line)
+        preparation.normalize(Workspace(spark, options.work), options.input, split, source, _settings(Dialect, options))
 
 
 def _block(spark: SparkSession, options: Options) -> None:
@@ -87,7 +101,8 @@ def _featurize(spark: SparkSession, options: Options) -> None:
 
 def _label(spark: SparkSession, options: Options) -> None:
     """Label the train features from the ground truth file."""
-    preparation.label(Workspace(spark, options.work), options.input)
+    true_pairs = preparation.read_true_pairs(spark, preparation.truth_path(options.input), _settings(Dialect, options))
+    preparation.label(Workspace(spark, options.work), true_pairs)
 
 
 def _train(spark: SparkSession, options: Options) -> None:
@@ -102,7 +117,7 @@ def _tune(spark: SparkSession, options: Options) -> None:
 
 def _cross_validate(spark: SparkSession, options: Options) -> None:
     """Store out-of-fold scores for the labelled features."""
-    training.cross_validate(Workspace(spark, options.work))
+    training.cross_validate(Workspace(spark, options.work), settings=_settings(Boosting, options))
 
 
 def _predict(spark: SparkSession, options: Options) -> None:
@@ -114,16 +129,67 @@ def _predict(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _decide(spark: SparkSession, options: Options) -> None:
+    """Store the pairs that the saved matcher takes for candidates or matches, for 'evaluate' to judge."""
+    for split in options.split:
+        prediction.decide(Workspace(spark, options.work, options.matcher), split)
+
+
+def _evaluate(spark: SparkSession, options: Options) -> None:
+    """Report what each stored stage of the train split keeps and loses of the ground truth."""
+    work = Workspace(spark, options.work)
+    evaluation.evaluate(work, options.truth, options.report, _settings(Dialect, options)).show()
+
+
+def _calibrate(spark: SparkSession, options: Options) -> None:
+    """Fit and save a map from scores to match rates, on scores that have a label."""
+    save_calibration(fit_calibration(spark.read.parquet(options.scores).dropna(subset=["proba", "label"])), options.map)
+
+
+def _apply_calibration(spark: SparkSession, options: Options) -> None:
+    """Write scores with their value under a saved calibration map to a new folder."""
+    calibrated = apply_calibration(spark.read.parquet(options.scores), load_calibration(spark, options.map))
+    calibrated.write.parquet(options.output)
+
+
+def _encoder(spark: SparkSession, options: Options) -> embedding.Encoder:
+    return partial(embed_names, grams=spark.read.schema(SCHEMAS["encoder_grams"]).parquet(options.grams))
+
+
 def _embed(spark: SparkSession, options: Options) -> None:
     """Store each master record's nearest names, resuming after a stop."""
-    if options.sentence_model:
-        encode = partial(embed_with_sentence_model, model_dir=options.sentence_model)
-    else:
-        encode = partial(embed_names, grams=spark.read.schema(SCHEMAS["encoder_grams"]).parquet(options.grams))
+    work, search = Workspace(spark, options.work), _settings(NeighbourSearch, options)
     for split in options.split:
-        embedding.embed_candidates(
-            Workspace(spark, options.work), split, encode, options.source, _settings(NeighbourSearch, options)
-        )
+        embedding.embed_candidates(work, split, _encoder(spark, options), options.source, search)
+
+
+def _hybrid_matcher(spark: SparkSession, options: Options) -> HybridMatcher:
+    settings = _settings(Blocking, options), _settings(NeighbourSearch, options)
+    return HybridMatcher(Workspace(spark, options.work, options.matcher), _encoder(spark, options), *settings)
+
+
+def _train_hybrid(spark: SparkSession, options: Options) -> None:
+    """Train and save a matcher on the token and embedding candidates of the normalised train split."""
+    matcher = _hybrid_matcher(spark, options)
+    true_pairs = preparation.read_true_pairs(spark, options.truth, _settings(Dialect, options))
+    matcher.train(matcher.work.rows("train"), true_pairs, _settings(Boosting, options))
+
+
+def _predict_hybrid(spark: SparkSession, options: Options) -> None:
+    """Link the normalised test split with a saved hybrid matcher."""
+    matcher = _hybrid_matcher(spark, options)
+    matcher.predict(matcher.work.rows("test"), options.output, options.max_parts)
+
+
+def _relink(spark: SparkSession, options: Options) -> None:
+    """Bring the results up to date after changes. The first call stores the scores of the normalised split."""
+    work = Workspace(spark, options.work, options.matcher)
+    links = StoredLinks(work, options.output, _settings(Blocking, options))
+    if not links.is_started():
+        links.start(work.rows(options.split).select("source", *RECORD_COLUMNS))
+    updated = links.update(spark.read.schema(SCHEMAS["record_feed"]).parquet(options.changes))
+    moved = updated.dropna("all", subset=["gained_ids", "lost_ids"])
+    counted("master records with other matches", write_table(moved, work.path("links", "last_moves")))
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -187,32 +253,44 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument("--source", nargs=1, type=int, choices=sources, default=sources, help="default: all")
         for field in (field for kind in settings for field in dataclasses.fields(kind)):
             flag = f"--{field.name.replace('_', '-')}"
-            own.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
+            if field.default is False:
+                own.add_argument(flag, action="store_true", help=_SWITCHES[field.name])
+            else:
+                own.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
         return own
 
-    link = command(_link, "input", "work", "output", settings=[Blocking, Boosting])
+    link = command(_link, "input", "work", "output", settings=[Blocking, Boosting, Dialect])
     link.add_argument("--stage", choices=STAGES, help="run only this stage")
-    for reader in (link, command(_normalize, "input", "work", splits=True, sources=SOURCES)):
-        reader.add_argument(
-            "--single-line", action="store_true", help="no field holds a line break, so files may be split"
-        )
+    command(_normalize, "input", "work", splits=True, sources=SOURCES, settings=[Dialect])
     command(_block, "work", splits=True, settings=[Blocking])
     cap = command(_cap, "work", splits=True, sources=NOISY_SOURCES, settings=[Blocking]).add_mutually_exclusive_group()
     cap.add_argument("--from-stored-pairs", action="store_true", help="rank the output of 'block'")
     cap.add_argument("--resumable", action="store_true", help="keep finished sources and countries from earlier runs")
     featurize = command(_featurize, "work", splits=True, sources=NOISY_SOURCES)
     featurize.add_argument("--resumable", action="store_true", help="read the output of 'cap --resumable'")
-    command(_label, "input", "work")
+    command(_label, "input", "work", settings=[Dialect])
     command(_train, "work", settings=[Boosting])
     command(_tune, "work")
-    command(_cross_validate, "work")
+    command(_cross_validate, "work", settings=[Boosting])
     predict = command(_predict, "work", "output")
     predict.add_argument("--threshold-file", help="default: the one in the work folder")
-    predict.add_argument("--max-parts", type=int, help="most files per result; default: one per task")
-    embed = command(_embed, "work", splits=True, sources=NOISY_SOURCES, settings=[NeighbourSearch])
-    encoder = embed.add_mutually_exclusive_group(required=True)
-    encoder.add_argument("--grams", help="Parquet table of trigram weights")
-    encoder.add_argument("--sentence-model", help="folder with model.onnx and tokenizer.json")
+    decide = command(_decide, "work", splits=True)
+    evaluate = command(_evaluate, "truth", "work", settings=[Dialect])
+    evaluate.add_argument("--report", help="folder for the report and the lost pairs; default: WORK/evaluation")
+    command(_calibrate, "scores", "map")
+    command(_apply_calibration, "scores", "map", "output")
+    command(_embed, "work", "grams", splits=True, sources=NOISY_SOURCES, settings=[NeighbourSearch])
+    routes = [Blocking, NeighbourSearch]
+    train_hybrid = command(_train_hybrid, "truth", "work", "grams", settings=[*routes, Boosting, Dialect])
+    predict_hybrid = command(_predict_hybrid, "work", "grams", "output", settings=routes)
+    relink = command(_relink, "work", "changes", "output", settings=[Blocking])
+    relink.add_argument("--split", choices=SPLITS, default="test", help="default: %(default)s")
+    for writer in (link, predict, predict_hybrid):
+        writer.add_argument("--max-parts", type=int, help="most files per result; default: one per task")
+    for user in (decide, train_hybrid, predict_hybrid, relink):
+        # A hybrid model must not take the place of the token model that the other commands expect in the work folder.
+        is_hybrid = user in (train_hybrid, predict_hybrid)
+        user.add_argument("--matcher", required=is_hybrid, help="folder of the saved model and threshold")
     command(_ingest, "data", "work")
     command(_merge, "data", "work")
     stream = command(_stream, "data", "inbox", "work")

@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.defaults import MATCH_THRESHOLD, PAIR, SOURCES, SPLITS
+from linkwright.defaults import MASTER_SOURCE, MATCH_THRESHOLD, PAIR, SOURCES, SPLITS
 from linkwright.operators import baselines, evaluation, tree_model
-from linkwright.operators.blocking import top_candidates
-from linkwright.operators.embeddings import with_embedding_score
-from linkwright.operators.features import FEATURES, pair_features
-from linkwright.operators.neighbours import approximate_neighbours, hybrid_candidates, pool_of, queries_of
+from linkwright.operators.blocking import index_noisy_records, top_candidates
+from linkwright.operators.decisions import entity_id_lists
+from linkwright.operators.features import pair_features
 from linkwright.operators.normalize import masters_of
 from linkwright.operators.sampling import downsample_negatives, learning_pairs, on_train_side
 from linkwright.operators.truth import label_pairs
-from linkwright.plans import prediction, training
+from linkwright.plans import prediction, preparation, training
 from linkwright.plans.dataset import Dataset
 from linkwright.plans.end_to_end import LinkingRun
+from linkwright.plans.evaluation import evaluate
+from linkwright.plans.hybrid import HybridMatcher
+from linkwright.plans.relinking import StoredLinks
 from linkwright.plans.workspace import Workspace
-from linkwright.session import together
-from linkwright.sources.matchers import save_model, save_threshold
+from linkwright.session import stack, together
+from linkwright.sources.matchers import load_threshold, save_model, save_threshold
 from linkwright.sources.scratch import materialize
+from linkwright.sources.stages import write_table
 from linkwright.sources.tables import TRUTH_TABLE, source_table
 
 
@@ -45,11 +48,7 @@ def train_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_hybrid_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on token and embedding candidates together, with the name vectors' score as a further feature."""
     data = Dataset(spark, data_dir)
-    records, vectors = together(spark, data.records, data.vectors)
-    pairs = hybrid_candidates(top_candidates(records), approximate_neighbours(queries_of(vectors), pool_of(vectors)))
-    pairs = with_embedding_score(learning_pairs(label_pairs(pairs.drop("embed_score"), data.true_pairs())), vectors)
-    labelled = pair_features(pairs, records, keep=("embed_score", "label"))
-    scored = training.train(Workspace(spark), labelled, features=(*FEATURES, "embed_score"))
+    scored = HybridMatcher(Workspace(spark), data.encoder()).train(data.rows(), data.true_pairs())
     return scored.selectExpr(*PAIR, "source", "by_name_token + by_addr_token > 0 AS from_tokens", "label", "proba")
 
 
@@ -105,6 +104,49 @@ def link_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.results()
 
 
+def predict_hybrid_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a hybrid matcher and link the test records with it; the validation entities' lists come too."""
+    data, work = Dataset(spark, data_dir), Workspace(spark)
+    matcher = HybridMatcher(work, data.encoder())
+    scored = matcher.train(data.rows(), data.true_pairs())
+    threshold = load_threshold(spark, work.threshold_path)
+    sides = {
+        "test": matcher.predict(data.rows("test"), work.path("output")),
+        "validation": entity_id_lists(scored, data.entities().where(~on_train_side()), threshold),
+    }
+    listed = stack(lists.select(F.lit(side).alias("side"), "*") for side, lists in sides.items())
+    return listed.withColumn("threshold", F.lit(threshold))
+
+
+def evaluate_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a run of the supplied model on the train split, then judge each stage from what was stored."""
+    data = Dataset(spark, data_dir)
+    records, work = together(spark, data.records, lambda: _with_supplied_matcher(data))
+    index = index_noisy_records(records)
+
+    def cap_and_decide() -> DataFrame:
+        capped = preparation.cap(work, "train", records=records, index=index)
+        return prediction.decide(work, "train", pair_features(capped, records))
+
+    truth, *_ = together(
+        spark,
+        lambda: data.export_truth(work.path("input")),
+        lambda: write_table(masters_of(records), work.normalized_path("train", MASTER_SOURCE)),
+        lambda: preparation.block(work, "train", records=records, index=index),
+        cap_and_decide,
+    )
+    return evaluate(work, truth)
+
+
+def relink_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the train sources, apply the record feed to the stored run, and list the matches gained and lost."""
+    data = Dataset(spark, data_dir)
+    work = _with_supplied_matcher(data)
+    links = StoredLinks(work, work.path("output"))
+    links.start(data.rows())
+    return links.update(data.table("record_feed"))
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the supplied model's loss and decisions on the train pairs change when a feature is withheld."""
     data = Dataset(spark, data_dir)

@@ -12,7 +12,7 @@ from linkwright.operators.decisions import best_scores
 from linkwright.operators.sampling import on_train_side, split_entities
 from linkwright.plans.dataset import Dataset
 from linkwright.plans.workspace import Workspace
-from linkwright.sources.stages import write_table
+from linkwright.sources.matchers import load_calibration, save_calibration
 
 
 def pairwise_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +59,9 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a monotone map from scores to match rates on the training side; apply it to the other."""
-    scored = Dataset(spark, data_dir).logged_scores()
-    steps = write_table(
-        calibration.fit_calibration(scored.where(on_train_side())), Workspace(spark).path("calibration")
-    )
-    return calibration.apply_calibration(scored.where(~on_train_side()), steps)
+    scored, saved = Dataset(spark, data_dir).logged_scores(), Workspace(spark).path("calibration")
+    save_calibration(calibration.fit_calibration(scored.where(on_train_side())), saved)
+    return calibration.apply_calibration(scored.where(~on_train_side()), load_calibration(spark, saved))
 
 
 def match_errors(spark: SparkSession, data_dir: str) -> DataFrame:

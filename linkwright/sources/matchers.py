@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from linkwright.operators.calibration import STEP_SCHEMA
 from linkwright.operators.tree_model import TreeModel
 from linkwright.session import small_table
 from linkwright.sources import files
@@ -34,3 +35,12 @@ def load_threshold(spark: SparkSession, path: str) -> float:
     if not 0 <= threshold <= 1:
         raise ValueError(f"{path} holds {threshold}, which is not a probability")
     return threshold
+
+
+def save_calibration(steps: DataFrame, path: str) -> None:
+    steps.write.mode("overwrite").parquet(f"{path}/steps")
+
+
+def load_calibration(spark: SparkSession, path: str) -> DataFrame:
+    files.require(spark, f"{path}/steps/_SUCCESS")
+    return spark.read.schema(STEP_SCHEMA).parquet(f"{path}/steps")

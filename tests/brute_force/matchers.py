@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import islice
 from math import comb
 
 import numpy as np
 import pytest
 
-from tests.brute_force.candidates import masters_for
+from tests.brute_force.candidates import block_candidates, capped_after_changes, masters_for
 from tests.brute_force.decisions import id_lists
 from tests.brute_force.scores import pairwise_curve, scores_per_entity
 from tests.brute_force.strings import draw, edit_similarity, jaccard, jaro_winkler
+from tests.brute_force.vectors import assert_near_names_are_among
 from tests.brute_force.world import (
     ENTITY_GRID,
     FEATURES,
@@ -242,6 +244,7 @@ def check_train_hybrid_matcher(rows, world):
     assert_same_rows([(*row[:3], row[4]) for row in rows if row[3]], _validation(world))
     assert all(not in_training(row[0]) and row[4] == (row[:2] in world.truth) for row in rows)
     assert len({row[:2] for row in rows}) == len(rows)
+    assert_near_names_are_among([row[:2] for row in rows], {m for m in world.masters if not in_training(m)}, world)
     _assert_precise([(row[5], row[4]) for row in rows], 0.85)
     _assert_precise([(row[5], row[4]) for row in rows if row[3]], 0.9)
 
@@ -275,17 +278,73 @@ def check_train_linear_matcher(rows, world):
     assert objective(np.array([dict(rows)[term] for term in ("intercept", *FEATURES)])) <= objective(best) + 0.0001
 
 
-def check_link_end_to_end(rows, world):
-    assert sorted(row[0] for row in rows) == sorted(record.id for record in world.records(1, split="test"))
-    assert len({row[3:] for row in rows}) <= 1
+def _listed_pairs(rows, masters):
+    """The candidates and the matches of rows that start with a master id and its two lists."""
+    assert sorted(row[0] for row in rows) == sorted(masters)
     assert all(ids is None or ids.split(",") == sorted(set(ids.split(","))) for row in rows for ids in row[1:3])
     candidates, matches = ({(row[0], other) for row in rows if row[n] for other in row[n].split(",")} for n in (1, 2))
+    assert matches <= candidates
+    return candidates, matches
+
+
+def _assert_plain_cases_are_right(matches, world):
     overlaps = {
         ids: (jaccard(pair.left.words, pair.right.words), jaccard(pair.left.tokens, pair.right.tokens))
         for ids, (pair, _) in world.capped("test").items()
     }
-    assert matches <= candidates <= set(overlaps)
+    assert mean(ids in matches for ids, (name, address) in overlaps.items() if name == address == 1) >= 0.95
+    assert mean(ids in matches for ids, (name, address) in overlaps.items() if name == 0 and address < 0.2) <= 0.01
+
+
+def check_link_end_to_end(rows, world):
+    candidates, matches = _listed_pairs(rows, [record.id for record in world.records(1, split="test")])
+    assert len({row[3:] for row in rows}) <= 1 and candidates <= set(world.capped("test"))
     if sum(row[3] for row in _validation(world)) >= ENOUGH_POSITIVES:
         assert rows[0][3] in ENTITY_GRID and rows[0][4] >= 0.87
-        assert mean(ids in matches for ids, (name, address) in overlaps.items() if name == address == 1) >= 0.95
-        assert mean(ids in matches for ids, (name, address) in overlaps.items() if name == 0 and address < 0.2) <= 0.01
+        _assert_plain_cases_are_right(matches, world)
+
+
+def check_predict_hybrid_matches(rows, world):
+    held_out, matches = [master for master in world.masters if not in_training(master)], {}
+    for side, split in (("test", "test"), ("validation", "train")):
+        masters = held_out if side == "validation" else [record.id for record in world.records(1, split=split)]
+        candidates, matches[side] = _listed_pairs([row[1:] for row in rows if row[0] == side], masters)
+        country = {record.id: record.country for record in world.records(1, 2, 3, split=split)}
+        assert all(country[a] == country[b] is not None for a, b in candidates)
+    assert len({row[4] for row in rows}) <= 1
+    positives = sum(row[3] for row in _validation(world))
+    if positives >= ENOUGH_POSITIVES:
+        assert rows[0][4] in ENTITY_GRID
+        _assert_plain_cases_are_right(matches["test"], world)
+        assert 0.08 <= mean(pair not in world.capped("test") for pair in matches["test"]) <= 0.4
+    if positives >= 10 * ENOUGH_POSITIVES:
+        scores = scores_per_entity(world, dict.fromkeys(matches["validation"], 1), held_out, 1)
+        assert mean(row[-1] for row in scores) >= 0.87
+
+
+def evaluate_run(world):
+    stages = {
+        "blocked": {row[:2] for row in block_candidates(world)},
+        "capped": world.capped("train"),
+        "candidate": [pair for pair, proba in world.scored("train").items() if proba >= 0.1],
+        "matched": [pair for pair, proba in world.scored("train").items() if proba >= 0.8],
+    }
+    for scope, sources in (("source2", [2]), ("source3", [3]), ("all", [2, 3, None])):
+        earlier = truth = {pair for pair in world.truth if source_of(pair[1]) in sources}
+        for stage, pairs in stages.items():
+            pairs = {pair for pair in pairs if source_of(pair[1]) in sources}
+            found = pairs & truth
+            counts = [Counter(master for master, _ in some) for some in (found, pairs, truth)]
+            shares = ratio(len(found), len(truth)), ratio(len(found), len(pairs))
+            macro = mean(f05(*(count[master] for count in counts)) for master in world.masters)
+            yield stage, scope, len(pairs), len(truth), len(found), len(earlier) - len(found), *shares, macro
+            earlier = found
+
+
+def relink_after_changes(world):
+    pairs = capped_after_changes(world)
+    scores = world.probabilities([features_of(*pair[:4]) for pair in pairs])
+    after = id_lists({(pair.left.id, pair.right.id): proba for pair, proba in zip(pairs, scores)}, world.masters)
+    for old, new in zip(id_lists(world.scored("train"), world.masters), after):
+        had, has = (set(row[2].split(",") if row[2] else ()) for row in (old, new))
+        yield *new, *(",".join(sorted(ids)) or None for ids in (has - had, had - has))

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkwright.cli import main
-from linkwright.defaults import NOISY_SOURCES
-from linkwright.operators.blocking import top_candidates
+from linkwright.defaults import NOISY_SOURCES, SPLITS
+from linkwright.operators.blocking import RANKED_COLUMNS, top_candidates
 from linkwright.operators.changes import affected_masters, apply_to_records, latest_changes, valid_changes
-from linkwright.plans import maintenance, preparation, training
+from linkwright.plans import embedding, maintenance, preparation, training
 from linkwright.plans.end_to_end import STAGES, LinkingRun
 from linkwright.plans.prediction import read_results
 from linkwright.plans.workspace import Workspace
 from linkwright.sources.matchers import load_threshold, save_model, save_threshold
 from linkwright.sources.scratch import materialize
 from linkwright.sources.tables import SCHEMAS
-from tests.brute_force import verify
-from tests.comparison import assert_same_rows, rows_of
+from tests.brute_force import matchers, verify
+from tests.comparison import assert_same_rows, data_files, rows_of
 
 HEADER = "entity_id\tbusiness_name\tbusiness_address\tcountry"
 
@@ -59,10 +61,12 @@ def test_a_stage_refuses_to_start_without_its_input(work, tmp_path):
         LinkingRun(work, str(tmp_path), str(tmp_path)).run("train")
 
 
-def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, tmp_path, monkeypatch):
+def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, tmp_path, monkeypatch, caplog):
+    caplog.set_level(logging.INFO, "linkwright")
     spark, output = data.spark, f"{tmp_path}/output"
     input_dir = data.export_tsv([name for name in SCHEMAS if name.startswith(("train_", "test_"))], f"{tmp_path}/input")
     link = ["link", "--input", input_dir, "--work", work.root, "--output", output, "--max-trees", "6"]
+    link += ["--max-parts", "1"]
     run = LinkingRun(work, input_dir, output)
 
     def stop(*arguments, **options):
@@ -73,9 +77,12 @@ def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, t
         main(link)
     assert tuple(run.finished()) == STAGES[:5]
     verify("labelled_features", rows_of(work.table("labelled").select(data.labelled_features().columns)), world)
+    # A marker as a kill in the middle of writing it could leave it.
+    (tmp_path / "work" / "progress" / "train.json").write_text('{"ro')
     with monkeypatch.context() as patch:
         patch.setattr(preparation, "label", stop)
         main(link)
+    assert len(list((tmp_path / "output").rglob("part-*"))) == 2
     assert run.finished()["predict"] == len(world.records(1, split="test")) and run.run() == []
 
     save_model(spark, data.model(), work.model_path)
@@ -84,6 +91,20 @@ def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, t
     verify("tune_entity_threshold", curve, world)
     assert [load_threshold(spark, work.threshold_path)] == [row[0] for row in curve if row[3]]
 
+    evaluate = ["evaluate", "--work", work.root, "--truth", preparation.truth_path(input_dir)]
+    untouched, expected = data_files(work.root), list(matchers.evaluate_run(world))
+    main([*evaluate, "--report", f"{tmp_path}/partial"])
+    assert "stage matched is not evaluated" in caplog.text and data_files(work.root) == untouched
+    unscored = [row for row in expected if row[0] in ("blocked", "capped")]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/partial/report"), unscored)
+    save_threshold(spark, 0.8, work.threshold_path)
+    main(["decide", "--work", work.root, "--split", "train"])
+    save_threshold(spark, 0.3, work.threshold_path)
+    main(evaluate)
+    assert_same_rows(work.table("evaluation", "report"), expected)
+    losses = [(row[0], row[5]) for row in expected if row[1] == "all" and row[5]]
+    assert_same_rows(work.table("evaluation", "lost_pairs").groupBy("stage").count(), losses)
+
     save_threshold(spark, 0.8, f"{tmp_path}/chosen.txt")
     main(["cap", "--work", work.root, "--split", "test", "--source", "3", "--from-stored-pairs"])
     main(["featurize", "--work", work.root, "--split", "test", "--source", "3"])
@@ -102,6 +123,54 @@ def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, t
     stored = spark.read.parquet(work.path("neighbours", "train", "rows"))
     verify("embedding_candidates", rows_of(stored.select("s1_id", "o_id", "source", "country", "embed_score")), world)
 
+    probabilities = world.scored("test").values()
+    decided = (len(probabilities), *(sum(proba >= least for proba in probabilities) for least in (0.1, 0.8)))
+    assert {
+        f"stage block: rows={sum(len(pairs) for split in SPLITS for n in (2, 3) for pairs in world.ranked(n, split))}",
+        f"train capped candidates: rows={len(world.capped('train'))}",
+        f"test features: rows={len(world.capped('test'))}",
+        f"labelled features: rows={len(world.capped('train'))}",
+        f"matching_results.tsv: rows={len(world.records(1, split='test'))}",
+        "decisions: pairs_scored={}, candidates={}, matches={}".format(*decided),
+    } <= set(caplog.messages)
+    titles = {"learning pairs", "boosting", "pairwise threshold", "entity threshold", "train embedding candidates"}
+    assert titles | {f"stage {stage}" for stage in STAGES} <= {message.split(":")[0] for message in caplog.messages}
+
+
+@pytest.mark.parametrize("query", ["cap_candidates", "embedding_candidates"])
+def test_a_unit_that_fails_leaves_earlier_ones_finished_and_only_the_rest_is_redone(
+    data, records, world, work, monkeypatch, query
+):
+    if query == "cap_candidates":
+        module, step, store = preparation, "top_candidates", work.capped_units("train")
+        run = partial(preparation.cap_resumably, work, "train", records=records)
+    else:
+        module, step, store = embedding, "approximate_neighbours", work.neighbours("train")
+        run = partial(embedding.embed_candidates, work, "train", data.encoder(), rows=data.rows())
+    compute, doomed = getattr(module, step), {(3, "US")}
+
+    def failing(*arguments):
+        is_doomed = F.concat_ws(" ", "source", "country").isin([f"{source} {name}" for source, name in doomed])
+        return compute(*arguments).where(F.assert_true(~is_doomed, "unit failed").isNull())
+
+    monkeypatch.setattr(module, step, failing)
+    with pytest.raises(Exception, match="unit failed"):
+        run()
+    finished, stored = set(rows_of(store.ledger().select("source", "country"))), data_files(work.root)
+    assert (2, "US") in finished and (3, "US") not in finished
+    doomed = finished
+    run()
+    assert stored.items() <= data_files(work.root).items()
+    columns = RANKED_COLUMNS if query == "cap_candidates" else ["s1_id", "o_id", "source", "country", "embed_score"]
+    verify(query, rows_of(store.read().select(columns)), world)
+
+
+def test_a_delivery_of_many_files_has_all_its_counts_stored_and_reported(spark, work, caplog):
+    caplog.set_level(logging.INFO, "linkwright")
+    lines = spark.range(2400).selectExpr("string(id DIV 2) AS file_name", "id AS line_no", "'?' AS line_text")
+    maintenance.ingest(work, lines)
+    assert work.table("delivery_counts").count() == caplog.text.count("delivery: ") == 1200
+
 
 def test_loading_a_delivery_again_adds_no_rows(data, world, work):
     lines = data.table("delivery_lines")

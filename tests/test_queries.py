@@ -10,13 +10,14 @@ import pytest
 from linkwright.queries.catalogue import all_queries, sql_statements
 from linkwright.sources.tables import SCHEMAS
 from tests.brute_force import World, verify
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, assert_scalable_plan, rows_of
 
 QUERIES = all_queries()
 SQL = sql_statements()
 
 # Queries whose error or quality bounds need more rows than the awkward tables have.
 ON_SUPPLIED_TABLES = [
+    "predict_hybrid_matches",
     "link_end_to_end",
     "train_hybrid_matcher",
     "train_matcher",
@@ -59,11 +60,12 @@ def worlds(world, empty_dir, data_root):
 
 @pytest.fixture(scope="module")
 def results(request, spark, worlds):
-    """The rows and plans of the selected cases. They run side by side, since each leaves most cores idle."""
+    """The rows of the selected cases. They run side by side, since each leaves most cores idle."""
 
     def run(dataset, query):
         frame = QUERIES[query](spark, worlds[dataset].data_dir)
-        return rows_of(frame), frame._jdf.queryExecution().executedPlan().toString()
+        assert_scalable_plan(frame)
+        return rows_of(frame)
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(5)
@@ -73,10 +75,9 @@ def results(request, spark, worlds):
 
 
 def test_query_returns_the_right_rows(results, worlds, dataset, query):
-    rows, plan = results[dataset, query].result()
+    rows = results[dataset, query].result()
     verify(query, rows, worlds[dataset])
     assert rows or dataset == "empty"
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
 @pytest.mark.parametrize("query", SQL)
@@ -84,4 +85,4 @@ def test_query_agrees_with_its_sql(results, awkward_dir, query):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{awkward_dir}/{table}.parquet'")
-        assert_same_rows(results["awkward", query].result()[0], connection.execute(SQL[query]).fetchall())
+        assert_same_rows(results["awkward", query].result(), connection.execute(SQL[query]).fetchall())
