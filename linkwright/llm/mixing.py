@@ -47,9 +47,8 @@ def source_targets(sources: DataFrame, mix: Mix = Mix()) -> DataFrame:
     sources = sources.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
     sources = store(sources.withColumn("room", F.col("source_size") * mix.max_repeats), "weighted-sources")
     words, weights = sources.agg(F.sum("source_size"), F.sum("weight")).first()
-    filling = running_totals(
-        sources.where("weight > 0"), [], [F.col("room") / F.col("weight"), "source"], {"rooms": "room", "used": "weight"}
-    )
+    order = [F.col("room") / F.col("weight"), "source"]
+    filling = running_totals(sources.where("weight > 0"), [], order, {"rooms": "room", "used": "weight"})
     words_left = mix.share * (words or 0) - (F.col("rooms") - F.col("room"))
     weight_left = F.greatest((weights or 0.0) - F.col("used"), F.lit(0.0)) + F.col("weight")
     level = filling.agg(F.max(words_left / weight_left)).first()[0] or 0.0

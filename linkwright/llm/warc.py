@@ -169,9 +169,8 @@ def describe_payloads(records: DataFrame) -> DataFrame:
     measured = store(measured, "payloads")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = measured.where(~is_revisit).select("record_id", "page_id", "own").distinct()
-    revisits = join_summary(
-        measured.where(is_revisit), responses.toDF("refers_to_record", "refers_to", "theirs"), "refers_to_record", "left"
-    )
+    responses = responses.toDF("refers_to_record", "refers_to", "theirs")
+    revisits = join_summary(measured.where(is_revisit), responses, "refers_to_record", "left")
     others = measured.where(~is_revisit).select("page_id", "own.*", "record_type")
     return others.unionByName(revisits.select("page_id", "theirs.*", "record_type", "refers_to"), True)
 

@@ -19,7 +19,8 @@ def grams(text):
 
 def links(texts):
     sets = [grams(text) for text in texts]
-    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b] or "-") for a, b in combinations(range(len(sets)), 2)}
+    pairs = combinations([row for row, held in enumerate(sets) if held], 2)
+    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
     return {pair: score for pair, score in scores.items() if score >= 0.8}
 
 
@@ -42,7 +43,8 @@ def texts():
     # 40 shingles of 50 are exactly on the threshold, and 39 just under it.
     edges = [" ".join(f"e{n}-{word}" for word in range(size)) for n in range(25) for size in (54, 44 - n % 5 // 4)]
     sharing = [f"{prose('passage', 60)} {prose(n, 30)}" for n in range(20)]
-    return [*crowd, *chain, *edges, *sharing, long, long[:-9000], long[:60_000], "ONE", "one  two", "One\ntwo", *ODD_TEXTS]
+    short = ["ONE", "one  two", "One\ntwo"]
+    return [*crowd, *chain, *edges, *sharing, long, long[:-9000], long[:60_000], *short, *ODD_TEXTS]
 
 
 @pytest.mark.parametrize("settings", [JaccardJoin(), JaccardJoin(sets_per_chunk=12, grams_per_chunk=20_000)])

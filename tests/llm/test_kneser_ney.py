@@ -84,7 +84,8 @@ def test_each_language_loses_its_own_junk(spark, model):
     def foreign(text):
         return " ".join(word + "x" * (place % 2) for place, word in enumerate(text.split()))
 
-    rows = [(n, prose(-n, 100), "en") for n in range(1, 37)] + [(n, foreign(prose(-n, 100)), None) for n in range(40, 58)]
+    rows = [(n, prose(-n, 100), "en") for n in range(1, 37)]
+    rows += [(n, foreign(prose(-n, 100)), None) for n in range(40, 58)]
     junk = [(100 + n, prose(n, 50).replace(" ", "$$$ "), "en" if n < 4 else None) for n in range(6)]
     tied = [(200 + n, "the same text", "fr") for n in range(20)] + [(300, "the only one", "de")]
     strict = [(400, prose(-1, 100), "es"), (401, foreign(prose(-1, 100)), "es")]

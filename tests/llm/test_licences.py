@@ -49,7 +49,8 @@ def test_every_place_of_every_phrase_is_found(spark):
     draw = random.Random(9)
     parts = ["MIT ", "mit-", "License ", "license\n", "Apache_", "general public ", "the GNU ", "é", "x ", "Lesser "]
     texts = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(500)]
-    texts += [*ODD_TEXTS, *NOTICES.values(), "ends with MIT", "License begins", prose(1, 30_000) + " mit license" * 3000]
+    texts += [*ODD_TEXTS, *NOTICES.values(), "ends with MIT", "License begins"]
+    texts.append(prose(1, 30_000) + " mit license" * 3000)
     rows = [*enumerate(texts), (1, texts[1]), (None, "MIT License")]
     scanned = scan_licences(with_clashing_columns(documents(spark, rows)))
     found = [(*row, tuple((f["label"], f["start"]) for f in every if f["phrase"])) for *row, every in rows_of(scanned)]
@@ -74,7 +75,8 @@ def test_runs_are_chained_across_changes_but_only_in_order_and_nearby():
 
 
 def test_own_templates_may_overlap_themselves_or_be_missing():
-    assert [finding[2:4] for finding in findings("no no no no", [Template("x", "no no", True)])] == [(0, 2), (1, 3), (2, 4)]
+    found = findings("no no no no", [Template("x", "no no", phrase=True)])
+    assert [finding[2:4] for finding in found] == [(0, 2), (1, 3), (2, 4)]
     assert findings("any text", []) == findings("any text", [Template("empty", "")]) == []
 
 

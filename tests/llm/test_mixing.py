@@ -26,7 +26,7 @@ def targets(sizes, weights, share=1.5, repeats=2):
         if not over:
             break
         full |= over
-    return {source: float(repeats * size if source in full else level * weights[source]) for source, size in sizes.items()}
+    return {name: float(repeats * size if name in full else level * weights[name]) for name, size in sizes.items()}
 
 
 @pytest.fixture(scope="module")

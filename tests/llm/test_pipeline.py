@@ -21,7 +21,8 @@ ODD = [(300 + n, text, "en", "a") for n, text in enumerate(ODD_TEXTS)]
 
 
 def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
-    labels(spark, [(row[0], int(row in CLEAN)) for row in CLEAN[:40] + JUNK[:14]]).write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = labels(spark, [(row[0], int(row in CLEAN)) for row in CLEAN[:40] + JUNK[:14]])
+    verdicts.write.parquet(f"{tmp_path}/labels.parquet")
     docs = with_clashing_columns(documents(spark, [*CLEAN, LEAK, *JUNK, *COPIES, *ODD]))
     types, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:

@@ -71,7 +71,10 @@ def test_rules_learned_from_noisy_labels_are_right_on_other_documents(spark):
 
 
 def test_the_first_reason_is_named_and_rejected_rows_go(spark):
-    rules = [Rule((Condition("capital_share", True, 0.5), Condition("words", False, 70))), Rule((Condition("digit_share", True, 0.1),))]
+    rules = [
+        Rule((Condition("capital_share", True, 0.5), Condition("words", False, 70))),
+        Rule((Condition("digit_share", True, 0.1),)),
+    ]
     rows = [(n, example(n)[0]) for n in (0, 2, 4, 17)] + [(20, None)]
     table = with_clashing_columns(documents(spark, rows))
     reasons = ["capital_share > 0.5 and words <= 70", "digit_share > 0.1", None, None, "base checks"]

@@ -38,7 +38,8 @@ def members(archive):
 
 
 def foreign_record(block):
-    return b"WARC/1.0\r\nwarc-type: resource\r\nNote: goes\r\n on\r\ncontent-length:%d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    header = b"WARC/1.0\r\nwarc-type: resource\r\nNote: goes\r\n on\r\ncontent-length:%d" % len(block)
+    return b"\r\n\r\n".join([header, block, b""])
 
 
 def test_pages_come_back_exactly_and_copies_revisit_the_first(spark, tmp_path):
@@ -46,7 +47,8 @@ def test_pages_come_back_exactly_and_copies_revisit_the_first(spark, tmp_path):
     htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", prose(1, 300_000)]
     htmls += ["é" * 50, "x" * 99, None, "hot " * 40] * 3 + ["hot " * 40] * 20
     pages = [(50 - n, f"http://example.org/{n}", html) for n, html in enumerate(htmls)]
-    pages += [pages[-1], pages[-2], (None, None, "é" * 50), (None, "", "y" * 200), (99, "http://é/a b\r\nPage-ID: 7", "")]
+    pages += [pages[-1], pages[-2], (None, None, "é" * 50), (None, "", "y" * 200)]
+    pages += [(99, "http://é/a b\r\nPage-ID: 7", "")]
     table = small_table(spark, pages, SCHEMAS["pages"]).withColumns({"digest": F.lit(1), "payload": F.lit(2)})
     streams, seekable = tmp_path / "one stream 100%", tmp_path / "seekable"
 
