@@ -16,25 +16,50 @@ from linkwright.llm.perplexity_filter import MAX_TRUSTED_DOCUMENTS, classify_by_
 from linkwright.llm.pivot_search import quantized, top_inner_products
 from linkwright.llm.quality_rules import judge_documents, learn_rules
 from linkwright.llm.secrets import PATTERNS, RANDOM, find_secrets, train_scanner
-from linkwright.llm.tables import labelled_sample, read_table
+from linkwright.llm.tables import labelled_sample, read_documents, read_table
 from linkwright.llm.tokens import default_tokenizer_file, token_pieces, with_checksums
 from linkwright.sources.scratch import scratch_folder, scratch_scope
 
+# DuckDB statements of what two of the jobs return.
+BEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id % 20 = 0 AND query.vec_id != other.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 20
+"""
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+        CASE WHEN strlen(html) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads
+"""
+
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return similarity_classes(read_documents(spark, data_dir))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), default_tokenizer_file(), CAPACITY)
+    pieces = token_pieces(read_documents(spark, data_dir), default_tokenizer_file(), CAPACITY)
     return pack_pieces(with_checksums(pieces))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     found = find_secrets(documents, train_scanner(documents, read_table(spark, data_dir, "labels")))
 
     def listed(spans: Column) -> Column:
@@ -54,7 +79,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a trigram model of good documents, and whether its language keeps it."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     trusted = labelled_sample(documents, read_table(spark, data_dir, "labels"), MAX_TRUSTED_DOCUMENTS, quality=1)
     return classify_by_perplexity(documents, train_kneser_ney(trusted))
 
@@ -62,12 +87,12 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of the corpus, of which a fifth is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    return score_documents(read_table(spark, data_dir, "documents"), held_out)
+    return score_documents(read_documents(spark, data_dir), held_out)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 5, 2 and 1 in turn and share 150% of the corpus."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     plan = plan_mix(documents, cycled_weights(documents))
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
@@ -80,7 +105,7 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base checks and the rules learned from the labels keep it."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     judged = judge_documents(documents, learn_rules(documents, read_table(spark, data_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
@@ -93,7 +118,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(findings["label"])), ",")
 
     named = F.filter("findings", lambda finding: finding["phrase"])
-    return scan_licences(read_table(spark, data_dir, "documents")).select(
+    return scan_licences(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(named).cast("long").alias("n_base"),

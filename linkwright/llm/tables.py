@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.session import setting_default
-from linkwright.sources.scratch import materialize
+from linkwright.session import cores, setting_default
+from linkwright.sources.files import locate
+from linkwright.sources.scratch import materialize, scratch_folder, scratch_scope
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -17,11 +19,21 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents``. One small file may be a single row group, so its rows are shared out among the cores."""
+    documents = read_table(spark, data_dir, "documents")
+    system, location = locate(spark, f"{data_dir}/documents.parquet")
+    status = system.getFileStatus(location)
+    return documents.repartition(cores(spark)) if status.isFile() and status.getLen() < _ROW_GROUP_BYTES else documents
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_labels: int, quality: int | None = None) -> DataFrame:
     """``doc_id``, ``text`` and ``quality`` for a repeatable draw of at most ``max_labels`` labelled ids.
 
@@ -44,3 +56,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` into a table in the shared checkpoint folder and free the shuffles that led to it."""
     with releasing_shuffles(rows.sparkSession):
         return materialize(rows, label)
+
+
+def store_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like ``store`` for what ``job`` returns, and then remove the intermediate tables that the job made."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope(), releasing_shuffles(spark):
+        rows = job()
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

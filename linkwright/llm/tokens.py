@@ -32,14 +32,19 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, id_bytes: int = 4
+) -> DataFrame:
     """Each document's token ids and then ``end_id``, in pieces of at most ``capacity`` ids.
 
     Only a longer document is cut, and only its first piece can be short. A row has ``doc_id``, ``piece``
-    (from 0), ``start`` (the ids before it), ``length`` and ``ids`` (little-endian unsigned 32-bit). A null
-    or empty text is the end id alone. Null ids are kept, each of repeated rows gets its own pieces, and
-    other columns are ignored. The tokenizer file is read here and sent to the executors.
+    (from 0), ``start`` (the ids before it), ``length`` and ``ids`` (unsigned, little-endian, ``id_bytes``
+    each; a width too small for the vocabulary is refused). A null or empty text is the end id alone. Null
+    ids are kept, each of repeated rows gets its own pieces, and other columns are ignored. The tokenizer
+    file is read here and sent to the executors.
     """
+    if max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1) > 256**id_bytes:
+        raise ValueError(f"the ids of {tokenizer_file} do not fit {id_bytes} bytes")
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +52,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
         for batch in text_batches(batches, _BATCH_BYTES):
             encoder = encoder or _WordwiseEncoder(definition.value)
             ids, bounds = encoder.encode(batch["text"])
-            yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+            ids = np.insert(ids, bounds[1:], end_id).astype(f"<u{id_bytes}", copy=False)
+            yield _pieces(batch["doc_id"], ids, np.diff(bounds) + 1, capacity)
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(tokenize, PIECE_SCHEMA)
@@ -69,7 +75,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
             "piece": piece.astype(np.int32),
             "start": end - length,
             "length": length,
-            "ids": cut(ids.astype("<u4", copy=False), np.append(0, np.cumsum(length))),
+            "ids": cut(ids, np.append(0, np.cumsum(length))),
         }
     )
 

@@ -20,7 +20,7 @@ def grams(text):
 def links(texts):
     sets = [grams(text) for text in texts]
     pairs = combinations([row for row, held in enumerate(sets) if held], 2)
-    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
+    scores = {(a, b): len(both) / len(sets[a] | sets[b]) for a, b in pairs if (both := sets[a] & sets[b])}
     return {pair: score for pair, score in scores.items() if score >= 0.8}
 
 

@@ -19,12 +19,12 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
-def pieces(rows, tokenizer_file, capacity):
+def pieces(rows, tokenizer_file, capacity, id_type="<u4"):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, (start, end) in enumerate(pairwise([0, *range(len(ids), 0, -capacity)[::-1]])):
-            yield doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()
+            yield doc_id, piece, start, end - start, np.array(ids[start:end], id_type).tobytes()
 
 
 def assert_gapless(placed, capacity):
@@ -88,3 +88,8 @@ def test_an_empty_table_gives_no_sequences(spark):
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="does not fit"):
         OpenSequences(8).place(9)
+
+
+def test_ids_are_never_cut_to_fit_their_width(spark):
+    with pytest.raises(ValueError, match="do not fit"):
+        token_pieces(documents(spark, []), default_tokenizer_file(), 8, id_bytes=1)

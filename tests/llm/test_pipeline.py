@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 
 import corpus_pipeline
@@ -37,8 +36,8 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     assert_same_rows(redacted, [*CLEAN, (70, f"{prose(70, 200)} password=<SECRET>", "en", "a")])
     copies = Counter(mixed)
     assert set(copies) <= set(redacted) and set(copies.values()) == {1, 2}
-    expected = pieces([row[:2] for row in mixed], default_tokenizer_file(), 2048)
-    assert_same_rows([row[:5] for row in packed], [(*piece[:4], zlib.crc32(piece[4])) for piece in expected])
+    expected = pieces([row[:2] for row in mixed], default_tokenizer_file(), 2048, "<u2")
+    assert_same_rows([row[:5] for row in packed], expected)
     assert_gapless([(row[5], row[6], row[3]) for row in packed], 2048)
 
 
