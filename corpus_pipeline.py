@@ -7,6 +7,8 @@ names, and give an empty table for an empty one.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.llm.jaccard import drop_near_duplicates
@@ -14,8 +16,8 @@ from linkwright.llm.mixing import cycled_weights, mix_sources
 from linkwright.llm.packing import CAPACITY, pack_pieces
 from linkwright.llm.quality_rules import keep_accepted, learn_rules
 from linkwright.llm.secrets import redact_secrets, train_scanner
-from linkwright.llm.tables import read_table, store
-from linkwright.llm.tokens import default_tokenizer_file, token_pieces, with_checksums
+from linkwright.llm.tables import read_documents, read_table, store_result
+from linkwright.llm.tokens import default_tokenizer_file, token_pieces
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +41,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence. A null text is the end token alone."""
-    return pack_pieces(with_checksums(token_pieces(docs, default_tokenizer_file(), CAPACITY)))
+    """Place every piece of every row, repeats included, in a sequence. A null text is the end token alone.
+
+    Pieces carry their ``ids``, of 16 bits each, which ``assemble_sequences`` strings together for training.
+    """
+    return pack_pieces(token_pieces(docs, default_tokenizer_file(), CAPACITY, id_bytes=2))
 
 
 STAGES = [
@@ -54,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
