@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +27,13 @@ _BATCH_BYTES = 3_000_000
 _CACHE_BYTES = 100_000_000
 _ENTRY_BYTES = 150
 
+# Latin letters, perhaps after a space, are one word to a byte-level tokenizer and can go straight to its model.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Such a model spells a byte as the character of that number or, if that is not printable, as a stand-in from 256 on.
+_UNPRINTABLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_SPELLING = [chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
+
 
 def default_tokenizer_file() -> str:
     """The byte-level vocabulary of 50,000 tokens in the folder that ``TOKENIZER_DIR`` names."""
@@ -83,8 +91,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 class _WordwiseEncoder:
     """Gives a tokenizer's ids for whole texts while handing it each distinct word only once.
 
-    A plain byte-level tokenizer never joins anything across a space that touches a visible character, so
-    texts can be cut there. With any other tokenizer, each text is one word.
+    A plain byte-level tokenizer never joins anything across certain places, so texts can be cut there.
+    With any other tokenizer, each text is one word.
     """
 
     def __init__(self, definition: str):
@@ -94,13 +102,14 @@ class _WordwiseEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
-        self.splits_at_spaces = (
+        self.is_byte_level = (
             self.tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
         )
+        self.model, self.special = self.tokenizer.model, [token.content for token in added]
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
 
@@ -108,9 +117,12 @@ class _WordwiseEncoder:
         """The ids of all texts end to end, and the bounds of each text's ids."""
         data, text_bounds = uncut(texts, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.splits_at_spaces:
-            visible = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+        if self.is_byte_level:
+            is_cut[2:-2] = _safe_cuts(data)
+            for token in self.special:
+                # The tokenizer looks for these before it splits a text, so one that holds any stays whole.
+                for text in np.flatnonzero(pc.match_substring(texts, token)):
+                    is_cut[text_bounds[text] : text_bounds[text + 1]] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut(data, cuts).dictionary_encode()
@@ -120,12 +132,27 @@ class _WordwiseEncoder:
     def _look_up(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
         if self.known_bytes > _CACHE_BYTES:
             self.known, self.known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in words if word not in self.known], 1000):
-            encodings = self.tokenizer.encode_batch_fast(
-                [word.decode(errors="replace") for word in new], add_special_tokens=False
-            )
-            ids = [array("I", encoding.ids).tobytes() for encoding in encodings]
-            self.known.update(zip(new, ids))
-            self.known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, ids))
-        return pa.array([self.known[word] for word in words], pa.binary())
+        known, words = self.known, distinct.to_numpy(zero_copy_only=False)
+        return pa.array([known.get(word) or self._learn(word) for word in words], pa.binary())
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self.is_byte_level and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(_SPELLING))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.known[word] = packed = array("I", ids).tobytes()
+        self.known_bytes += _ENTRY_BYTES + len(word) + len(packed)
+        return packed
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether a word is sure to start at each byte but the first two and the last, judged by ASCII neighbours alone.
+
+    One does at a space beside a visible character, where letters end, and after a lone line feed.
+    """
+    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - np.uint8(ord("a")) < 26
+    at_space = (data[2:-1] == 0x20) & (visible[1:-2] | visible[3:])
+    after_letters = letter[1:-2] & ~letter[2:-1] & (data[2:-1] < 0x80)
+    after_line_feed = visible[:-3] & (data[1:-2] == 0x0A) & visible[2:-1]
+    return at_space | after_letters | after_line_feed

@@ -41,7 +41,8 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives_for_whole_texts(spark, mon
     monkeypatch.setattr(tokens, "_BATCH_BYTES", 3000)
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 50_000)
     draw, parts = random.Random(3), [" ", " ", "  ", "\n", " ", " ", "é", "a", "7", "'s", "!", "<|endoftext|>"]
-    texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(600)]
+    parts += ["\n", "'", "re", "Zß", "×", "[", "@", "`", "{", "\t", "ǅ", "中"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(2000)]
     texts += [*ODD_TEXTS, prose(1, 20_000), *(" a" * count for count in (62, 63, 64, 127, 128))]
     rows, file = [*enumerate(texts), (0, texts[0]), (None, "no id")], f"{os.environ['TOKENIZER_DIR']}/{vocabulary}"
     assert_same_rows(token_pieces(with_clashing_columns(documents(spark, rows)), file, 64), pieces(rows, file, 64))
