@@ -18,35 +18,38 @@ TRAINING_ITERATIONS = 6
 # Unit vectors rounded to this grid have exact single-precision products, so every task picks the same cell.
 _GRID = 2048
 
-_QUERIES_PER_STEP = 2048
+_QUERIES_PER_STEP = 4096
+_PAIRS_PER_STEP = 1024
 _PRODUCTS_PER_STEP = 1 << 22
 
 _RECORD_BITS, _COST_BITS = 29, 22
 
 
 class Cells(NamedTuple):
-    """The ``centres``, the records that each is known to hold at least, and how many cells a query probes."""
+    """The ``centres`` and the records that each is known to hold at least.
+
+    A query probes the cells whose centres score no more than ``margin`` below a score that it already has.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
-    probes: int
+    margin: float = 0.0
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         return _nearest_centre(_on_grid(vectors), self.centres)
 
-    def nearest_first(self, vectors: np.ndarray, most: int) -> np.ndarray:
-        costs = _on_grid(vectors) @ -self.centres.T
-        if most >= len(self.centres):
-            return costs.argsort()
-        near = costs.argpartition(most)[:, :most]
-        return np.take_along_axis(near, np.take_along_axis(costs, near, 1).argsort(), 1)
+    def affinities(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's score for each centre, tilted just enough that equal centres do not tie."""
+        tilt = np.arange(len(self.centres), dtype=np.float32) / _GRID**2
+        return vectors.astype(np.float32) @ (self.centres.T / _GRID) - tilt
 
     def probe(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each probe's query, its cell and the records in nearer cells. A query probes on until it has ``k``."""
-        order = self.nearest_first(vectors, max(self.probes, k))
-        nearer = self.sizes[order].cumsum(axis=1) - self.sizes[order]
-        query, rank = np.nonzero((nearer < k) | (np.arange(order.shape[1]) < self.probes))
-        return query, order[query, rank], nearer[query, rank]
+        """Query, cell and rank of the probes around each query's best centre, and as many more as hold ``k``."""
+        affinities = self.affinities(vectors)
+        order = np.argsort(-affinities)
+        ranked, sizes = np.take_along_axis(affinities, order, 1), self.sizes[order]
+        query, rank = np.nonzero((sizes.cumsum(axis=1) - sizes < k) | (ranked >= ranked[:, :1] - self.margin))
+        return query, order[query, rank], rank
 
 
 def _on_grid(vectors: np.ndarray) -> np.ndarray:
@@ -83,19 +86,32 @@ def divide(pool: np.ndarray, count: int, largest: int | None = None) -> tuple[Ce
     sizes, largest = np.bincount(cell, minlength=len(centres)), largest or len(pool)
     pieces = -(-sizes // largest)
     sizes = np.minimum(np.repeat(sizes, pieces) - largest * spans(np.zeros_like(pieces), pieces), largest)
-    return Cells(np.repeat(centres, pieces, axis=0), sizes, 1), cell.argsort(kind="stable")
+    return Cells(np.repeat(centres, pieces, axis=0), sizes), cell.argsort(kind="stable")
 
 
-def calibrated(cells: Cells, by_cell: np.ndarray, trial: np.ndarray, k: int, recall: float) -> Cells:
-    """The cells with the fewest probes at which the ``trial`` queries find ``recall`` of their exact best ``k``."""
-    found = np.zeros(len(cells.sizes))
-    for some in _in_steps(trial, len(by_cell)):
-        scores = some.astype(by_cell.dtype) @ by_cell.T
-        good = scores >= np.partition(scores, -k)[:, -k, None] - 1 / SCORE_UNIT
-        per_cell = np.add.reduceat(good, starts_of(cells.sizes), axis=1, dtype=np.int32)
-        in_order = np.take_along_axis(per_cell, cells.nearest_first(some, len(cells.sizes)), 1)
-        found += np.minimum(in_order.cumsum(axis=1), k).sum(axis=0)
-    return cells._replace(probes=int(np.searchsorted(found, recall * found[-1])) + 1)
+def calibrated(
+    cells: Cells, by_cell: np.ndarray, trial: np.ndarray, k: int, recall: float, floors: np.ndarray | None = None
+) -> Cells:
+    """The cells with the least margin at which the ``trial`` queries find ``recall`` of their exact best ``k``.
+
+    With ``floors``, only records above a query's floor count and the margin is measured from the lowest
+    score that does. Without, it is measured from the best centre's score.
+    """
+    gaps, wanted = [], []
+    for rows in _in_steps(np.arange(len(trial)), len(by_cell)):
+        scores, affinities = trial[rows].astype(by_cell.dtype) @ by_cell.T, cells.affinities(trial[rows])
+        least = np.partition(scores, -k)[:, -k, None] - 1 / SCORE_UNIT
+        if floors is not None:
+            least = np.maximum(least, floors[rows, None])
+        per_cell = np.add.reduceat(scores > least, starts_of(cells.sizes), axis=1, dtype=np.int32)
+        reference = affinities.max(axis=1, keepdims=True) if floors is None else least
+        gaps.append((reference - affinities)[per_cell > 0])
+        # However many records tie, a query wants only k of them.
+        wanted.append((per_cell * k / np.maximum(per_cell.sum(axis=1, keepdims=True), k))[per_cell > 0])
+    gaps, wanted = np.concatenate(gaps), np.concatenate(wanted)
+    if not len(gaps):
+        return cells
+    return cells._replace(margin=float(np.quantile(gaps, recall, weights=wanted, method="inverted_cdf")) + 1e-5)
 
 
 def _packed(query: np.ndarray, scores: np.ndarray, record: np.ndarray) -> np.ndarray:
@@ -114,18 +130,18 @@ def _best_in_cells(vectors: np.ndarray, by_cell: np.ndarray, cells: Cells, k: in
     """The best ``k`` finds of each query that score above its floor, in order.
 
     Cells are searched in ever wider rings. After each ring a query's floor rises to its k-th best score,
-    so few scores of the later, larger rings need a second look.
+    so most cells of the later, larger rings fall outside the margin.
     """
-    query, cell, nearer = cells.probe(vectors, k)
-    ring = np.ceil(np.emath.logn(4, nearer // k + 1))
-    vectors, floors, starts = vectors.astype(np.float32), floors.astype(np.float32), starts_of(cells.sizes)
-    best = np.empty(0, np.int64)
-    for number in np.unique(ring):
-        probes = np.flatnonzero(ring == number)
-        probes = probes[cell[probes].argsort()]
-        finds = [best]
-        for same in np.split(probes, np.flatnonzero(np.diff(cell[probes])) + 1):
-            asking, start, size = query[same], starts[cell[same[0]]], cells.sizes[cell[same[0]]]
+    affinities, starts = cells.affinities(vectors), starts_of(cells.sizes)
+    ranked, waiting = np.sort(affinities), np.ones(affinities.shape, bool)
+    vectors, floors, best, reach = vectors.astype(np.float32), floors.astype(np.float32), np.empty(0, np.int64), 1
+    while reach <= len(starts):
+        reach *= 3
+        now = waiting & (affinities >= np.maximum(ranked[:, -reach:][:, 0], floors - cells.margin)[:, None])
+        waiting ^= now
+        finds, askers = [best], np.ascontiguousarray(now.T)
+        for cell in np.flatnonzero(askers.any(axis=1)):
+            asking, start, size = np.flatnonzero(askers[cell]), starts[cell], cells.sizes[cell]
             scores = vectors[asking] @ by_cell[start : start + size].T
             hits = np.flatnonzero(scores > floors[asking, None])
             row = hits // size
@@ -141,7 +157,7 @@ def _best_in_cells(vectors: np.ndarray, by_cell: np.ndarray, cells: Cells, k: in
 def nearest_in_cells(
     queries: pa.Table, pool: pa.Table, k: int, per_cell: int, recall: float, trial_queries: int
 ) -> pa.Table:
-    """Like ``nearest_in_tile``, but looking only in as many cells as a trial shows ``recall`` to need.
+    """Like ``nearest_in_tile``, but looking only in the cells that a trial shows ``recall`` to need.
 
     The search runs in single precision, and the winners are scored again in double.
     """
@@ -151,10 +167,11 @@ def nearest_in_cells(
     vectors, targets = to_matrix(queries["embedding"]), to_matrix(pool["embedding"])
     cells, order = divide(targets, -(-len(pool) // per_cell), 2 * per_cell)
     by_cell = targets[order].astype(np.float32)
-    trial = np.random.default_rng(SEED).permutation(vectors[vectors.any(axis=1)])[:trial_queries]
-    cells = calibrated(cells, by_cell, trial, k, recall)
-
     floors, lists = (0.5 - queries["cost_to_beat"].to_numpy()) / SCORE_UNIT, []
+    trial = np.random.default_rng(SEED).permutation(np.flatnonzero(vectors.any(axis=1)))[:trial_queries]
+    cells = calibrated(cells, by_cell, vectors[trial], k, recall, floors[trial])
+    # A query with nothing to beat yet probes on, whatever the margin, until it has k records.
+    floors[floors < -1] = -np.inf
     for first in range(0, len(queries), _QUERIES_PER_STEP):
         step = slice(first, first + _QUERIES_PER_STEP)
         query, _, place = _unpacked(_best_in_cells(vectors[step], by_cell, cells, k, floors[step]))
@@ -166,5 +183,5 @@ def nearest_in_cells(
 
 
 def _products(vectors: np.ndarray, query: np.ndarray, targets: np.ndarray, record: np.ndarray) -> np.ndarray:
-    parts = zip(*(np.array_split(rows, len(rows) // _QUERIES_PER_STEP + 1) for rows in (query, record)))
+    parts = zip(*(np.array_split(rows, len(rows) // _PAIRS_PER_STEP + 1) for rows in (query, record)))
     return np.concatenate([np.einsum("ij,ij->i", vectors.take(a, axis=0), targets.take(b, axis=0)) for a, b in parts])

@@ -31,9 +31,8 @@ _ANY_COST = 2 * SCORE_UNIT
 # Partial result lists that one query merges at a time.
 MERGE_FAN_IN = 256
 
-# A further copy of a pool is worth making for this many queries, or for one per eight of its records if that is more.
-LEAST_QUERIES_PER_TILE = 1000
-_RECORDS_PER_QUERY = 8
+# Fewer queries than this are not worth a further copy of their pool.
+LEAST_QUERIES_PER_TILE = 1500
 
 # Enough divisions for any pool. A region that k-means cannot part in as many is searched tile by tile.
 MAX_DIVISIONS = 5
@@ -44,7 +43,7 @@ class NeighbourSearch:
     """How many neighbours to find, how to divide the work, and what share of the exact ones the cells must hold."""
 
     k: int = TOP_NEIGHBOURS
-    queries_per_tile: int = 20_000
+    queries_per_tile: int = 30_000
     pool_per_tile: int = 120_000
     pool_per_cell: int = 96
     target_recall: float = 0.96
@@ -80,13 +79,15 @@ def _in_one_region(queries: DataFrame, pool: DataFrame) -> tuple[DataFrame, Data
 
 
 def _tilings(queries: DataFrame, pool: DataFrame, search: NeighbourSearch) -> DataFrame:
-    """Into how many ``query_tiles`` and ``pool_tiles`` each region is cut."""
-    per_tile = f"least(greatest(count / {_RECORDS_PER_QUERY}, {LEAST_QUERIES_PER_TILE}), {search.queries_per_tile})"
+    """Into how many ``query_tiles`` and ``pool_tiles`` each region of ``count`` records is cut."""
+    # To keep more cores busy, a small pool is copied as long as its copies add up to no more than one tile.
+    for_speed = f"least(queries DIV {LEAST_QUERIES_PER_TILE}, {search.pool_per_tile} DIV count)"
     both = stack([queries.selectExpr(*REGION, "1 AS query"), pool.selectExpr(*REGION, "1 AS record")])
     sizes = both.groupBy(REGION).agg(F.count("query").alias("queries"), F.count("record").alias("count"))
     tilings = sizes.where("queries > 0 AND count > 0 AND country IS NOT NULL").selectExpr(
         *REGION,
-        f"int(ceil(queries / {per_tile})) AS query_tiles",
+        "count",
+        f"int(greatest(ceil(queries / {search.queries_per_tile}), {for_speed})) AS query_tiles",
         f"int(ceil(count / {search.pool_per_tile})) AS pool_tiles",
     )
     return materialize_small(tilings, "tilings")
@@ -142,7 +143,7 @@ def approximate_neighbours(
     """Exactly ``min(k, pool size)`` neighbours per query with their true scores, most of them the best.
 
     Every pool, whatever its size, is cut into k-means cells of about ``pool_per_cell`` records, and a query
-    probes as many of the nearest as a trial against exact search shows it to need. A task makes and searches
+    probes those within a margin that a trial against exact search shows it to need. A task makes and searches
     the cells of one region, and a pool is divided in the same way into as many regions as it takes to fit
     each in a task. A query searches its home region first, and the others only for something better.
     """

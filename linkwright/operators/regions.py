@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from linkwright.functions.ids import hash_bucket
-from linkwright.kernels.arrays import to_matrix
+from linkwright.kernels.arrays import spans, starts_of, to_matrix
 from linkwright.kernels.cells import Cells, calibrated, divide
-from linkwright.session import spread, stack
+from linkwright.session import spread, stack, together
 from linkwright.sources.scratch import materialize
 
 POOL = ["source", "country"]
@@ -25,28 +25,29 @@ REGION = [*POOL, "region"]
 REGIONS_PER_DIVISION = 256
 SAMPLE_PER_DIVISION = 30_000
 
-_MAP_SCHEMA = "source int, country string, region long, centres array<float>, sizes array<long>, probes long"
+_MAP_SCHEMA = "source int, country string, region long, centres array<float>, sizes array<long>, margin double"
 
 
 def divide_regions(
     queries: DataFrame, pool: DataFrame, oversize: DataFrame, k: int, recall: float, trial_queries: int
-) -> tuple[DataFrame, DataFrame]:
+) -> list[DataFrame]:
     """The queries and the pool, stored, after the ``oversize`` regions are divided.
 
-    ``oversize`` gives each one's ``query_tiles`` and ``pool_tiles``; it is cut into about two regions per
-    pool tile. A query stays ``at_home`` only in the nearest of them.
+    ``oversize`` gives each one's ``count`` of records, its ``query_tiles`` and its ``pool_tiles``; it is cut
+    into about two regions per pool tile. A query stays ``at_home`` only in the nearest of them.
     """
-    records = materialize(_without_surplus_copies(pool.join(oversize, REGION, "left_semi"), k), "pool")
+    records = pool.join(oversize, REGION, "left_semi")
     asking = queries.join(oversize, REGION, "left_semi")
     maps = materialize(_fit_maps(asking, records, oversize, k, recall, trial_queries), "region-maps")
 
     def place_records(rows: pa.Table, region_map: pa.Table) -> pa.Table:
+        rows = _without_surplus_copies(rows, k)
         return _moved(rows, _cells_of(region_map).home(to_matrix(rows["embedding"])))
 
     def place_queries(rows: pa.Table, region_map: pa.Table) -> pa.Table:
-        query, part, nearer = _cells_of(region_map).probe(to_matrix(rows["embedding"]), k)
+        query, part, rank = _cells_of(region_map).probe(to_matrix(rows["embedding"]), k)
         rows = _moved(rows.take(query), part)
-        return rows.drop_columns("at_home").append_column("at_home", pc.and_(rows["at_home"], nearer == 0))
+        return rows.drop_columns("at_home").append_column("at_home", pc.and_(rows["at_home"], rank == 0))
 
     def divided(everything: DataFrame, moving: DataFrame, record_id: str, tiles: str, place) -> DataFrame:
         rows = moving.join(oversize, REGION).select(*moving.columns, hash_bucket(F.col(tiles), record_id).alias("tile"))
@@ -58,9 +59,10 @@ def divide_regions(
         )
         return stack([everything.join(oversize, REGION, "left_anti"), materialize(placed, "regions")])
 
-    return (
-        divided(queries, asking, "s1_id", "query_tiles", place_queries),
-        divided(pool, records, "o_id", "pool_tiles", place_records),
+    return together(
+        pool.sparkSession,
+        lambda: divided(queries, asking, "s1_id", "query_tiles", place_queries),
+        lambda: divided(pool, records, "o_id", "pool_tiles", place_records),
     )
 
 
@@ -69,10 +71,13 @@ def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
     return spread(rows.toDF(*rows.columns), *REGION, *keys).groupBy(*REGION, *keys)
 
 
-def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
-    """Of records with one vector only the ``k`` lowest ids can be anyone's neighbours, so keep those."""
-    place = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), *POOL, "embedding").orderBy("o_id"))
-    return pool.withColumn("place", place).where(F.col("place") <= k).drop("place")
+def _without_surplus_copies(records: pa.Table, k: int) -> pa.Table:
+    """No query needs more than ``k`` records with one vector, and no division could part more, so keep ``k``."""
+    records = records.sort_by("o_id")
+    vectors = np.ascontiguousarray(to_matrix(records["embedding"]))
+    as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    _, vector, copies = np.unique(as_bytes, return_inverse=True, return_counts=True)
+    return records.take(vector.argsort(kind="stable")[spans(starts_of(copies), np.minimum(copies, k))])
 
 
 def _fit_maps(
@@ -85,13 +90,12 @@ def _fit_maps(
         cells, order = divide(points, min(2 * sample["pool_tiles"][0].as_py(), REGIONS_PER_DIVISION))
         if len(trial):
             # Of a query's k neighbours, the sample holds its share.
-            sampled_k = min(max(k * len(sample) // sample["records"][0].as_py(), 1), len(sample))
+            sampled_k = min(max(k * len(sample) // sample["count"][0].as_py(), 1), len(sample))
             cells = calibrated(cells, points[order], to_matrix(trial["embedding"]), sampled_k, recall)
-        fitted = {"centres": [cells.centres.ravel()], "sizes": [cells.sizes], "probes": [cells.probes]}
+        fitted = {"centres": [cells.centres.ravel()], "sizes": [cells.sizes], "margin": [cells.margin]}
         return pa.table({**{name: sample[name][:1] for name in REGION}, **fitted})
 
-    sizes = records.groupBy(REGION).agg(F.count("*").alias("records")).join(oversize, REGION)
-    sample = records.join(sizes, REGION).where(F.pmod(F.xxhash64("region", "o_id"), "records") < SAMPLE_PER_DIVISION)
+    sample = records.join(oversize, REGION).where(F.pmod(F.xxhash64("region", "o_id"), "count") < SAMPLE_PER_DIVISION)
     place = F.row_number().over(Window.partitionBy(REGION).orderBy(F.xxhash64("region", "s1_id")))
     trial = queries.where("exists(embedding, part -> part != 0)").withColumn("place", place)
     trial = trial.where(F.col("place") <= trial_queries)
@@ -100,7 +104,7 @@ def _fit_maps(
 
 def _cells_of(region_map: pa.Table) -> Cells:
     centres, sizes = (region_map[name][0].values.to_numpy() for name in ("centres", "sizes"))
-    return Cells(centres.reshape(len(sizes), -1), sizes, region_map["probes"][0].as_py())
+    return Cells(centres.reshape(len(sizes), -1), sizes, region_map["margin"][0].as_py())
 
 
 def _moved(rows: pa.Table, part: np.ndarray) -> pa.Table:
