@@ -33,7 +33,7 @@ class _MasterLookup(StreamJob):
         super().__init__(spark, folder)
         self.by_id = Buckets.of_folder(spark, folder, "entity_id")
         # A batch cannot tell which wordy records it will meet, so their few lists share a bucket that is always read.
-        self.by_term = Buckets.of_folder(spark, folder, f"if(startswith(term, '{WORDY_TAG}'), '{WORDY_TAG}', term)")
+        self.by_term = Buckets.of_folder(spark, folder, f"if(startswith(term, '{WORDY_TAG}'), NULL, term)")
         self.masters = self._stored("masters", self.by_id, normalize_records(spread(master_rows, "entity_id")))
         self.index = self._stored("master_index", self.by_term, index_masters(self.masters))
 
