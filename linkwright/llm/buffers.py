@@ -7,6 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
+COUNTS_TYPE = "struct<small: binary, large: binary>"
+
+_LARGE = 255
+
 
 def cut(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """One binary value for each stretch of ``values`` between consecutive ``bounds``."""
@@ -26,6 +30,20 @@ def uncut(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndar
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def cut_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+    """Like ``cut``, for 64-bit counts that are mostly small: a byte each, and the large ones in full beside them."""
+    large = np.flatnonzero(counts >= _LARGE)
+    parts = cut(np.minimum(counts, _LARGE).astype(np.uint8), bounds), cut(counts[large], np.searchsorted(large, bounds))
+    return pa.StructArray.from_arrays(parts, ["small", "large"])
+
+
+def uncut_counts(column: pa.ChunkedArray) -> np.ndarray:
+    small, large = column.flatten()
+    counts = uncut(small, np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = uncut(large, np.int64)[0]
+    return counts
+
+
 def squeeze(values: np.ndarray) -> bytes:
     """Compress integers. Bytes of equal significance are put together, so small numbers take little room."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.kernels.arrays import starts_of
-from linkwright.llm.buffers import cut, squeeze, uncut, unsqueeze
-from linkwright.llm.ngrams import BLOCK_BYTES, ngram_keys, shard_runs
+from linkwright.llm.buffers import COUNTS_TYPE, cut, cut_counts, squeeze, uncut, uncut_counts, unsqueeze
+from linkwright.llm.ngrams import ngram_keys, shard_runs
 from linkwright.llm.tables import store
 from linkwright.llm.words import hashed_words, text_batches
 from linkwright.session import cores, deal_out, shuffle_width, stack
@@ -29,11 +29,13 @@ from linkwright.session import cores, deal_out, shuffle_width, stack
 # if only the kept ones were. Unseen texts are never counted.
 KEPT, DELETED, UNSEEN = 0, 1, 2
 
+# The more text a block holds, the more of its n-grams repeat and are sent to their shard only once.
+BLOCK_BYTES = 6_000_000
 TOKENS_PER_SHARD = 1_500_000
 
 _BLOCK_SCHEMA = "role int, texts long, tokens long, doc_ids array<long>, lengths binary, words binary, codes binary"
-_QUESTION_SCHEMA = "shard int, block long, role int, keys binary, counts binary"
-_ANSWER_SCHEMA = "shard int, block long, role int, counts binary, kept_counts binary, types long"
+_QUESTION_SCHEMA = f"shard int, block long, role int, keys binary, counts {COUNTS_TYPE}"
+_ANSWER_SCHEMA = f"shard int, block long, role int, counts {COUNTS_TYPE}, kept_counts {COUNTS_TYPE}, types long"
 
 
 @dataclass(frozen=True)
@@ -66,14 +68,13 @@ class CorpusCounts:
         for role, *size in self._blocks.groupBy("role").sum("texts", "tokens").collect():
             self._sizes[role] = size
         self.tokens = int(self._sizes[[KEPT, DELETED], 1].sum())
-        self._dtype = dtype = np.min_scalar_type(self.tokens)
 
         shards = max(-(-int(self._sizes[:, 1].sum()) // tokens_per_shard), cores(spark))
         answers = []
         for length in range(1, order + 1):
             questions = self._blocks.mapInArrow(partial(_ask, length=length, shards=shards), _QUESTION_SCHEMA)
             by_shard = deal_out(questions, "shard", min(shards, shuffle_width(spark)))
-            answered = by_shard.applyInArrow(lambda shard: _answer(shard, dtype), _ANSWER_SCHEMA)
+            answered = by_shard.applyInArrow(_answer, _ANSWER_SCHEMA)
             answers.append(store(answered, "counts").withColumn("length", F.lit(length)))
         self.types = answers[0].agg(F.sum("types")).first()[0] or 0
         self._answers = stack(answers)
@@ -89,10 +90,9 @@ class CorpusCounts:
         return self._map(self._blocks.where(deleted), answers, self._sizes[KEPT], function, schema)
 
     def _map(self, blocks: DataFrame, answers: DataFrame, size: np.ndarray, function: Callable, schema: str):
-        dtype = self._dtype
         answers = answers.select("block", "length", "shard", "counts")
         both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return both.applyInArrow(lambda block, got: function(_counted(block, got, dtype, *size)), schema)
+        return both.applyInArrow(lambda block, got: function(_counted(block, got, *size)), schema)
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -131,35 +131,35 @@ def _ask(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
                     "block": pa.repeat(blocks["block"][row], len(numbers)),
                     "role": pa.repeat(blocks["role"][row], len(numbers)),
                     "keys": cut(distinct, bounds),
-                    "counts": cut(counts.astype(np.uint32) * (blocks["role"][row].as_py() != UNSEEN), bounds),
+                    "counts": cut_counts(counts * (blocks["role"][row].as_py() != UNSEEN), bounds),
                 }
             )
 
 
-def _answer(questions: pa.Table, dtype: np.dtype) -> pa.Table:
-    (keys, bounds), (counts, _) = uncut(questions["keys"], np.uint64), uncut(questions["counts"], np.uint32)
+def _answer(questions: pa.Table) -> pa.Table:
+    (keys, bounds), counts = uncut(questions["keys"], np.uint64), uncut_counts(questions["counts"])
     roles = questions["role"].to_numpy()
     codes = pd.factorize(keys)[0]
-    totals = np.bincount(codes, counts).astype(dtype)
-    kept = np.bincount(codes, counts * np.repeat(roles == KEPT, np.diff(bounds))).astype(dtype)
+    totals = np.bincount(codes, counts).astype(np.int64)
+    kept = np.bincount(codes, counts * np.repeat(roles == KEPT, np.diff(bounds))).astype(np.int64)
     types = np.zeros(len(questions), np.int64)
     types[0] = np.count_nonzero(totals)
     return pa.table(
         {
             **{name: questions[name] for name in ("shard", "block", "role")},
-            "counts": cut(totals[codes], bounds),
-            "kept_counts": pc.if_else(roles == DELETED, cut(kept[codes], bounds), None),
+            "counts": cut_counts(totals[codes], bounds),
+            "kept_counts": pc.if_else(roles == DELETED, cut_counts(kept[codes], bounds), None),
             "types": types,
         }
     )
 
 
-def _counted(block: pa.Table, answers: pa.Table, dtype: np.dtype, texts: int, tokens: int) -> CountedBlock:
+def _counted(block: pa.Table, answers: pa.Table, texts: int, tokens: int) -> CountedBlock:
     words, lengths = _words_of(block, 0)
     keys, places = ngram_keys(words, lengths, pc.max(answers["length"]).as_py())
-    counts, contexts = [], [np.full(len(places), tokens, dtype)]
+    counts, contexts = [], [np.full(len(places), tokens)]
     for length, grams in enumerate(keys, 1):
-        by_key, _ = uncut(answers.filter(pc.field("length") == length).sort_by("shard")["counts"], dtype)
+        by_key = uncut_counts(answers.filter(pc.equal(answers["length"], length)).sort_by("shard")["counts"])
         counts.append(by_key[np.unique(grams[places], return_inverse=True)[1]])
     for shorter in counts[:-1]:
         contexts.append(np.roll(shorter, 1))

@@ -17,8 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.functions.ids import hash_bucket
-from linkwright.llm.corpus_counts import DELETED, KEPT, TOKENS_PER_SHARD, UNSEEN, CorpusCounts, CountedBlock
-from linkwright.llm.ngrams import BLOCK_BYTES
+from linkwright.llm.corpus_counts import (
+    BLOCK_BYTES,
+    DELETED,
+    KEPT,
+    TOKENS_PER_SHARD,
+    UNSEEN,
+    CorpusCounts,
+    CountedBlock,
+)
 from linkwright.llm.tables import releasing_shuffles
 
 # A context's bucket is the number of binary digits of its count; bucket 0 holds contexts never counted.
