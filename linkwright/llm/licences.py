@@ -68,12 +68,12 @@ def scan_licences(
     overlap, that with more matched words stays, then that with more coverage, then the earlier template.
     A null or empty text has none. Null ids and repeated rows stay as they are; other columns are ignored.
     """
-    matcher = documents.sparkSession.sparkContext.broadcast(LicenceMatcher(templates, chaining))
+    matcher = LicenceMatcher(templates, chaining)
     schema = to_arrow_schema(StructType.fromDDL(SCAN_SCHEMA))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            yield pa.record_batch([batch["doc_id"], *matcher.value.scan(batch["text"])], schema=schema)
+            yield pa.record_batch([batch["doc_id"], *matcher.scan(batch["text"])], schema=schema)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, SCAN_SCHEMA)
 
