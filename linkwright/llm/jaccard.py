@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linkwright.functions.ids import hash_bucket
@@ -90,7 +90,7 @@ def drop_near_duplicates(documents: DataFrame, settings: JaccardJoin = JaccardJo
     return rows.join(keepers, "origin", "left_semi").dropDuplicates(["origin"]).select("row.*")
 
 
-def _origin():
+def _origin() -> Column:
     """Tells rows apart even where ids are null or repeated."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest")).alias("origin")
 

@@ -95,7 +95,7 @@ def judge_documents(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     fails the base checks. Null ids and repeated rows stay as they are, and other columns are ignored.
     """
     statistics = F.col("statistics")
-    return _with_statistics(documents).select(
+    return _with_statistics(documents.select("doc_id", "text")).select(
         "row.doc_id",
         "statistics.*",
         fails_base_checks(statistics).alias("base_failed"),
