@@ -12,8 +12,8 @@ from linkwright.operators.normalize import attach_records
 
 QUEUE_LENGTH = 100
 
-# Ids that agree in this many leading characters form one sorted stretch of a list.
-STRETCH_CHARACTERS = 6
+# Ids that agree up to their sixth character other than 0 form one sorted stretch of a list, padded or not.
+STRETCH = r"(?s)^(?:(?:0*+[^0]){6}|.*)"
 
 
 def best_scores(score_log: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def list_ids(pairs: DataFrame, lists: Mapping[str, Column], counts: Mapping[str,
     strings ready-made pieces together.
     """
     counts = counts or {}
-    stretches = pairs.groupBy("s1_id", F.substring("o_id", 1, STRETCH_CHARACTERS).alias("stretch")).agg(
+    stretches = pairs.groupBy("s1_id", F.regexp_extract("o_id", STRETCH, 0).alias("stretch")).agg(
         *(F.count_if(test).alias(name) for name, test in counts.items()),
         *(F.sort_array(F.collect_list(F.when(test, F.col("o_id")))).alias(name) for name, test in lists.items()),
     )

@@ -7,6 +7,8 @@ to as many as a trial shows it to need.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,7 +51,7 @@ def divide_regions(
         rows = _moved(rows.take(query), part)
         return rows.drop_columns("at_home").append_column("at_home", pc.and_(rows["at_home"], rank == 0))
 
-    def divided(everything: DataFrame, moving: DataFrame, record_id: str, tiles: str, place) -> DataFrame:
+    def divided(everything: DataFrame, moving: DataFrame, record_id: str, tiles: str, place: Callable) -> DataFrame:
         rows = moving.join(oversize, REGION).select(*moving.columns, hash_bucket(F.col(tiles), record_id).alias("tile"))
         copies = maps.join(oversize, REGION).selectExpr(*maps.columns, f"explode(sequence(0, {tiles} - 1)) AS tile")
         placed = (

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("linkwright")
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def report(title: str, **figures: object) -> None:
     log.info("%s: %s", title, ", ".join(f"{name}={value!r}" for name, value in figures.items()))
@@ -19,7 +22,14 @@ def report_rows(title: str, summary: DataFrame) -> None:
         report(title, **row.asDict())
 
 
+def row_count(stored: DataFrame) -> int:
+    """The rows of a stored table, counted once however many reports name them."""
+    if stored not in _row_counts:
+        _row_counts[stored] = stored.count()
+    return _row_counts[stored]
+
+
 def counted(title: str, stored: DataFrame) -> DataFrame:
     """Report the row count of a stored table and hand the table on."""
-    report(title, rows=stored.count())
+    report(title, rows=row_count(stored))
     return stored

@@ -106,8 +106,8 @@ class UnitStore:
         if not todo:
             return 0
         earlier = F.sum("size").over(Window.orderBy(UNIT)) - F.col("size")
-        grouped = pending.withColumn("group", F.floor(earlier / min(total / COMMITS_PER_RUN, RECORDS_PER_COMMIT)))
-        grouped = materialize_small(grouped, "unit-groups")
+        per_commit = min(max(total, 1) / COMMITS_PER_RUN, RECORDS_PER_COMMIT)
+        grouped = materialize_small(pending.withColumn("group", F.floor(earlier / per_commit)), "unit-groups")
         run = (self.ledger().agg(F.max("run")).first()[0] or 0) + 1
         for (group,) in sorted(grouped.select("group").distinct().collect()):
             some = grouped.where(F.col("group") == group).select(UNIT)

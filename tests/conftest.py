@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -34,19 +35,21 @@ def checked_writes():
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.default.parallelism": "3",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            # No result may depend on the session's time zone.
-            "spark.sql.session.timeZone": "Asia/Kolkata",
-        }
-    )
+def spark(tmp_path_factory):
+    # Started from an empty folder, Spark's workers cannot import the library, as on a cluster that lacks it.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session(
+            {
+                "spark.master": "local[*]",
+                "spark.default.parallelism": "3",
+                "spark.sql.shuffle.partitions": "3",
+                "spark.driver.memory": "6g",
+                "spark.ui.showConsoleProgress": "false",
+                "spark.driver.extraJavaOptions": JVM_OPTIONS,
+                # No result may depend on the session's time zone.
+                "spark.sql.session.timeZone": "Asia/Kolkata",
+            }
+        )
     session.sparkContext.setLogLevel("OFF")
     return session
 
