@@ -23,7 +23,7 @@ from linkwright.kernels.arrays import starts_of
 from linkwright.llm.buffers import squeeze, unsqueeze
 from linkwright.llm.expressions import text_or_empty, word_count
 from linkwright.llm.key_filter import KeyFilter
-from linkwright.llm.ngrams import BLOCK_BYTES, ngram_keys, shard_of, shard_runs
+from linkwright.llm.ngrams import ngram_keys, shard_of, shard_runs
 from linkwright.llm.tables import releasing_shuffles, store
 from linkwright.llm.words import hashed_words, text_batches
 from linkwright.session import deal_out, join_summary, shuffle_width, stack
@@ -47,11 +47,14 @@ class KneserNeyModel:
 
 @dataclass(frozen=True)
 class Sharding:
-    """How scoring is divided. A task joins one shard of the model with one slice of the corpus."""
+    """How scoring is divided. A task joins one shard of the model with one slice of the corpus.
+
+    The more text a block holds, the more of its n-grams repeat and are sent to their shard only once.
+    """
 
     keys_per_shard: int = 500_000
     tokens_per_task: int = 10_000_000
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int = 16_000_000
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, float, float]:
@@ -144,7 +147,7 @@ def _summed_weights(texts: DataFrame, tokens: int, model: KneserNeyModel, shardi
     shards = max(-(-size // sharding.keys_per_shard), 1)
     slices = max(-(-tokens // (shards * sharding.tokens_per_task)), 1)
     with releasing_shuffles(spark):
-        known = spark.sparkContext.broadcast(KeyFilter.of(model.weights.select("key"), size))
+        known = spark.sparkContext.broadcast(KeyFilter.of(model.weights.select("key"), size).words)
     look_up = partial(_look_ups, order=model.order, known=known, shards=shards, block_bytes=sharding.block_bytes)
     look_ups = texts.withColumn("slice", F.spark_partition_id() % slices).mapInArrow(look_up, _LOOK_UP_SCHEMA)
     tile = F.explode(F.sequence(shard_of(F.col("key"), shards), F.lit(shards * slices - 1), F.lit(shards)))
@@ -157,9 +160,12 @@ def _summed_weights(texts: DataFrame, tokens: int, model: KneserNeyModel, shardi
 def _look_ups(
     batches: Iterator[pa.RecordBatch], order: int, known: Broadcast, shards: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row per block and shard: the distinct keys that the model may hold, how often each is used and by whom."""
+    """A row per block and shard: the distinct keys that the model may hold, how often each is used and by whom.
+
+    Keys and users ascend, so they travel as differences, which compress well.
+    """
     for block in text_batches(batches, block_bytes):
-        keys, users = _uses(block["text"], order, known.value)
+        keys, users = _sorted_uses(block, order, KeyFilter(known.value))
         firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[: len(keys)]
         numbers, bounds = shard_runs(keys[firsts], shards)
         edges = np.append(firsts, len(keys))
@@ -171,25 +177,27 @@ def _look_ups(
                 {
                     "tile": pa.array([block["slice"][0].as_py() * shards + shard], pa.int32()),
                     "origins": pa.ListArray.from_arrays([0, present.sum()], block["origin"].filter(present)),
-                    "keys": [keys[firsts[low:high]].tobytes()],
+                    "keys": [squeeze(np.diff(keys[firsts[low:high]], prepend=np.uint64(0)))],
                     "uses": [squeeze(np.diff(edges[low : high + 1]).astype(np.uint32))],
                     "users": [squeeze((np.diff(renumbered, prepend=0) % present.sum()).astype(np.uint32))],
                 }
             )
 
 
-def _uses(texts: pa.Array, order: int, known: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_uses(block: pa.RecordBatch, order: int, known: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
     """Every use of an n-gram that the model may hold, as its key and the number of its text, sorted by both."""
-    words, counts = hashed_words(texts)
-    keys, places = ngram_keys(words, counts, order)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), counts + order)
-    # The start marks are no tokens, but they are the context of the first one.
-    with_starts = np.sort(np.append(places, places[starts_of(counts + 1)] - 1))
-    found, users = [], []
-    for grams, at in zip(keys, [with_starts] * (order - 1) + [places]):
-        at = at[known.may_hold(grams[at])]
-        found.append(grams[at])
-        users.append(owner[at])
+    found, users, first = [], [], 0
+    for batch in text_batches([block]):
+        words, counts = hashed_words(batch["text"])
+        keys, places = ngram_keys(words, counts, order)
+        owner = np.repeat(np.arange(first, first + len(batch), dtype=np.int32), counts + order)
+        first += len(batch)
+        # The start marks are no tokens, but they are the context of the first one.
+        with_starts = np.insert(places, starts_of(counts + 1), places[starts_of(counts + 1)] - 1)
+        for grams, at in zip(keys, [with_starts] * (order - 1) + [places]):
+            at = at[known.may_hold(grams[at])]
+            found.append(grams[at])
+            users.append(owner[at])
     found, users = np.concatenate(found), np.concatenate(users)
     by_key = np.argsort(found, kind="stable")
     return found[by_key], users[by_key]
@@ -202,7 +210,7 @@ def _join_shard(look_ups: pa.Table, shard: pa.Table) -> pa.Table:
     keys, weights = keys[by_key], np.append(shard["weight"].to_numpy(), 0.0)[by_key]
     sums = [np.empty(0)]
     for origins, wanted, uses, steps in zip(*look_ups.select(["origins", "keys", "uses", "users"]).columns):
-        wanted = np.frombuffer(wanted.as_py(), np.uint64)
+        wanted = np.cumsum(unsqueeze(wanted, np.uint64))
         at = np.searchsorted(keys, wanted)
         users = np.cumsum(unsqueeze(steps, np.uint32), dtype=np.int64) % len(origins)
         sums.append(np.bincount(users, np.repeat(weights[at] * (keys[at] == wanted), unsqueeze(uses, np.uint32))))

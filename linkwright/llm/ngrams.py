@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from linkwright.kernels.arrays import spans, starts_of
 from linkwright.llm.words import extend
 
-# The more text a block holds, the more of its n-grams repeat and are sent to their shard only once.
-BLOCK_BYTES = 6_000_000
-
 # Hashes that stand for the start and the end of a text.
 START, END = np.uint64(1), np.uint64(2)
 
