@@ -119,6 +119,8 @@ class _WordwiseEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self.is_byte_level:
             is_cut[2:-2] = _safe_cuts(data)
+            # The neighbour of a text's last byte belongs to another text.
+            is_cut[text_bounds - 1] = False
             for token in self.special:
                 # The tokenizer looks for these before it splits a text, so one that holds any stays whole.
                 for text in np.flatnonzero(pc.match_substring(texts, token)):

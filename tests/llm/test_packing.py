@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,6 +50,15 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives_for_whole_texts(spark, mon
     assert_same_rows(token_pieces(with_clashing_columns(documents(spark, rows)), file, 64), pieces(rows, file, 64))
 
 
+def test_a_cut_never_depends_on_the_next_text():
+    definition = json.loads(Tokenizer.from_file(default_tokenizer_file()).to_str())
+    definition["model"]["vocab"]["ĠĠ"] = 50257
+    definition["model"]["merges"].append(["Ġ", "Ġ"])
+    encoder, texts = tokens._WordwiseEncoder(json.dumps(definition)), ["", "two spaces  ", "and more"]
+    whole = [number for text in texts for number in encoder.tokenizer.encode(text).ids]
+    assert 50257 in whole and encoder.encode(pa.array(texts))[0].tolist() == whole
+
+
 def test_every_placement_leaves_the_least_sum_of_squares():
     def squares(gaps):
         return sum(count**2 for gap, count in Counter(gaps).items() if 0 < gap < 20)
