@@ -63,28 +63,35 @@ def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     size fall by a hash of the id. Null ids and repeated rows are drawn like all others, other columns are
     ignored, and the same rows and seed give the same plan under any partitioning.
     """
-    drawn = _draw(documents, F.col("doc_id"), weights, mix)
+    drawn = _draw(store(_sized(documents, F.col("doc_id")), "sized"), weights, mix)
     return drawn.select(F.col("row").alias("doc_id"), "origin.source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Each row of ``documents``, unchanged, as many times as ``plan_mix`` takes it."""
-    drawn = _draw(documents, F.struct("*"), weights, mix)
+    drawn = _draw(_sized(documents, F.struct("*")), weights, mix)
     return drawn.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
-def _draw(documents: DataFrame, carried: Column, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Each document's ``carried`` value as ``row``, with its ``copies``. Only keys go through the prefix sums."""
-    # Wrapped in a struct, a null source joins like any other.
-    origin = F.struct("source").alias("origin")
+def _origin() -> Column:
+    """Wrapped in a struct, a null source joins like any other."""
+    return F.struct("source").alias("origin")
+
+
+def _sized(documents: DataFrame, carried: Column) -> DataFrame:
+    """Each document's ``carried`` value as ``row``, with the keys that put it in order."""
+    tie_break = F.xxhash64("doc_id").alias("tie_break")
+    rows = documents.select(carried.alias("row"), _origin(), tie_break, "text")
+    return rows.select("row", "origin", "tie_break", computed_once(word_count(text_or_empty())).alias("size"))
+
+
+def _draw(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """Sized rows with their ``copies``. Only their keys go through the prefix sums."""
     keys = ["origin", "size", "tie_break"]
-    rows = documents.select(
-        carried.alias("row"), origin, F.xxhash64(F.lit(mix.seed), "doc_id").alias("tie_break"), "text"
-    ).select("row", "origin", "tie_break", computed_once(word_count(text_or_empty())).alias("size"))
     cells = store(rows.groupBy(keys).agg(F.count("*").alias("rows")), "sizes")
 
     sizes = cells.groupBy("origin").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
-    weighted = sizes.join(weights.groupBy(origin).agg(F.sum("weight").alias("weight")), "origin", "left")
+    weighted = sizes.join(weights.groupBy(_origin()).agg(F.sum("weight").alias("weight")), "origin", "left")
     one = 1 << _FRACTION_BITS
     rates = source_targets(weighted.withColumn("source", F.col("origin.source")), mix).select(
         *("origin", "source_size", "target"),
