@@ -78,12 +78,13 @@ class Workspace:
     def neighbours(self, split: str) -> UnitStore:
         return UnitStore(self.spark, self.path("neighbours", split), NEIGHBOUR_SCHEMA)
 
-    def validation_pairs(self) -> DataFrame:
-        """The labelled features of the validation side, as training stored them, further features included."""
+    def validation_pairs(self, features: Sequence[str]) -> DataFrame:
+        """The labelled pairs of the validation side with their ``features``, as training stored them."""
         files.require(self.spark, self.path("learning_pairs", "_SUCCESS"))
         path = self.path("learning_pairs", "side=validation")
         if not files.exists(self.spark, path):
-            return small_table(self.spark, [], f"{FEATURE_SCHEMA}, label int")
+            columns = ", ".join(f"{name} double" for name in features)
+            return small_table(self.spark, [], f"s1_id string, o_id string, label int, {columns}")
         return self.spark.read.parquet(path)
 
     def pairs(self, stage: str, split: str, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:

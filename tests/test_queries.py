@@ -32,6 +32,7 @@ ON_SUPPLIED_TABLES = [
 ON_EMPTY_TABLES = [
     "blocking_recall",
     "embedding_hit_rate",
+    "evaluate_run",
     "feature_ablation",
     "feature_drift",
     "pairwise_threshold_sweep",
@@ -39,6 +40,7 @@ ON_EMPTY_TABLES = [
     "score_calibration",
     "split_summary",
     "stream_current_records",
+    "train_hybrid_matcher",
     "train_matcher",
 ]
 
