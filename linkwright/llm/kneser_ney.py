@@ -8,6 +8,7 @@ of all its n-grams, so scoring is a join with the model's shards and a sum per d
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -160,47 +161,53 @@ def _summed_weights(texts: DataFrame, tokens: int, model: KneserNeyModel, shardi
 def _look_ups(
     batches: Iterator[pa.RecordBatch], order: int, known: Broadcast, shards: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row per block and shard: the distinct keys that the model may hold, how often each is used and by whom.
-
-    Keys and users ascend, so they travel as differences, which compress well.
-    """
+    """A row per block and shard. Uses are gathered shard by shard, so a block's are never copied as a whole."""
     for block in text_batches(batches, block_bytes):
-        keys, users = _sorted_uses(block, order, KeyFilter(known.value))
-        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[: len(keys)]
-        numbers, bounds = shard_runs(keys[firsts], shards)
-        edges = np.append(firsts, len(keys))
-        for shard, (low, high) in zip(numbers, pairwise(bounds)):
-            theirs = users[edges[low] : edges[high]]
-            present = np.bincount(theirs, minlength=len(block)) > 0
-            renumbered = (np.cumsum(present) - 1)[theirs]
-            yield pa.record_batch(
-                {
-                    "tile": pa.array([block["slice"][0].as_py() * shards + shard], pa.int32()),
-                    "origins": pa.ListArray.from_arrays([0, present.sum()], block["origin"].filter(present)),
-                    "keys": [squeeze(np.diff(keys[firsts[low:high]], prepend=np.uint64(0)))],
-                    "uses": [squeeze(np.diff(edges[low : high + 1]).astype(np.uint32))],
-                    "users": [squeeze((np.diff(renumbered, prepend=0) % present.sum()).astype(np.uint32))],
-                }
-            )
-
-
-def _sorted_uses(block: pa.RecordBatch, order: int, known: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+        by_shard, first = defaultdict(list), 0
+        for batch in text_batches([block]):
+            keys, users = _uses(batch["text"], first, order, KeyFilter(known.value))
+            numbers, bounds = shard_runs(keys, shards)
+            for shard, (low, high) in zip(numbers.tolist(), pairwise(bounds)):
+                by_shard[shard].append((keys[low:high], users[low:high]))
+            first += len(batch)
+        for shard, uses in by_shard.items():
+            yield _look_up_row(block["slice"][0].as_py() * shards + shard, block["origin"], *_merged(uses))
+
+
+def _uses(texts: pa.Array, first: int, order: int, known: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
     """Every use of an n-gram that the model may hold, as its key and the number of its text, sorted by both."""
-    found, users, first = [], [], 0
-    for batch in text_batches([block]):
-        words, counts = hashed_words(batch["text"])
-        keys, places = ngram_keys(words, counts, order)
-        owner = np.repeat(np.arange(first, first + len(batch), dtype=np.int32), counts + order)
-        first += len(batch)
-        # The start marks are no tokens, but they are the context of the first one.
-        with_starts = np.insert(places, starts_of(counts + 1), places[starts_of(counts + 1)] - 1)
-        for grams, at in zip(keys, [with_starts] * (order - 1) + [places]):
-            at = at[known.may_hold(grams[at])]
-            found.append(grams[at])
-            users.append(owner[at])
-    found, users = np.concatenate(found), np.concatenate(users)
-    by_key = np.argsort(found, kind="stable")
-    return found[by_key], users[by_key]
+    words, counts = hashed_words(texts)
+    keys, places = ngram_keys(words, counts, order)
+    owner = np.repeat(np.arange(first, first + len(texts), dtype=np.int32), counts + order)
+    # The start marks are no tokens, but they are the context of the first one.
+    with_starts = np.insert(places, starts_of(counts + 1), places[starts_of(counts + 1)] - 1)
+    uses = []
+    for grams, at in zip(keys, [with_starts] * (order - 1) + [places]):
+        at = at[known.may_hold(grams[at])]
+        uses.append((grams[at], owner[at]))
+    return _merged(uses)
+
+
+def _merged(uses: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, users = map(np.concatenate, zip(*uses))
+    by_key = np.argsort(keys, kind="stable")
+    return keys[by_key], users[by_key]
+
+
+def _look_up_row(tile: int, origins: pa.Array, keys: np.ndarray, users: np.ndarray) -> pa.RecordBatch:
+    """The distinct keys, how often each is used and by whom. Keys and users go as differences, which compress well."""
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    present = np.bincount(users, minlength=len(origins)) > 0
+    renumbered = (np.cumsum(present) - 1)[users]
+    return pa.record_batch(
+        {
+            "tile": pa.array([tile], pa.int32()),
+            "origins": pa.ListArray.from_arrays([0, present.sum()], origins.filter(present)),
+            "keys": [squeeze(np.diff(keys[firsts], prepend=np.uint64(0)))],
+            "uses": [squeeze(np.diff(firsts, append=len(keys)).astype(np.uint32))],
+            "users": [squeeze((np.diff(renumbered, prepend=0) % present.sum()).astype(np.uint32))],
+        }
+    )
 
 
 def _join_shard(look_ups: pa.Table, shard: pa.Table) -> pa.Table:
