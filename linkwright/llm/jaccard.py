@@ -3,6 +3,7 @@
 Copies are merged first, so all later steps see each n-gram set once. Sets that agree on a band of their
 signatures meet in a bucket, where their full sets are compared. A crowded bucket is cut into tiles of
 bounded size that together hold all its pairs, so nothing is capped and no task gets a whole group.
+Near copies that are proven to form a clique are counted instead, and meet only the sets outside it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from linkwright.functions.ids import hash_bucket
 from linkwright.kernels.arrays import starts_of, to_lists
 from linkwright.kernels.graphs import label_components
 from linkwright.llm.buffers import cut
+from linkwright.llm.cliques import find_cliques
 from linkwright.llm.tables import store
 from linkwright.llm.words import extend, scramble, shingles, text_batches
 from linkwright.operators.components import connected_components
@@ -28,6 +30,9 @@ from linkwright.session import join_summary, spread
 
 _COLUMNS_PER_PRODUCT = 2048
 
+# Cliques are sought in buckets of this many chunks or more, where a text would be sent to several tiles.
+_CROWDED_CHUNKS = 2
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -72,7 +77,7 @@ def similar_pairs(documents: DataFrame, settings: JaccardJoin = JaccardJoin()) -
     The smallest id of a text stands for all its copies. Odd rows fare as in ``similarity_classes``.
     """
     sets = _distinct_sets(_signatures(documents, settings))
-    return _tiles(documents, sets, settings).applyInArrow(
+    return _tiles(documents, _candidates(sets, settings)).applyInArrow(
         lambda tile: _list_links(tile, settings), "left_id long, right_id long, jaccard double"
     )
 
@@ -141,38 +146,103 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
     return store(merged, "sets")
 
 
+def _chunks(sets: Column, grams: Column, settings: JaccardJoin) -> Column:
+    load = F.greatest(sets / settings.sets_per_chunk, grams / settings.grams_per_chunk)
+    return F.ceil(F.least(load, sets)).cast("int")
+
+
 def _shared_buckets(entries: DataFrame, settings: JaccardJoin) -> DataFrame:
     """Buckets of two or more sets, with the number of ``chunks`` each is cut into.
 
     Near copies meet in many bands. Of buckets with the very same members, only the earliest is needed.
+    A crowded bucket also has a ``crowd``, the lowest hash of its members.
     """
-    load = F.greatest(F.col("sets") / settings.sets_per_chunk, F.col("grams") / settings.grams_per_chunk)
+    member = F.xxhash64("set_key")
+    members = F.count("*").alias("sets"), F.sum("grams").alias("grams"), F.bit_xor(member).alias("who")
     return (
         entries.groupBy("band", "bucket")
-        .agg(F.count("*").alias("sets"), F.sum("grams").alias("grams"), F.bit_xor(F.xxhash64("set_key")).alias("who"))
+        .agg(*members, F.min(member).alias("crowd"))
         .where("sets > 1")
-        .groupBy("sets", "grams", "who")
+        .groupBy("sets", "grams", "who", "crowd")
         .agg(F.min_by("bucket", "band").alias("bucket"))
-        .select("bucket", F.ceil(F.least(load, F.col("sets"))).cast("int").alias("chunks"))
+        .withColumn("chunks", _chunks(F.col("sets"), F.col("grams"), settings))
+        .select("bucket", "chunks", F.when(F.col("chunks") >= _CROWDED_CHUNKS, F.col("crowd")).alias("crowd"))
     )
 
 
-def _tiles(documents: DataFrame, sets: DataFrame, settings: JaccardJoin) -> GroupedData:
-    """The texts of each shared bucket, grouped by every pair of its chunks, ``low`` and ``high``."""
+def _seats(chunk: Column, partners: Column) -> Column:
+    """A set's ``chunk`` in each of its buckets, which is compared with the first ``partners`` chunks there."""
+    return F.collect_list(F.struct("band", "bucket", chunk.alias("chunk"), partners.alias("partners"))).alias("seats")
+
+
+def _candidates(sets: DataFrame, settings: JaccardJoin) -> DataFrame:
+    """The sets that share a bucket, seated to meet all others there. Near copies agree on their lowest ``crowd``."""
     entries = sets.select("set_key", "grams", F.posexplode("buckets").alias("band", "bucket"))
     seats = (
         join_summary(entries, _shared_buckets(entries, settings), "bucket")
         .groupBy("set_key")
-        .agg(F.collect_list(F.struct("band", "bucket", "chunks")).alias("seats"))
+        .agg(_seats(hash_bucket(F.col("chunks"), "set_key"), F.col("chunks")), F.min("crowd").alias("crowd"))
     )
-    candidates = store(sets.join(seats, "set_key"), "candidates")
-    texts = candidates.join(documents.select(_origin(), "text"), "origin").dropDuplicates(["origin"])
+    return store(sets.join(seats, "set_key"), "candidates").withColumn("clique", F.lit(None).cast("long"))
+
+
+def _with_texts(sets: DataFrame, documents: DataFrame) -> DataFrame:
+    return sets.join(documents.select(_origin(), "text"), "origin").dropDuplicates(["origin"])
+
+
+def _with_cliques(documents: DataFrame, candidates: DataFrame, settings: JaccardJoin) -> DataFrame:
+    """The candidates with their ``clique``, if any, and without the seats that only pairs within it would need."""
+    crowded = candidates.where("crowd IS NOT NULL").select("set_key", "crowd", "origin")
+    if crowded.isEmpty():
+        return candidates
+    cliques = find_cliques(store(_with_texts(crowded, documents), "crowds"), settings.n, settings.threshold)
+    marked = candidates.drop("clique").join(cliques, "set_key", "left")
+    return store(marked.drop("seats").join(_seats_beside_cliques(marked, settings), "set_key", "left"), "candidates")
+
+
+def _layouts(seated: DataFrame, settings: JaccardJoin) -> DataFrame:
+    """For each bucket with a set outside its largest clique: that clique as its ``core``, and the numbers of chunks.
+
+    A bucket has no core where setting one apart would send more texts to tiles.
+    """
+    sets, grams = F.col("sets"), F.col("grams")
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct(sets, grams, "clique")))
+    core_sets, core_grams = (F.nvl(f"largest.{size}", F.lit(0)) for size in ("sets", "grams"))
+    whole, core = _chunks(sets, grams, settings), _chunks(core_sets, core_grams, settings)
+    others = _chunks(sets - core_sets, grams - core_grams, settings)
+    pays = sets * others + (sets - core_sets) * core < sets * whole
+    return (
+        seated.groupBy("bucket", "clique")
+        .agg(F.count("*").alias("sets"), F.sum(grams).alias("grams"))
+        .groupBy("bucket")
+        .agg(F.sum(sets).alias("sets"), F.sum(grams).alias("grams"), largest.alias("largest"))
+        .where(sets > core_sets)
+        .select(
+            "bucket",
+            F.when(pays, F.col("largest.clique")).alias("core"),
+            F.when(pays, core).otherwise(0).alias("core_chunks"),
+            F.when(pays, others).otherwise(whole).alias("other_chunks"),
+        )
+    )
+
+
+def _seats_beside_cliques(candidates: DataFrame, settings: JaccardJoin) -> DataFrame:
+    """A bucket's core moves to its last chunks, which meet the others but not each other."""
+    seated = candidates.select("set_key", "grams", "clique", F.inline("seats"))
+    in_core, core, others = F.col("clique") == F.col("core"), F.col("core_chunks"), F.col("other_chunks")
+    chunk = F.when(in_core, others + hash_bucket(core, "set_key")).otherwise(hash_bucket(others, "set_key"))
+    partners = F.when(in_core, others).otherwise(others + core)
+    return join_summary(seated, _layouts(seated, settings), "bucket").groupBy("set_key").agg(_seats(chunk, partners))
+
+
+def _tiles(documents: DataFrame, candidates: DataFrame) -> GroupedData:
+    """The texts of each shared bucket, grouped by every pair of chunks that meet, ``low`` and ``high``."""
     placed = (
-        texts.select("set_key", "doc_id", "copies", "text", "buckets", F.inline("seats"))
-        .withColumn("chunk", hash_bucket(F.col("chunks"), "set_key"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        _with_texts(candidates.where("seats IS NOT NULL"), documents)
+        .select("set_key", "doc_id", "copies", "clique", "text", "buckets", F.inline("seats"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .select(
-            *("set_key", "doc_id", "copies", "text", "chunk", "bucket"),
+            *("set_key", "doc_id", "copies", "clique", "text", "chunk", "bucket"),
             F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"),
             F.least("chunk", "other").alias("low"),
             F.greatest("chunk", "other").alias("high"),
@@ -200,11 +270,12 @@ def _similarities(texts: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, n
 
 
 def _links(tile: pa.Table, settings: JaccardJoin) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tile's linked rows and their similarity. A pair belongs to the first band in which it meets."""
+    """The tile's linked rows and their similarity. A pair belongs to its clique, or the first band it meets in."""
     low, high, chunk = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["chunk"].to_numpy()
     left, right = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
     similarity = _similarities(tile["text"], left, right, settings.n)
-    linked = similarity >= settings.threshold
+    clique = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    linked = (similarity >= settings.threshold) & ((clique[left, None] != clique[right]) | (clique[right] < 0))
     a, b = np.nonzero(np.triu(linked, 1) if low == high else linked)
     for bucket in pc.list_flatten(tile["earlier_buckets"]).to_numpy().reshape(len(tile), -1).T:
         if not len(a):
@@ -232,12 +303,21 @@ def _sum_up_links(tile: pa.Table, settings: JaccardJoin) -> pa.Table:
     return pa.table({"set_key": keys.take(node), "leader": keys.take(leader), "links": links[node].astype(np.int64)})
 
 
+def _clique_links(candidates: DataFrame) -> DataFrame:
+    """Like ``_sum_up_links`` for the pairs within cliques: a member is linked to the rows of all other members."""
+    members = candidates.where("clique IS NOT NULL").select("set_key", "clique", "copies")
+    totals = members.groupBy("clique").agg(F.min("set_key").alias("leader"), F.sum("copies").alias("rows"))
+    return join_summary(members, totals, "clique").selectExpr("set_key", "leader", "rows - copies AS links")
+
+
 def _classify(documents: DataFrame, settings: JaccardJoin) -> DataFrame:
     signatures = _signatures(documents, settings)
     sets = _distinct_sets(signatures)
-    linked = _tiles(documents, sets, settings).applyInArrow(
+    candidates = _with_cliques(documents, _candidates(sets, settings), settings)
+    compared = _tiles(documents, candidates).applyInArrow(
         lambda tile: _sum_up_links(tile, settings), "set_key binary, leader binary, links long"
     )
+    linked = compared.unionByName(_clique_links(candidates))
     linked = store(linked.groupBy("set_key", "leader").agg(F.sum("links").alias("links")), "links")
     components = connected_components(linked.where("set_key != leader").select("set_key", "leader"))
     members = (

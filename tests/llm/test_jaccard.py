@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from linkwright.llm import jaccard
 from linkwright.llm.jaccard import JaccardJoin, drop_near_duplicates, similar_pairs, similarity_classes
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, lowered, prose, with_clashing_columns, words_in
@@ -54,6 +55,41 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, texts, settings
     assert_same_rows(similarity_classes(with_clashing_columns(documents(spark, rows)), settings), classes(rows))
 
 
+def edited(seed, words, copies, typos):
+    """Different near copies of one text, each with as many replaced words as ``typos`` gives for its number."""
+    base, draw = prose(seed, words).split(), random.Random(seed)
+    for n in range(copies):
+        places = draw.sample(range(words), typos(n))
+        yield " ".join(f"typo{n}" if place in places else word for place, word in enumerate(base))
+
+
+@pytest.fixture
+def sent_to_tiles(monkeypatch):
+    """For each join that the test runs, the number of texts that are sent to tiles."""
+    counts, spread = [], jaccard.spread
+
+    def count_and_spread(rows, *keys):
+        counts.append(rows.count())
+        return spread(rows, *keys)
+
+    monkeypatch.setattr(jaccard, "spread", count_and_spread)
+    return counts
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, sent_to_tiles):
+    crowd = documents(spark, enumerate(edited("crowd", 120, 3000, lambda n: 1)))
+    assert_same_rows(similarity_classes(crowd), [(doc_id, 0, 2999) for doc_id in range(3000)])
+    assert sent_to_tiles == [0]
+
+
+def test_cliques_keep_their_links_to_stragglers_and_to_each_other(spark):
+    close, loose = edited("one", 150, 90, lambda n: 1 + n // 60 * (n % 4)), edited("two", 100, 40, lambda n: 2)
+    extended = [f"{text} {prose('footer', 22)}" for text in edited("one", 150, 50, lambda n: 1)]
+    texts = [*close, *loose, *extended]
+    rows = list(enumerate([*texts, *texts[::7]]))
+    assert_same_rows(similarity_classes(documents(spark, rows), JaccardJoin(sets_per_chunk=25)), classes(rows))
+
+
 def test_pairs_name_each_link_between_different_texts_once(spark, texts):
     first_with = {frozenset(grams(text)): row for row, text in reversed(list(enumerate(texts)))}
     expected = [(*pair, score) for pair, score in links(texts).items() if set(pair) <= set(first_with.values())]
