@@ -30,8 +30,8 @@ from linkwright.session import join_summary, spread
 
 _COLUMNS_PER_PRODUCT = 2048
 
-# Cliques are sought in buckets of this many chunks or more, where a text would be sent to several tiles.
-_CROWDED_CHUNKS = 2
+# Cliques are sought in buckets of this many chunks or more. In smaller ones, comparing costs less than seeking.
+_CROWDED_CHUNKS = 4
 
 
 @dataclass(frozen=True)

@@ -77,8 +77,8 @@ def sent_to_tiles(monkeypatch):
 
 
 def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, sent_to_tiles):
-    crowd = documents(spark, enumerate(edited("crowd", 120, 3000, lambda n: 1)))
-    assert_same_rows(similarity_classes(crowd), [(doc_id, 0, 2999) for doc_id in range(3000)])
+    crowd = documents(spark, enumerate(edited("crowd", 120, 6000, lambda n: 1)))
+    assert_same_rows(similarity_classes(crowd), [(doc_id, 0, 5999) for doc_id in range(6000)])
     assert sent_to_tiles == [0]
 
 
@@ -87,7 +87,7 @@ def test_cliques_keep_their_links_to_stragglers_and_to_each_other(spark):
     extended = [f"{text} {prose('footer', 22)}" for text in edited("one", 150, 50, lambda n: 1)]
     texts = [*close, *loose, *extended]
     rows = list(enumerate([*texts, *texts[::7]]))
-    assert_same_rows(similarity_classes(documents(spark, rows), JaccardJoin(sets_per_chunk=25)), classes(rows))
+    assert_same_rows(similarity_classes(documents(spark, rows), JaccardJoin(sets_per_chunk=18)), classes(rows))
 
 
 def test_pairs_name_each_link_between_different_texts_once(spark, texts):
