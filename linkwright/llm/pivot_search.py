@@ -12,18 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwright.functions.ids import hash_bucket
 from linkwright.kernels.arrays import to_lists, to_matrix
+from linkwright.llm.integer_vectors import longest, padded, require_products_fit, usable_vectors
 from linkwright.llm.tables import store
 from linkwright.session import deal_out, shuffle_width
 
-# Inner products of vectors whose squared lengths stay below this fit 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
-
 # Distances are stored in single precision; bounds are loosened by far more than that can cost.
 _SLACK = 1e-6
 
@@ -42,25 +39,19 @@ class PivotSearch:
     queries_per_block: int = 4_096
 
 
-def quantized(embedding: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, or null if one is null or not finite, or scores could overflow."""
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
-
-
 def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, settings: PivotSearch = PivotSearch()) -> DataFrame:
     """Each query's ``k`` best rows, or all if fewer: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``vector``, an array of integers such as ``quantized`` gives; other columns
     are ignored. Ties go to the smaller id, and rows with the query's own id are no candidates. Rows with a
     null id, vector or component take no part. A shorter vector counts as filled up with zeros. Repeated rows
-    each take a rank; of several queries with one id, that with the smallest vector is asked.
+    each take a rank; of several queries with one id, that with the smallest vector is asked. An empty table
+    gives no rows. However long a vector is, it takes part; a score that does not fit 64 bits raises an error.
     """
-    rows = _usable(rows)
+    rows = usable_vectors(rows)
     drawn = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(settings.pivot_sample)
-    pivots = choose_pivots(_padded(drawn.toArrow()["vector"]), settings.pivots)
-    asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    pivots = choose_pivots(padded(drawn.toArrow()["vector"]), settings.pivots)
+    asked = usable_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     rows, row_blocks = _pivot_table(rows, pivots, settings.rows_per_block)
     asked, query_blocks = _pivot_table(asked, pivots, settings.queries_per_block)
 
@@ -129,28 +120,12 @@ class PivotBlock:
         return self.ids[best[top]], scores[top]
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-
-
-def _longest(vectors: pa.Array | pa.ChunkedArray) -> int:
-    return pc.max(pc.list_value_length(vectors)).as_py() or 0
-
-
-def _padded(vectors: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarray:
-    lengths = np.asarray(pc.list_value_length(vectors))
-    matrix = np.zeros((len(vectors), max(_longest(vectors), least_width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.asarray(pc.list_flatten(vectors))
-    return matrix
-
-
 def _pivot_table(vectors: DataFrame, pivots: np.ndarray, per_block: int) -> tuple[DataFrame, int]:
     """The stored vectors with their ``distances`` and ``block``, and the number of blocks."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distances = pivot_distances(_padded(batch["vector"], pivots.shape[1]), pivots)
+            distances = pivot_distances(padded(batch["vector"], pivots.shape[1]), pivots)
             yield batch.append_column("distances", to_lists(distances.ravel(), len(pivots)))
 
     table = vectors.mapInArrow(measure, "vec_id long, vector array<long>, distances array<float>")
@@ -162,8 +137,9 @@ def _pivot_table(vectors: DataFrame, pivots: np.ndarray, per_block: int) -> tupl
 def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(rows):
-        width = max(_longest(queries["vector"]), _longest(rows["vector"]))
-        asked, vectors = _padded(queries["vector"], width), _padded(rows["vector"], width)
+        width = max(longest(queries["vector"]), longest(rows["vector"]))
+        asked, vectors = padded(queries["vector"], width), padded(rows["vector"], width)
+        require_products_fit(asked, vectors, queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy())
         largest = max(np.square(side, dtype=np.float64).sum(axis=1).max() for side in (asked, vectors))
         # Floating-point products are faster, and exact as long as no partial sum outgrows the mantissa.
         exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64

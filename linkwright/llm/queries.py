@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from linkwright.llm import warc
 from linkwright.llm.deleted_interpolation import score_documents
+from linkwright.llm.hard_negatives import mine_hard_negatives
+from linkwright.llm.integer_vectors import quantized
+from linkwright.llm.inverted_index import InvertedIndex
 from linkwright.llm.jaccard import similarity_classes
 from linkwright.llm.kneser_ney import train_kneser_ney
+from linkwright.llm.lexical_search import search_index
 from linkwright.llm.licences import scan_licences
 from linkwright.llm.mixing import cycled_weights, plan_mix
 from linkwright.llm.packing import CAPACITY, pack_pieces
 from linkwright.llm.perplexity_filter import MAX_TRUSTED_DOCUMENTS, classify_by_perplexity
-from linkwright.llm.pivot_search import quantized, top_inner_products
+from linkwright.llm.pivot_search import top_inner_products
 from linkwright.llm.quality_rules import judge_documents, learn_rules
 from linkwright.llm.secrets import PATTERNS, RANDOM, find_secrets, train_scanner
 from linkwright.llm.tables import labelled_sample, read_documents, read_table
 from linkwright.llm.tokens import default_tokenizer_file, token_pieces, with_checksums
+from linkwright.llm.url_filter import judge_urls, rule_table
 from linkwright.sources.scratch import scratch_folder, scratch_scope
 
-# DuckDB statements of what two of the jobs return.
+# DuckDB statements of what some of the jobs return.
 BEST_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
@@ -45,6 +50,53 @@ SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response',
 FROM payloads
 """
 
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+        [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS alike,
+        list_inner_product(anchor.v, other.v)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON anchor.vec_id % 100 = 0 AND anchor.vec_id != other.vec_id
+), positives AS (
+    FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10
+"""
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS size,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n, sum(tf) AS l FROM postings
+), scores AS (
+    SELECT item_id, doc_id, sum(floor(1000 * ln((2 * n + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * size * n) // l))))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
@@ -139,3 +191,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         if damaged := warc.normalize_archives(spark, streams, seekable).where("error IS NOT NULL").first():
             raise OSError(f"{damaged.archive} is damaged: {damaged.error}")
     return warc.describe_payloads(warc.read_archives(spark, seekable))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed: by the longest of four site rules, or else by the words in it."""
+    rules = rule_table(spark, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judged.withColumns({name: F.array_join(name, ",") for name in ("strict_terms", "soft_terms")})
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triplets for every hundredth embedding, in steps of 1/256; every seventh row takes the next label."""
+    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label) AS label")
+    vector = quantized(F.col("embedding"), 256).alias("vector")
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", label, vector)
+    return mine_hard_negatives(rows.where("vec_id % 100 = 0"), rows)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, where a leaked item would show."""
+    index = InvertedIndex.build(read_documents(spark, data_dir))
+    return search_index(index, read_table(spark, data_dir, "benchmark"))

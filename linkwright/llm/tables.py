@@ -17,6 +17,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
 }
 
 _ROW_GROUP_BYTES = 128 << 20
