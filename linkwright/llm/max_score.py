@@ -82,6 +82,7 @@ class PairBoundSearch:
             bar = _raised(bar, so_far, k)
             if rest.ceiling < bar:
                 candidates = candidates[so_far + rest.headroom[candidates] >= bar - rest.ceiling]
+        candidates = candidates[scores[candidates] >= bar]
         best = candidates[np.argsort(-scores[candidates], kind="stable")[:k]]
         return best, scores[best]
 

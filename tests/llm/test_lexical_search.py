@@ -119,4 +119,4 @@ def test_two_terms_that_never_meet_are_not_read_to_the_end():
     impacts[0, ::2], impacts[1, 1::2], impacts[2, :10] = 6, 6, 10
     plain, paired = searcher_of(impacts, []), searcher_of(impacts, [(0, 1)])
     assert np.array_equal(plain.search([0, 1, 2], 10), paired.search([0, 1, 2], 10))
-    assert (plain.visited, paired.visited) == (520, 30)
+    assert (plain.visited, paired.visited) == (np.count_nonzero(impacts), 30)
