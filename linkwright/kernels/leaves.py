@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, groupby
 from math import factorial
 from operator import and_, iand
 from typing import NamedTuple
@@ -59,8 +59,11 @@ class _MaskGroup:
         for masks, stretches, place in zip(self.masks, self.stretches, places):
             yield masks.take(stretches.take(place), axis=0)
 
+    def shares(self, reached: np.ndarray) -> np.ndarray:
+        return self.values.take(np.bitwise_count(reached - 1) + self.rows)
+
     def total(self, reached: np.ndarray) -> np.ndarray:
-        return self.values.take(np.bitwise_count(reached - 1) + self.rows).sum(axis=1)
+        return self.shares(reached).sum(axis=1)
 
 
 class Scorer:
@@ -86,6 +89,11 @@ class Scorer:
             total[rows] += group.total(reduce(iand, allowed))
         return total
 
+    def running_log_odds(self, features: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some columns of ``features`` at a time, and their log-odds after each row of leaves."""
+        for rows, steps in groupby(self._steps(features), key=lambda step: step[0]):
+            yield rows, np.hstack([group.shares(reduce(iand, allowed)) for _, group, allowed in steps]).cumsum(axis=1)
+
     def ablated_log_odds(self, features: np.ndarray) -> np.ndarray:
         """A row of log-odds as they are, then one for each feature read as null."""
         totals = np.zeros((len(features) + 1, features.shape[1]))

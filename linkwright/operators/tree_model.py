@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.defaults import MATCH_THRESHOLD, PAIR
-from linkwright.functions.measures import log_loss
+from linkwright.functions.measures import LEAST_PROBABILITY, log_loss
 from linkwright.kernels.arrays import to_columns, to_lists
 from linkwright.kernels.leaves import MASK_BITS, Leaves, Scorer, shapley_values
 from linkwright.operators.features import FEATURES
@@ -25,6 +25,8 @@ from linkwright.session import small_table
 # A model is sent to every executor; 500 trees of 63 leaves have 62,500 nodes.
 MAX_NODES = 500_000
 
+_LOSS_SCHEMA = "tree_id long, total double, pairs long"
+
 
 class Node(NamedTuple):
     node_id: int
@@ -40,20 +42,24 @@ class Node(NamedTuple):
 
 
 class TreeModel:
-    """Trees whose leaf values add up to a pair's log-odds. A malformed model is refused."""
+    """Trees whose leaf values add up to a pair's log-odds. A malformed model is refused.
+
+    ``leaves`` holds the trees in order of their ids, and ``last_rows`` tells where each ends there.
+    """
 
     def __init__(self, nodes: Sequence[Node], features: Sequence[str] = FEATURES):
         self.nodes, self.features = sorted(nodes), tuple(features)
-        roots = [node for node in self.nodes if node.is_root]
+        roots = sorted((node for node in self.nodes if node.is_root), key=lambda root: root.tree_id)
         if Counter(root.tree_id for root in roots) != Counter({node.tree_id for node in self.nodes}):
             raise ValueError("every tree of the model must have exactly one root")
         unvisited = {node.node_id: node for node in self.nodes}
         width = len(self.features)
         unreachable = (np.full(width, np.inf), np.full(width, np.inf), np.zeros(width, bool), 0.0)
-        boxes = []
+        boxes, self.last_rows = [], {}
         for root in roots:
             boxes.extend(self._boxes(root, unvisited))
             boxes.extend([unreachable] * (-len(boxes) % MASK_BITS))
+            self.last_rows[root.tree_id] = len(boxes) // MASK_BITS - 1
         parts = map(np.array, zip(*boxes or [unreachable] * MASK_BITS))
         self.leaves = Leaves(*(part.reshape(-1, MASK_BITS, *part.shape[1:]) for part in parts))
 
@@ -92,8 +98,8 @@ def _probability(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 
 
-def score_pairs(features: DataFrame, model: TreeModel, name: str = "proba") -> DataFrame:
-    """Add the model's match probability to each row of features."""
+def log_odds(model: TreeModel) -> Column:
+    """The model's log-odds for a row of features."""
     scorer = Scorer(model.leaves)
 
     @F.arrow_udf("double")
@@ -101,8 +107,29 @@ def score_pairs(features: DataFrame, model: TreeModel, name: str = "proba") -> D
         return pa.array(scorer.log_odds(to_columns(inputs)))
 
     # Spark would otherwise copy the whole computation into any later filter on the score.
-    once = evaluate.asNondeterministic()
-    return features.withColumn(name, _probability(once(model.inputs())))
+    return evaluate.asNondeterministic()(model.inputs())
+
+
+def score_pairs(features: DataFrame, model: TreeModel, name: str = "proba") -> DataFrame:
+    """Add the model's match probability to each row of features."""
+    return features.withColumn(name, _probability(log_odds(model)))
+
+
+def learning_curve(labelled: DataFrame, model: TreeModel) -> DataFrame:
+    """Per ``tree_id``, the pairs' ``log_loss`` under the trees up to it. One pass gives them all."""
+    scorer, tree_ids, last_rows = Scorer(model.leaves), list(model.last_rows), list(model.last_rows.values())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_match, totals = batch["label"].to_numpy()[:, None] == 1, np.zeros(len(tree_ids))
+            for rows, running in scorer.running_log_odds(to_columns(batch["inputs"])):
+                proba = np.exp(-np.logaddexp(0, -running[:, last_rows]))
+                totals -= np.log(np.where(is_match[rows], proba, 1 - proba).clip(LEAST_PROBABILITY)).sum(axis=0)
+            sizes = np.full(len(tree_ids), len(batch))
+            yield pa.record_batch({"tree_id": np.array(tree_ids, np.int64), "total": totals, "pairs": sizes})
+
+    parts = labelled.select("label", model.inputs().alias("inputs")).mapInArrow(add_up, _LOSS_SCHEMA)
+    return parts.groupBy("tree_id").agg((F.sum("total") / F.sum("pairs")).alias("log_loss"))
 
 
 def feature_ablation(labelled: DataFrame, model: TreeModel, threshold: float = MATCH_THRESHOLD) -> DataFrame:
