@@ -9,24 +9,28 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from linkwright.defaults import MASTER_SOURCE, NOISY_SOURCES, SOURCES, SPLITS
+from linkwright.defaults import MASTER_SOURCE, MATCH_THRESHOLD, NOISY_SOURCES, SOURCES, SPLITS
 from linkwright.operators.blocking import Blocking
 from linkwright.operators.boosting import Boosting
 from linkwright.operators.calibration import apply_calibration, fit_calibration
-from linkwright.operators.embeddings import embed_names
+from linkwright.operators.embeddings import NameEncoder
 from linkwright.operators.neighbours import NeighbourSearch
-from linkwright.plans import embedding, evaluation, maintenance, prediction, preparation, training
+from linkwright.plans import embedding, evaluation, maintenance, prediction, preparation, publishing, training
 from linkwright.plans.dataset import Dataset
 from linkwright.plans.end_to_end import STAGES, LinkingRun
 from linkwright.plans.hybrid import HybridMatcher
+from linkwright.plans.redelivery import UnitLinking
 from linkwright.plans.relinking import StoredLinks
 from linkwright.plans.reporting import counted, log
+from linkwright.plans.stored_neighbour_index import NeighbourIndex
+from linkwright.plans.stored_token_index import TokenIndex
 from linkwright.plans.workspace import Workspace
 from linkwright.queries.catalogue import all_queries
 from linkwright.session import build_session
-from linkwright.sources.matchers import load_calibration, save_calibration
+from linkwright.sources.matchers import MatcherStore, load_calibration, save_calibration
+from linkwright.sources.releases import Releases
 from linkwright.sources.stages import write_table
 from linkwright.sources.tables import RECORD_COLUMNS, SCHEMAS
 from linkwright.sources.tsv import Dialect
@@ -44,10 +48,13 @@ _FOLDERS = {
     "grams": "Parquet table of trigram weights",
     "changes": "Parquet table of upserts and deletes",
     "scores": "Parquet table of pairs with their proba",
+    "index": "folder of the stored index",
+    "masters": "Parquet table of master records",
+    "folder": "folder of published results or of a saved matcher",
     "map": "folder of the saved calibration map",
 }
 _SWITCHES = {
-    "single_line": "promise that no field holds a line break, which spares looking for one",
+    "single_line": "promise that no field holds a line break, which spares large files a scan",
     "no_quoting": "read quotes as ordinary characters; in 'link', only those of the ground truth",
 }
 _STREAMS = ("normalize", "current-records", "token-frequencies", "feed-quality", "candidates", "links", "match-lists")
@@ -62,12 +69,27 @@ def _settings(kind: type, options: Options):
     return kind(**{field.name: getattr(options, field.name) for field in dataclasses.fields(kind)})
 
 
+def _table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def _raw_rows(spark: SparkSession, options: Options) -> DataFrame:
+    return Workspace(spark, options.work).rows(options.split).select("source", *RECORD_COLUMNS)
+
+
 def _link(spark: SparkSession, options: Options) -> None:
-    """Run all unfinished stages, or one, from raw files to result files."""
+    """Run all stages that are unfinished or out of date, or one, from raw files to result files."""
     settings = *(_settings(kind, options) for kind in (Blocking, Boosting, Dialect)), options.max_parts
     LinkingRun(Workspace(spark, options.work), options.input, options.output, *settings).run(options.stage)
 
 
+def _link_units(spark: SparkSession, options: Options) -> None:
+    """Link raw files with the saved matcher, recomputing only the sources and countries that have changed."""
+    settings = _settings(Blocking, options), _settings(Dialect, options), options.max_parts
+    linking = UnitLinking(Workspace(spark, options.work, options.matcher), options.split, *settings)
+    linking.run(options.input, options.output)
+
+
 def _normalize(spark: SparkSession, options: Options) -> None:
     """Clean the names and addresses of raw source files."""
     for split, source in product(options.split, options.source):
@@ -85,7 +107,7 @@ def _cap(spark: SparkSession, options: Options) -> None:
     work, blocking = Workspace(spark, options.work), _settings(Blocking, options)
     for split in options.split:
         if options.resumable:
-            preparation.cap_resumably(work, split, blocking, work.records(split, options.source))
+            preparation.cap_resumably(work, split, blocking, sources=options.source)
         else:
             preparation.cap(work, split, options.source, blocking, from_stored_pairs=options.from_stored_pairs)
 
@@ -115,6 +137,12 @@ def _tune(spark: SparkSession, options: Options) -> None:
     training.tune(Workspace(spark, options.work)).show()
 
 
+def _extend(spark: SparkSession, options: Options) -> None:
+    """Add trees to the saved model from the labelled features, retune its threshold and save both."""
+    output = options.save_as and MatcherStore(spark, options.save_as)
+    training.extend(Workspace(spark, options.work, options.matcher), None, None, _settings(Boosting, options), output)
+
+
 def _cross_validate(spark: SparkSession, options: Options) -> None:
     """Store out-of-fold scores for the labelled features."""
     training.cross_validate(Workspace(spark, options.work), settings=_settings(Boosting, options))
@@ -122,8 +150,10 @@ def _cross_validate(spark: SparkSession, options: Options) -> None:
 
 def _predict(spark: SparkSession, options: Options) -> None:
     """Link the test records with a saved model and threshold."""
-    work = Workspace(spark, options.work)
-    matcher = options.model or work.model_path, options.threshold_file or work.threshold_path
+    work = Workspace(spark, options.work, options.matcher)
+    matcher = options.model, options.threshold_file
+    if not all(matcher):
+        matcher = [given or saved for given, saved in zip(matcher, work.matcher.files())]
     prediction.predict(
         work.pairs("features", "test"), work.entities("test"), *matcher, options.output, options.max_parts
     )
@@ -152,8 +182,8 @@ def _apply_calibration(spark: SparkSession, options: Options) -> None:
     calibrated.write.parquet(options.output)
 
 
-def _encoder(spark: SparkSession, options: Options) -> embedding.Encoder:
-    return partial(embed_names, grams=spark.read.schema(SCHEMAS["encoder_grams"]).parquet(options.grams))
+def _encoder(spark: SparkSession, options: Options) -> NameEncoder:
+    return NameEncoder(_table(spark, "encoder_grams", options.grams))
 
 
 def _embed(spark: SparkSession, options: Options) -> None:
@@ -186,12 +216,68 @@ def _relink(spark: SparkSession, options: Options) -> None:
     work = Workspace(spark, options.work, options.matcher)
     links = StoredLinks(work, options.output, _settings(Blocking, options))
     if not links.is_started():
-        links.start(work.rows(options.split).select("source", *RECORD_COLUMNS))
-    updated = links.update(spark.read.schema(SCHEMAS["record_feed"]).parquet(options.changes))
+        links.start(_raw_rows(spark, options))
+    updated = links.update(_table(spark, "record_feed", options.changes))
     moved = updated.dropna("all", subset=["gained_ids", "lost_ids"])
     counted("master records with other matches", write_table(moved, work.path("links", "last_moves")))
 
 
+def _index_tokens(spark: SparkSession, options: Options) -> None:
+    """Build a stored index of the blocking tokens of a normalised split."""
+    TokenIndex(spark, options.index).build(_raw_rows(spark, options), _settings(Blocking, options))
+
+
+def _update_tokens(spark: SparkSession, options: Options) -> None:
+    """Apply changes to a stored token index."""
+    TokenIndex(spark, options.index).update(_table(spark, "record_feed", options.changes))
+
+
+def _look_up(spark: SparkSession, options: Options) -> None:
+    """Write the candidates of some master records, found in a stored token index, to a new folder."""
+    index, masters = TokenIndex(spark, options.index), spark.read.parquet(options.masters)
+    found = index.top_candidates(masters, options.top_k) if options.top_k else index.candidates(masters)
+    found.write.parquet(options.output)
+
+
+def _index_names(spark: SparkSession, options: Options) -> None:
+    """Build a stored index of the name vectors of a normalised split's noisy records."""
+    index = NeighbourIndex(spark, options.index, _encoder(spark, options))
+    index.build(_raw_rows(spark, options), _settings(NeighbourSearch, options))
+
+
+def _update_names(spark: SparkSession, options: Options) -> None:
+    """Apply changes to a stored index of names."""
+    NeighbourIndex(spark, options.index, _encoder(spark, options)).update(_table(spark, "record_feed", options.changes))
+
+
+def _search_names(spark: SparkSession, options: Options) -> None:
+    """Write the nearest names of some master records, found in a stored index, to a new folder."""
+    index = NeighbourIndex(spark, options.index, _encoder(spark, options))
+    index.search(spark.read.parquet(options.masters), options.k).write.parquet(options.output)
+
+
+def _publish_weeks(spark: SparkSession, options: Options) -> None:
+    """Publish a version of the results for each week of the score log that has none yet."""
+    data = Dataset(spark, options.data)
+    settings = options.threshold, options.max_parts
+    publishing.publish_weeks(data.table("score_log"), data.entities(), options.output, *settings)
+
+
+def _versions(spark: SparkSession, options: Options) -> None:
+    """List the versions of results or of a matcher, the current one starred; --restore makes another one current."""
+    releases = Releases(spark, options.folder)
+    if options.restore is not None:
+        releases.restore(options.restore)
+    current = releases.get()
+    for release in releases.all():
+        print("*" if release == current else " ", release.number, release.folder, release.label or "", release.facts)
+
+
+def _history(spark: SparkSession, options: Options) -> None:
+    """Write how each pair's status ran through the published versions to a new folder."""
+    publishing.pair_history(spark, options.folder).write.parquet(options.output)
+
+
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Load delivered lines, quarantining the bad ones."""
     maintenance.ingest(Workspace(spark, options.work), Dataset(spark, options.data).table("delivery_lines"))
@@ -216,7 +302,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
         "feed-quality": lambda: records.FeedQuality(spark, folder),
         "candidates": lambda: matching.ArrivalCandidates(spark, folder, masters()),
         "links": lambda: matching.RecordLinks(
-            spark, folder, masters(), options.model or Workspace(spark, folder).model_path
+            spark, folder, masters(), options.model or Workspace(spark, folder).matcher.files().model_path
         ),
         "match-lists": lambda: matching.MatchLists(spark, folder),
     }[options.job]()
@@ -271,6 +357,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_label, "input", "work", settings=[Dialect])
     command(_train, "work", settings=[Boosting])
     command(_tune, "work")
+    extend = command(_extend, "work", settings=[Boosting])
+    extend.add_argument("--save-as", help="folder for the new matcher; default: its own, as the next version")
     command(_cross_validate, "work", settings=[Boosting])
     predict = command(_predict, "work", "output")
     predict.add_argument("--threshold-file", help="default: the one in the work folder")
@@ -284,10 +372,23 @@ def build_parser() -> argparse.ArgumentParser:
     train_hybrid = command(_train_hybrid, "truth", "work", "grams", settings=[*routes, Boosting, Dialect])
     predict_hybrid = command(_predict_hybrid, "work", "grams", "output", settings=routes)
     relink = command(_relink, "work", "changes", "output", settings=[Blocking])
-    relink.add_argument("--split", choices=SPLITS, default="test", help="default: %(default)s")
-    for writer in (link, predict, predict_hybrid):
+    link_units = command(_link_units, "input", "work", "output", settings=[Blocking, Dialect])
+    index_tokens = command(_index_tokens, "work", "index", settings=[Blocking])
+    command(_update_tokens, "index", "changes")
+    command(_look_up, "index", "masters", "output").add_argument("--top-k", type=int, help="default: all candidates")
+    index_names = command(_index_names, "work", "grams", "index", settings=[NeighbourSearch])
+    command(_update_names, "grams", "index", "changes")
+    search_names = command(_search_names, "grams", "index", "masters", "output")
+    search_names.add_argument("--k", type=int, help="default: as many as the index was built for")
+    weeks = command(_publish_weeks, "data", "output")
+    weeks.add_argument("--threshold", type=float, default=MATCH_THRESHOLD, help="default: %(default)s")
+    command(_versions, "folder").add_argument("--restore", type=int, metavar="NUMBER")
+    command(_history, "folder", "output")
+    for reader in (relink, link_units, index_tokens, index_names):
+        reader.add_argument("--split", choices=SPLITS, default="test", help="default: %(default)s")
+    for writer in (link, predict, predict_hybrid, link_units, weeks):
         writer.add_argument("--max-parts", type=int, help="most files per result; default: one per task")
-    for user in (decide, train_hybrid, predict_hybrid, relink):
+    for user in (extend, predict, decide, train_hybrid, predict_hybrid, relink, link_units):
         # A hybrid model must not take the place of the token model that the other commands expect in the work folder.
         is_hybrid = user in (train_hybrid, predict_hybrid)
         user.add_argument("--matcher", required=is_hybrid, help="folder of the saved model and threshold")

@@ -10,6 +10,9 @@ SOURCES = (MASTER_SOURCE, *NOISY_SOURCES)
 # A pair is a master id and a noisy record id.
 PAIR = ["s1_id", "o_id"]
 
+# A unit is a noisy source and a country. No pair reaches from one unit into another.
+UNIT = ["source", "country"]
+
 # A token that occurs more often than this in one country says too little to block on.
 MAX_TOKEN_FREQUENCY = 500
 

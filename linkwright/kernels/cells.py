@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -82,8 +83,12 @@ def divide(pool: np.ndarray, count: int, largest: int | None = None) -> tuple[Ce
     """
     points = _on_grid(pool)
     centres = _k_means(points, count)
-    cell = _nearest_centre(points, centres)
-    sizes, largest = np.bincount(cell, minlength=len(centres)), largest or len(pool)
+    return arrange(centres, _nearest_centre(points, centres), largest)
+
+
+def arrange(centres: np.ndarray, cell: np.ndarray, largest: int | None = None) -> tuple[Cells, np.ndarray]:
+    """Like ``divide``, for records whose ``cell`` among known ``centres`` is given."""
+    sizes, largest = np.bincount(cell, minlength=len(centres)), largest or len(cell)
     pieces = -(-sizes // largest)
     sizes = np.minimum(np.repeat(sizes, pieces) - largest * spans(np.zeros_like(pieces), pieces), largest)
     return Cells(np.repeat(centres, pieces, axis=0), sizes), cell.argsort(kind="stable")
@@ -154,6 +159,34 @@ def _best_in_cells(vectors: np.ndarray, by_cell: np.ndarray, cells: Cells, k: in
     return best
 
 
+def shortlists(
+    vectors: np.ndarray,
+    by_cell: np.ndarray,
+    cells: Cells,
+    k: int,
+    recall: float,
+    trial_queries: int,
+    floors: np.ndarray | None = None,
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For some ``vectors`` at a time, their ``k`` best finds above their ``floors``: which asks, and the place found.
+
+    Only the cells that a trial shows ``recall`` to need are searched.
+    """
+    # A query with nothing to beat yet probes on, whatever the margin, until it has k records.
+    floors = np.full(len(vectors), -np.inf) if floors is None else np.where(floors < -1, -np.inf, floors)
+    trial = np.random.default_rng(SEED).permutation(np.flatnonzero(vectors.any(axis=1)))[:trial_queries]
+    cells = calibrated(cells, by_cell, vectors[trial], k, recall, floors[trial])
+    for first in range(0, len(vectors), _QUERIES_PER_STEP):
+        step = slice(first, first + _QUERIES_PER_STEP)
+        query, _, place = _unpacked(_best_in_cells(vectors[step], by_cell, cells, k, floors[step]))
+        yield step, query, place
+
+
+def best_first(query: np.ndarray, scores: np.ndarray, record: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The costs and records of finds, in order of query, then cost, then record."""
+    return _unpacked(np.sort(_packed(query, scores, record)))[1:]
+
+
 def nearest_in_cells(
     queries: pa.Table, pool: pa.Table, k: int, per_cell: int, recall: float, trial_queries: int
 ) -> pa.Table:
@@ -168,20 +201,13 @@ def nearest_in_cells(
     cells, order = divide(targets, -(-len(pool) // per_cell), 2 * per_cell)
     by_cell = targets[order].astype(np.float32)
     floors, lists = (0.5 - queries["cost_to_beat"].to_numpy()) / SCORE_UNIT, []
-    trial = np.random.default_rng(SEED).permutation(np.flatnonzero(vectors.any(axis=1)))[:trial_queries]
-    cells = calibrated(cells, by_cell, vectors[trial], k, recall, floors[trial])
-    # A query with nothing to beat yet probes on, whatever the margin, until it has k records.
-    floors[floors < -1] = -np.inf
-    for first in range(0, len(queries), _QUERIES_PER_STEP):
-        step = slice(first, first + _QUERIES_PER_STEP)
-        query, _, place = _unpacked(_best_in_cells(vectors[step], by_cell, cells, k, floors[step]))
-        scores = _products(vectors[step], query, targets, order[place])
-        _, costs, record = _unpacked(np.sort(_packed(query, scores, order[place])))
+    for step, query, place in shortlists(vectors, by_cell, cells, k, recall, trial_queries, floors):
+        costs, record = best_first(query, paired_products(vectors[step], query, targets, order[place]), order[place])
         counts = np.bincount(query, minlength=len(vectors[step]))
         lists.append(as_lists(queries[step], counts, costs, pool["o_id"].take(record)))
     return pa.concat_tables(lists)
 
 
-def _products(vectors: np.ndarray, query: np.ndarray, targets: np.ndarray, record: np.ndarray) -> np.ndarray:
+def paired_products(vectors: np.ndarray, query: np.ndarray, targets: np.ndarray, record: np.ndarray) -> np.ndarray:
     parts = zip(*(np.array_split(rows, len(rows) // _PAIRS_PER_STEP + 1) for rows in (query, record)))
     return np.concatenate([np.einsum("ij,ij->i", vectors.take(a, axis=0), targets.take(b, axis=0)) for a, b in parts])

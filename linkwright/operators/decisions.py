@@ -31,6 +31,13 @@ def select_matches(scored: DataFrame, threshold: float = MATCH_THRESHOLD, floor:
     return scored.where(F.col("proba") >= floor).withColumn("is_match", F.col("proba") >= threshold)
 
 
+def decide_pairs(scored: DataFrame, threshold: float = MATCH_THRESHOLD, floor: float = CANDIDATE_FLOOR) -> DataFrame:
+    """The pairs that reach the floor or the threshold, with ``is_candidate`` and ``is_match``."""
+    proba = F.col("proba")
+    flags = {"is_candidate": proba >= floor, "is_match": proba >= threshold}
+    return scored.where(proba >= min(floor, threshold)).withColumns(flags)
+
+
 def list_ids(pairs: DataFrame, lists: Mapping[str, Column], counts: Mapping[str, Column] | None = None) -> DataFrame:
     """Per ``s1_id`` of distinct pairs: sorted comma lists (null if empty) and counts of those passing each test.
 
@@ -53,16 +60,17 @@ def list_ids(pairs: DataFrame, lists: Mapping[str, Column], counts: Mapping[str,
     )
 
 
+def list_decisions(decided: DataFrame, entities: DataFrame) -> DataFrame:
+    """One row per entity with its candidate list and its match list, even if it has neither."""
+    lists = list_ids(decided, {"candidate_entity_ids": F.col("is_candidate"), "matched_entity_ids": F.col("is_match")})
+    return entities.select("s1_id").join(lists, "s1_id", "left").withColumnRenamed("s1_id", "source1_entity_id")
+
+
 def entity_id_lists(
     scored: DataFrame, entities: DataFrame, threshold: float = MATCH_THRESHOLD, floor: float = CANDIDATE_FLOOR
 ) -> DataFrame:
-    """One row per entity with its candidate list and its match list, even if it has neither."""
-    proba = F.col("proba")
-    lists = list_ids(
-        scored.where(proba >= min(floor, threshold)),
-        {"candidate_entity_ids": proba >= floor, "matched_entity_ids": proba >= threshold},
-    )
-    return entities.select("s1_id").join(lists, "s1_id", "left").withColumnRenamed("s1_id", "source1_entity_id")
+    """Decide scored pairs and list them per entity."""
+    return list_decisions(decide_pairs(scored, threshold, floor), entities)
 
 
 def best_owner(matches: DataFrame) -> DataFrame:

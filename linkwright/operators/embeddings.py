@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.defaults import PAIR
@@ -16,6 +18,7 @@ from linkwright.functions.similarity import dot_product
 from linkwright.functions.text import character_grams, padded
 from linkwright.kernels.arrays import to_lists, to_matrix
 from linkwright.kernels.trigrams import contrastive_gradient, known_grams, sum_rows, trigram_codes, unit_rows
+from linkwright.operators.fingerprints import table_fingerprint
 from linkwright.operators.normalize import attach_records
 from linkwright.session import deal_out, shuffle_width
 from linkwright.sources.scratch import materialize
@@ -26,7 +29,8 @@ MAX_BROADCAST_GRAMS = 250_000
 _RECORD = ["source", "entity_id"]
 
 
-def _encoder_text(name: str) -> Column:
+def encoder_text(name: str) -> Column:
+    """A raw name as the encoder reads it."""
     return padded(F.lower(F.coalesce(name, F.lit(""))))
 
 
@@ -38,10 +42,20 @@ def _bounded(grams: DataFrame, max_grams: int) -> pa.Table | None:
     return table.sort_by("gram") if len(table) <= max_grams else None
 
 
+def _broadcast(grams: pa.Table, spark: SparkSession) -> Broadcast:
+    return spark.sparkContext.broadcast((trigram_codes(grams["gram"])[0], to_matrix(grams["weights"])))
+
+
+def _encode(texts: pa.Array, vocabulary: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    text, gram = known_grams(texts, vocabulary)
+    vectors, _ = unit_rows(sum_rows(text, weights, gram, len(texts)))
+    return vectors, np.bincount(text, minlength=len(texts)).astype(np.int32)
+
+
 def _embed_by_join(records: DataFrame, grams: DataFrame) -> DataFrame:
     width = len(grams.first()["weights"])
     sums = (
-        records.select(*_RECORD, F.explode(character_grams(_encoder_text("business_name"), 3)).alias("gram"))
+        records.select(*_RECORD, F.explode(character_grams(encoder_text("business_name"), 3)).alias("gram"))
         .join(grams, "gram")
         .groupBy(_RECORD)
         .agg(
@@ -66,21 +80,39 @@ def embed_names(records: DataFrame, grams: DataFrame, max_broadcast_grams: int =
     table = _bounded(grams, max_broadcast_grams)
     if table is None:
         return _embed_by_join(records, grams)
-    encoder = records.sparkSession.sparkContext.broadcast(
-        (trigram_codes(table["gram"])[0], to_matrix(table["weights"]))
-    )
+    encoder = _broadcast(table, records.sparkSession)
 
     @F.arrow_udf("embedding array<double>, known_grams int")
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary, weights = encoder.value
-        text, gram = known_grams(texts, vocabulary)
-        vectors, _ = unit_rows(sum_rows(text, weights, gram, len(texts)))
-        found = np.bincount(text, minlength=len(texts)).astype(np.int32)
+        vectors, found = _encode(texts, *encoder.value)
         return pa.StructArray.from_arrays(
-            [to_lists(vectors.ravel(), weights.shape[1]), found], ["embedding", "known_grams"]
+            [to_lists(vectors.ravel(), vectors.shape[1]), found], ["embedding", "known_grams"]
         )
 
-    return records.withColumn("_encoded", encode(_encoder_text("business_name"))).select(*records.columns, "_encoded.*")
+    return records.withColumn("_encoded", encode(encoder_text("business_name"))).select(*records.columns, "_encoded.*")
+
+
+class NameEncoder:
+    """``embed_names`` with its weights bound."""
+
+    def __init__(self, grams: DataFrame):
+        self.grams = grams
+
+    def __call__(self, records: DataFrame) -> DataFrame:
+        return embed_names(records, self.grams)
+
+    @cached_property
+    def fingerprint(self) -> str:
+        return table_fingerprint(self.grams.select("gram", "weights"))
+
+    @cached_property
+    def in_tasks(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function by which any task can turn values of ``encoder_text`` into their vectors."""
+        table = _bounded(self.grams, MAX_BROADCAST_GRAMS)
+        if table is None:
+            raise ValueError(f"an encoder of more than {MAX_BROADCAST_GRAMS} grams is too large to send to every task")
+        encoder = _broadcast(table, self.grams.sparkSession)
+        return lambda texts: _encode(texts, *encoder.value)[0]
 
 
 def with_embedding_score(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -139,8 +171,8 @@ def adapt_encoder(
     named = attach_records(true_pairs.drop("source"), records, ["business_name"])
     examples = named.select(
         *PAIR,
-        _encoder_text("left_business_name").alias("master_text"),
-        _encoder_text("right_business_name").alias("noisy_text"),
+        encoder_text("left_business_name").alias("master_text"),
+        encoder_text("right_business_name").alias("noisy_text"),
     )
     examples = materialize(examples, "name-pairs")
     groups = max(-(-examples.count() // settings.pairs_per_group), 1)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,9 @@ from linkwright.operators.regions import POOL, REGION, divide_regions
 from linkwright.session import deal_out, shuffle_width, spread, stack
 from linkwright.sources.scratch import materialize, materialize_small
 
+# Gives the rows of ``NEAREST`` for one tile of queries and one of a pool.
+TileSearch = Callable[[pa.Table, pa.Table], pa.Table]
+
 _QUERY = ["s1_id", *POOL]
 _ANY_COST = 2 * SCORE_UNIT
 
@@ -61,7 +64,7 @@ def pool_of(vectors: DataFrame) -> DataFrame:
     return noisy_of(vectors).selectExpr(*POOL, "entity_id AS o_id", "embedding")
 
 
-def _merge(lists: DataFrame, k: int, most_lists: int) -> DataFrame:
+def merge_lists(lists: DataFrame, k: int, most_lists: int) -> DataFrame:
     """One list of the ``k`` best per query, from up to ``most_lists`` partial ones."""
     best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest")
     while most_lists > 1:
@@ -78,10 +81,10 @@ def _in_one_region(queries: DataFrame, pool: DataFrame) -> tuple[DataFrame, Data
     )
 
 
-def _tilings(queries: DataFrame, pool: DataFrame, search: NeighbourSearch) -> DataFrame:
+def tilings_of(queries: DataFrame, pool: DataFrame, search: NeighbourSearch) -> DataFrame:
     """Into how many ``query_tiles`` and ``pool_tiles`` each region of ``count`` records is cut."""
     # To keep more cores busy, a small pool is copied as long as its copies add up to no more than one tile.
-    for_speed = f"least(queries DIV {LEAST_QUERIES_PER_TILE}, {search.pool_per_tile} DIV count)"
+    for_speed = f"least(queries DIV {LEAST_QUERIES_PER_TILE}, {search.pool_per_tile} DIV greatest(count, 1))"
     both = stack([queries.selectExpr(*REGION, "1 AS query"), pool.selectExpr(*REGION, "1 AS record")])
     sizes = both.groupBy(REGION).agg(F.count("query").alias("queries"), F.count("record").alias("count"))
     tilings = sizes.where("queries > 0 AND count > 0 AND country IS NOT NULL").selectExpr(
@@ -93,37 +96,43 @@ def _tilings(queries: DataFrame, pool: DataFrame, search: NeighbourSearch) -> Da
     return materialize_small(tilings, "tilings")
 
 
-def _search_tiles(
-    queries: DataFrame, pool: DataFrame, tilings: DataFrame, search_tile: Callable[[pa.Table, pa.Table], pa.Table]
+def search_tiles(
+    queries: DataFrame, pool: DataFrame, tilings: DataFrame, search: TileSearch, per_region: DataFrame | None = None
 ) -> DataFrame:
-    """Each query's list of ``nearest`` from every pool tile of its regions."""
+    """Each query's list of ``nearest`` from every pool tile of its regions.
+
+    A region's row of ``per_region``, if given, is put among the rows of each of its pool tiles.
+    """
     width = shuffle_width(pool.sparkSession)
 
-    def tiled(rows: DataFrame, own: str, other: str, record_id: str, *carried: str):
-        placed = rows.join(tilings, REGION).select(
-            *REGION,
-            record_id,
-            *carried,
-            hash_bucket(F.col(f"{own}_tiles"), record_id).alias(f"{own}_tile"),
-            F.expr(f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile"),
-        )
+    def every(side: str) -> Column:
+        return F.expr(f"explode(sequence(0, {side}_tiles - 1)) AS {side}_tile")
+
+    def tiled(rows: DataFrame, own: str, other: str, record_id: str) -> DataFrame:
+        own_tile = hash_bucket(F.col(f"{own}_tiles"), record_id).alias(f"{own}_tile")
+        return rows.join(tilings, REGION).select(*rows.columns, own_tile, every(other))
+
+    def grouped(rows: DataFrame) -> GroupedData:
         slot = (hash_bucket(width, *REGION, "pool_tile") + F.col("query_tile")) % width
-        return deal_out(placed.withColumn("slot", slot), "slot", width, *REGION, "query_tile", "pool_tile")
+        return deal_out(rows.withColumn("slot", slot), "slot", width, *REGION, "query_tile", "pool_tile")
 
+    queries, pool = tiled(queries, "query", "pool", "s1_id"), tiled(pool, "pool", "query", "o_id")
+    if per_region is not None:
+        pool = stack([pool, per_region.join(tilings, REGION).select(*per_region.columns, every("pool"), every("query"))])
+    return grouped(queries).cogroup(grouped(pool)).applyInArrow(search, from_arrow_schema(NEAREST))
+
+
+def _search_vectors(queries: DataFrame, pool: DataFrame, tilings: DataFrame, search: TileSearch) -> DataFrame:
     if "cost_to_beat" not in queries.columns:
         queries = queries.withColumn("cost_to_beat", F.lit(_ANY_COST))
-    return (
-        tiled(queries, "query", "pool", "s1_id", "embedding", "cost_to_beat")
-        .cogroup(tiled(pool, "pool", "query", "o_id", "embedding"))
-        .applyInArrow(search_tile, from_arrow_schema(NEAREST))
-    )
+    return search_tiles(queries.drop("at_home"), pool, tilings, search)
 
 
-def _most_tiles(tilings: DataFrame, by: list[str]) -> int:
+def most_tiles(tilings: DataFrame, by: list[str]) -> int:
     return tilings.groupBy(by).agg(F.sum("pool_tiles").alias("tiles")).agg(F.max("tiles")).first()[0] or 0
 
 
-def _as_pairs(lists: DataFrame) -> DataFrame:
+def as_pairs(lists: DataFrame) -> DataFrame:
     return lists.selectExpr(*_QUERY, "posexplode(nearest) AS (place, entry)").selectExpr(
         "s1_id", "entry.o_id", *POOL, f"-entry.cost / {SCORE_UNIT} AS embed_score", "place + 1 AS neighbour_rank"
     )
@@ -132,9 +141,9 @@ def _as_pairs(lists: DataFrame) -> DataFrame:
 def exact_neighbours(queries: DataFrame, pool: DataFrame, search: NeighbourSearch = NeighbourSearch()) -> DataFrame:
     """Each query's ``k`` best pool records by dot product rounded to 6 decimals; ties go to the lower id."""
     (queries, pool), k = _in_one_region(queries, pool), search.k
-    tilings = _tilings(queries, pool, search)
-    lists = _search_tiles(queries, pool, tilings, lambda some, others: nearest_in_tile(some, others, k))
-    return _as_pairs(_merge(lists, k, _most_tiles(tilings, POOL)))
+    tilings = tilings_of(queries, pool, search)
+    lists = _search_vectors(queries, pool, tilings, lambda some, others: nearest_in_tile(some, others, k))
+    return as_pairs(merge_lists(lists, k, most_tiles(tilings, POOL)))
 
 
 def approximate_neighbours(
@@ -153,23 +162,23 @@ def approximate_neighbours(
         return nearest_in_cells(some, others, *settings)
 
     queries, pool = _in_one_region(queries, pool)
-    tilings, divisions = _tilings(queries, pool, search), 0
-    while (most_tiles := _most_tiles(tilings, REGION)) > 1 and divisions < MAX_DIVISIONS:
+    tilings, divisions = tilings_of(queries, pool, search), 0
+    while (widest := most_tiles(tilings, REGION)) > 1 and divisions < MAX_DIVISIONS:
         divisions += 1
         # However many divisions there are, together they lose less than the cells do.
         recall = 1 - (1 - search.target_recall) / 2**divisions
         oversize = tilings.where("pool_tiles > 1")
         queries, pool = divide_regions(queries, pool, oversize, search.k, recall, search.calibration_queries)
-        tilings = _tilings(queries, pool, search)
+        tilings = tilings_of(queries, pool, search)
     if not divisions:
-        return _as_pairs(_search_tiles(queries, pool, tilings, search_cells))
+        return as_pairs(_search_vectors(queries, pool, tilings, search_cells))
 
     at_home, visiting = queries.where("at_home"), queries.where("NOT at_home")
-    first = _search_tiles(at_home, pool, _tilings(at_home, pool, search), search_cells)
-    first = materialize(_merge(first, search.k, most_tiles), "nearest")
+    first = _search_vectors(at_home, pool, tilings_of(at_home, pool, search), search_cells)
+    first = materialize(merge_lists(first, search.k, widest), "nearest")
     bars = first.selectExpr(*_QUERY, f"nvl(get(nearest.cost, {search.k - 1}), {_ANY_COST}) AS cost_to_beat")
-    better = _search_tiles(visiting.join(bars, _QUERY), pool, tilings, search_cells)
-    return _as_pairs(_merge(stack([first, better]), search.k, _most_tiles(tilings, POOL) + 1))
+    better = _search_vectors(visiting.join(bars, _QUERY), pool, tilings, search_cells)
+    return as_pairs(merge_lists(stack([first, better]), search.k, most_tiles(tilings, POOL) + 1))
 
 
 def hybrid_candidates(capped: DataFrame, neighbours: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkwright.defaults import MASTER_SOURCE
 from linkwright.functions import text
 from linkwright.session import spread
-from linkwright.sources.scratch import materialize
+from linkwright.sources.scratch import materialize, materialize_in_buckets
 
 NAME_FIELDS = (
     "name_normalized_full",
@@ -76,6 +76,16 @@ def prepare_records(rows: DataFrame, fields: Sequence[str] = (*NAME_FIELDS, *ADD
     return materialize(normalized.select("source", "entity_id", "country", *fields), "records")
 
 
+def prepare_for_features(rows: DataFrame) -> DataFrame:
+    """Like ``prepare_records``, in buckets of the ids, so that ``attach_records`` shuffles the pairs and no record.
+
+    Spark cannot split a hot key against buckets, so this is for capped pairs, of which no record has many.
+    """
+    normalized = normalize_records(spread(rows.distinct(), "entity_id"))
+    columns = "source", "entity_id", "country", *NAME_FIELDS, *ADDRESS_FIELDS
+    return materialize_in_buckets(normalized.select(*columns), "entity_id", "records")
+
+
 def masters_of(records: DataFrame) -> DataFrame:
     return records.where(F.col("source") == MASTER_SOURCE)
 

@@ -120,7 +120,12 @@ def posting_lists(entries: DataFrame) -> DataFrame:
 
 def build_index(documents: DataFrame, crowded: DataFrame) -> DataFrame:
     """The posting lists of all terms but the ``crowded``, which each document carries along instead."""
-    marked = join_summary(postings(documents), crowded.selectExpr(*BLOCK, "true AS is_crowded"), BLOCK, "left")
+    marks = crowded.selectExpr(*BLOCK, "true AS is_crowded")
+    return index_postings(join_summary(postings(documents), marks, BLOCK, "left"))
+
+
+def index_postings(marked: DataFrame) -> DataFrame:
+    """Like ``build_index``, from postings whose ``is_crowded`` is true or null."""
     per_document = marked.groupBy("entity_id", "source", "country").agg(
         F.expr("collect_list(if(is_crowded, NULL, term)) AS rare"),
         F.expr("concat_ws(' ', collect_list(if(is_crowded, term, NULL))) AS frequent"),

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkwright.defaults import MASTER_SOURCE, SOURCES
+from linkwright.defaults import MASTER_SOURCE, MATCH_THRESHOLD, SOURCES
 from linkwright.operators.blocking import top_candidates
 from linkwright.operators.decisions import best_scores, scores_from
-from linkwright.operators.embeddings import embed_names
+from linkwright.operators.embeddings import NameEncoder
 from linkwright.operators.features import pair_features
 from linkwright.operators.neighbours import approximate_neighbours, pool_of, queries_of
-from linkwright.operators.normalize import TEXT_FIELDS, TOKEN_FIELDS, prepare_records
+from linkwright.operators.normalize import TEXT_FIELDS, TOKEN_FIELDS, prepare_for_features, prepare_records
 from linkwright.operators.tree_model import TreeModel
 from linkwright.operators.truth import label_pairs, truth_pairs
-from linkwright.plans.embedding import Encoder, name_vectors
+from linkwright.plans.embedding import name_vectors
+from linkwright.plans.workspace import Workspace
 from linkwright.session import concurrently
 from linkwright.sources.tables import TRUTH_TABLE, read_sources, read_table, source_table
 from linkwright.sources.tsv import tsv_path, write_tsv
@@ -40,8 +40,8 @@ class Dataset:
         return self.rows(split, sources).select("source", "entity_id", *columns).distinct()
 
     def records(self, split: str = "train", sources: Sequence[int] = SOURCES) -> DataFrame:
-        """Distinct normalised records."""
-        return prepare_records(self.rows(split, sources))
+        """Distinct normalised records, laid out for the features of capped pairs."""
+        return prepare_for_features(self.rows(split, sources))
 
     def tokens(self, *columns: str, split: str = "train", sources: Sequence[int] = SOURCES) -> DataFrame:
         """Distinct records with just the token lists that blocking reads, and any raw ``columns``."""
@@ -59,8 +59,8 @@ class Dataset:
     def labelled_features(self) -> DataFrame:
         return label_pairs(self.features(), self.true_pairs())
 
-    def encoder(self) -> Encoder:
-        return partial(embed_names, grams=self.table("encoder_grams"))
+    def encoder(self) -> NameEncoder:
+        return NameEncoder(self.table("encoder_grams"))
 
     def vectors(self) -> DataFrame:
         """Distinct train records with their name ``embedding``."""
@@ -89,6 +89,12 @@ class Dataset:
     def model(self) -> TreeModel:
         return TreeModel.from_table(self.table("matcher_nodes"))
 
+    def workspace_with_matcher(self) -> Workspace:
+        """A scratch workspace whose saved matcher is the dataset's model with the default threshold."""
+        work = Workspace(self.spark)
+        work.matcher.save(self.model(), MATCH_THRESHOLD)
+        return work
+
     def export_tsv(self, names: Sequence[str], folder: str) -> str:
         """Lay tables out as the tab-separated input that the file-based jobs read, and return ``folder``."""
         concurrently(self.spark, lambda name: write_tsv(self.table(name), tsv_path(folder, name)), names)

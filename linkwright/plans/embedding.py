@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cache
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwright.defaults import MASTER_SOURCE, NOISY_SOURCES, PAIR
+from linkwright.defaults import NOISY_SOURCES, PAIR, UNIT
+from linkwright.operators.fingerprints import linkable_units, records_of_units
 from linkwright.operators.neighbours import NeighbourSearch, approximate_neighbours, pool_of, queries_of
-from linkwright.plans.preparation import linkable_units
 from linkwright.plans.reporting import report_rows
 from linkwright.plans.workspace import Workspace
 from linkwright.session import spread
 from linkwright.sources.scratch import materialize, materialize_small
-from linkwright.sources.stages import UNIT, UnitStore
+from linkwright.sources.stages import UnitStore
 
-# Adds a unit-length ``embedding`` of ``business_name`` to records, as ``embed_names`` does with its weights bound.
-Encoder = Callable[[DataFrame], DataFrame]
+
+class Encoder(Protocol):
+    """Adds a unit-length ``embedding`` of ``business_name`` to records. Other weights have another ``fingerprint``."""
+
+    fingerprint: str
+
+    def __call__(self, records: DataFrame) -> DataFrame: ...
 
 
 def name_vectors(rows: DataFrame, encode: Encoder) -> DataFrame:
@@ -28,17 +34,27 @@ def name_vectors(rows: DataFrame, encode: Encoder) -> DataFrame:
     return materialize(encode(named).select(*key, "embedding"), "vectors")
 
 
+def neighbour_units(rows: DataFrame, encode: Encoder, search: NeighbourSearch) -> DataFrame:
+    """The units of ``rows``, whose neighbours depend on their names, the encoder and the settings of the search."""
+    return materialize_small(linkable_units(rows, ["business_name"], encode.fingerprint, search), "units")
+
+
 def store_neighbours(
-    work: Workspace, split: str, units: DataFrame, vectors: Callable[[], DataFrame], search: NeighbourSearch
+    work: Workspace,
+    split: str,
+    units: DataFrame,
+    vectors: Callable[[], DataFrame],
+    search: NeighbourSearch,
+    sources: Sequence[int] = NOISY_SOURCES,
 ) -> UnitStore:
-    """Search and store those of ``units`` that are unfinished. ``vectors`` is called only if there are any."""
+    """Search and store those ``neighbour_units`` that are pending. ``vectors`` is called only if there are any."""
 
     def compute(some: DataFrame) -> DataFrame:
         queries, pool = (side(vectors()).join(some, UNIT, "left_semi") for side in (queries_of, pool_of))
         return approximate_neighbours(queries, pool, search).drop("neighbour_rank")
 
     store = work.neighbours(split)
-    store.complete(units, compute)
+    store.complete(units, compute, sources)
     report_rows(f"{split} embedding candidates", store.ledger())
     return store
 
@@ -51,19 +67,17 @@ def embed_candidates(
     search: NeighbourSearch = NeighbourSearch(),
     rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Store each master record's nearest names, computing only the unfinished sources and countries.
+    """Store each master record's nearest names, computing only the units that are unfinished or have changed.
 
     Names come from ``rows`` or else from the stored normalised sources, all of which must be there.
     """
     rows = rows or work.rows(split, sources)
     is_wanted = F.col("source").isin(*sources)
-    units = materialize_small(linkable_units(rows).where(is_wanted), "units")
+    units = neighbour_units(rows, encode, search).where(is_wanted)
 
     @cache
     def vectors() -> DataFrame:
-        pending = work.neighbours(split).pending(units)
-        needed = pending.union(pending.withColumn("source", F.lit(MASTER_SOURCE)))
-        return name_vectors(rows.join(needed, UNIT, "left_semi"), encode)
+        return name_vectors(records_of_units(rows, work.neighbours(split).pending(units)), encode)
 
-    stored = store_neighbours(work, split, units, vectors, search).read()
+    stored = store_neighbours(work, split, units, vectors, search, sources).read()
     return stored.where(is_wanted).select(*PAIR, *UNIT, "embed_score")

@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwright.defaults import PAIR
-from linkwright.operators.blocking import Blocking, top_candidates
-from linkwright.operators.changes import affected_masters, candidate_changes, check_changes, valid_changes
+from linkwright.operators.changes import check_changes, valid_changes
 from linkwright.plans.reporting import report_rows
-from linkwright.plans.workspace import CANDIDATE_SCHEMA, Workspace
-from linkwright.session import concurrently, stack, together
+from linkwright.plans.workspace import Workspace
+from linkwright.session import concurrently, stack
 from linkwright.sources.deliveries import parse_deliveries
 from linkwright.sources.record_store import RecordStore
 from linkwright.sources.scratch import materialize
 from linkwright.sources.stages import read_if_present, write_table
 from linkwright.sources.tables import QUARANTINED_CHANGE_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
-from linkwright.sources.versioned import KeyedTable
 
 _LINE = ["file_name", "line_no"]
 
@@ -62,37 +59,3 @@ def merge_feed(work: Workspace, starting_records: DataFrame, feed: DataFrame) ->
     )
     report_rows("merged changes", effects)
     return store.current()
-
-
-def candidate_table(work: Workspace) -> KeyedTable:
-    return KeyedTable(work.spark, work.path("current_candidates"), CANDIDATE_SCHEMA, [*PAIR, "source"])
-
-
-def apply_candidate_changes(table: KeyedTable, changes: DataFrame) -> None:
-    """Merge the rows of ``refresh_candidates`` into the stored candidates; doing so twice changes nothing."""
-    table.upsert(changes, table.next_version(), removed="effect = 'removed'")
-
-
-def refresh_candidates(
-    work: Workspace, before: DataFrame, after: DataFrame, changed: DataFrame, blocking: Blocking = Blocking()
-) -> DataFrame:
-    """Bring the stored candidates from one state of the normalised records to the next; return what changed.
-
-    ``changed`` holds the distinct ``entity_id`` of the noisy records that were touched. Only the master
-    records that those can affect are ranked again.
-    """
-    table = candidate_table(work)
-
-    def store_first_candidates() -> None:
-        if not table.versions():
-            table.upsert(top_candidates(before, blocking), 0)
-
-    def find_affected() -> DataFrame:
-        return materialize(affected_masters(before, after, changed, blocking), "affected-masters")
-
-    _, masters = together(work.spark, store_first_candidates, find_affected)
-    earlier = table.read(among=masters.selectExpr("entity_id AS s1_id"))
-    changes = materialize(candidate_changes(earlier, top_candidates(after, blocking, masters), changed), "pair-changes")
-    apply_candidate_changes(table, changes)
-    report_rows("refreshed candidates", changes.groupBy("effect").count())
-    return changes

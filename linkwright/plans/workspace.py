@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from linkwright.defaults import MASTER_SOURCE, NOISY_SOURCES
 from linkwright.operators.normalize import ADDRESS_FIELDS, NAME_FIELDS
-from linkwright.session import small_table, stack
+from linkwright.session import small_table, spread, stack
 from linkwright.sources import files
-from linkwright.sources.scratch import materialize, scratch_folder
+from linkwright.sources.matchers import MatcherStore
+from linkwright.sources.scratch import materialize_in_buckets, scratch_folder
 from linkwright.sources.stages import UnitStore
 from linkwright.sources.tables import RECORD_COLUMNS
 
@@ -37,12 +38,11 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None, matcher: str | None = None):
         """Work in ``root``, or in a new scratch folder that lasts as long as the application.
 
-        The model and its threshold are kept in the folder ``matcher``, by default the same.
+        The model and its threshold are kept in the folder ``matcher``, by default ``root/matcher``.
         """
         self.spark = spark
         self.root = root or scratch_folder(spark, "work")
-        self.model_path = f"{matcher or self.root}/model"
-        self.threshold_path = f"{matcher or self.root}/threshold.txt"
+        self.matcher = MatcherStore(spark, matcher or self.path("matcher"))
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -65,8 +65,9 @@ class Workspace:
         return stack(self.normalized(split, source).select(columns) for source in (MASTER_SOURCE, *sources))
 
     def records(self, split: str, sources: Sequence[int] = NOISY_SOURCES) -> DataFrame:
-        """The distinct stored records of the master list and of ``sources``."""
-        return materialize(self.rows(split, sources).drop("business_name", "business_address").distinct(), "records")
+        """The distinct stored records of the master list and of ``sources``, in buckets of their ids."""
+        rows = spread(self.rows(split, sources).drop("business_name", "business_address").distinct(), "entity_id")
+        return materialize_in_buckets(rows, "entity_id", "records")
 
     def entities(self, split: str) -> DataFrame:
         return self.normalized(split, MASTER_SOURCE).selectExpr("entity_id AS s1_id")

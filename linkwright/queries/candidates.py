@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.defaults import MASTER_SOURCE, SPLITS
-from linkwright.operators import (
-    blocking,
-    blocking_quality,
-    changes,
-    fuzzy_joins,
-    master_index,
-    name_blocking,
-    typo_join,
-)
+from linkwright.operators import blocking, blocking_quality, fuzzy_joins, master_index, name_blocking, typo_join
 from linkwright.operators.blocking import top_candidates
 from linkwright.operators.normalize import normalize_names, normalize_records
-from linkwright.plans import maintenance, preparation
+from linkwright.plans import preparation
 from linkwright.plans.dataset import Dataset
+from linkwright.plans.relinking import StoredCandidates
 from linkwright.plans.workspace import Workspace
 from linkwright.session import concurrently, stack
-from linkwright.sources.scratch import materialize
 
 
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +41,9 @@ def cap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capped pairs that the record feed adds, removes or sends back for scoring, merged into the stored ones."""
-    data = Dataset(spark, data_dir)
-    before = data.tokens()
-    latest = materialize(changes.latest_changes(changes.valid_changes(data.table("record_feed"))), "latest-changes")
-    after = materialize(changes.apply_to_records(before, latest), "records")
-    return maintenance.refresh_candidates(Workspace(spark), before, after, latest.select("entity_id"))
+    data, stored = Dataset(spark, data_dir), StoredCandidates(Workspace(spark))
+    stored.start(data.rows())
+    return stored.refresh(data.table("record_feed"))
 
 
 def blocking_recall(spark: SparkSession, data_dir: str) -> DataFrame:

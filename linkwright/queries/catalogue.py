@@ -8,13 +8,13 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkwright.queries import candidates, decisions, features, matchers, records, scores, streams, vectors
+from linkwright.queries import candidates, decisions, features, matchers, records, scores, streams, upkeep, vectors
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
-        for module in (records, candidates, features, matchers, vectors, scores, decisions, streams)
+        for module in (records, candidates, features, matchers, vectors, scores, decisions, streams, upkeep)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkwright.defaults import CANDIDATE_FLOOR, NOISY_SOURCES
 from linkwright.functions.ids import source_of
 from linkwright.operators import assignment, clusters, decisions, enrichment, propagation
-from linkwright.plans import prediction
 from linkwright.plans.dataset import Dataset
+from linkwright.plans.prediction import deciding
+from linkwright.plans.publishing import publish_results, read_results
 from linkwright.plans.workspace import Workspace
 from linkwright.sources.scratch import materialize
 from linkwright.sources.stages import write_table
@@ -16,16 +17,16 @@ from linkwright.sources.stages import write_table
 
 def select_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged pairs that are candidates (0.1 or more), flagged if they are matches (0.8 or more)."""
-    scored = materialize(decisions.best_scores(Dataset(spark, data_dir).table("score_log")), "scores")
-    prediction.report_decisions(scored)
-    return decisions.select_matches(scored)
+    with deciding(decisions.best_scores(Dataset(spark, data_dir).table("score_log"))) as decided:
+        return materialize(decided.drop("is_candidate"), "decisions")
 
 
 def entity_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each master record's candidate list and match list."""
-    data = Dataset(spark, data_dir)
-    lists = decisions.entity_id_lists(decisions.scores_from(data.table("score_log"), CANDIDATE_FLOOR), data.entities())
-    return prediction.write_results(lists, Workspace(spark).path("output"))
+    data, output_dir = Dataset(spark, data_dir), Workspace(spark).path("output")
+    decided = decisions.decide_pairs(decisions.scores_from(data.table("score_log"), CANDIDATE_FLOOR))
+    publish_results(decided, data.entities(), output_dir)
+    return read_results(spark, output_dir)
 
 
 def best_owner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,30 +21,32 @@ from linkwright.plans.hybrid import HybridMatcher
 from linkwright.plans.relinking import StoredLinks
 from linkwright.plans.workspace import Workspace
 from linkwright.session import stack, together
-from linkwright.sources.matchers import load_threshold, save_model, save_threshold
+from linkwright.sources.matchers import load_threshold
 from linkwright.sources.scratch import materialize
 from linkwright.sources.stages import write_table
 from linkwright.sources.tables import TRUTH_TABLE, source_table
 
 
-def _with_supplied_matcher(data: Dataset) -> Workspace:
-    """A workspace whose saved matcher is the dataset's model with the default threshold."""
-    work = Workspace(data.spark)
-    save_model(data.spark, data.model(), work.model_path)
-    save_threshold(data.spark, MATCH_THRESHOLD, work.threshold_path)
-    return work
+def _learning_features(data: Dataset) -> DataFrame:
+    records = data.records()
+    # Thinning first spares the features of three pairs in four.
+    pairs = learning_pairs(label_pairs(top_candidates(records), data.true_pairs()))
+    return pair_features(pairs, records, keep=("label",))
 
 
 def train_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save boosted trees and a pairwise threshold; return the validation pairs as they score them."""
-    data = Dataset(spark, data_dir)
-    records = data.records()
-    # Thinning first spares the features of three pairs in four.
-    pairs = learning_pairs(label_pairs(top_candidates(records), data.true_pairs()))
-    scored = training.train(Workspace(spark), pair_features(pairs, records, keep=("label",)))
+    scored = training.train(Workspace(spark), _learning_features(Dataset(spark, data_dir)))
     return scored.select(*PAIR, "source", "label", "proba", "threshold")
 
 
+def extend_saved_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add trees to the supplied model and retune its threshold; return the saved nodes with their validation loss."""
+    data = Dataset(spark, data_dir)
+    work, labelled = together(spark, data.workspace_with_matcher, lambda: _learning_features(data))
+    return training.extend(work, labelled, data.entities())
+
+
 def train_hybrid_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on token and embedding candidates together, with the name vectors' score as a further feature."""
     data = Dataset(spark, data_dir)
@@ -73,7 +75,7 @@ def unsupervised_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_entity_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied model's mean F0.5 per validation entity at 16 thresholds; the best one is saved."""
     data = Dataset(spark, data_dir)
-    records, work = together(spark, data.records, lambda: _with_supplied_matcher(data))
+    records, work = together(spark, data.records, data.workspace_with_matcher)
     pairs = top_candidates(records, masters=masters_of(records).where(~on_train_side("entity_id")))
     validation = label_pairs(pair_features(pairs, records), data.true_pairs())
     return training.tune(work, validation, data.entities())
@@ -89,10 +91,8 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the test records with the supplied model; write and return each master's candidate and match lists."""
     data = Dataset(spark, data_dir)
-    features, work = together(spark, lambda: data.features("test"), lambda: _with_supplied_matcher(data))
-    return prediction.predict(
-        features, data.entities("test"), work.model_path, work.threshold_path, work.path("output")
-    )
+    features, work = together(spark, lambda: data.features("test"), data.workspace_with_matcher)
+    return prediction.predict(features, data.entities("test"), *work.matcher.files(), work.path("output"))
 
 
 def link_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def predict_hybrid_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark)
     matcher = HybridMatcher(work, data.encoder())
     scored = matcher.train(data.rows(), data.true_pairs())
-    threshold = load_threshold(spark, work.threshold_path)
+    threshold = load_threshold(spark, work.matcher.files().threshold_path)
     sides = {
         "test": matcher.predict(data.rows("test"), work.path("output")),
         "validation": entity_id_lists(scored, data.entities().where(~on_train_side()), threshold),
@@ -121,7 +121,7 @@ def predict_hybrid_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a run of the supplied model on the train split, then judge each stage from what was stored."""
     data = Dataset(spark, data_dir)
-    records, work = together(spark, data.records, lambda: _with_supplied_matcher(data))
+    records, work = together(spark, data.records, data.workspace_with_matcher)
     index = index_noisy_records(records)
 
     def cap_and_decide() -> DataFrame:
@@ -141,7 +141,7 @@ def evaluate_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def relink_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the train sources, apply the record feed to the stored run, and list the matches gained and lost."""
     data = Dataset(spark, data_dir)
-    work = _with_supplied_matcher(data)
+    work = data.workspace_with_matcher()
     links = StoredLinks(work, work.path("output"))
     links.start(data.rows())
     return links.update(data.table("record_feed"))

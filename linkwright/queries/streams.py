@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.defaults import MASTER_SOURCE
 from linkwright.plans.dataset import Dataset
-from linkwright.plans.workspace import Workspace
-from linkwright.sources.matchers import save_model
 from linkwright.streaming.backfill import backfill
 from linkwright.streaming.job import StreamJob
 from linkwright.streaming.matching import ArrivalCandidates, MatchLists, RecordLinks
@@ -50,8 +48,8 @@ def stream_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_match_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current best master record of every changed record, by the supplied model."""
-    data, model_path = Dataset(spark, data_dir), Workspace(spark).model_path
-    save_model(spark, data.model(), model_path)
+    data = Dataset(spark, data_dir)
+    model_path = data.workspace_with_matcher().matcher.files().model_path
     return _over_record_feed(data, RecordLinks, master_rows=data.rows(sources=[MASTER_SOURCE]), model_path=model_path)
 
 

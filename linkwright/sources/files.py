@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,11 +26,21 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders under ``path`` whose Spark write was committed."""
-    system, markers = locate(spark, f"{path}/*/_SUCCESS")
-    found = system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    system, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def finished_folders(spark: SparkSession, path: str, marker: str) -> list[str]:
+    """Names of the folders under ``path`` that hold the file ``marker``."""
+    return [found.split("/")[-2] for found in matching(spark, f"{path}/*/{marker}")]
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
@@ -54,7 +63,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write under another name and rename, so that a stop leaves the earlier value and not a torn file."""
     folder, _, name = path.rpartition("/")
-    draft = f"{folder or '.'}/.{name}.{uuid.uuid4().hex}"
+    draft = f"{folder or '.'}/.{name}.draft"
     write_bytes(spark, draft, json.dumps(value, indent=2).encode())
     (system, source), (_, target) = locate(spark, draft), locate(spark, path)
     if not system.rename(source, target):

@@ -1,13 +1,18 @@
-"""Saved matchers. The model and its threshold are kept apart, so that tuning leaves the model alone."""
+"""Saved matchers: a model and its threshold, which go into service together."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.operators.calibration import STEP_SCHEMA
 from linkwright.operators.tree_model import TreeModel
 from linkwright.session import small_table
 from linkwright.sources import files
+from linkwright.sources.releases import Release, Releases
 from linkwright.sources.tables import SCHEMAS
 
 _NODE_SCHEMA = SCHEMAS["matcher_nodes"]
@@ -37,6 +42,54 @@ def load_threshold(spark: SparkSession, path: str) -> float:
     return threshold
 
 
+class Matcher(NamedTuple):
+    model: TreeModel
+    threshold: float
+
+
+class MatcherFiles(NamedTuple):
+    model_path: str
+    threshold_path: str
+
+
+class MatcherStore:
+    """The versions of a matcher. A stop at any point leaves the earlier model and threshold, or both new ones."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.releases = spark, Releases(spark, folder)
+
+    def files(self) -> MatcherFiles:
+        """Where the model and the threshold in service lie."""
+        return self._files_of(self.releases.get())
+
+    def load(self) -> Matcher:
+        model_path, threshold_path = self.files()
+        return Matcher(load_model(self.spark, model_path), load_threshold(self.spark, threshold_path))
+
+    @contextmanager
+    def replacing(self) -> Iterator[MatcherFiles]:
+        """Where the block is to save a model and a threshold. They go into service only if it ends well."""
+        with self.releases.publishing() as release:
+            release.facts["model_version"] = release.number
+            yield self._files_of(release)
+
+    def save(self, model: TreeModel, threshold: float) -> None:
+        with self.replacing() as new:
+            save_model(self.spark, model, new.model_path)
+            save_threshold(self.spark, threshold, new.threshold_path)
+
+    def retune(self, threshold: float) -> None:
+        """Put the model in service with another threshold, leaving its files as they are."""
+        facts = self.releases.get().facts
+        with self.releases.publishing() as release:
+            release.facts.update(facts)
+            save_threshold(self.spark, threshold, self._files_of(release).threshold_path)
+
+    def _files_of(self, release: Release) -> MatcherFiles:
+        model_folder = self.releases.folder(release.facts["model_version"])
+        return MatcherFiles(f"{model_folder}/model", f"{release.folder}/threshold.txt")
+
+
 def save_calibration(steps: DataFrame, path: str) -> None:
     steps.write.mode("overwrite").parquet(f"{path}/steps")
 

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linkwright.session import shuffle_width
 from linkwright.sources.files import locate
 
 MAX_LOCAL_ROWS = 10_000
@@ -73,6 +74,21 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``materialize``, in a sorted bucket of ``key`` per shuffle partition: joins on it move only their other side.
+
+    ``rows`` should be spread by the key, which gives one file per bucket. Spark takes a table's buckets only from
+    its catalog, so the table is named there just until it has been looked up.
+    """
+    spark, name = rows.sparkSession, f"linkwright_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_width(spark), key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark, label)}/buckets")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_small(rows: DataFrame, label: str, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
     """Like ``materialize``, for a table that is usually tiny: if it is, it becomes a local table instead."""
     head = rows.limit(max_local_rows + 1).toArrow()

@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkwright.defaults import NOISY_SOURCES
+from linkwright.defaults import NOISY_SOURCES, UNIT
 from linkwright.session import small_table
 from linkwright.sources import files
 from linkwright.sources.scratch import materialize_small
 
-UNIT = ["source", "country"]
 _FOLDERS = ["source", "country_key"]
+_LEDGER_SCHEMA = "source int, country string, run int, rows bigint, fingerprint string"
 
 # A run saves its work after each of this many equal shares of it, or after this many records if that is sooner.
 COMMITS_PER_RUN = 4
@@ -61,25 +61,39 @@ class UnitStore:
 
     A unit is finished once the ledger says so, which happens only after its rows are committed. So
     half-written output is never taken for finished, and a unit without rows is not computed twice.
+    The ledger keeps the fingerprint of what each unit was computed from. When that changes, the unit
+    is withdrawn before its files are touched, so neither stale nor half-replaced rows are ever read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.schema = spark, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, commits: int = COMMITS_PER_RUN):
+        self.spark, self.schema, self.commits = spark, schema, commits
         self.rows_path, self.ledger_path = f"{path}/rows", f"{path}/ledger"
 
     def ledger(self) -> DataFrame:
-        """One row per finished unit, with the ``run`` that finished it and the ``rows`` it wrote."""
-        return read_if_present(self.spark, self.ledger_path, "source int, country string, run int, rows bigint")
+        """One row per finished unit: the ``run`` that finished it, the ``rows`` it wrote and its ``fingerprint``."""
+        # An entry without a fingerprint withdraws a unit, and sorts before one of the same run that finishes it.
+        last = self._entries().groupBy(UNIT).agg(F.max(F.struct("run", "fingerprint", "rows")).alias("last"))
+        return last.select(*UNIT, "last.run", "last.rows", "last.fingerprint").where("fingerprint IS NOT NULL")
+
+    def _entries(self) -> DataFrame:
+        return read_if_present(self.spark, self.ledger_path, _LEDGER_SCHEMA)
 
     def _stored(self) -> DataFrame:
         return read_if_present(self.spark, self.rows_path, f"{self.schema}, stamp bigint, country_key string")
 
     def read(self, country: str | None = None) -> DataFrame:
         """The rows of the finished units; for one ``country``, only its folders are opened."""
-        rows = self._stored()
-        if country is not None:
-            rows = rows.where(F.col("country_key") == country_key(F.lit(country)))
-        return rows.join(self.ledger().where("rows > 0"), UNIT, "left_semi").drop("stamp", "country_key")
+        folders = F.lit(True) if country is None else F.col("country_key") == country_key(F.lit(country))
+        return self._finished_rows(self.ledger(), folders)
+
+    def read_units(self, units: DataFrame) -> DataFrame:
+        """The rows of those ``units`` that are finished. Only their folders are opened."""
+        names = units.agg(F.collect_set(F.concat_ws("/", "source", country_key(F.col("country"))))).first()[0]
+        return self._finished_rows(self.ledger().join(units, UNIT, "left_semi"), F.concat_ws("/", *_FOLDERS).isin(names))
+
+    def _finished_rows(self, ledger: DataFrame, folders: Column) -> DataFrame:
+        rows = self._stored().where(folders)
+        return rows.join(ledger.where("rows > 0"), UNIT, "left_semi").drop("stamp", "country_key")
 
     def write_rows(self, rows: DataFrame) -> DataFrame:
         """Replace the folders of the units in ``rows``, without marking them finished, and return what was written.
@@ -92,30 +106,40 @@ class UnitStore:
         return self._stored().where(F.col("stamp") == stamp)
 
     def pending(self, units: DataFrame) -> DataFrame:
-        return units.join(self.ledger(), UNIT, "left_anti")
+        """The units that are not finished with the ``fingerprint`` that they have now."""
+        return units.join(self.ledger(), [*UNIT, "fingerprint"], "left_anti")
 
-    def complete(self, units: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> int:
-        """Store the rows of those ``units`` that are not finished, and return their number.
+    def complete(
+        self, units: DataFrame, compute: Callable[[DataFrame], DataFrame], sources: Sequence[int] = NOISY_SOURCES
+    ) -> int:
+        """Store the rows of those ``units`` that are pending, and return their number.
 
-        Units are taken in order and in groups of about equal ``size``, so many small ones share a job and a
-        large one ends its group. ``compute`` gets one group at a time, and each group is finished before the
-        next is begun: a stop costs only the group at hand.
+        ``units`` are all that ``sources`` have now; their others are withdrawn. Units are taken in order and in
+        groups of about equal ``size``, so many small ones share a job and a large one ends its group. ``compute``
+        gets one group at a time, and each is finished before the next is begun: a stop costs only the group at hand.
         """
+        run = 1
+        if files.exists(self.spark, self.ledger_path):
+            run += self._entries().agg(F.max("run")).first()[0] or 0
+            stale = self.ledger().where(F.col("source").isin(*sources)).join(units, [*UNIT, "fingerprint"], "left_anti")
+            if not (stale := materialize_small(stale, "stale-units")).isEmpty():
+                self._enter(stale.selectExpr(*UNIT, "0L AS rows", "string(NULL) AS fingerprint"), run)
         pending = materialize_small(self.pending(units), "pending-units")
         todo, total = pending.agg(F.count("*"), F.sum("size")).first()
         if not todo:
             return 0
         earlier = F.sum("size").over(Window.orderBy(UNIT)) - F.col("size")
-        per_commit = min(max(total, 1) / COMMITS_PER_RUN, RECORDS_PER_COMMIT)
+        per_commit = min(max(total, 1) / self.commits, RECORDS_PER_COMMIT)
         grouped = materialize_small(pending.withColumn("group", F.floor(earlier / per_commit)), "unit-groups")
-        run = (self.ledger().agg(F.max("run")).first()[0] or 0) + 1
         for (group,) in sorted(grouped.select("group").distinct().collect()):
-            some = grouped.where(F.col("group") == group).select(UNIT)
-            self._finish(some, self.write_rows(compute(some).join(some, UNIT, "left_semi")), run)
+            some = grouped.where(F.col("group") == group)
+            self._finish(some, self.write_rows(compute(some.select(UNIT)).join(some, UNIT, "left_semi")), run)
         return todo
 
     def _finish(self, units: DataFrame, written: DataFrame, run: int) -> None:
         keyed = units.withColumn("country_key", country_key(F.col("country")))
         entries = keyed.join(written.groupBy(_FOLDERS).count(), _FOLDERS, "left")
-        entries = entries.selectExpr(*UNIT, f"{run} AS run", "nvl(count, 0) AS rows")
-        entries.coalesce(1).write.parquet(self.ledger_path, "append")
+        self._enter(entries.selectExpr(*UNIT, "nvl(count, 0) AS rows", "fingerprint"), run)
+
+    def _enter(self, entries: DataFrame, run: int) -> None:
+        entries.withColumn("run", F.lit(run)).repartition(1).write.parquet(self.ledger_path, "append")

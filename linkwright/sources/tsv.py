@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linkwright.sources import files
+from linkwright.sources.quoted_text import field_value, read_records, split_fields
 
 _DIALECT = {
     "sep": "\t",
@@ -28,18 +29,12 @@ _DIALECT = {
 # these noncharacters for such internal use; empty unquoted fields are still read as null.
 _UNUSED_NULL_SPELLING = f"{chr(0xFDD0)}null{chr(0xFDD1)}"
 
-# A line on which a quoted field is opened and not closed.
-_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^\t]*+\t)*+"(?:[^"]++|"")*+\z'
-
-# A row of nothing but white space, which Spark skips when it reads line by line.
-_BLANK_ROW = r"^[\x00-\x20]+\z"
-
 
 @dataclass(frozen=True)
 class Dialect:
     """How to read a file.
 
-    ``single_line`` promises that no field holds a line break, which spares looking for one. With
+    ``single_line`` promises that no field holds a line break, which spares large files a scan. With
     ``no_quoting``, a quote is a character like any other.
     """
 
@@ -61,19 +56,34 @@ def read_tsv(spark: SparkSession, path: str, required: Sequence[str], dialect: D
     """Read a file, or a folder of files with one header, as string columns.
 
     A header that lacks a ``required`` column is refused; further columns are kept. Each file's
-    header is checked again as it is scanned. Large files are split among tasks, unless some field
-    holds a line break or some row is blank: then each file has to be parsed from its start.
+    header is checked again as it is scanned, and a record with another number of fields raises an
+    error. Large files are split among tasks, whatever their fields hold.
     """
     files.require(spark, path)
-    options = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING}
-    if dialect.no_quoting:
-        options["quote"] = ""
-    elif not dialect.single_line:
-        awkward_lines = spark.read.text(path).where(F.col("value").rlike(f"{_OPEN_QUOTE}|{_BLANK_ROW}"))
-        options["multiLine"] = awkward_lines.count() > 0
-    header = spark.read.options(**options).csv(path).columns
+    options = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING, "quote": "" if dialect.no_quoting else '"'}
+    spans_lines = not (dialect.single_line or dialect.no_quoting)
+    header = spark.read.options(**options, multiLine=spans_lines).csv(path).columns
     missing = [name for name in required if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the required columns {', '.join(missing)}")
+    if spans_lines:
+        return _as_columns(read_records(spark, path), header)
     schema = StructType([StructField(name, StringType()) for name in header])
     return spark.read.options(**options, enforceSchema=False, mode="FAILFAST").schema(schema).csv(path)
+
+
+def _as_columns(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    record, fields = F.col("record"), F.col("fields")
+    values = [field_value(F.get(fields, place)) for place in range(len(header))]
+    is_header = F.array_min(F.array(*(F.nvl(value == name, F.lit(True)) for value, name in zip(values, header))))
+    heads = F.col("heads").isNotNull()
+    is_data = (
+        F.when(heads & (F.size(fields) == len(header)) & is_header, False)
+        .when(heads, F.raise_error(F.concat_ws(" ", "heads", F.lit(f"does not begin with the header {header}"))))
+        .when(record == "", False)
+        .when(F.size(fields) == len(header), True)
+        .otherwise(F.raise_error(F.concat(F.lit(f"a record does not have the fields {header}: "), record.substr(1, 99))))
+    )
+    # As the output of a generator, the fields are split once and not again for every column.
+    split = records.withColumn("fields", F.explode(F.array(split_fields(record))))
+    return split.where(is_data).select(*(value.alias(name) for value, name in zip(values, header)))

@@ -6,13 +6,13 @@ A function named after a query gives its exact rows. Where a query is allowed so
 
 from __future__ import annotations
 
-from tests.brute_force import candidates, decisions, matchers, records, scores, vectors
+from tests.brute_force import candidates, decisions, matchers, records, scores, upkeep, vectors
 from tests.brute_force.world import World
 from tests.comparison import assert_same_rows
 
 _STATEMENTS = {
     name: function
-    for module in (records, candidates, matchers, vectors, scores, decisions)
+    for module in (records, candidates, matchers, vectors, scores, decisions, upkeep)
     for name, function in vars(module).items()
     if getattr(function, "__module__", None) == module.__name__
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, namedtuple
 from itertools import islice
 from math import comb
 
@@ -240,6 +240,42 @@ def check_train_matcher(rows, world):
     assert all(len({row[4] for row in group}) == 1 for group in alike.values())
 
 
+def depth_of(nodes):
+    """The most splits above any leaf."""
+    by_id, level, depth = {node.node_id: node for node in nodes}, [node for node in nodes if node.is_root], -1
+    while level:
+        level = [by_id[child] for node in level if not node.is_leaf for child in (node.low_node, node.high_node)]
+        depth += 1
+    return depth
+
+
+def check_extend_saved_matcher(rows, world):
+    supplied, validation = world.table("matcher_nodes"), _validation(world)
+    nodes = list(map(namedtuple("Node", [*supplied[0]._fields, "loss", "threshold"])._make, rows))
+    last_supplied = max(node.tree_id for node in supplied)
+    added = [node for node in nodes if node.tree_id > last_supplied]
+    assert len({node.node_id for node in nodes}) == len(nodes) == len(supplied) + len(added)
+    assert set(supplied) <= {node[:10] for node in nodes}
+    assert max(Counter(node.tree_id for node in added if node.is_leaf).values(), default=0) <= 63
+    if not validation:
+        assert not added and {node[10:] for node in nodes} == {(None, None)}
+        return
+    pairs, labels = [row[:2] for row in validation], [row[3] for row in validation]
+    features = _matrix(features_of(*world.capped("train")[ids][0][:4]) for ids in pairs)
+    margins, losses = 0, []
+    for _, tree in sorted(grouped(nodes, lambda node: node.tree_id).items()):
+        margins += walk_trees(tree, features)
+        losses.append(log_loss(zip((1 / (1 + np.exp(-margins))).tolist(), labels)))
+        assert list({node.loss for node in tree}) == pytest.approx(losses[-1:])
+    start = len({node.tree_id for node in supplied}) - 1
+    assert losses[-1] == min(losses[start:])
+    scored, entities = dict(zip(pairs, 1 / (1 + np.exp(-margins)))), [m for m in world.masters if not in_training(m)]
+    curve = {t: mean(row[5] for row in scores_per_entity(world, scored, entities, t)) for t in ENTITY_GRID}
+    assert {node.threshold for node in nodes} == {best_threshold(curve)}
+    if sum(labels) >= ENOUGH_POSITIVES:
+        assert losses[-1] <= 0.95 * losses[start] and depth_of(added) > 6
+
+
 def check_train_hybrid_matcher(rows, world):
     assert_same_rows([(*row[:3], row[4]) for row in rows if row[3]], _validation(world))
     assert all(not in_training(row[0]) and row[4] == (row[:2] in world.truth) for row in rows)

@@ -39,17 +39,21 @@ def _rank(encoded, queries, pool, k=100):
         yield query, [(pool[place], float(scores[place])) for place in np.argsort(-scores, kind="stable")[:k]]
 
 
-@cache
-def _neighbours(world):
-    pools = grouped(world.records(1, 2, 3), lambda record: (record.source, record.country))
+def _nearest(records, encoded, k=100):
+    pools = grouped(records, lambda record: (record.source, record.country))
     return {
         (master, source): nearest
         for (source, country), pool in list(pools.items())
         if source != 1 and country is not None
-        for master, nearest in _rank(_encoded(world), [r.id for r in pools[1, country]], [r.id for r in pool])
+        for master, nearest in _rank(encoded, [r.id for r in pools[1, country]], [r.id for r in pool], k)
     }
 
 
+@cache
+def _neighbours(world):
+    return _nearest(world.records(1, 2, 3), _encoded(world))
+
+
 def embed_names(world):
     return [
         (r.source, r.id, _encoded(world)[r.id][0].tolist(), _encoded(world)[r.id][1]) for r in world.records(1, 2, 3)
@@ -65,12 +69,16 @@ def exact_neighbours(world):
 
 
 def check_embedding_candidates(rows, world):
-    exact, encoded = _neighbours(world), _encoded(world)
+    assert_nearest(rows, world.records(1, 2, 3), world.table("encoder_grams"))
+
+
+def assert_nearest(rows, records, encoder, k=100):
+    by_id, encoded = {record.id: record for record in records}, encode(records, encoder)
+    exact = _nearest(records, encoded, k)
     assert len({row[:2] for row in rows}) == len(rows)
     assert Counter((row[0], row[2]) for row in rows) == {key: len(nearest) for key, nearest in exact.items()}
     for master, record, source, country, score in rows:
-        assert world.masters[master].country == world.noisy[record].country == country
-        assert world.noisy[record].source == source
+        assert by_id[master].country == by_id[record].country == country and by_id[record].source == source
         assert abs(score - encoded[master][0] @ encoded[record][0]) < 5.01e-7
     for unit in grouped(rows, lambda row: row[2:4]).values():
         assert mean(row[4] >= exact[row[0], row[2]][-1][1] - 2e-6 for row in unit) >= 0.9, "the recall is too low"

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from linkwright.operators.blocking import top_candidates
 from linkwright.operators.decisions import STRETCH, list_ids
+from linkwright.operators.features import pair_features
 from linkwright.operators.normalize import attach_records
 from linkwright.operators.ordered import with_position
+from linkwright.plans.dataset import Dataset
 from linkwright.queries import decisions, records
 from linkwright.session import join_summary, small_table
 from linkwright.sources.scratch import materialize
@@ -61,6 +66,15 @@ def test_pairs_of_one_master_are_spread_out_after_their_records_are_attached(spa
     assert attached.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
 
 
+def test_features_shuffle_the_pairs_and_neither_table_of_records(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = Dataset(session, awkward_dir).records()
+    plan = final_plan(pair_features(materialize(top_candidates(stored), "pairs"), stored))
+    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["o_id", "s1_id"] and plan.count("Bucketed: true") == 2
+    assert not session.catalog.listTables()
+
+
 def test_a_long_list_of_padded_ids_is_sorted_in_many_stretches(spark):
     ids = [*(f"S2-{n:09}" for n in range(5000)), *(f"S2-{n}" for n in range(5000)), "S2-1-", "S2-10 "]
     pairs = small_table(spark, [("S1-1", other) for other in ids], "s1_id string, o_id string")

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from linkwright.cli import main
 from linkwright.defaults import NOISY_SOURCES, SPLITS
 from linkwright.operators.blocking import RANKED_COLUMNS, top_candidates
-from linkwright.operators.changes import affected_masters, apply_to_records, latest_changes, valid_changes
+from linkwright.operators.boosting import Boosting
+from linkwright.operators.changes import merged_records
+from linkwright.operators.normalize import prepare_records
 from linkwright.plans import embedding, maintenance, preparation, training
 from linkwright.plans.end_to_end import STAGES, LinkingRun
-from linkwright.plans.prediction import read_results
+from linkwright.plans.publishing import read_results
+from linkwright.plans.relinking import StoredCandidates
 from linkwright.plans.workspace import Workspace
-from linkwright.sources.matchers import load_threshold, save_model, save_threshold
-from linkwright.sources.scratch import materialize
+from linkwright.sources.matchers import save_threshold
 from linkwright.sources.tables import SCHEMAS
 from tests.brute_force import matchers, verify
 from tests.comparison import assert_same_rows, data_files, rows_of
@@ -67,7 +69,7 @@ def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, t
     input_dir = data.export_tsv([name for name in SCHEMAS if name.startswith(("train_", "test_"))], f"{tmp_path}/input")
     link = ["link", "--input", input_dir, "--work", work.root, "--output", output, "--max-trees", "6"]
     link += ["--max-parts", "1"]
-    run = LinkingRun(work, input_dir, output)
+    run = LinkingRun(work, input_dir, output, boosting=Boosting(max_trees=6), max_parts=1)
 
     def stop(*arguments, **options):
         raise InterruptedError
@@ -82,14 +84,14 @@ def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, t
     with monkeypatch.context() as patch:
         patch.setattr(preparation, "label", stop)
         main(link)
-    assert len(list((tmp_path / "output").rglob("part-*"))) == 2
+    assert len(list((tmp_path / "output").glob("v000001/*.tsv/part-*"))) == 2
     assert run.finished()["predict"] == len(world.records(1, split="test")) and run.run() == []
 
-    save_model(spark, data.model(), work.model_path)
+    work.matcher.save(data.model(), 0.0)
     assert run.run("tune") == ["tune"] and "predict" not in run.finished()
     curve = rows_of(work.table("threshold_curve"))
     verify("tune_entity_threshold", curve, world)
-    assert [load_threshold(spark, work.threshold_path)] == [row[0] for row in curve if row[3]]
+    assert [work.matcher.load().threshold] == [row[0] for row in curve if row[3]]
 
     evaluate = ["evaluate", "--work", work.root, "--truth", preparation.truth_path(input_dir)]
     untouched, expected = data_files(work.root), list(matchers.evaluate_run(world))
@@ -97,9 +99,9 @@ def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, t
     assert "stage matched is not evaluated" in caplog.text and data_files(work.root) == untouched
     unscored = [row for row in expected if row[0] in ("blocked", "capped")]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/partial/report"), unscored)
-    save_threshold(spark, 0.8, work.threshold_path)
+    work.matcher.retune(0.8)
     main(["decide", "--work", work.root, "--split", "train"])
-    save_threshold(spark, 0.3, work.threshold_path)
+    work.matcher.retune(0.3)
     main(evaluate)
     assert_same_rows(work.table("evaluation", "report"), expected)
     losses = [(row[0], row[5]) for row in expected if row[1] == "all" and row[5]]
@@ -112,7 +114,7 @@ def test_a_stopped_run_goes_on_and_single_stages_can_follow(data, world, work, t
         main([command, "--work", work.root, "--split", "test", "--source", "2", "--resumable"])
     predict = ["predict", "--work", work.root, "--output", output, "--max-parts", "1"]
     main([*predict, "--threshold-file", f"{tmp_path}/chosen.txt"])
-    assert len(list((tmp_path / "output").rglob("part-*"))) == 2
+    assert len(list((tmp_path / "output").glob("v000002/*.tsv/part-*"))) == 2
     verify("predict_matches", rows_of(read_results(spark, output)), world)
 
     embed = ["embed", "--work", work.root, "--split", "train", "--grams", f"{data.data_dir}/encoder_grams.parquet"]
@@ -189,12 +191,11 @@ def test_a_feed_may_be_merged_in_pieces_in_any_order_and_twice(data, world, work
     assert work.table("quarantined_changes").count() == len(set(world.table("record_feed"))) - len(world.valid_changes)
 
 
-def test_a_small_change_refreshes_few_masters_and_leaves_the_table_right(data, records, work):
-    latest = latest_changes(valid_changes(data.table("record_feed").where("entity_id = 'S2-over-the-cap'")))
-    after, changed = materialize(apply_to_records(records, latest), "records"), latest.select("entity_id")
-    assert_same_rows(affected_masters(records, after, changed).select("country"), [("Edge",)])
-    changes = maintenance.refresh_candidates(work, records, after, changed)
-    assert_same_rows(changes.select("effect"), [("removed",)])
-    table = maintenance.candidate_table(work)
-    maintenance.apply_candidate_changes(table, changes)
-    assert_same_rows(table.read(), top_candidates(after).select(table.columns))
+def test_a_small_change_refreshes_few_masters_and_leaves_the_table_right(data, work):
+    stored, feed = StoredCandidates(work), data.table("record_feed").where("entity_id = 'S2-over-the-cap'")
+    stored.start(data.rows())
+    assert_same_rows(stored.refresh(feed).select("effect"), [("removed",)])
+    assert_same_rows(stored.index.records(stored.index.masters_affected_since(0)).select("country"), [("Edge",)])
+    assert stored.refresh(feed).isEmpty()
+    after = prepare_records(merged_records(data.rows(), feed))
+    assert_same_rows(stored.pairs.read(), top_candidates(after).select(stored.pairs.columns))

@@ -21,7 +21,9 @@ ON_SUPPLIED_TABLES = [
     "link_end_to_end",
     "train_hybrid_matcher",
     "train_matcher",
+    "extend_saved_matcher",
     "cross_validate_matcher",
+    "maintain_neighbour_index",
     "train_name_encoder",
     "entity_score_interval",
     "approx_frequent_tokens",
@@ -33,11 +35,18 @@ ON_EMPTY_TABLES = [
     "blocking_recall",
     "embedding_hit_rate",
     "evaluate_run",
+    "extend_saved_matcher",
     "feature_ablation",
     "feature_drift",
+    "maintain_neighbour_index",
+    "maintain_token_index",
     "pairwise_threshold_sweep",
     "predict_matches",
+    "publish_result_versions",
+    "relink_after_changes",
+    "rerun_changed_units",
     "score_calibration",
+    "select_matches",
     "split_summary",
     "stream_current_records",
     "train_hybrid_matcher",

@@ -37,14 +37,14 @@ def test_a_file_from_a_spreadsheet_is_read(spark, tmp_path, dialect):
     )
 
 
-def test_a_file_is_split_among_tasks_unless_a_field_holds_a_line_break(spark, tmp_path):
+def test_a_file_is_split_among_tasks_even_if_a_field_holds_a_line_break(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    for name, field, is_split in (("whole", 'x\t""', True), ("broken", '""\nx', False)):
+    for name, field in (("whole", 'x\t""'), ("broken", '""\nx')):
         (tmp_path / name).write_text("a\tb\n" + f'5" nail\t"{field}"\n' * 200)
         rows = read_tsv(session, f"{tmp_path}/{name}", ["a"])
         assert_same_rows(rows, [('5" nail', field.replace('""', '"'))] * 200)
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert rows.select(F.spark_partition_id()).distinct().count() > 2
 
 
 def test_without_quoting_a_quote_is_an_ordinary_character(spark, tmp_path):
@@ -97,7 +97,7 @@ def test_a_unit_store_computes_only_what_is_unfinished(spark, tmp_path):
     rows = small_table(spark, [(2, "", 1), (2, "US", 2), (2, "US", 3), (3, "US", 4)], UNIT_ROWS)
     units = small_table(
         spark, [(2, ""), (2, "Empty"), (2, "US"), (3, "US"), (3, "Emptied")], "source int, country string"
-    ).withColumn("size", F.lit(1))
+    ).withColumns({"size": F.lit(1), "fingerprint": F.lit("")})
     store = UnitStore(spark, str(tmp_path), UNIT_ROWS)
     assert store.complete(units.where("country IN ('', 'Empty')"), lambda pending: rows) == 2
     finished = data_files(tmp_path)
@@ -109,9 +109,8 @@ def test_a_unit_store_computes_only_what_is_unfinished(spark, tmp_path):
     assert resumed.complete(units, lambda pending: pytest.fail("nothing is left to compute")) == 0
     assert_same_rows(resumed.read(), rows)
     assert_same_rows(resumed.read("US").select("value"), [(2,), (3,), (4,)])
-    assert_same_rows(
-        resumed.ledger(), [(2, "", 1, 1), (2, "Empty", 1, 0), (2, "US", 2, 2), (3, "US", 2, 1), (3, "Emptied", 2, 0)]
-    )
+    entries = [(2, "", 1, 1), (2, "Empty", 1, 0), (2, "US", 2, 2), (3, "US", 2, 1), (3, "Emptied", 2, 0)]
+    assert_same_rows(resumed.ledger().drop("fingerprint"), entries)
     assert finished.items() <= data_files(tmp_path).items()
 
 
@@ -123,7 +122,8 @@ def test_small_units_share_a_commit_and_a_large_one_ends_its_own(spark, tmp_path
         groups.append("".join(sorted(unit.country for unit in some.collect())))
         return units
 
-    UnitStore(spark, str(tmp_path), UNIT_ROWS).complete(units.withColumnRenamed("value", "size"), compute)
+    sized = units.selectExpr("source", "country", "value AS size", "'' AS fingerprint")
+    UnitStore(spark, str(tmp_path), UNIT_ROWS).complete(sized, compute)
     assert groups == ["abc", "d", "ef"]
 
 
@@ -138,8 +138,8 @@ def test_looking_up_a_key_opens_only_its_bucket(spark, tmp_path):
     assert_same_rows(table.read(among=spark.range(7, 8).toDF("key")), [(7, 8)])
 
 
-def test_a_keyed_table_across_replays_snapshots_and_a_failed_write(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=3)
+def test_a_keyed_table_across_replays_compaction_and_a_failed_write(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], max_layers=3)
     expected = {}
     for version, changes in enumerate([{1: 1, 2: 2, 3: 3}, {1: 4, 2: None}, {2: 5}, {3: None, 4: 6}, {1: None}]):
         for attempt in ({9: 9}, changes):

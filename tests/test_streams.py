@@ -53,7 +53,7 @@ def test_a_batch_that_is_written_twice_counts_once(data, world, tmp_path, kind,
     restarted = open_job()
     for table in vars(restarted).values():
         if isinstance(table, KeyedTable):
-            table.snapshot_every = 2
+            table.max_layers = 1
     restarted.start(stream).awaitTermination()
     verify(query, rows_of(restarted.result()), world)
 
