@@ -3,40 +3,48 @@
 By the triangle inequality, two vectors are at least as far apart as their distances to any pivot differ.
 The largest such difference bounds their distance from below and so their inner product from above.
 Candidates are scored in order of that bound until none that is left can reach the best k.
+
+The same bound skips whole blocks. Rows with the same nearest pivots share a block, which keeps the range of their
+distances to each pivot. A query searches its home block first, and then travels, with its k-th score, only to the
+blocks whose bound reaches that score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from linkwright.functions.ids import hash_bucket
 from linkwright.kernels.arrays import to_lists, to_matrix
 from linkwright.llm.integer_vectors import longest, padded, require_products_fit, usable_vectors
 from linkwright.llm.tables import store
+from linkwright.operators.ordered import with_position
 from linkwright.session import deal_out, shuffle_width
 
 # Distances are stored in single precision; bounds are loosened by far more than that can cost.
 _SLACK = 1e-6
 
+_LOWEST = np.iinfo(np.int64).min
+
 
 @dataclass(frozen=True)
 class PivotSearch:
     """Settings that divide and speed up the work but never change its result.
 
     The ``pivots`` are chosen from a repeatable draw of at most ``pivot_sample`` rows; every row is indexed.
-    A task searches one block of rows for one block of queries.
+    A task holds one block of queries, and one block of rows or the ranges of ``blocks_per_page`` blocks.
     """
 
     pivots: int = 32
     pivot_sample: int = 2_000
     rows_per_block: int = 4_096
     queries_per_block: int = 4_096
+    blocks_per_page: int = 1_024
 
 
 def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, settings: PivotSearch = PivotSearch()) -> DataFrame:
@@ -52,20 +60,16 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, settings: Pi
     drawn = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(settings.pivot_sample)
     pivots = choose_pivots(padded(drawn.toArrow()["vector"]), settings.pivots)
     asked = usable_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    rows, row_blocks = _pivot_table(rows, pivots, settings.rows_per_block)
-    asked, query_blocks = _pivot_table(asked, pivots, settings.queries_per_block)
-
-    block, tiles = F.col("block"), row_blocks * query_blocks
-    rows = rows.withColumn("tile", F.explode(F.sequence(block, F.lit(tiles - 1), F.lit(row_blocks))))
-    asked = asked.withColumn("tile", F.explode(F.sequence(block * row_blocks, (block + 1) * row_blocks - 1)))
-    tasks = min(tiles, shuffle_width(rows.sparkSession))
-    asked, rows = (
-        deal_out(side.withColumn("task", (F.col("tile") % tasks).cast("int")), "task", tasks, "tile")
-        for side in (asked, rows)
-    )
-    found = asked.cogroup(rows).applyInArrow(
-        lambda left, right: _search_tile(left, right, k), "query_id long, vec_id long, score long"
-    )
+    asked = store(_with_distances(asked, pivots).withColumnRenamed("vec_id", "query_id").drop("nearest"), "queries")
+    table = _PivotTable(_with_distances(rows, pivots), len(pivots), asked.count(), settings)
+
+    homes = table.route(asked, _closest_block).groupBy("query_id").agg(F.min(F.struct("gap", "block")).alias("home"))
+    asked = store(asked.join(homes.selectExpr("query_id", "home.block AS home"), "query_id"), "queries")
+    at_home = store(table.search(asked.withColumns({"block": F.col("home"), "bar": F.lit(_LOWEST)}), k), "found")
+    bars = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("bar"))
+    asked = asked.join(bars, "query_id", "left").withColumn("bar", F.nvl("bar", F.lit(_LOWEST)))
+    visits = store(table.route(asked, _blocks_in_reach).drop("gap"), "visits")
+    found = at_home.union(table.search(asked.join(visits, "query_id"), k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -84,28 +88,36 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots], axis=1).astype(np.float32)
 
 
+def _score_bounds(distances: np.ndarray, lengths: np.ndarray, apart: np.ndarray, reach: float) -> np.ndarray:
+    """The most that a vector can score with others of at most these ``lengths`` that are at least so far ``apart``.
+
+    The first pivot is the origin, so the first of a vector's ``distances`` is its length.
+    """
+    squares = np.square(lengths, dtype=np.float64) - np.square(apart, dtype=np.float64)
+    return (squares + float(distances[0]) ** 2) / 2 + _SLACK * max(reach, float(distances.max())) ** 2
+
+
 class PivotBlock:
     """One block of rows with their distances to the pivots."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self.ids, self.vectors = ids, vectors
         self.by_pivot = np.ascontiguousarray(distances.T, np.float32)
-        self.squares = np.square(vectors, dtype=np.float64).sum(axis=1)
         self.reach = float(distances.max())
         self.evaluated = 0
 
-    def score_bounds(self, vector: np.ndarray, distances: np.ndarray) -> np.ndarray:
-        """For each row, a number that its inner product with ``vector`` cannot exceed."""
+    def score_bounds(self, distances: np.ndarray) -> np.ndarray:
+        """For each row, a number that its inner product with a vector at these ``distances`` cannot exceed."""
         gaps = self.by_pivot - distances.astype(np.float32)[:, None]
-        apart = np.abs(gaps, out=gaps).max(axis=0).astype(np.float64)
-        slack = _SLACK * max(self.reach, float(distances.max())) ** 2
-        return (self.squares + np.square(vector, dtype=np.float64).sum() - apart**2) / 2 + slack
-
-    def search(self, own_id: int, vector: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` rows. Candidates are scored in runs that double in length."""
-        bounds = self.score_bounds(vector, distances)
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self.ids[waiting] != own_id]
+        return _score_bounds(distances, self.by_pivot[0], np.abs(gaps, out=gaps).max(axis=0), self.reach)
+
+    def search(
+        self, own_id: int, vector: np.ndarray, distances: np.ndarray, k: int, bar: int = _LOWEST
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best ``k`` rows that reach the bar. They are scored in runs that double in length."""
+        bounds = self.score_bounds(distances)
+        waiting = np.flatnonzero((bounds >= bar) & (self.ids != own_id))
+        waiting = waiting[np.argsort(-bounds[waiting])]
         best, scores, run = waiting[:0], np.empty(0, np.int64), max(4 * k, 128)
         while len(waiting):
             now, waiting, run = waiting[:run], waiting[run:], 2 * run
@@ -113,38 +125,100 @@ class PivotBlock:
             best = np.append(best, now)
             scores = np.append(scores, (self.vectors.take(now, axis=0) @ vector).astype(np.int64))
             if len(scores) >= k:
-                needed = np.partition(scores, -k)[-k]
-                best, scores = best[scores >= needed], scores[scores >= needed]
-                waiting = waiting[bounds[waiting] >= needed]
-        top = np.lexsort((self.ids[best], -scores))[:k]
+                bar = max(bar, np.partition(scores, -k)[-k])
+            best, scores, waiting = best[scores >= bar], scores[scores >= bar], waiting[bounds[waiting] >= bar]
+        top = np.lexsort((self.ids[best], ~scores))[:k]
         return self.ids[best[top]], scores[top]
 
 
-def _pivot_table(vectors: DataFrame, pivots: np.ndarray, per_block: int) -> tuple[DataFrame, int]:
-    """The stored vectors with their ``distances`` and ``block``, and the number of blocks."""
+class _PivotTable:
+    """The stored rows in blocks of one size, and for each block its ``lows`` and ``highs`` of distance per pivot."""
+
+    def __init__(self, rows: DataFrame, pivots: int, queries: int, settings: PivotSearch):
+        ordered = with_position(store(rows, "distances"), [], ["nearest", "vec_id"])
+        block = F.expr(f"(position - 1) DIV {settings.rows_per_block} AS block")
+        self.rows = store(ordered.select("vec_id", "vector", "distances", block), "pivot-table")
+        lows, highs = (F.array(*(end(F.col("distances")[n]) for n in range(pivots))) for end in (F.min, F.max))
+        self.ranges = store(self.rows.groupBy("block").agg(lows.alias("lows"), highs.alias("highs")), "ranges")
+        self.pages = max(-(-self.ranges.count() // settings.blocks_per_page), 1)
+        self.queries_per_block = settings.queries_per_block
+        self.query_blocks = max(-(-queries // settings.queries_per_block), 1)
+
+    def route(self, queries: DataFrame, choose: Callable) -> DataFrame:
+        """Each ``query_id`` with the ``block`` and ``gap`` that ``choose`` picks from every page of ranges."""
+
+        def route_tile(some: pa.Table, page: pa.Table) -> pa.Table:
+            query, block, gap = choose(some, page) if len(some) and len(page) else np.empty((3, 0), np.int64)
+            chosen = some["query_id"].take(query), page["block"].take(block), gap.astype(np.float64)
+            return pa.table(chosen, ["query_id", "block", "gap"])
+
+        every_page, every_share = (F.expr(f"explode(sequence(0, {n - 1}))") for n in (self.pages, self.query_blocks))
+        share = hash_bucket(self.query_blocks, "query_id")
+        queries = queries.drop("vector").withColumns({"page": every_page, "share": share})
+        ranges = self.ranges.withColumns({"page": (F.col("block") % self.pages).cast("int"), "share": every_share})
+        paired = _by_tile(queries, "page").cogroup(_by_tile(ranges, "page"))
+        return paired.applyInArrow(route_tile, "query_id long, block long, gap double")
+
+    def search(self, visits: DataFrame, k: int) -> DataFrame:
+        """The best ``k`` of each visited ``block``. A block is copied only as often as its visitors fill a task."""
+        shares = visits.groupBy("block").agg(F.ceil(F.count("*") / self.queries_per_block).cast("int").alias("shares"))
+        shares = store(shares, "shares")
+        visits = visits.join(shares, "block").withColumn("share", hash_bucket(F.col("shares"), "query_id"))
+        rows = self.rows.join(shares, "block").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        paired = _by_tile(visits, "block").cogroup(_by_tile(rows, "block"))
+        return paired.applyInArrow(lambda some, held: _search(some, held, k), "query_id long, vec_id long, score long")
+
+
+def _by_tile(rows: DataFrame, key: str) -> GroupedData:
+    width = shuffle_width(rows.sparkSession)
+    task = ((F.col(key) + F.col("share")) % width).cast("int")
+    return deal_out(rows.withColumn("task", task), "task", width, key, "share")
+
+
+def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add the ``distances`` to the pivots, and ``nearest``, which sorts by the two nearest and then by distance."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distances = pivot_distances(padded(batch["vector"], pivots.shape[1]), pivots)
-            yield batch.append_column("distances", to_lists(distances.ravel(), len(pivots)))
-
-    table = vectors.mapInArrow(measure, "vec_id long, vector array<long>, distances array<float>")
-    table = store(table.withColumn("serial", F.monotonically_increasing_id()), "pivot-table")
-    blocks = max(-(-table.count() // per_block), 1)
-    return table.withColumn("block", hash_bucket(blocks, "serial").cast("long")).drop("serial"), blocks
-
-
-def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(queries) and len(rows):
-        width = max(longest(queries["vector"]), longest(rows["vector"]))
-        asked, vectors = padded(queries["vector"], width), padded(rows["vector"], width)
-        require_products_fit(asked, vectors, queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy())
-        largest = max(np.square(side, dtype=np.float64).sum(axis=1).max() for side in (asked, vectors))
-        # Floating-point products are faster, and exact as long as no partial sum outgrows the mantissa.
-        exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64
-        block = PivotBlock(rows["vec_id"].to_numpy(), vectors.astype(exact), to_matrix(rows["distances"]))
-        for query in zip(queries["vec_id"].to_numpy(), asked.astype(exact), to_matrix(queries["distances"])):
-            ids, scores = block.search(*query, k)
-            found.append(np.array([np.full(len(ids), query[0]), ids, scores]))
+            # In many dimensions the origin is nearest to almost everything, so it sorts only if it is alone.
+            others = distances[:, min(1, len(pivots) - 1) :].astype(np.float64)
+            first, second = others.argsort()[:, :2].T[[0, -1]]
+            nearest = first * len(pivots) + second - 1 / (1 + others.min(axis=1))
+            measured = batch.append_column("distances", to_lists(distances.ravel(), len(pivots)))
+            yield measured.append_column("nearest", pa.array(nearest))
+
+    return vectors.mapInArrow(measure, "vec_id long, vector array<long>, distances array<float>, nearest double")
+
+
+def _closest_block(queries: pa.Table, page: pa.Table) -> tuple[np.ndarray, ...]:
+    """For each query, the block whose ranges end nearest to its own distances. Any choice would be right."""
+    distances, lows, highs = to_matrix(queries["distances"]), to_matrix(page["lows"]), to_matrix(page["highs"])
+    gaps = (lows**2 + highs**2).sum(axis=1) - 2 * distances @ (lows + highs).T
+    return np.arange(len(queries)), gaps.argmin(axis=1), gaps.min(axis=1)
+
+
+def _blocks_in_reach(queries: pa.Table, page: pa.Table) -> tuple[np.ndarray, ...]:
+    """Every query and block, its home apart, whose bound reaches the query's bar."""
+    lows, highs, bounds = to_matrix(page["lows"]), to_matrix(page["highs"]), np.empty((len(queries), len(page)))
+    for query, distances in enumerate(to_matrix(queries["distances"])):
+        apart = np.maximum(lows - distances, distances - highs).max(axis=1, initial=0)
+        bounds[query] = _score_bounds(distances, highs[:, 0], apart, highs.max())
+    spare = bounds - queries["bar"].to_numpy()[:, None]
+    query, block = np.nonzero((spare >= 0) & (queries["home"].to_numpy()[:, None] != page["block"].to_numpy()))
+    return query, block, spare[query, block]
+
+
+def _search(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    width = max(longest(queries["vector"]), longest(rows["vector"]))
+    asked, vectors = padded(queries["vector"], width), padded(rows["vector"], width)
+    query_ids, row_ids, bars = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy(), queries["bar"].to_numpy()
+    require_products_fit(asked, vectors, query_ids, row_ids)
+    largest = max(np.square(side, dtype=np.float64).sum(axis=1).max() for side in (asked, vectors))
+    # Floating-point products are faster, and exact as long as no partial sum outgrows the mantissa.
+    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64
+    block, found = PivotBlock(row_ids, vectors.astype(exact), to_matrix(rows["distances"])), []
+    for query_id, vector, distances, bar in zip(query_ids, asked.astype(exact), to_matrix(queries["distances"]), bars):
+        ids, scores = block.search(query_id, vector, distances, k, bar)
+        found.append(np.array([np.full(len(ids), query_id), ids, scores]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
