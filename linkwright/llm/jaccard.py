@@ -3,7 +3,9 @@
 Copies are merged first, so all later steps see each n-gram set once. Sets that agree on a band of their
 signatures meet in a bucket, where their full sets are compared. A crowded bucket is cut into tiles of
 bounded size that together hold all its pairs, so nothing is capped and no task gets a whole group.
-Near copies that are proven to form a clique are counted instead, and meet only the sets outside it.
+
+A large group of near copies crowds a bucket in every band. Its sets form a *crowd*, whose pairs are compared once,
+in a bucket of its own, and skipped in all others. Those that are proven to form a clique are only counted.
 """
 
 from __future__ import annotations
@@ -30,9 +32,6 @@ from linkwright.session import join_summary, spread
 
 _COLUMNS_PER_PRODUCT = 2048
 
-# Cliques are sought in buckets of this many chunks or more. In smaller ones, comparing costs less than seeking.
-_CROWDED_CHUNKS = 4
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -66,7 +65,7 @@ def similarity_classes(documents: DataFrame, settings: JaccardJoin = JaccardJoin
     a connected group of links, named after its smallest ``doc_id``; ``n_links`` counts the other rows that
     a row is linked to, copies included. A text of fewer than ``n`` words is one n-gram. A null or blank
     text has none and stays alone. Repeated rows are copies of each other, a null id names a class only if
-    the class has no other, texts are read whole, and other columns are ignored.
+    the class has no other, texts are read whole, other columns are ignored, and no rows give no rows.
     """
     return _classify(documents, settings).select("doc_id", "class_id", "n_links")
 
@@ -155,7 +154,7 @@ def _shared_buckets(entries: DataFrame, settings: JaccardJoin) -> DataFrame:
     """Buckets of two or more sets, with the number of ``chunks`` each is cut into.
 
     Near copies meet in many bands. Of buckets with the very same members, only the earliest is needed.
-    A crowded bucket also has a ``crowd``, the lowest hash of its members.
+    One that is cut up also has a ``crowd``, the lowest hash of its members.
     """
     member = F.xxhash64("set_key")
     members = F.count("*").alias("sets"), F.sum("grams").alias("grams"), F.bit_xor(member).alias("who")
@@ -166,13 +165,17 @@ def _shared_buckets(entries: DataFrame, settings: JaccardJoin) -> DataFrame:
         .groupBy("sets", "grams", "who", "crowd")
         .agg(F.min_by("bucket", "band").alias("bucket"))
         .withColumn("chunks", _chunks(F.col("sets"), F.col("grams"), settings))
-        .select("bucket", "chunks", F.when(F.col("chunks") >= _CROWDED_CHUNKS, F.col("crowd")).alias("crowd"))
+        .select("bucket", "chunks", F.when(F.col("chunks") > 1, F.col("crowd")).alias("crowd"))
     )
 
 
 def _seats(chunk: Column, partners: Column) -> Column:
-    """A set's ``chunk`` in each of its buckets, which is compared with the first ``partners`` chunks there."""
-    return F.collect_list(F.struct("band", "bucket", chunk.alias("chunk"), partners.alias("partners"))).alias("seats")
+    """A set's ``chunk`` in each of its buckets, which is compared with the first ``partners`` chunks there.
+
+    Sets of one ``team`` in a bucket are not compared there, because their pairs are dealt with elsewhere.
+    """
+    seat = F.struct("band", "bucket", "team", chunk.alias("chunk"), partners.alias("partners"))
+    return F.collect_list(seat).alias("seats")
 
 
 def _candidates(sets: DataFrame, settings: JaccardJoin) -> DataFrame:
@@ -180,6 +183,7 @@ def _candidates(sets: DataFrame, settings: JaccardJoin) -> DataFrame:
     entries = sets.select("set_key", "grams", F.posexplode("buckets").alias("band", "bucket"))
     seats = (
         join_summary(entries, _shared_buckets(entries, settings), "bucket")
+        .withColumn("team", F.lit(None).cast("long"))
         .groupBy("set_key")
         .agg(_seats(hash_bucket(F.col("chunks"), "set_key"), F.col("chunks")), F.min("crowd").alias("crowd"))
     )
@@ -191,45 +195,51 @@ def _with_texts(sets: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _with_cliques(documents: DataFrame, candidates: DataFrame, settings: JaccardJoin) -> DataFrame:
-    """The candidates with their ``clique``, if any, and without the seats that only pairs within it would need."""
+    """The candidates with their ``clique``, if any, and seated so that each crowd is compared once."""
     crowded = candidates.where("crowd IS NOT NULL").select("set_key", "crowd", "origin")
     if crowded.isEmpty():
         return candidates
     cliques = find_cliques(store(_with_texts(crowded, documents), "crowds"), settings.n, settings.threshold)
     marked = candidates.drop("clique").join(cliques, "set_key", "left")
-    return store(marked.drop("seats").join(_seats_beside_cliques(marked, settings), "set_key", "left"), "candidates")
+    return store(marked.drop("seats").join(_seats_in_teams(marked, settings), "set_key", "left"), "candidates")
 
 
 def _layouts(seated: DataFrame, settings: JaccardJoin) -> DataFrame:
-    """For each bucket with a set outside its largest clique: that clique as its ``core``, and the numbers of chunks.
+    """For each bucket with a set outside its largest team: that team as its ``core``, and the numbers of chunks.
 
     A bucket has no core where setting one apart would send more texts to tiles.
     """
     sets, grams = F.col("sets"), F.col("grams")
-    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct(sets, grams, "clique")))
+    largest = F.max(F.when(F.col("team").isNotNull(), F.struct(sets, grams, "team")))
     core_sets, core_grams = (F.nvl(f"largest.{size}", F.lit(0)) for size in ("sets", "grams"))
     whole, core = _chunks(sets, grams, settings), _chunks(core_sets, core_grams, settings)
     others = _chunks(sets - core_sets, grams - core_grams, settings)
     pays = sets * others + (sets - core_sets) * core < sets * whole
     return (
-        seated.groupBy("bucket", "clique")
+        seated.groupBy("bucket", "team")
         .agg(F.count("*").alias("sets"), F.sum(grams).alias("grams"))
         .groupBy("bucket")
         .agg(F.sum(sets).alias("sets"), F.sum(grams).alias("grams"), largest.alias("largest"))
         .where(sets > core_sets)
         .select(
             "bucket",
-            F.when(pays, F.col("largest.clique")).alias("core"),
+            F.when(pays, F.col("largest.team")).alias("core"),
             F.when(pays, core).otherwise(0).alias("core_chunks"),
             F.when(pays, others).otherwise(whole).alias("other_chunks"),
         )
     )
 
 
-def _seats_beside_cliques(candidates: DataFrame, settings: JaccardJoin) -> DataFrame:
-    """A bucket's core moves to its last chunks, which meet the others but not each other."""
-    seated = candidates.select("set_key", "grams", "clique", F.inline("seats"))
-    in_core, core, others = F.col("clique") == F.col("core"), F.col("core_chunks"), F.col("other_chunks")
+def _seats_in_teams(candidates: DataFrame, settings: JaccardJoin) -> DataFrame:
+    """In the bands a crowd is a team, and in its own bucket its clique is.
+
+    A bucket's core moves to its last chunks, which meet the others but not each other.
+    """
+    in_bands = candidates.select("set_key", "grams", "crowd", F.inline("seats"))
+    seated = in_bands.selectExpr("set_key", "grams", "band", "bucket", "crowd AS team").union(
+        candidates.where("crowd IS NOT NULL").selectExpr("set_key", "grams", "0", "crowd", "clique")
+    )
+    in_core, core, others = F.col("team") == F.col("core"), F.col("core_chunks"), F.col("other_chunks")
     chunk = F.when(in_core, others + hash_bucket(core, "set_key")).otherwise(hash_bucket(others, "set_key"))
     partners = F.when(in_core, others).otherwise(others + core)
     return join_summary(seated, _layouts(seated, settings), "bucket").groupBy("set_key").agg(_seats(chunk, partners))
@@ -239,10 +249,10 @@ def _tiles(documents: DataFrame, candidates: DataFrame) -> GroupedData:
     """The texts of each shared bucket, grouped by every pair of chunks that meet, ``low`` and ``high``."""
     placed = (
         _with_texts(candidates.where("seats IS NOT NULL"), documents)
-        .select("set_key", "doc_id", "copies", "clique", "text", "buckets", F.inline("seats"))
+        .select("set_key", "doc_id", "copies", "text", "buckets", F.inline("seats"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .select(
-            *("set_key", "doc_id", "copies", "clique", "text", "chunk", "bucket"),
+            *("set_key", "doc_id", "copies", "team", "text", "chunk", "bucket"),
             F.slice("buckets", 1, F.col("band")).alias("earlier_buckets"),
             F.least("chunk", "other").alias("low"),
             F.greatest("chunk", "other").alias("high"),
@@ -270,18 +280,24 @@ def _similarities(texts: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, n
 
 
 def _links(tile: pa.Table, settings: JaccardJoin) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tile's linked rows and their similarity. A pair belongs to its clique, or the first band it meets in."""
+    """The tile's linked rows and their similarity. Outside its team, a pair belongs to the first band it meets in.
+
+    Only the texts that have such a pair here are read.
+    """
     low, high, chunk = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["chunk"].to_numpy()
     left, right = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
-    similarity = _similarities(tile["text"], left, right, settings.n)
-    clique = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-    linked = (similarity >= settings.threshold) & ((clique[left, None] != clique[right]) | (clique[right] < 0))
-    a, b = np.nonzero(np.triu(linked, 1) if low == high else linked)
+    team = tile["team"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    is_due = (team[left, None] != team[right]) | (team[right] < 0)
+    is_due = np.triu(is_due, 1) if low == high else is_due
     for bucket in pc.list_flatten(tile["earlier_buckets"]).to_numpy().reshape(len(tile), -1).T:
-        if not len(a):
-            break
-        apart = bucket[left][a] != bucket[right][b]
-        a, b = a[apart], b[apart]
+        is_due &= bucket[left, None] != bucket[right]
+    has_left, has_right = is_due.any(axis=1), is_due.any(axis=0)
+    left, right, is_due = left[has_left], right[has_right], is_due[has_left][:, has_right]
+    if not len(left):
+        return left, right, np.empty(0)
+    read = np.union1d(left, right)
+    similarity = _similarities(tile["text"].take(read), read.searchsorted(left), read.searchsorted(right), settings.n)
+    a, b = np.nonzero(is_due & (similarity >= settings.threshold))
     return left[a], right[b], similarity[a, b]
 
 

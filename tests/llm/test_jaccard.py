@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -28,12 +29,14 @@ def links(texts):
 def classes(rows):
     linked, groups = links([text for _, text in rows]), [{row} for row in range(len(rows))]
     for a, b in linked:
-        merged = groups[a] | groups[b]
-        for row in merged:
-            groups[row] = merged
+        if b not in groups[a]:
+            merged = groups[a] | groups[b]
+            for row in merged:
+                groups[row] = merged
+    degrees = Counter(row for pair in linked for row in pair)
     for row, (doc_id, _) in enumerate(rows):
         name = min((rows[other][0] for other in groups[row] if rows[other][0] is not None), default=None)
-        yield doc_id, name, sum(row in pair for pair in linked)
+        yield doc_id, name, degrees[row]
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +85,13 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, s
     assert sent_to_tiles == [0]
 
 
+def test_a_loose_crowd_is_tiled_once_and_not_once_per_band(spark, sent_to_tiles):
+    rows = list(enumerate(edited("loose", 200, 400, lambda n: 2 + n % 2)))
+    assert_same_rows(similarity_classes(documents(spark, rows), JaccardJoin(sets_per_chunk=50)), classes(rows))
+    # Eight chunks send each text eight times. The few sets outside the crowd still meet it in their bands.
+    assert sent_to_tiles[0] < 1.5 * 400 * 8
+
+
 def test_cliques_keep_their_links_to_stragglers_and_to_each_other(spark):
     close, loose = edited("one", 150, 90, lambda n: 1 + n // 60 * (n % 4)), edited("two", 100, 40, lambda n: 2)
     extended = [f"{text} {prose('footer', 22)}" for text in edited("one", 150, 50, lambda n: 1)]
