@@ -2,7 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of
 tables, which holds ``labels``. All but the last return the columns that they were given, whatever their
-names, and give an empty table for an empty one.
+names, and give an empty table for an empty one. Texts are read whole, however long, and the same rows give the
+same result in any order and partitioning.
 """
 
 from __future__ import annotations

@@ -60,8 +60,9 @@ def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
 
     ``weights`` has ``source`` and ``weight``; a source that it lacks is not taken. Sizes are in words, 0 for
     a null text. A null source is a source like any other, and one without words gets no copies. Ties in
-    size fall by a hash of the id. Null ids and repeated rows are drawn like all others, other columns are
-    ignored, and the same rows and seed give the same plan under any partitioning.
+    size fall by a hash of id and text, and even the longest text is counted whole. Null ids and repeated
+    rows are drawn like all others, other columns are ignored, and no rows give no plan. The same rows and
+    seed give the same plan in any order and partitioning.
     """
     drawn = _draw(store(_sized(documents, F.col("doc_id")), "sized"), weights, mix)
     return drawn.select(F.col("row").alias("doc_id"), "origin.source", "size", "source_size", "target", "copies")
@@ -80,7 +81,7 @@ def _origin() -> Column:
 
 def _sized(documents: DataFrame, carried: Column) -> DataFrame:
     """Each document's ``carried`` value as ``row``, with the keys that put it in order."""
-    tie_break = F.xxhash64("doc_id").alias("tie_break")
+    tie_break = F.xxhash64("doc_id", "text").alias("tie_break")
     rows = documents.select(carried.alias("row"), _origin(), tie_break, "text")
     return rows.select("row", "origin", "tie_break", computed_once(word_count(text_or_empty())).alias("size"))
 
@@ -101,7 +102,7 @@ def _draw(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     stretch = F.col("expected") * F.col("rows")
     laid = running_totals(cells.join(rates, "origin"), ["origin"], ["size", "tie_break"], {"total": stretch})
 
-    repeat = F.row_number().over(Window.partitionBy(keys).orderBy("size"))
+    repeat = F.row_number().over(Window.partitionBy(keys).orderBy(F.xxhash64(F.col("row").cast("string"))))
     end = F.col("offset") + F.col("total") - stretch + repeat * F.col("expected")
     crossed = F.shiftright("end", _FRACTION_BITS) - F.shiftright(F.col("end") - F.col("expected"), _FRACTION_BITS)
     return rows.join(laid, keys).withColumn("end", end).withColumn("copies", crossed)

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from linkwright.functions.ids import hash_bucket
 from linkwright.llm.tables import store
-from linkwright.session import deal_out, shuffle_width
+from linkwright.session import deal_out, shuffle_width, spread
 
 CAPACITY = 2048
 
 # Larger shards pack no tighter: a few thousand pieces already leave well under 1% of the room unused.
 PIECES_PER_SHARD = 10_000
 
+# Equal rows go to one shard together, but no more than this many.
+_COPIES_PER_BUNDLE = 32
+
 _UNAVAILABLE = np.iinfo(np.int64).max
 
 
@@ -80,26 +83,46 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: i
 
     ``pieces`` needs ``length``, from 1 to ``capacity``; rows where it is null or 0 hold nothing and are left
     out. All columns pass through, except that the two new ones replace any of the same name. Pieces are
-    dealt to shards of bounded size by a hash of their place in the input, so repeated rows spread evenly
-    and the same files give the same sequences. That hash also breaks ties. An empty table stays empty.
+    dealt to shards of bounded size by a hash of their values, which also breaks ties, and rows that repeat
+    often are spread evenly. So the same rows give the same sequences in any order and partitioning. An empty
+    table stays empty.
     """
     rows = pieces.where("length > 0").drop("sequence_id", "offset")
-    rows = rows.select("length", F.xxhash64(F.monotonically_increasing_id()).alias("draw"), F.struct("*").alias("row"))
+    rows = rows.select("length", F.xxhash64(F.struct("*").cast("string")).alias("draw"), F.struct("*").alias("row"))
     rows = store(rows, "pieces")
     shards = max(-(-rows.count() // pieces_per_shard), 1)
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), ("draw", "ascending")])
+        order = np.lexsort((shard["draw"].to_numpy(), -shard["length"].to_numpy()))
+        shard = shard.take(order.repeat(shard["copies"].to_numpy()[order]))
         sequence, offset = place_shard(shard["length"].to_numpy(), capacity).T
         sequence_id = sequence * shards + shard["shard"][0].as_py()
         return pa.table({"row": shard["row"], "sequence_id": sequence_id, "offset": offset})
 
     tasks = min(shards, shuffle_width(rows.sparkSession))
-    by_shard = deal_out(rows.withColumn("shard", hash_bucket(shards, "draw")), "shard", tasks)
+    by_shard = deal_out(_bundled(rows).withColumn("shard", hash_bucket(shards, "draw")), "shard", tasks)
     schema = rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
     return by_shard.applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
+def _bundled(rows: DataFrame) -> DataFrame:
+    """The rows with their number of ``copies``. Those that repeat often become bundles, each with its own ``draw``."""
+    frequent = store(rows.groupBy("draw").count().where(F.col("count") > _COPIES_PER_BUNDLE).select("draw"), "repeats")
+    if frequent.isEmpty():
+        return rows.withColumn("copies", F.lit(1))
+    # Bundles are numbered in two steps, so that no task has to make all those of one row.
+    width, last = shuffle_width(rows.sparkSession), f"(count - 1) DIV {_COPIES_PER_BUNDLE}"
+    counted = rows.join(frequent, "draw", "left_semi").groupBy(rows.columns).count()
+    parts = spread(counted.selectExpr("*", f"explode(sequence(0, least({last}, {width - 1}))) AS part"), "draw", "part")
+    bundles = parts.withColumn("bundle", F.expr(f"explode(sequence(part, {last}, {width}))")).selectExpr(
+        "length",
+        "xxhash64(draw, bundle) AS draw",
+        "row",
+        f"least(count - bundle * {_COPIES_PER_BUNDLE}, {_COPIES_PER_BUNDLE}) AS copies",
+    )
+    return bundles.unionByName(rows.join(frequent, "draw", "left_anti").withColumn("copies", F.lit(1)))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: its ``ids`` end to end, their ``doc_ids`` and ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

@@ -82,6 +82,10 @@ def test_shards_are_packed_whole_and_tightly_even_if_a_third_of_the_rows_repeat(
     assert Counter(row[:2] for row in packed) == Counter(row[:2] for row in rows)
     used = assert_gapless([(sequence, offset, length) for _, length, sequence, offset in packed], 2048)
     assert used <= 1.02 * sum(row[1] for row in rows) / 2048
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    rearranged = small_table(session, rows[::-1], "doc_id long, length long, offset long").repartition(16)
+    assert_same_rows(pack_pieces(rearranged, pieces_per_shard=3000), packed)
 
 
 def test_sequences_give_back_every_piece(spark):

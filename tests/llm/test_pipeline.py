@@ -45,3 +45,16 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     labels(spark, []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_later_stages_take_null_and_empty_texts_too(spark, tmp_path):
+    labels(spark, [(row[0], 1) for row in CLEAN[:9]]).write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [*CLEAN[:9], *ODD[:4], (None, None, None, None)]
+    distinct, redacted, mixed, packed = (
+        rows_of(stage(spark, documents(spark, rows), str(tmp_path))) for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    for kept in (distinct, redacted):
+        assert_same_rows([row[:4] for row in kept], rows)
+    assert set(ODD[:4]) <= {row[:4] for row in mixed} <= set(rows)
+    expected = pieces([row[:2] for row in rows], default_tokenizer_file(), 2048, "<u2")
+    assert_same_rows([row[:5] for row in packed], expected)
