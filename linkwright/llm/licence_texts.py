@@ -1,23 +1,35 @@
-"""What the licence scan looks for by default: the names of common licences and their standard notices."""
+"""What the licence scan looks for by default: common licences by name, SPDX tag, notice and full text."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 
 @dataclass(frozen=True)
 class Template:
-    """A ``phrase`` counts only word for word. Any other template may be found in part and with changes."""
+    """A ``phrase`` counts word for word wherever it stands. Any other template may be found in part and with changes.
+
+    A ``mention`` merely names a licence, which says little about what the text is licensed under.
+    """
 
     label: str
     text: str
     phrase: bool = False
+    mention: bool = False
+
+
+def read_templates(folder: Traversable) -> list[Template]:
+    """A template for each file ``LABEL.txt`` or ``LABEL_VERSION.txt`` of a local folder."""
+    files = sorted((file for file in folder.iterdir() if file.name.endswith(".txt")), key=lambda file: file.name)
+    return [Template(file.name.removesuffix(".txt").partition("_")[0], file.read_text("utf-8")) for file in files]
 
 
 BASE_PHRASES = (
-    Template("mit", "MIT License", phrase=True),
-    Template("apache", "Apache License", phrase=True),
-    Template("gpl", "General Public License", phrase=True),
+    Template("mit", "MIT License", phrase=True, mention=True),
+    Template("apache", "Apache License", phrase=True, mention=True),
+    Template("gpl", "General Public License", phrase=True, mention=True),
 )
 
 _BSD_TERMS = """
@@ -44,7 +56,6 @@ _NOTICES = {
         of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions: The above copyright notice and this permission notice shall be included in all copies or
         substantial portions of the Software.""",
-        "SPDX-License-Identifier: MIT",
     ),
     "apache": (
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -53,13 +64,12 @@ _NOTICES = {
         distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY
         KIND, either express or implied. See the License for the specific language governing permissions and
         limitations under the License.""",
-        "SPDX-License-Identifier: Apache",
     ),
-    "gpl": (_GNU_NOTICE.format(name="General Public License"), "SPDX-License-Identifier: GPL"),
-    "lgpl": (_GNU_NOTICE.format(name="Lesser General Public License"), "Lesser General Public License"),
-    "agpl": (_GNU_NOTICE.format(name="Affero General Public License"), "Affero General Public License"),
-    "bsd-2-clause": (_BSD_TERMS, "BSD 2-Clause"),
-    "bsd-3-clause": (_BSD_TERMS + _BSD_THIRD_CLAUSE, "BSD 3-Clause"),
+    "gpl": (_GNU_NOTICE.format(name="General Public License"),),
+    "lgpl": (_GNU_NOTICE.format(name="Lesser General Public License"),),
+    "agpl": (_GNU_NOTICE.format(name="Affero General Public License"),),
+    "bsd-2-clause": (_BSD_TERMS,),
+    "bsd-3-clause": (_BSD_TERMS + _BSD_THIRD_CLAUSE,),
     "isc": (
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
@@ -67,13 +77,24 @@ _NOTICES = {
     "mpl": (
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
-        "Mozilla Public License",
     ),
     "unlicense": (
         """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
         publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
         for any purpose, commercial or non-commercial, and by any means.""",
     ),
+}
+
+# The beginnings of SPDX identifiers that stand for themselves as labels.
+_SPDX_FAMILIES = "AGPL Apache Artistic BSD-2-Clause BSD-3-Clause CC0 EPL GFDL GPL ISC LGPL MIT MPL Unlicense".split()
+
+_NAMES = {
+    "lgpl": ("Lesser General Public License", "Library General Public License"),
+    "agpl": ("Affero General Public License",),
+    "gfdl": ("GNU Free Documentation License",),
+    "bsd-2-clause": ("BSD 2-Clause",),
+    "bsd-3-clause": ("BSD 3-Clause",),
+    "mpl": ("Mozilla Public License",),
     "cc0": ("CC0 1.0",),
     "cc-by": ("CC BY 4.0", "Commons Attribution 4.0"),
     "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
@@ -82,4 +103,10 @@ _NOTICES = {
     "all-rights-reserved": ("All rights reserved",),
 }
 
-TEMPLATES = (*BASE_PHRASES, *(Template(label, text) for label, texts in _NOTICES.items() for text in texts))
+TEMPLATES = (
+    *BASE_PHRASES,
+    *(Template(label, name, mention=True) for label, names in _NAMES.items() for name in names),
+    *(Template(family.lower(), f"SPDX-License-Identifier: {family}") for family in _SPDX_FAMILIES),
+    *(Template(label, text) for label, texts in _NOTICES.items() for text in texts),
+    *read_templates(resources.files(__package__) / "licence_files"),
+)

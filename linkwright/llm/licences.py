@@ -1,4 +1,4 @@
-"""Finding licence names and notices in texts, without a shuffle.
+"""Finding licence names, notices and full texts in documents, without a shuffle.
 
 Each text streams through a suffix automaton of all templates, which tells at every word the longest run
 that some template holds too. Long runs that follow each other in both the text and a template are
@@ -7,9 +7,11 @@ chained, so a notice is found even where words were changed, added or dropped.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,13 @@ from linkwright.llm.words import hashed_words, text_batches
 # Every ASCII character but letters and digits.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+MENTION_SCORE = 0.1
+
+# Every task builds the automaton, at some hundred bytes per word.
+MAX_TEMPLATE_BYTES = 4_000_000
+
 SCAN_SCHEMA = (
-    "doc_id long, n_words long, "
+    "doc_id long, n_words long, score double, "
     "findings array<struct<label: string, phrase: boolean, start: long, end: long, coverage: double>>"
 )
 
@@ -37,8 +44,8 @@ SCAN_SCHEMA = (
 class Chaining:
     """What counts as finding a template.
 
-    A run needs ``min_run`` words, or all of a shorter template. Runs are chained across at most ``max_gap``
-    other words of the text, and a chain must cover ``min_coverage`` of its template's words.
+    A run needs ``min_run`` words, or all of a template too short for two runs. Runs are chained across at most
+    ``max_gap`` other words of the text, and a chain must cover ``min_coverage`` of its template's words.
     """
 
     min_run: int = 4
@@ -60,19 +67,24 @@ class Chain:
 def scan_licences(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, chaining: Chaining = Chaining()
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_words`` and ``findings`` in its whole text, ordered by start.
+    """One row per document: ``doc_id``, ``n_words``, ``score`` and ``findings`` in its whole text, ordered by start.
 
     Words are split at ASCII characters other than letters and digits, with A to Z lower-cased. A finding has
     the template's ``label`` and ``phrase`` flag, the words from ``start`` (from 0) to before ``end``, and the
     share of the template that they cover. Every place of a phrase is found. Of other findings that mostly
-    overlap, that with more matched words stays, then that with more coverage, then the earlier template.
-    A null or empty text has none. Null ids and repeated rows stay as they are; other columns are ignored.
+    overlap, that with more matched words stays, then that with more coverage, then the earlier template; so the
+    names and notices that a licence quotes add no label. ``score`` is the best coverage of a template that is no
+    mere mention, else ``MENTION_SCORE`` if there is any finding, else 0, as for a null or empty text. Null ids and
+    repeated rows stay as they are, other columns are ignored, and no rows give no rows.
     """
-    matcher = LicenceMatcher(templates, chaining)
+    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"templates of over {MAX_TEMPLATE_BYTES} characters must be scanned for in several parts")
     schema = to_arrow_schema(StructType.fromDDL(SCAN_SCHEMA))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = None
         for batch in text_batches(batches):
+            matcher = matcher or LicenceMatcher(templates, chaining)
             yield pa.record_batch([batch["doc_id"], *matcher.scan(batch["text"])], schema=schema)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, SCAN_SCHEMA)
@@ -85,17 +97,19 @@ class LicenceMatcher:
         self.templates, self.chaining = tuple(templates), chaining
         words, sizes = hashed_words(pa.array([template.text for template in templates], pa.string()), SEPARATORS)
         self.sizes = sizes.tolist()
-        self.needed = [size if t.phrase else min(size, chaining.min_run) for t, size in zip(templates, self.sizes)]
+        run = chaining.min_run
+        self.needed = [size if t.phrase or size < 2 * run else run for t, size in zip(templates, self.sizes)]
         self.shortest = max(min(self.needed, default=1), 1)
         codes, self.vocabulary = pd.factorize(words)
         self.automaton = SuffixAutomaton([part.tolist() for part in np.split(codes, np.cumsum(sizes)[:-1])])
+        enough = max(self.needed, default=0)
         self.long_ends = [
-            [(number, end) for number, end in ends if longest >= self.needed[number]]
+            ends if longest >= enough else [end for end in ends if longest >= self.needed[end[0]]]
             for ends, longest in zip(self.automaton.ends, self.automaton.longest)
         ]
 
-    def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple]]]:
-        """Each text's number of words and its findings."""
+    def scan(self, texts: pa.Array) -> tuple[np.ndarray, list[float], list[list[tuple]]]:
+        """Each text's number of words, its score and its findings."""
         words, counts = hashed_words(texts, SEPARATORS)
         firsts = starts_of(counts + 1)
         # Code -1 is a word of no template. One after each text keeps runs from crossing into the next.
@@ -104,7 +118,9 @@ class LicenceMatcher:
         for (start, number, offset), length in sorted(self._runs(codes).items()):
             text = np.searchsorted(firsts, start, "right") - 1
             runs[text].append((start - int(firsts[text]), number, offset, length))
-        return counts, [self._findings(runs[text]) if text in runs else [] for text in range(len(texts))]
+        found = [self._findings(runs[text]) if text in runs else [] for text in range(len(texts))]
+        scores = [max(map(self._score, chains), default=0.0) for chains in found]
+        return counts, scores, [list(map(self._describe, chains)) for chains in found]
 
     def _runs(self, codes: np.ndarray) -> dict[tuple[int, int, int], int]:
         """The lengths of all long runs, by their start, their template and their start in that."""
@@ -141,19 +157,22 @@ class LicenceMatcher:
             nearby[number].append(longer)
         return chains
 
-    def _findings(self, runs: list[tuple[int, int, int, int]]) -> list[tuple]:
+    def _findings(self, runs: list[tuple[int, int, int, int]]) -> list[Chain]:
         def merit(chain: Chain) -> tuple:
-            return chain.matched, -self.sizes[chain.template], -chain.template
+            return chain.matched, -self.sizes[chain.template], -chain.template, -chain.start, -chain.end
 
-        phrases, notices = [], []
-        for chain in sorted(self._chains(runs), key=lambda chain: chain.start):
+        phrases, notices, begins = [], [], attrgetter("start")
+        for chain in sorted(self._chains(runs), key=merit, reverse=True):
             if self.templates[chain.template].phrase:
                 phrases.append(chain)
             elif chain.matched >= self.chaining.min_coverage * self.sizes[chain.template]:
-                if notices and _mostly_overlap(notices[-1], chain):
-                    chain = max(notices.pop(), chain, key=merit)
-                notices.append(chain)
-        return [self._describe(chain) for chain in sorted(phrases + notices, key=lambda c: (c.start, c.template))]
+                place = bisect(notices, chain.start, key=begins)
+                if not any(_mostly_overlap(better, chain) for better in notices[max(place - 1, 0) : place + 1]):
+                    notices.insert(place, chain)
+        return sorted(phrases + notices, key=attrgetter("start", "template"))
+
+    def _score(self, chain: Chain) -> float:
+        return MENTION_SCORE if self.templates[chain.template].mention else chain.matched / self.sizes[chain.template]
 
     def _describe(self, chain: Chain) -> tuple:
         template = self.templates[chain.template]

@@ -164,7 +164,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document names a licence, all licences found in it, and the best coverage of a template."""
+    """Where each document names a licence, all licences found in it, and how fully it holds a licence or notice."""
 
     def labels(findings: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(findings["label"])), ",")
@@ -178,7 +178,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(named["start"]).alias("last_word"),
         labels(named).alias("base_labels"),
         labels(F.col("findings")).alias("labels"),
-        F.nvl(F.array_max("findings.coverage"), F.lit(0.0)).alias("score"),
+        "score",
     )
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations, pairwise, product
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from linkwright.llm.licence_texts import TEMPLATES, Template
@@ -17,7 +18,9 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, plan_of, prose, with_clashing_columns
 
 PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-NOTICES = {template.label: template.text for template in TEMPLATES if len(template.text) > 100}
+NOTICES = {template.label: template.text for template in TEMPLATES if 100 < len(template.text) < 2000}
+FULL_TEXTS = [template for template in TEMPLATES if len(template.text) > 2000]
+MATCHER = LicenceMatcher(TEMPLATES, Chaining())
 WORDS = st.lists(st.integers(0, 2), max_size=12)
 
 
@@ -27,8 +30,8 @@ def phrase_places(text):
     return len(words), tuple(places)
 
 
-def findings(text, templates=TEMPLATES):
-    return LicenceMatcher(templates, Chaining()).scan(pa.array([text]))[1][0]
+def findings(text, templates=None):
+    return (MATCHER if templates is None else LicenceMatcher(templates, Chaining())).scan(pa.array([text]))[2][0]
 
 
 @given(st.lists(WORDS, max_size=4), WORDS)
@@ -52,7 +55,7 @@ def test_every_place_of_every_phrase_is_found(spark):
     texts += [*ODD_TEXTS, *NOTICES.values(), "ends with MIT", "License begins"]
     texts.append(prose(1, 30_000) + " mit license" * 3000)
     rows = [*enumerate(texts), (1, texts[1]), (None, "MIT License")]
-    scanned = scan_licences(with_clashing_columns(documents(spark, rows)))
+    scanned = scan_licences(with_clashing_columns(documents(spark, rows))).drop("score")
     found = [(*row, tuple((f["label"], f["start"]) for f in every if f["phrase"])) for *row, every in rows_of(scanned)]
     assert_same_rows(found, [(doc_id, *phrase_places(text)) for doc_id, text in rows])
     assert "Exchange" not in plan_of(scanned)
@@ -74,6 +77,40 @@ def test_runs_are_chained_across_changes_but_only_in_order_and_nearby():
     assert [finding[2] for finding in findings(" ".join(words * 2))] == [0, len(words)]
 
 
+@pytest.mark.parametrize("template", FULL_TEXTS, ids=lambda template: template.label)
+def test_an_edited_full_text_gets_its_own_label_and_none_that_it_quotes(template):
+    words = ["changed" if n % 60 == 59 else word for n, word in enumerate(template.text.split())]
+    found = [finding for finding in findings("\n# ".join([prose(1, 30), *words, prose(2, 30)])) if not finding[1]]
+    assert [(label, coverage > 0.9) for label, *_, coverage in found] == [(template.label, True)]
+
+
+def test_licences_side_by_side_are_all_found_and_a_bare_name_scores_low():
+    bundle = "\n".join(template.text for template in FULL_TEXTS[3:7])
+    assert [label for label, phrase, *_ in findings(bundle) if not phrase] == [t.label for t in FULL_TEXTS[3:7]]
+    texts = ["SPDX-License-Identifier: LGPL-2.1-only", "SPDX-License-Identifier: MPL-2.0", "MIT License"]
+    _, scores, found = MATCHER.scan(pa.array([*texts, "All rights reserved", "SPDX-License-Identifier: BSD-4-Clause"]))
+    assert scores == [1, 1, 0.1, 0.1, 0] and [every[0][0] for every in found[:2]] == ["lgpl", "mpl"]
+
+
+@given(st.lists(st.sampled_from("abcde"), min_size=4, max_size=9), st.lists(st.sampled_from("abcdex"), max_size=12))
+@settings(deadline=None, max_examples=400)
+def test_the_best_chain_covers_as_much_as_any_choice_of_runs(template, text):
+    def grown(start, offset):
+        pairs = zip(text[start:], template[offset:])
+        return next(n for n, (a, b) in enumerate([*pairs, (0, 1)]) if a != b)
+
+    places = product(range(len(text)), range(len(template)))
+    runs = [(a, b, grown(a, b)) for a, b in places if grown(a, b) >= 2 and not (a and b and grown(a - 1, b - 1))]
+    assume(len(runs) <= 10)
+    best = 0
+    for chosen in (chosen for size in range(1, len(runs) + 1) for chosen in combinations(runs, size)):
+        steps = [(c - a - m, min(n, c + n - a - m, d + n - b - m)) for (a, b, m), (c, d, n) in pairwise(chosen)]
+        if all(gap <= 2 and gain > 0 for gap, gain in steps):
+            best = max(best, chosen[0][2] + sum(gain for _, gain in steps))
+    matcher = LicenceMatcher([Template("x", " ".join(template))], Chaining(min_run=2, max_gap=2, min_coverage=0))
+    assert matcher.scan(pa.array([" ".join(text)]))[1] == [best / len(template)]
+
+
 def test_own_templates_may_overlap_themselves_or_be_missing():
     found = findings("no no no no", [Template("x", "no no", phrase=True)])
     assert [finding[2:4] for finding in found] == [(0, 2), (1, 3), (2, 4)]
