@@ -118,7 +118,8 @@ def search_tiles(
 
     queries, pool = tiled(queries, "query", "pool", "s1_id"), tiled(pool, "pool", "query", "o_id")
     if per_region is not None:
-        pool = stack([pool, per_region.join(tilings, REGION).select(*per_region.columns, every("pool"), every("query"))])
+        copies = per_region.join(tilings, REGION).select(*per_region.columns, every("pool"), every("query"))
+        pool = stack([pool, copies])
     return grouped(queries).cogroup(grouped(pool)).applyInArrow(search, from_arrow_schema(NEAREST))
 
 

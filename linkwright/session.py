@@ -30,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Stages and stream batches repeat the same steps, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression takes longer than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state only grows, so keep it on disk rather than on the heap, and save just what a batch changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

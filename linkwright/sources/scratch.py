@@ -75,9 +75,9 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 
 
 def materialize_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
-    """Like ``materialize``, in a sorted bucket of ``key`` per shuffle partition: joins on it move only their other side.
+    """Like ``materialize``, in sorted buckets of ``key``, so that joins on it move only their other side.
 
-    ``rows`` should be spread by the key, which gives one file per bucket. Spark takes a table's buckets only from
+    ``rows`` should be spread by the key, which gives a file per shuffle partition. Spark takes buckets only from
     its catalog, so the table is named there just until it has been looked up.
     """
     spark, name = rows.sparkSession, f"linkwright_{uuid.uuid4().hex}"

@@ -89,7 +89,8 @@ class UnitStore:
     def read_units(self, units: DataFrame) -> DataFrame:
         """The rows of those ``units`` that are finished. Only their folders are opened."""
         names = units.agg(F.collect_set(F.concat_ws("/", "source", country_key(F.col("country"))))).first()[0]
-        return self._finished_rows(self.ledger().join(units, UNIT, "left_semi"), F.concat_ws("/", *_FOLDERS).isin(names))
+        ledger = self.ledger().join(units, UNIT, "left_semi")
+        return self._finished_rows(ledger, F.concat_ws("/", *_FOLDERS).isin(names))
 
     def _finished_rows(self, ledger: DataFrame, folders: Column) -> DataFrame:
         rows = self._stored().where(folders)
@@ -142,4 +143,4 @@ class UnitStore:
         self._enter(entries.selectExpr(*UNIT, "nvl(count, 0) AS rows", "fingerprint"), run)
 
     def _enter(self, entries: DataFrame, run: int) -> None:
-        entries.withColumn("run", F.lit(run)).repartition(1).write.parquet(self.ledger_path, "append")
+        entries.withColumn("run", F.lit(run)).coalesce(1).write.parquet(self.ledger_path, "append")

@@ -82,7 +82,7 @@ def _as_columns(records: DataFrame, header: Sequence[str]) -> DataFrame:
         .when(heads, F.raise_error(F.concat_ws(" ", "heads", F.lit(f"does not begin with the header {header}"))))
         .when(record == "", False)
         .when(F.size(fields) == len(header), True)
-        .otherwise(F.raise_error(F.concat(F.lit(f"a record does not have the fields {header}: "), record.substr(1, 99))))
+        .otherwise(F.raise_error(F.concat(F.lit(f"a record without the fields {header}: "), record.substr(1, 99))))
     )
     # As the output of a generator, the fields are split once and not again for every column.
     split = records.withColumn("fields", F.explode(F.array(split_fields(record))))
