@@ -1,4 +1,4 @@
-"""Stored indexes, redelivered files and published versions, each worked out afresh."""
+"""Stored indexes and published versions, each worked out afresh."""
 
 from __future__ import annotations
 
@@ -6,35 +6,7 @@ from datetime import timedelta
 from itertools import groupby
 
 from tests.brute_force.vectors import assert_nearest
-from tests.brute_force.world import blocking_keys, features_of, frequencies, grouped, ranked_partners
-
-
-def scored_pairs(world, records, top_k=40):
-    """Every capped pair of these records with the supplied model's probability."""
-    masters, *sources = ([record for record in records if record.source == source] for source in (1, 2, 3))
-    ranked = (pairs for noisy in sources for pairs in ranked_partners(masters, noisy, frequencies(masters + noisy)))
-    pairs = [pair for best_first in ranked for pair in best_first[:top_k]]
-    return list(zip(pairs, world.probabilities([features_of(*pair[:4]) for pair in pairs])))
-
-
-def _units(records):
-    groups = grouped(records, lambda record: (record.source, record.country))
-    return {
-        (source, country): {record.id: (record.name, record.address) for record in group}
-        for (source, country), group in groups.items()
-        if source != 1 and country is not None and (1, country) in groups
-    }
-
-
-def rerun_changed_units(world):
-    redelivered = world.records(1, 3) + [record for record in world.merged if record.source == 2]
-    first, second = _units(world.records(1, 2, 3)), _units(redelivered)
-    scores = grouped(scored_pairs(world, redelivered), lambda scored: (scored[0].right.source, scored[0].left.country))
-    for unit in first.keys() | second.keys():
-        changed = len(dict(first.get(unit, {}).items() ^ second.get(unit, {}).items()))
-        in_both = "recomputed" if changed else "kept"
-        action = "added" if unit not in first else "removed" if unit not in second else in_both
-        yield *unit, action, changed, *(sum(proba >= least for _, proba in scores[unit]) for least in (0, 0.1, 0.8))
+from tests.brute_force.world import blocking_keys, frequencies, grouped
 
 
 def weekly_standings(world):

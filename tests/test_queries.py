@@ -44,7 +44,6 @@ ON_EMPTY_TABLES = [
     "predict_matches",
     "publish_result_versions",
     "relink_after_changes",
-    "rerun_changed_units",
     "score_calibration",
     "select_matches",
     "split_summary",

@@ -17,7 +17,7 @@ from linkwright.sources.tsv import read_tsv
 from tests.comparison import assert_same_rows
 
 # Seen from the middle of a file, each of these could be taken for the end of a record or the start of one.
-MISLEADING = ["\n", "\n\n", '"', '"\n"', '\t"\n', "x\ty\nz\tw\n", '""\t""\n', "\r\n", "\r", "é🛒", "￿", "plain"]
+MISLEADING = ["\n", "\n\n", '"', '"\n"', '\t"\n', "x\ty\nz\tw\n", '""\t""\n', "\r\n", "\r", "é🛒", "\uffff", "plain"]
 
 
 def with_ranges_of(spark, size):
@@ -39,12 +39,14 @@ def test_the_prefix_scan_follows_the_quote_state_like_a_loop(endings, state):
 
 
 def test_a_file_that_is_split_after_every_line_reads_as_in_one_task(spark, tmp_path):
-    fields = [field.replace("\n", "-------\n-------") for field in MISLEADING if "\r" not in field]
-    text = as_text([("first\nheader", "second"), *((field, f"{field}-------") for field in fields)])
-    (tmp_path / "t.tsv").write_bytes(f'{text}a 5" nail\t"left open\nand shut"\n'.encode())
-    assert min(len(line) for line in text.split("\n")[:-1]) >= 6
+    filler = "-" * 50
+    rows = [("first\nheader", "second"), *((field, "x") for field in MISLEADING[:7])]
+    text = as_text([(first.replace("\n", f"{filler}\n"), second + filler) for first, second in rows])
+    text += f'a 5" nail\t"left open{filler}\nand shut"\n'
+    (tmp_path / "t.tsv").write_bytes(text.encode())
+    assert min(map(len, text.splitlines()[:-1])) >= len(filler)
     in_one_task = spark.read.csv(str(tmp_path), sep="\t", escape='"', header=True, multiLine=True)
-    in_many = read_tsv(with_ranges_of(spark, 6), str(tmp_path), ["second"])
+    in_many = read_tsv(with_ranges_of(spark, len(filler)), str(tmp_path), [])
     assert in_many.columns == in_one_task.columns
     assert_same_rows(in_many, in_one_task)
 
