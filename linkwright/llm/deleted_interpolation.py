@@ -59,7 +59,7 @@ def score_documents(documents: DataFrame, held_out: Column, settings: Interpolat
     ``base_score`` (log10 probability under single-token counts plus a half) and ``score`` (the same under
     the model). Held-out texts influence nothing. A null or empty text is the end mark alone; without any
     training text every token is the unknown one and scores 0. Texts are read whole, repeated rows are each
-    counted and scored, null ids are kept, and other columns are ignored.
+    counted and scored, null ids are kept, other columns are ignored, and an empty table gives no rows.
     """
     deleted = hash_bucket(100, F.lit("deleted"), "doc_id") < settings.deleted_percent
     role = F.when(held_out, UNSEEN).when(deleted, DELETED).otherwise(KEPT)

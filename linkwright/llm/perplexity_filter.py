@@ -33,7 +33,7 @@ def classify_by_perplexity(
     the grid, unless ``by_language`` names another quantile. Documents at or below it are kept, so ties
     share their fate and a language's only document stays. A null language is a language of its own. A null
     or empty text is scored as the end mark alone, texts are read whole, null ids and repeated rows stay as
-    they are, and other columns are ignored.
+    they are, other columns are ignored, and an empty table gives no rows.
     """
     scored = store(perplexities(documents, model, sharding), "perplexities").withColumns(
         {"language": F.struct("lang"), "step": F.ceil(F.log("perplexity") * _STEPS_PER_NAT)}

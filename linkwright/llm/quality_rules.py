@@ -93,6 +93,7 @@ def judge_documents(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Each row is judged alone on its whole text, without a shuffle. A null or empty text has no words and
     fails the base checks. Null ids and repeated rows stay as they are, and other columns are ignored.
+    An empty table gives no rows.
     """
     statistics = F.col("statistics")
     return _with_statistics(documents.select("doc_id", "text")).select(

@@ -91,6 +91,7 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     """One row per document: ``doc_id`` and ``secrets``, the spans found in its whole text.
 
     A null or empty text has none. Null ids and repeated rows stay as they are, and other columns are ignored.
+    An empty table gives no rows.
     """
     return documents.select("doc_id", computed_once(scanner.spans(text_or_empty())).alias("secrets"))
 

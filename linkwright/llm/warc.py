@@ -69,6 +69,7 @@ def write_archives(
     revisit it. A null ``html`` is an empty payload, a null ``url`` becomes ``about:blank``, and white space
     and control characters in addresses are percent-encoded. A page without an id is never revisited.
     Repeated rows give repeated records, other columns are ignored, and an empty table writes nothing.
+    Even the longest page is written whole.
     """
     folder = _empty_folder(pages.sparkSession, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
