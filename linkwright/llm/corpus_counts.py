@@ -1,8 +1,7 @@
 """Counting the n-grams of a whole corpus and bringing every count back to the tokens that need it.
 
 Texts are stored as blocks of hashed words. For each n-gram length, a block sends its distinct n-grams
-with their counts to the shards that own them; a shard adds up what it gets and answers in the same order.
-However frequent an n-gram is, it costs one entry per block, and answers carry no keys.
+with their counts through ``count_exchange`` and gets back their totals in the same order.
 """
 
 from __future__ import annotations
@@ -15,12 +14,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.kernels.arrays import starts_of
-from linkwright.llm.buffers import COUNTS_TYPE, cut, cut_counts, squeeze, uncut, uncut_counts, unsqueeze
-from linkwright.llm.ngrams import ngram_keys, shard_runs
+from linkwright.llm.buffers import squeeze, uncut_counts, unsqueeze
+from linkwright.llm.count_exchange import MAX_FAN_OUT, PARCEL_SCHEMA, Routes, exchange_totals
+from linkwright.llm.ngrams import ngram_keys
 from linkwright.llm.tables import store
 from linkwright.llm.words import hashed_words, text_batches
 from linkwright.session import cores, deal_out, shuffle_width, stack
@@ -33,9 +34,10 @@ KEPT, DELETED, UNSEEN = 0, 1, 2
 BLOCK_BYTES = 6_000_000
 TOKENS_PER_SHARD = 1_500_000
 
-_BLOCK_SCHEMA = "role int, texts long, tokens long, doc_ids array<long>, lengths binary, words binary, codes binary"
-_QUESTION_SCHEMA = f"shard int, block long, role int, keys binary, counts {COUNTS_TYPE}"
-_ANSWER_SCHEMA = f"shard int, block long, role int, counts {COUNTS_TYPE}, kept_counts {COUNTS_TYPE}, types long"
+_BLOCK_SCHEMA = (
+    "part long, run long, role int, texts long, tokens long, "
+    "doc_ids array<long>, lengths binary, words binary, codes binary"
+)
 
 
 @dataclass(frozen=True)
@@ -59,50 +61,60 @@ class CorpusCounts:
     """
 
     def __init__(
-        self, texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES, tokens_per_shard: int = TOKENS_PER_SHARD
+        self,
+        texts: DataFrame,
+        order: int,
+        block_bytes: int = BLOCK_BYTES,
+        tokens_per_shard: int = TOKENS_PER_SHARD,
+        max_fan_out: int = MAX_FAN_OUT,
     ):
-        spark = texts.sparkSession
-        blocks = texts.mapInArrow(partial(_to_blocks, block_bytes=block_bytes), _BLOCK_SCHEMA)
-        self._blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-        self._sizes = np.zeros((3, 2), np.int64)
-        for role, *size in self._blocks.groupBy("role").sum("texts", "tokens").collect():
-            self._sizes[role] = size
+        blocks = store(texts.mapInArrow(partial(_to_blocks, block_bytes=block_bytes), _BLOCK_SCHEMA), "blocks")
+        self._sizes, parts, runs = np.zeros((3, 2), np.int64), 1, 1
+        by_role = blocks.groupBy("role").agg(F.max("part"), F.max("run"), F.sum("texts"), F.sum("tokens"))
+        for role, last_part, last_run, *size in by_role.collect():
+            self._sizes[role], parts, runs = size, max(parts, last_part + 1), max(runs, last_run + 1)
         self.tokens = int(self._sizes[[KEPT, DELETED], 1].sum())
-
-        shards = max(-(-int(self._sizes[:, 1].sum()) // tokens_per_shard), cores(spark))
-        answers = []
-        for length in range(1, order + 1):
-            questions = self._blocks.mapInArrow(partial(_ask, length=length, shards=shards), _QUESTION_SCHEMA)
-            by_shard = deal_out(questions, "shard", min(shards, shuffle_width(spark)))
-            answered = by_shard.applyInArrow(_answer, _ANSWER_SCHEMA)
-            answers.append(store(answered, "counts").withColumn("length", F.lit(length)))
-        self.types = answers[0].agg(F.sum("types")).first()[0] or 0
-        self._answers = stack(answers)
+        # Blocks of like size get neighbouring numbers, so dealing the numbers in turn loads all tasks alike.
+        number = (F.col("role") * runs + F.col("run")) * parts + F.col("part")
+        self._blocks = blocks.withColumn("block", number.cast("int"))
+        self._deleted_numbers = DELETED * runs * parts, (DELETED + 1) * runs * parts - 1
+
+        shards = max(-(-int(self._sizes[:, 1].sum()) // tokens_per_shard), cores(texts.sparkSession))
+        routes, answers = Routes.to_reach(shards, max_fan_out), []
+        # The longest n-grams take most room while they travel, so they go while no answers are stored yet.
+        for length in range(order, 0, -1):
+            parcels = self._blocks.mapInArrow(partial(_ask, length=length, routes=routes), PARCEL_SCHEMA)
+            answers.append(store(exchange_totals(parcels, routes), "counts").withColumn("length", F.lit(length)))
+        self.types = answers[-1].agg(F.sum("types")).first()[0] or 0
+        self._answers = stack(answers).withColumnRenamed("sender", "block").drop("types")
 
     def map_all(self, function: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to every block, with the counts of kept and deleted texts together."""
-        return self._map(self._blocks, self._answers, self._sizes[KEPT] + self._sizes[DELETED], function, schema)
+        answers = self._answers.drop("marked_counts")
+        return self._map(self._blocks, answers, self._sizes[KEPT] + self._sizes[DELETED], function, schema)
 
     def map_deleted(self, order: int, function: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to the deleted blocks, with the counts of kept texts only, up to length ``order``."""
-        deleted = F.col("role") == DELETED
-        answers = self._answers.where(deleted & (F.col("length") <= order)).withColumn("counts", F.col("kept_counts"))
-        return self._map(self._blocks.where(deleted), answers, self._sizes[KEPT], function, schema)
+        deleted = F.col("block").between(*self._deleted_numbers)
+        answers = self._answers.where(deleted & (F.col("length") <= order))
+        return self._map(self._blocks.where(F.col("role") == DELETED), answers, self._sizes[KEPT], function, schema)
 
     def _map(self, blocks: DataFrame, answers: DataFrame, size: np.ndarray, function: Callable, schema: str):
-        answers = answers.select("block", "length", "shard", "counts")
-        both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        tasks = shuffle_width(blocks.sparkSession)
+        both = deal_out(blocks, "block", tasks).cogroup(deal_out(answers, "block", tasks))
         return both.applyInArrow(lambda block, got: function(_counted(block, got, *size)), schema)
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, block_bytes):
+    for run, batch in enumerate(text_batches(batches, block_bytes)):
         for role in batch["role"].unique():
             texts = batch.filter(pc.equal(batch["role"], role))
             words, lengths = hashed_words(texts["text"])
             codes, distinct = pd.factorize(words)
             yield pa.record_batch(
                 {
+                    "part": [TaskContext.get().partitionId()],
+                    "run": [run],
                     "role": pa.array([role], pa.int32()),
                     "texts": [len(texts)],
                     "tokens": [len(words) + len(texts)],
@@ -119,47 +131,24 @@ def _words_of(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray,
     return distinct[unsqueeze(blocks["codes"][row], np.uint32)], unsqueeze(blocks["lengths"][row], np.int64)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], length: int, routes: Routes) -> Iterator[pa.RecordBatch]:
     for blocks in batches:
-        for row in range(len(blocks)):
+        for row, (block, role) in enumerate(zip(blocks["block"].to_pylist(), blocks["role"].to_pylist())):
             keys, places = ngram_keys(*_words_of(blocks, row), length)
             distinct, counts = np.unique(keys[-1][places], return_counts=True)
-            numbers, bounds = shard_runs(distinct, shards)
-            yield pa.record_batch(
-                {
-                    "shard": numbers,
-                    "block": pa.repeat(blocks["block"][row], len(numbers)),
-                    "role": pa.repeat(blocks["role"][row], len(numbers)),
-                    "keys": cut(distinct, bounds),
-                    "counts": cut_counts(counts * (blocks["role"][row].as_py() != UNSEEN), bounds),
-                }
-            )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    (keys, bounds), counts = uncut(questions["keys"], np.uint64), uncut_counts(questions["counts"])
-    roles = questions["role"].to_numpy()
-    codes = pd.factorize(keys)[0]
-    totals = np.bincount(codes, counts).astype(np.int64)
-    kept = np.bincount(codes, counts * np.repeat(roles == KEPT, np.diff(bounds))).astype(np.int64)
-    types = np.zeros(len(questions), np.int64)
-    types[0] = np.count_nonzero(totals)
-    return pa.table(
-        {
-            **{name: questions[name] for name in ("shard", "block", "role")},
-            "counts": cut_counts(totals[codes], bounds),
-            "kept_counts": pc.if_else(roles == DELETED, cut_counts(kept[codes], bounds), None),
-            "types": types,
-        }
-    )
+            yield routes.parcels(block, distinct, [counts * (role != UNSEEN), counts * (role == DELETED)])
 
 
 def _counted(block: pa.Table, answers: pa.Table, texts: int, tokens: int) -> CountedBlock:
+    """If the answers include the counts in deleted texts, those are taken off."""
     words, lengths = _words_of(block, 0)
     keys, places = ngram_keys(words, lengths, pc.max(answers["length"]).as_py())
     counts, contexts = [], [np.full(len(places), tokens)]
     for length, grams in enumerate(keys, 1):
-        by_key = uncut_counts(answers.filter(pc.equal(answers["length"], length)).sort_by("shard")["counts"])
+        totals = answers.filter(pc.equal(answers["length"], length)).sort_by("node")
+        by_key = uncut_counts(totals["counts"])
+        if "marked_counts" in totals.column_names:
+            by_key -= uncut_counts(totals["marked_counts"])
         counts.append(by_key[np.unique(grams[places], return_inverse=True)[1]])
     for shorter in counts[:-1]:
         contexts.append(np.roll(shorter, 1))

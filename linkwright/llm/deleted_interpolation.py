@@ -26,6 +26,7 @@ from linkwright.llm.corpus_counts import (
     CorpusCounts,
     CountedBlock,
 )
+from linkwright.llm.count_exchange import MAX_FAN_OUT
 from linkwright.llm.tables import releasing_shuffles
 
 # A context's bucket is the number of binary digits of its count; bucket 0 holds contexts never counted.
@@ -43,12 +44,13 @@ _TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class Interpolation:
-    """``deleted_percent`` of the training ids fit the weights. The two sizes divide the work and change no result."""
+    """``deleted_percent`` of the training ids fit the weights. The sizes divide the work and change no result."""
 
     order: int = 3
     deleted_percent: int = 10
     block_bytes: int = BLOCK_BYTES
     tokens_per_shard: int = TOKENS_PER_SHARD
+    max_fan_out: int = MAX_FAN_OUT
 
 
 def score_documents(documents: DataFrame, held_out: Column, settings: Interpolation = Interpolation()) -> DataFrame:
@@ -64,7 +66,7 @@ def score_documents(documents: DataFrame, held_out: Column, settings: Interpolat
     deleted = hash_bucket(100, F.lit("deleted"), "doc_id") < settings.deleted_percent
     role = F.when(held_out, UNSEEN).when(deleted, DELETED).otherwise(KEPT)
     texts = documents.select(F.col("doc_id").cast("long"), "text", role.alias("role"))
-    corpus = CorpusCounts(texts, settings.order, settings.block_bytes, settings.tokens_per_shard)
+    corpus = CorpusCounts(texts, settings.order, settings.block_bytes, settings.tokens_per_shard, settings.max_fan_out)
     with releasing_shuffles(documents.sparkSession):
         weights = fit_weights(corpus, settings.order)
     tokens, types = corpus.tokens, corpus.types

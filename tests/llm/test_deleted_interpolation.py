@@ -78,6 +78,12 @@ def test_scores_equal_those_of_a_model_counted_and_fitted_by_hand(spark, setting
     assert sum(row[-1] for row in found if row[1]) > 0.7 * sum(row[-2] for row in found if row[1])
 
 
+def test_scores_do_not_depend_on_the_number_of_hops(spark):
+    table, narrow = documents(spark, ROWS), Interpolation(2, block_bytes=9000, tokens_per_shard=6000, max_fan_out=2)
+    in_two = score_documents(table, is_held_out(), Interpolation(2))
+    assert_same_rows(score_documents(table.repartition(4), is_held_out(), narrow), in_two)
+
+
 def test_expectation_maximisation_recovers_the_weight_that_drew_the_tokens():
     own, fallback = np.array([0.7, 0.3, 0.0]), np.array([0.2, 0.3, 0.5])
     weights = maximise_expectation(np.full(3, 4), 1e6 * (0.35 * own + 0.65 * fallback), own / fallback)
