@@ -6,6 +6,7 @@ no longer than a segment.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,13 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkwright.functions.ids import hash_bucket
 from linkwright.llm.buffers import COUNTS_TYPE, cut, cut_counts
 from linkwright.llm.words import text_batches, utf8_of
+from linkwright.session import deal_out, shuffle_width
 from linkwright.sources.scratch import scratch_folder
 
 SEGMENT = ["part", "segment"]
@@ -98,6 +101,17 @@ class InvertedIndex:
         documents, terms = self.rosters().agg(F.sum("documents"), F.sum(terms)).first()
         return documents or 0, terms or 0
 
+    def stamp(self) -> str:
+        """What tells this index from every other, wherever it is moved: Spark draws new file names for each write."""
+        return min(map(posixpath.basename, self.table.inputFiles()), default="")
+
+
+def by_segment(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows of an index by their segment and further ``keys``, with the groups dealt out over all tasks."""
+    width = shuffle_width(rows.sparkSession)
+    task = (F.col("part") + hash_bucket(width, "segment", *keys)) % width
+    return deal_out(rows.withColumn("task", task), "task", width, *SEGMENT, *keys)
+
 
 def _invert(segment: pa.RecordBatch) -> Iterator[dict]:
     """The columns of a segment's roster and then of its posting lists; nothing if it has no terms."""

@@ -1,14 +1,12 @@
-"""Ranked search by BM25, in whole numbers so that scores and ties do not depend on the order of summing.
+"""Exact ranked search by BM25 in a stored index, with bounds from its stored term pairs.
 
 Term weights and the mean length come from the whole corpus. Each block of queries then meets each segment of
-the index, which sends it only the lists of its terms, and the segments' best documents are merged.
+the index, which sends it its pair lists and only the lists of its terms, and the segments' best documents are merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,38 +15,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwright.functions.ids import hash_bucket
-from linkwright.llm.buffers import uncut, uncut_counts
-from linkwright.llm.inverted_index import PLACE_TYPE, SEGMENT, InvertedIndex, split_terms
-from linkwright.llm.max_score import PairBoundSearch, Postings, pairs_of
+from linkwright.llm.bm25 import LIGHTEST_FIRST, Bm25, term_weights
+from linkwright.llm.inverted_index import SEGMENT, InvertedIndex, by_segment, split_terms
+from linkwright.llm.max_score import PairBoundSearch
 from linkwright.llm.tables import store
-from linkwright.session import deal_out, join_summary, shuffle_width
+from linkwright.llm.term_pairs import TermPairs, pair_lists_of
+from linkwright.session import join_summary
 
 QUERY_TERMS_PER_BLOCK = 200_000
 
 
-@dataclass(frozen=True)
-class Bm25:
-    """BM25's ``k1``, which slows the saturation of repeats, in tenths, and its length weight ``b`` in percent."""
-
-    k1_tenths: int = 8
-    b_percent: int = 90
-
-    def __post_init__(self) -> None:
-        if self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
-            raise ValueError("k1_tenths must not be negative, and b_percent must be from 0 to 100")
-
-    def dampings(self, lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
-        """``k1`` times each document's length factor, in thousandths. The product within may outgrow 64 bits."""
-        relative = (lengths.astype(object) * (self.b_percent * documents) // terms).astype(np.int64)
-        return self.k1_tenths * (100 - self.b_percent + relative)
-
-
 def search_index(
     index: InvertedIndex,
     queries: DataFrame,
     k: int = 10,
     scoring: Bm25 = Bm25(),
     terms_per_block: int = QUERY_TERMS_PER_BLOCK,
+    pairs: TermPairs | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best documents that score above 0: ``item_id``, ``rank`` (from 1), ``doc_id``, ``score``.
 
@@ -60,7 +43,10 @@ def search_index(
     Ties go to the smaller ``doc_id``, null last, and repeated documents each take a rank. Rows with one ``item_id``,
     which may be null, form one query. Texts are read whole; a null or empty one finds nothing, and so does any in
     an empty index. ``terms_per_block`` bounds what a task holds and never changes the result.
+
+    ``pairs`` must have been built from this index for this ``scoring``. If none are given, they are built first.
     """
+    segments = (pairs or TermPairs.build(index, scoring)).segments_for(index, scoring)
     asked, totals = store(_terms_of(queries), "query-terms"), index.totals()
     blocks = max(-(-asked.count() // terms_per_block), 1)
     asked = asked.withColumn("block", hash_bucket(blocks, "item_id"))
@@ -69,14 +55,9 @@ def search_index(
 
     per_query = asked.groupBy("block", "item_id").agg(F.collect_list("term").alias("terms"))
     per_block = per_query.groupBy("block").agg(F.collect_list(F.struct("item_id", "terms")).alias("queries"))
-    rosters = index.rosters().withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    width = shuffle_width(queries.sparkSession)
-    task = (F.col("part") + hash_bucket(width, "segment", "block")) % width
-    tiles, lists = (
-        deal_out(side.withColumn("task", task), "task", width, *SEGMENT, "block")
-        for side in (join_summary(rosters, per_block, "block"), lists)
-    )
-    found = tiles.cogroup(lists).applyInArrow(
+    tiles = segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tiles = by_segment(join_summary(tiles, per_block, "block"), "block")
+    found = tiles.cogroup(by_segment(lists, "block")).applyInArrow(
         lambda tile, its_lists: _search_tile(tile, its_lists, k, scoring, totals),
         asked.select("item_id").schema.add("doc_id", "long").add("score", "long"),
     )
@@ -97,17 +78,7 @@ def _terms_of(queries: DataFrame) -> DataFrame:
 def _weights(index: InvertedIndex, asked: DataFrame, documents: int) -> DataFrame:
     """The asked terms whose ``weight`` is above 0, with the ``blocks`` that ask for them."""
     wanted = asked.groupBy("term").agg(F.collect_set("block").alias("blocks"))
-    holders = index.lists().join(asked, "term", "left_semi").groupBy("term").agg(F.sum("documents").alias("holders"))
-    weight = F.floor(1000 * F.ln(F.lit(2.0 * documents + 2) / (2 * F.col("holders") + 1)))
-    return wanted.join(holders, "term").select("term", "blocks", weight.alias("weight")).where("weight > 0")
-
-
-def _posting_lists(lists: pa.Table, dampings: np.ndarray) -> list[Postings]:
-    (places, bounds), counts = uncut(lists["places"], PLACE_TYPE), uncut_counts(lists["counts"])
-    places = places.astype(np.intp)
-    impacts = 1_000_000_000 * counts // (1000 * counts + dampings[places])
-    impacts *= np.repeat(lists["weight"].to_numpy(), np.diff(bounds))
-    return [Postings(places[start:end], impacts[start:end]) for start, end in pairwise(bounds.tolist())]
+    return wanted.join(term_weights(index.lists().join(asked, "term", "left_semi"), documents), "term")
 
 
 def _search_tile(tile: pa.Table, lists: pa.Table, k: int, scoring: Bm25, totals: tuple[int, int]) -> pa.Table:
@@ -115,13 +86,13 @@ def _search_tile(tile: pa.Table, lists: pa.Table, k: int, scoring: Bm25, totals:
     (item_ids, texts), doc_ids = tile["queries"][0].values.flatten(), tile["doc_ids"][0].values
     if not len(lists):
         return pa.table({"item_id": item_ids[:0], "doc_id": doc_ids[:0], "score": doc_ids[:0]})
-    lists = lists.sort_by([("weight", "ascending"), ("term", "ascending")])
+    lists = lists.sort_by(LIGHTEST_FIRST)
     numbers = pc.index_in(texts.flatten(), lists["term"]).fill_null(-1).to_numpy()
     ends = pc.list_value_length(texts).to_numpy().cumsum()
     queries = [np.sort(terms[terms >= 0]).tolist() for terms in np.split(numbers, ends[:-1])]
 
-    postings = _posting_lists(lists, scoring.dampings(tile["lengths"][0].values.to_numpy(), *totals))
-    searcher = PairBoundSearch(len(doc_ids), postings, (pair for terms in queries for pair in pairs_of(terms)))
+    slots = pc.index_in(lists["term"], tile["paired_terms"][0].values).fill_null(-1).to_numpy()
+    searcher = PairBoundSearch(len(doc_ids), scoring.postings(tile, lists, totals), pair_lists_of(tile), slots)
     places, scores = zip(*(searcher.search(terms, k) for terms in queries))
     query = np.repeat(np.arange(len(queries)), [len(found) for found in places])
     return pa.table(

@@ -4,11 +4,12 @@ Once the terms still to come cannot lift an unseen document to the k-th best sco
 longer read, only probed for the candidates left. Plain MaxScore bounds those terms by the sum of their highest
 impacts, as if one document held them all. But two terms seldom peak together: a pair gives no document more than
 its joint maximum, and those outside its short intersection list often no more than one of its terms alone.
+The lists are made beforehand; a query combines those disjoint pairs of its terms that lower its bound most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -38,29 +39,62 @@ class PairList(NamedTuple):
     elsewhere: int
 
 
-def pairs_of(terms: Sequence[int]) -> list[tuple[int, int]]:
-    """A query's terms two by two. They come lightest first, so neighbours weigh alike and their pair saves most."""
-    return list(zip(terms[::2], terms[1::2]))
+class PairLists(NamedTuple):
+    """The ``PairList`` of every two of some terms, end to end: the pairs 1-0, 2-0, 2-1, 3-0 and so on."""
+
+    places: np.ndarray
+    bounds: np.ndarray
+    joint_maxima: np.ndarray
+    elsewhere: np.ndarray
+
+    @classmethod
+    def of(cls, size: int, lists: Sequence[Postings]) -> PairLists:
+        """Intersect each of the ``lists`` over ``size`` documents with all before it; the longest should come first."""
+        impacts, nothing = np.zeros((len(lists), size), np.int64), np.zeros(0, np.int64)
+        maxima = np.array([postings.impacts.max() for postings in lists], np.int64)
+        columns = [(nothing, [0], nothing, nothing)]
+        for n, (places, own) in enumerate(lists):
+            theirs, alone = impacts[:n, places], np.maximum(maxima[:n], maxima[n])
+            joint, unlisted = np.where(theirs > 0, theirs + own, 0), -(-len(places) // _POSTINGS_PER_LISTED) + 1
+            elsewhere = np.maximum(alone, np.partition(joint, -unlisted)[:, -unlisted] if len(places) > 1 else 0)
+            listed = joint > elsewhere[:, None]
+            joint_maxima = np.maximum(alone, joint.max(axis=1))
+            columns.append((places[listed.nonzero()[1]], listed.sum(axis=1), joint_maxima, elsewhere))
+            impacts[n, places] = own
+        places, sizes, *bounds = map(np.concatenate, zip(*columns))
+        return cls(places, sizes.cumsum(), *bounds)
+
+    def pair(self, number: int) -> PairList:
+        places = self.places[self.bounds[number] : self.bounds[number + 1]]
+        return PairList(places, int(self.joint_maxima[number]), int(self.elsewhere[number]))
 
 
 class PairBoundSearch:
     """Searches ``size`` documents. A term is the number of its list, and no list is empty.
 
-    The ``pairs`` are intersected beforehand, each once however many queries share it. ``visited`` counts the
-    entries of term and pair lists that searches have read or probed for.
+    ``slots`` gives each term's number among the terms of ``pairs``, or -1. ``visited`` counts the entries of term
+    and pair lists that searches have read or probed for.
     """
 
-    def __init__(self, size: int, lists: Sequence[Postings], pairs: Iterable[tuple[int, int]]):
-        self.size, self.lists, self.visited = size, lists, 0
-        self.maxima = [int(postings.impacts.max()) for postings in lists]
-        self.pair_lists = {pair: self._intersect(*pair) for pair in set(pairs)}
-
-    def _intersect(self, first: int, second: int) -> PairList:
-        shorter, longer = sorted((self.lists[first], self.lists[second]), key=lambda postings: len(postings.places))
-        held, impacts = longer.probe(shorter.places)
-        joint, alone = shorter.impacts[held] + impacts, max(self.maxima[first], self.maxima[second])
-        elsewhere = _raised(alone, joint, -(-len(shorter.places) // _POSTINGS_PER_LISTED) + 1)
-        return PairList(shorter.places[held][joint > elsewhere], int(joint.max(initial=alone)), elsewhere)
+    def __init__(self, size: int, lists: Sequence[Postings], pairs: PairLists, slots: np.ndarray):
+        self.size, self.lists, self.pairs, self.slots, self.visited = size, lists, pairs, slots, 0
+        self.maxima = np.array([postings.impacts.max() for postings in lists], np.int64)
+
+    def combine(self, terms: Sequence[int]) -> dict[int, tuple[PairList, int]]:
+        """Disjoint pairs, taken greedily, and what each takes off its terms' maxima; by its later term's position."""
+        terms = np.asarray(terms, np.intp)
+        paired = np.flatnonzero(self.slots[terms] >= 0)
+        slots, maxima = self.slots[terms[paired]], self.maxima[terms[paired]]
+        high, low = np.nonzero(slots[:, None] > slots)
+        numbers = slots[high] * (slots[high] - 1) // 2 + slots[low]
+        savings = maxima[high] + maxima[low] - self.pairs.elsewhere[numbers]
+        offers = np.column_stack([paired[high], paired[low], numbers, savings])[np.argsort(-savings, kind="stable")]
+        free, chosen = set(paired.tolist()), {}
+        for one, other, number, saving in offers[: np.count_nonzero(savings)].tolist():
+            if one in free and other in free:
+                free -= {one, other}
+                chosen[max(one, other)] = self.pairs.pair(number), saving
+        return chosen
 
     def search(self, terms: Sequence[int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and scores of the ``k`` best documents above 0, ties to the lower place.
@@ -92,15 +126,12 @@ class Remainder:
 
     def __init__(self, searcher: PairBoundSearch, terms: Sequence[int]):
         self.terms, self.headroom = list(terms), np.zeros(searcher.size, np.int64)
-        known = searcher.pair_lists
-        self.pairs = {2 * n + 1: known[pair] for n, pair in enumerate(pairs_of(terms)) if pair in known}
-        self._ceilings = [0]
-        for n, term in enumerate(terms):
-            if pair := self.pairs.get(n):
-                self._ceilings.append(self._ceilings[n - 1] + pair.elsewhere)
-                self.headroom[pair.places] += pair.joint_maximum - pair.elsewhere
-            else:
-                self._ceilings.append(self._ceilings[n] + searcher.maxima[term])
+        self.pairs, shares = {}, searcher.maxima[self.terms]
+        for position, (pair, saving) in searcher.combine(terms).items():
+            self.pairs[position] = pair
+            shares[position] -= saving
+            self.headroom[pair.places] += pair.joint_maximum - pair.elsewhere
+        self._ceilings = [0, *shares.cumsum().tolist()]
 
     @property
     def ceiling(self) -> int:

@@ -12,9 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from linkwright.llm.bm25 import Bm25
 from linkwright.llm.inverted_index import InvertedIndex
-from linkwright.llm.lexical_search import Bm25, search_index
-from linkwright.llm.max_score import PairBoundSearch, Postings, Remainder, pairs_of
+from linkwright.llm.lexical_search import search_index
+from linkwright.llm.max_score import PairBoundSearch, PairLists, Postings, Remainder
+from linkwright.llm.term_pairs import PAIRED_TERMS, TermPairs
 from linkwright.session import small_table
 from tests.comparison import assert_same_rows, data_files
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, with_clashing_columns
@@ -73,6 +75,18 @@ def test_a_stored_index_serves_other_searches_and_is_never_overwritten(spark, co
     assert data_files(tmp_path) == stored
 
 
+def test_stored_pairs_serve_later_searches_of_their_own_index_and_scoring(spark, corpus, items, tmp_path, monkeypatch):
+    index = InvertedIndex.build(documents(spark, corpus), segment_bytes=50_000)
+    TermPairs.build(index, folder=str(tmp_path), paired_terms=20)
+    pairs, asked = TermPairs.open(spark, str(tmp_path)), small_table(spark, items, ITEMS)
+    assert pairs.table.select(F.explode("paired_terms")).distinct().count() == 20
+    monkeypatch.delattr(TermPairs, "build")
+    assert_same_rows(search_index(index, asked, pairs=pairs), ranked(corpus, items))
+    for other, scoring in [(index, Bm25(12, 75)), (InvertedIndex.build(documents(spark, corpus[:9])), Bm25())]:
+        with pytest.raises(ValueError, match="another index or for another scoring"):
+            search_index(other, asked, scoring=scoring, pairs=pairs)
+
+
 def test_more_short_documents_than_a_segment_can_number(spark):
     rows = [(n, f"w{n % 50_000} x") for n in range(70_000)]
     index, asked = InvertedIndex.build(documents(spark, rows).coalesce(1)), [(1, "w19999 w3")]
@@ -85,16 +99,22 @@ def test_without_documents_terms_or_queries_nothing_is_found(spark, rows, asked)
     assert search_index(InvertedIndex.build(documents(spark, rows)), small_table(spark, asked, ITEMS)).isEmpty()
 
 
-def searcher_of(impacts, pairs):
-    return PairBoundSearch(impacts.shape[1], [Postings(np.flatnonzero(row), row[row > 0]) for row in impacts], pairs)
+def searcher_of(impacts, paired):
+    lists, slots = [Postings(np.flatnonzero(row), row[row > 0]) for row in impacts], np.full(len(impacts), -1)
+    slots[list(paired)] = range(len(paired))
+    return PairBoundSearch(impacts.shape[1], lists, PairLists.of(impacts.shape[1], [lists[n] for n in paired]), slots)
 
 
-@given(st.lists(st.dictionaries(st.integers(0, 11), st.integers(1, 4), min_size=1), max_size=7), st.integers(1, 5))
+@given(
+    st.lists(st.dictionaries(st.integers(0, 11), st.integers(1, 4), min_size=1), max_size=7),
+    st.lists(st.integers(0, 6), unique=True),
+    st.integers(1, 5),
+)
 @settings(deadline=None, max_examples=400)
-def test_pair_ceilings_hold_and_skipping_loses_no_document(lists, k):
+def test_pair_ceilings_hold_and_skipping_loses_no_document(lists, paired, k):
     impacts = np.array([[held.get(place, 0) for place in range(12)] for held in lists], np.int64).reshape(-1, 12)
     terms, scores = range(len(lists)), impacts.sum(axis=0)
-    searcher = searcher_of(impacts, pairs_of(terms))
+    searcher = searcher_of(impacts, [term for term in paired if term in terms])
     rest = Remainder(searcher, terms)
     while rest.terms:
         bounds, to_come = rest.ceiling + rest.headroom, impacts[rest.terms]
@@ -108,7 +128,7 @@ def test_pairs_skip_more_than_the_maxima_of_single_terms():
     draw, shares = np.random.default_rng(13), 0.8 / np.arange(1, 301)[:, None]
     impacts = ((draw.random((300, 5000)) < shares) * -np.log(shares) * draw.integers(300, 999, (300, 5000))).astype(int)
     queries = [sorted(draw.choice(300, 12, replace=False, p=shares.ravel() / shares.sum())) for _ in range(50)]
-    plain, paired = searcher_of(impacts, []), searcher_of(impacts, [p for terms in queries for p in pairs_of(terms)])
+    plain, paired = searcher_of(impacts, []), searcher_of(impacts, range(PAIRED_TERMS))
     for terms in queries:
         assert np.array_equal(plain.search(terms, 10), paired.search(terms, 10))
     assert paired.visited < plain.visited < 0.5 * sum(np.count_nonzero(impacts[terms]) for terms in queries)
@@ -117,6 +137,14 @@ def test_pairs_skip_more_than_the_maxima_of_single_terms():
 def test_two_terms_that_never_meet_are_not_read_to_the_end():
     impacts = np.zeros((3, 1000), np.int64)
     impacts[0, ::2], impacts[1, 1::2], impacts[2, :10] = 6, 6, 10
-    plain, paired = searcher_of(impacts, []), searcher_of(impacts, [(0, 1)])
+    plain, paired = searcher_of(impacts, []), searcher_of(impacts, [0, 1])
     assert np.array_equal(plain.search([0, 1, 2], 10), paired.search([0, 1, 2], 10))
     assert (plain.visited, paired.visited) == (np.count_nonzero(impacts), 30)
+
+
+def test_a_query_combines_the_pairs_that_lower_its_bound_most():
+    impacts = np.zeros((4, 100), np.int64)
+    impacts[[0, 1], ::2], impacts[[2, 3], 1::2] = [[1], [5]], [[2], [7]]
+    searcher = searcher_of(impacts, range(4))
+    assert {position: saving for position, (_, saving) in searcher.combine(range(4)).items()} == {3: 5, 2: 1}
+    assert Remainder(searcher, range(4)).ceiling == impacts.sum(axis=0).max()
