@@ -35,6 +35,7 @@ from linkwright.llm.warc_format import (
     BrokenArchive,
     create_file,
     format_record,
+    has_digest,
     open_file,
     read_block,
     read_header,
@@ -50,7 +51,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 INDEX_SCHEMA = "archive string, offset long, length long, record_id string, record_type string, url string"
 RECORD_SCHEMA = (
     "archive string, offset long, record_id string, record_type string, url string, page_id long, "
-    "refers_to_record string, stated_digest string, payload binary"
+    "refers_to_record string, stated_digest string, intact boolean, payload binary"
 )
 
 # Compressed bytes of one archive that a task reads in one go, and payload bytes that it hands on at a time.
@@ -68,22 +69,23 @@ def write_archives(
     equal payloads of ``min_revisit_bytes`` or more, that with the smallest id is a response and the others
     revisit it. A null ``html`` is an empty payload, a null ``url`` becomes ``about:blank``, and white space
     and control characters in addresses are percent-encoded. A page without an id is never revisited.
-    Repeated rows give repeated records, other columns are ignored, and an empty table writes nothing.
-    Even the longest page is written whole.
+    Repeated rows give repeated records, each with an id of its own. Other columns are ignored, an empty
+    table writes nothing, and even the longest page is written whole.
     """
     folder = _empty_folder(pages.sparkSession, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").cast("binary").alias("payload"))
-    rows = rows.withColumn("digest", F.sha2("payload", 256))
+    rows = _with_copy_numbers(rows).withColumn("digest", F.sha2("payload", 256))
+    identity = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "copy"))
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
+        .agg(F.min(identity).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    revisits = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
+    revisits = F.col("original").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
     records = join_summary(rows, originals, "digest", "left").select(
-        *("page_id", "url", "digest"),
+        *("page_id", "copy", "url", "digest"),
         F.when(revisits, F.col("original")).alias("original"),
         F.when(~revisits, F.col("payload")).alias("payload"),
     )
@@ -132,7 +134,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(spark: SparkSession, folder: str, index: DataFrame | None = None) -> DataFrame:
     """The records of normalised archives, with ``RECORD_SCHEMA``: all, or those that ``index`` lists.
 
-    ``payload`` is the block without its HTTP header, so it is empty in a revisit.
+    ``payload`` is the block without its HTTP header, so it is empty in a revisit. ``intact`` tells whether it has
+    the record's stated digest; it is null in a revisit, and where no digest of a known kind is stated.
     """
     index = read_index(spark, folder) if index is None else index
     system, location = locate(spark, folder)
@@ -159,13 +162,14 @@ def describe_payloads(records: DataFrame) -> DataFrame:
     """Per record: ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-256), ``record_type`` and ``refers_to``.
 
     Size and digest are computed from the bytes read. A revisit gets those of the response that it refers
-    to, and that response's page id; they are null if the response is not among the records.
+    to, and that response's page id; they are null if the response is not among the records. A payload
+    that is not intact raises an error.
     """
+    damage = F.raise_error(F.concat_ws(" ", "record_id", F.lit("in"), "archive", F.lit("lacks its stated digest")))
+    digest = F.when(~F.col("intact"), damage).otherwise(F.sha2("payload", 256))
     measured = records.select(
         *("record_id", "record_type", "page_id", "refers_to_record"),
-        F.struct(
-            F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")
-        ).alias("own"),
+        F.struct(F.length("payload").cast("long").alias("payload_bytes"), digest.alias("payload_digest")).alias("own"),
     )
     measured = store(measured, "payloads")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
@@ -185,24 +189,32 @@ def _empty_folder(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def _record_id(page_id: int | None, digest: str) -> str:
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add a ``copy`` that tells apart the rows of one ``page_id``. Only those are stored, to fix their numbers."""
+    repeated = rows.groupBy(F.col("page_id").alias("repeated_id")).count().where("count > 1")
+    repeated, same_id = store(repeated, "repeated-ids"), F.expr("page_id <=> repeated_id")
+    copies = rows.join(repeated, same_id, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    return rows.join(repeated, same_id, "left_anti").withColumn("copy", F.lit(0)).unionByName(store(copies, "copies"))
+
+
+def _record_id(digest: str, page_id: int | None, copy: int) -> str:
     """Derived rather than drawn, so that a revisit can name a response which another task writes."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{digest}').urn}>"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{copy}:{digest}').urn}>"
 
 
 def _page_record(
-    page_id: int | None, url: str | None, digest: str, original: int | None, payload: bytes | None, date: str
+    url: str | None, digest: str, original: dict | None, payload: bytes | None, date: str, **identity: int | None
 ) -> bytes:
     revisit = original is not None
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": _record_id(page_id, digest),
+        "WARC-Record-ID": _record_id(digest, **identity),
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url or "about:blank"),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Profile": REVISIT_PROFILE if revisit else None,
-        "WARC-Refers-To": _record_id(original, digest) if revisit else None,
-        "Page-ID": page_id,
+        "WARC-Refers-To": _record_id(digest, **original) if revisit else None,
+        "Page-ID": identity["page_id"],
         "Content-Type": "application/http;msgtype=response",
     }
     http_header = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + BLANK_LINE
@@ -249,10 +261,12 @@ def _parse_member(member: bytes) -> dict:
     _, fields = read_header(stream)
     block, page_id = b"".join(read_block(stream, fields)), fields.get("page-id")
     is_http = fields.get("content-type", "").startswith("application/http")
+    payload, stated = block.partition(BLANK_LINE)[2] if is_http else block, fields.get("warc-payload-digest")
     return {
         **_identity(fields),
         "page_id": int(page_id) if page_id else None,
         "refers_to_record": fields.get("warc-refers-to"),
-        "stated_digest": fields.get("warc-payload-digest"),
-        "payload": block.partition(BLANK_LINE)[2] if is_http else block,
+        "stated_digest": stated,
+        "intact": None if fields.get("warc-type") == "revisit" else has_digest(payload, stated),
+        "payload": payload,
     }

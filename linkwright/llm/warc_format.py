@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import posixpath
 import re
 import uuid
@@ -62,6 +64,15 @@ def read_block(stream: BinaryIO, fields: Mapping[str, str]) -> Iterator[bytes]:
         yield chunk
 
 
+def has_digest(payload: bytes, stated: str | None) -> bool | None:
+    """Whether ``payload`` has the digest stated as ``algorithm:value``, in hex or base 32; nothing if none is known."""
+    algorithm, _, value = (stated or "").lower().partition(":")
+    if (algorithm := algorithm.replace("-", "")) not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    digest = hashlib.new(algorithm, payload, usedforsecurity=False).digest()
+    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+
+
 def _resolve(path: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a path as Spark writes it: with a scheme, and not percent-encoded."""
     if path.startswith("file:"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import json
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkwright.llm import warc
 from linkwright.llm.tables import SCHEMAS
-from linkwright.llm.warc_format import create_file
+from linkwright.llm.warc_format import create_file, format_record
 from linkwright.session import small_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose
@@ -48,7 +49,7 @@ def test_pages_come_back_exactly_and_copies_revisit_the_first(spark, tmp_path):
     htmls += ["é" * 50, "x" * 99, None, "hot " * 40] * 3 + ["hot " * 40] * 20
     pages = [(50 - n, f"http://example.org/{n}", html) for n, html in enumerate(htmls)]
     pages += [pages[-1], pages[-2], (None, None, "é" * 50), (None, "", "y" * 200)]
-    pages += [(99, "http://é/a b\r\nPage-ID: 7", "")]
+    pages += [(None, "", "y" * 200), (99, "http://é/a b\r\nPage-ID: 7", "")]
     table = small_table(spark, pages, SCHEMAS["pages"]).withColumns({"digest": F.lit(1), "payload": F.lit(2)})
     streams, seekable = tmp_path / "one stream 100%", tmp_path / "seekable"
 
@@ -62,6 +63,7 @@ def test_pages_come_back_exactly_and_copies_revisit_the_first(spark, tmp_path):
 
     records = warc.read_archives(spark, str(seekable))
     assert_same_rows(warc.describe_payloads(records), described(pages))
+    assert records.select("record_id").distinct().count() == len(pages)
     expected = [
         (page_id, url or "about:blank", f"sha256:{digest}", b"" if kind == "revisit" else (html or "").encode())
         for (page_id, url, html), (_, _, digest, kind, _) in zip(pages, described(pages))
@@ -98,6 +100,21 @@ def test_foreign_and_damaged_archives_keep_their_whole_records(spark, tmp_path):
     assert warc.read_archives(spark, f"{tmp_path}/out").where("length(payload) = 9").count() == 4
 
 
+def test_payloads_are_held_against_their_stated_digests(spark, tmp_path):
+    # The altered payload is made up for the test.
+    in_hex = f"sha256:{hashlib.sha256(b'text').hexdigest()}"
+    in_base32 = f"SHA1:{base64.b32encode(hashlib.sha1(b'text').digest()).decode()}"
+    cases = [(in_hex, b"text", True), (in_base32, b"text", True), (in_hex, b"next", False)]
+    cases += [(None, b"text", None), ("unheard-of:00", b"text", None)]
+    stream = b"".join(format_record({"WARC-Payload-Digest": stated}, payload) for stated, payload, _ in cases)
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(stream))
+    warc.normalize_archives(spark, str(tmp_path), f"{tmp_path}/out")
+    records = warc.read_archives(spark, f"{tmp_path}/out")
+    assert_same_rows(records.select("stated_digest", "payload", "intact"), cases)
+    with pytest.raises(Exception, match="a.warc.gz lacks its stated digest"):
+        warc.describe_payloads(records)
+
+
 def test_a_task_that_dies_leaves_no_file_in_view_and_can_be_repeated(tmp_path):
     path = f"file:{tmp_path}/part.warc.gz"
     with pytest.raises(InterruptedError), create_file(path) as stream:
