@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -39,6 +41,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How many running blocks rely on each setting that ``setting_default`` has given a session.
+_relying: Counter[tuple[SparkSession, str]] = Counter()
+_relying_lock = Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
@@ -108,12 +114,22 @@ def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
 
 @contextmanager
 def setting_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a SQL setting a value inside the block, unless the user has set it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Give a SQL setting a value inside the block, unless the user has set it.
+
+    Blocks of concurrent jobs share the setting: it holds from the first one's start until the last one has ended.
+    """
+    with _relying_lock:
+        if not _relying[spark, key] and spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            _relying[spark, key] = 0
+        if is_ours := (spark, key) in _relying:
+            _relying[spark, key] += 1
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if is_ours:
+            with _relying_lock:
+                _relying[spark, key] -= 1
+                if not _relying[spark, key]:
+                    del _relying[spark, key]
+                    spark.conf.unset(key)

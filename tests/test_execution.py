@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from linkwright.operators.normalize import attach_records
 from linkwright.operators.ordered import with_position
 from linkwright.plans.dataset import Dataset
 from linkwright.queries import decisions, records
-from linkwright.session import join_summary, small_table
+from linkwright.session import join_summary, setting_default, small_table
 from linkwright.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 
@@ -85,3 +86,17 @@ def test_a_long_list_of_padded_ids_is_sorted_in_many_stretches(spark):
 def test_the_plan_check_sees_into_stored_tables(spark):
     with pytest.raises(AssertionError, match="the plan holds"):
         materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "all-pairs")
+
+
+def test_a_default_setting_lasts_until_the_last_of_overlapping_jobs_ends(spark):
+    session, key = spark.newSession(), "linkwright.test.option"
+    with ExitStack() as first_job:
+        first_job.enter_context(setting_default(session, key, "on"))
+        with setting_default(session, key, "on"):
+            first_job.close()
+            assert session.conf.get(key) == "on"
+    assert session.conf.get(key, None) is None
+    session.conf.set(key, "chosen")
+    with setting_default(session, key, "on"):
+        assert session.conf.get(key) == "chosen"
+    assert session.conf.get(key) == "chosen"
