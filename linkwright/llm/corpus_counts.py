@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,9 @@ KEPT, DELETED, UNSEEN = 0, 1, 2
 BLOCK_BYTES = 6_000_000
 TOKENS_PER_SHARD = 1_500_000
 
+# N-grams travel in waves, by the leading bits of their keys. Only one wave's shuffles are on disk at a time.
+_WAVE_BITS = 1
+
 _BLOCK_SCHEMA = (
     "part long, run long, role int, texts long, tokens long, "
     "doc_ids array<long>, lengths binary, words binary, codes binary"
@@ -77,16 +81,14 @@ class CorpusCounts:
         # Blocks of like size get neighbouring numbers, so dealing the numbers in turn loads all tasks alike.
         number = (F.col("role") * runs + F.col("run")) * parts + F.col("part")
         self._blocks = blocks.withColumn("block", number.cast("int"))
-        self._deleted_numbers = DELETED * runs * parts, (DELETED + 1) * runs * parts - 1
+        self._is_deleted = F.col("block").between(DELETED * runs * parts, (DELETED + 1) * runs * parts - 1)
 
-        shards = max(-(-int(self._sizes[:, 1].sum()) // tokens_per_shard), cores(texts.sparkSession))
-        routes, answers = Routes.to_reach(shards, max_fan_out), []
+        wave_tokens = int(self._sizes[:, 1].sum()) >> _WAVE_BITS
+        routes = Routes.to_reach(max(-(-wave_tokens // tokens_per_shard), cores(texts.sparkSession)), max_fan_out)
         # The longest n-grams take most room while they travel, so they go while no answers are stored yet.
-        for length in range(order, 0, -1):
-            parcels = self._blocks.mapInArrow(partial(_ask, length=length, routes=routes), PARCEL_SCHEMA)
-            answers.append(store(exchange_totals(parcels, routes), "counts").withColumn("length", F.lit(length)))
-        self.types = answers[-1].agg(F.sum("types")).first()[0] or 0
-        self._answers = stack(answers).withColumnRenamed("sender", "block").drop("types")
+        waves = product(range(order, 0, -1), range(1 << _WAVE_BITS))
+        self._answers = stack(self._exchange(length, wave, routes) for length, wave in waves)
+        self.types = self._answers.where("length = 1").agg(F.sum("types")).first()[0] or 0
 
     def map_all(self, function: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to every block, with the counts of kept and deleted texts together."""
@@ -95,10 +97,15 @@ class CorpusCounts:
 
     def map_deleted(self, order: int, function: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to the deleted blocks, with the counts of kept texts only, up to length ``order``."""
-        deleted = F.col("block").between(*self._deleted_numbers)
-        answers = self._answers.where(deleted & (F.col("length") <= order))
+        answers = self._answers.where(self._is_deleted & (F.col("length") <= order))
         return self._map(self._blocks.where(F.col("role") == DELETED), answers, self._sizes[KEPT], function, schema)
 
+    def _exchange(self, length: int, wave: int, routes: Routes) -> DataFrame:
+        parcels = self._blocks.mapInArrow(partial(_ask, length=length, wave=wave, routes=routes), PARCEL_SCHEMA)
+        answers = exchange_totals(parcels, routes).withColumnRenamed("sender", "block")
+        needed = answers.withColumn("marked_counts", F.when(self._is_deleted, F.col("marked_counts")))
+        return store(needed, "counts").withColumns({"length": F.lit(length), "wave": F.lit(wave)})
+
     def _map(self, blocks: DataFrame, answers: DataFrame, size: np.ndarray, function: Callable, schema: str):
         tasks = shuffle_width(blocks.sparkSession)
         both = deal_out(blocks, "block", tasks).cogroup(deal_out(answers, "block", tasks))
@@ -131,11 +138,12 @@ def _words_of(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray,
     return distinct[unsqueeze(blocks["codes"][row], np.uint32)], unsqueeze(blocks["lengths"][row], np.int64)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], length: int, routes: Routes) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], length: int, wave: int, routes: Routes) -> Iterator[pa.RecordBatch]:
     for blocks in batches:
         for row, (block, role) in enumerate(zip(blocks["block"].to_pylist(), blocks["role"].to_pylist())):
             keys, places = ngram_keys(*_words_of(blocks, row), length)
-            distinct, counts = np.unique(keys[-1][places], return_counts=True)
+            grams = keys[-1][places]
+            distinct, counts = np.unique(grams[grams >> (64 - _WAVE_BITS) == wave] << _WAVE_BITS, return_counts=True)
             yield routes.parcels(block, distinct, [counts * (role != UNSEEN), counts * (role == DELETED)])
 
 
@@ -143,9 +151,10 @@ def _counted(block: pa.Table, answers: pa.Table, texts: int, tokens: int) -> Cou
     """If the answers include the counts in deleted texts, those are taken off."""
     words, lengths = _words_of(block, 0)
     keys, places = ngram_keys(words, lengths, pc.max(answers["length"]).as_py())
+    answers = answers.sort_by([("wave", "ascending"), ("node", "ascending")])
     counts, contexts = [], [np.full(len(places), tokens)]
     for length, grams in enumerate(keys, 1):
-        totals = answers.filter(pc.equal(answers["length"], length)).sort_by("node")
+        totals = answers.filter(pc.equal(answers["length"], length))
         by_key = uncut_counts(totals["counts"])
         if "marked_counts" in totals.column_names:
             by_key -= uncut_counts(totals["marked_counts"])
