@@ -16,7 +16,9 @@ from linkwright.operators.ordered import with_position
 from linkwright.plans.dataset import Dataset
 from linkwright.queries import decisions, records
 from linkwright.session import join_summary, setting_default, small_table
+from linkwright.sources.buckets import MAX_NAMED_KEYS
 from linkwright.sources.scratch import materialize
+from linkwright.sources.versioned import KeyedTable
 from tests.comparison import assert_same_rows
 
 # Thresholds at which a few thousand rows count as a skewed partition.
@@ -100,3 +102,18 @@ def test_a_default_setting_lasts_until_the_last_of_overlapping_jobs_ends(spark):
     with setting_default(session, key, "on"):
         assert session.conf.get(key) == "chosen"
     assert session.conf.get(key) == "chosen"
+
+
+def test_a_look_up_of_few_keys_skips_most_pages_of_their_buckets(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", "500")
+    table = KeyedTable(session, str(tmp_path), "key string, value long", ["key"])
+    table.upsert(session.range(60_000).selectExpr("reverse(string(id)) AS key", "id AS value"), 0)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    for count, most_scanned in [(0, 0), (2, 2_000), (20, 20_000), (MAX_NAMED_KEYS + 1, 60_000)]:
+        wanted = [(str(101 * n)[::-1], 101 * n) for n in range(count)]
+        found = table.read(among=small_table(session, [(None,), *wanted], "key string"))
+        assert sorted(map(tuple, found.collect())) == sorted(wanted)
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+        assert count <= sum(scan.metrics().apply("numOutputRows").value() for scan in scans) <= most_scanned
