@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -67,11 +68,40 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, draft, json.dumps(value, indent=2).encode())
     (system, source), (_, target) = locate(spark, draft), locate(spark, path)
     if not system.rename(source, target):
-        # HDFS replaces an existing file only when asked to, which takes its other interface.
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
+        _rename(spark, draft, path, "OVERWRITE")
+
+
+def move_if_free(spark: SparkSession, path: str, target: str) -> bool:
+    """Move a file unless ``target`` is taken, and say whether it moved. Of jobs that try at once, one succeeds."""
+    system, destination = locate(spark, target)
+    system.mkdirs(destination.getParent())
+    try:
+        _rename(spark, path, target, "NONE")
+    except Py4JJavaError:
+        if not system.exists(destination):
+            raise
+        return False
+    return True
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Make an empty file unless it exists, and say whether this call made it."""
+    system, location = locate(spark, path)
+    try:
+        return system.createNewFile(location)
+    except Py4JJavaError:
+        if not system.exists(location):
+            raise
+        return False
+
+
+def _rename(spark: SparkSession, path: str, target: str, option: str) -> None:
+    """Only this interface of Hadoop can be told whether to replace an existing file."""
+    (system, source), (_, destination) = locate(spark, path), locate(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = getattr(hadoop.Options.Rename, option)
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, destination, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -70,7 +70,7 @@ class MatcherStore:
     def replacing(self) -> Iterator[MatcherFiles]:
         """Where the block is to save a model and a threshold. They go into service only if it ends well."""
         with self.releases.publishing() as release:
-            release.facts["model_version"] = release.number
+            release.facts["model_folder"] = release.name
             yield self._files_of(release)
 
     def save(self, model: TreeModel, threshold: float) -> None:
@@ -80,13 +80,12 @@ class MatcherStore:
 
     def retune(self, threshold: float) -> None:
         """Put the model in service with another threshold, leaving its files as they are."""
-        facts = self.releases.get().facts
         with self.releases.publishing() as release:
-            release.facts.update(facts)
+            release.facts.update(self.releases.get().facts)
             save_threshold(self.spark, threshold, self._files_of(release).threshold_path)
 
     def _files_of(self, release: Release) -> MatcherFiles:
-        model_folder = self.releases.folder(release.facts["model_version"])
+        model_folder = f"{self.releases.root}/{release.facts['model_folder']}"
         return MatcherFiles(f"{model_folder}/model", f"{release.folder}/threshold.txt")
 
 

@@ -1,8 +1,11 @@
 """Publishing several files as one.
 
-Each release is written into a numbered folder of its own, where nobody looks until ``manifest.json`` names it.
-Replacing that one file is the commit, so a reader, or a run that follows a stop, finds a whole release: the
-earlier one or the new one. Published folders are never written again. One writer may work at a time.
+Every attempt at a release writes into a folder of its own, where nobody looks until a commit record names it. The
+record is moved into place in one step, and only if its number is still free. So a reader, or a run that follows a
+stop, finds a whole release, the earlier one or the new one; and of jobs that overlap, as when a scheduler retries
+one that is still running, the slower is refused without having touched the other's files.
+
+``manifest.json`` sums up the records, so that readers need not open them all, and names the current release.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,6 +30,11 @@ class Release:
     label: str | None
     facts: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        """The folder's name under the root."""
+        return self.folder.rpartition("/")[2]
+
 
 class Releases:
     def __init__(self, spark: SparkSession, root: str):
@@ -50,34 +59,47 @@ class Releases:
             raise FileNotFoundError(f"{self.root} has no published version {number or ''}".rstrip())
         return found
 
-    def folder(self, number: int) -> str:
-        return f"{self.root}/v{number:06d}"
-
     @contextmanager
     def publishing(self, label: str | None = None) -> Iterator[Release]:
-        """The next release, whose folder and facts the block fills. It becomes current if the block ends well.
+        """The next release, whose new folder and facts the block fills. It becomes current if the block ends well.
 
-        After a stop the same folder is handed out again, so the block must replace the files that it writes.
+        If another job has published since the block began, ``RuntimeError`` is raised and that job's release stays.
         """
-        manifest = self._manifest()
-        entry = {"number": len(manifest["releases"]) + 1, "label": label, "facts": {}}
-        yield self._release(**entry)
-        if self._manifest()["releases"] != manifest["releases"]:
+        earlier = self._manifest()["releases"]
+        number = len(earlier) + 1
+        entry = {"number": number, "name": self._claim_folder(number), "label": label, "facts": {}}
+        release = self._release(**entry)
+        yield release
+        files.write_json(self.spark, f"{release.folder}/commit.json", entry)
+        if not files.move_if_free(self.spark, f"{release.folder}/commit.json", self._record_path(number)):
             raise RuntimeError(f"another job published to {self.root} in the meantime")
-        self._commit(entry["number"], [*manifest["releases"], entry])
+        self._write_manifest(number, [*earlier, entry])
 
     def restore(self, number: int) -> None:
         """Make any published release current again."""
-        self._commit(self.get(number).number, self._manifest()["releases"])
+        self._write_manifest(self.get(number).number, self._manifest()["releases"])
+
+    def _claim_folder(self, number: int) -> str:
+        """``v000007`` for the first attempt at release 7, then ``v000007-2`` and so on."""
+        names = (f"v{number:06d}" + (f"-{attempt}" if attempt > 1 else "") for attempt in count(1))
+        return next(name for name in names if files.claim(self.spark, f"{self.root}/{name}/_claimed"))
+
+    def _record_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:06d}.json"
 
-    def _release(self, number: int, label: str | None, facts: dict[str, Any]) -> Release:
-        return Release(number, self.folder(number), label, facts)
+    def _release(self, number: int, name: str, label: str | None, facts: dict[str, Any]) -> Release:
+        return Release(number, f"{self.root}/{name}", label, facts)
 
     def _manifest(self) -> dict[str, Any]:
+        """The stored manifest, brought up to date with any releases that were committed after it was written."""
         try:
-            return files.read_json(self.spark, self._manifest_path)
+            manifest = files.read_json(self.spark, self._manifest_path)
         except FileNotFoundError:
-            return {"current": None, "releases": []}
+            manifest = {"current": None, "releases": []}
+        while files.exists(self.spark, record := self._record_path(len(manifest["releases"]) + 1)):
+            manifest["releases"].append(files.read_json(self.spark, record))
+            manifest["current"] = len(manifest["releases"])
+        return manifest
 
-    def _commit(self, current: int, releases: list[dict]) -> None:
+    def _write_manifest(self, current: int, releases: list[dict]) -> None:
         files.write_json(self.spark, self._manifest_path, {"current": current, "releases": releases})

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrameWriter
 
 from linkwright.sources import files
 
-_OPERATIONS = [(DataFrameWriter, "parquet"), (DataFrameWriter, "csv"), (files, "write_bytes"), (files, "write_json")]
+_OPERATIONS = [
+    *((DataFrameWriter, name) for name in ("parquet", "csv")),
+    *((files, name) for name in ("write_bytes", "write_json", "move_if_free")),
+]
 
 
 def run_until(job: Callable[[], object], is_last: Callable[[str], bool]) -> bool:
@@ -19,9 +22,10 @@ def run_until(job: Callable[[], object], is_last: Callable[[str], bool]) -> bool
 
     def deadly(operation: Callable) -> Callable:
         def write(owner, path, *arguments, **options):
-            operation(owner, path, *arguments, **options)
+            outcome = operation(owner, path, *arguments, **options)
             if is_last(path):
                 raise InterruptedError(path)
+            return outcome
 
         return write
 
