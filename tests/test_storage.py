@@ -169,3 +169,13 @@ def test_a_table_stays_distributed_when_it_is_not_small(spark):
         kept = scratch.materialize_small(rows, "rows", bound)
         assert_same_rows(kept, rows)
         assert bool(kept.inputFiles()) == is_stored
+
+
+def test_a_batch_lists_no_earlier_versions_unless_it_follows_a_gap(spark, tmp_path, monkeypatch):
+    schema = "key string, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    table.upsert(small_table(spark, [("a", 0), ("b", 0)], schema), 0)
+    table.upsert(small_table(spark, [("a", 5)], schema), 5)
+    monkeypatch.setattr(table, "versions", lambda before=None: pytest.fail("the versions were listed"))
+    table.upsert(small_table(spark, [("c", 6)], schema), 6)
+    assert_same_rows(table.read(before=7), [("a", 5), ("b", 0), ("c", 6)])
