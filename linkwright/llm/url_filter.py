@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from linkwright.llm.tables import store
 from linkwright.llm.url_terms import TERMS, Term
 from linkwright.session import join_summary, small_table
 
 RULE_SCHEMA = "host string, path string, verdict string"
 _HITS_SCHEMA = "strict_terms array<string>, soft_terms array<string>, soft_weight double"
 
+# Up to so many rules of one host are handed to its pages as a list. More stay rows, joined on beginnings of paths.
+MAX_LISTED_RULES = 64
+
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -86,29 +90,62 @@ def _judged(pages: DataFrame, carried: Column, rules: DataFrame, vocabulary: Voc
     )
 
 
+def _ranked(rules: DataFrame) -> DataFrame:
+    """The usable rules, one for each ``ending`` of a host and ``start`` of a path. The greatest ``rank`` decides."""
+    rules = rules.where("host IS NOT NULL AND path IS NOT NULL AND verdict IN ('allow', 'block')")
+    rank = F.expr("struct(length(ending || start) AS size, length(ending) AS depth, verdict, ending || start AS rule)")
+    keyed = rules.select(_lowered("host").alias("ending"), F.col("path").alias("start"), "verdict")
+    return keyed.groupBy("ending", "start").agg(F.max(rank).alias("rank"))
+
+
+def _ending(labels: int) -> Column:
+    return F.substring_index("host", ".", -labels)
+
+
 def _with_best_rule(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``best`` fitting rule, by one join for each number of labels that the rules' hosts have.
 
-    No page is multiplied. Spark broadcasts the shares that it finds small, such as that of the hottest keys,
-    the top-level domains, and splits hot hosts in the others.
+    No page is multiplied, and no list outgrows ``MAX_LISTED_RULES``. Spark broadcasts the shares that it finds
+    small, such as that of the hottest keys, the top-level domains, and splits hot hosts in the others.
     """
-    rules = rules.where("host IS NOT NULL AND path IS NOT NULL AND verdict IN ('allow', 'block')")
-    rules = rules.select(_lowered("host").alias("host"), "path", "verdict")
-    rules = rules.withColumn("labels", F.regexp_count("host", F.lit(r"\.")) + 1)
-    ranked = F.expr("struct(length(host || path) AS size, length(host) AS depth, verdict, path, host || path AS rule)")
-    parsed = parsed.withColumn("best", F.lit(None).cast(rules.select(ranked).schema[0].dataType))
-    for labels in rules.agg(F.sort_array(F.collect_set("labels"))).first()[0]:
-        by_host = rules.where(F.col("labels") == labels).groupBy(F.col("host").alias("ending"))
-        keyed = parsed.withColumn("ending", F.substring_index("host", ".", -labels))
-        fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
+    rules = _ranked(rules).withColumn("labels", F.regexp_count("ending", F.lit(r"\.")) + 1)
+    sites = rules.groupBy("ending", "labels").agg((F.count("*") > MAX_LISTED_RULES).alias("is_crowded"))
+    kinds = (F.expr(f"sort_array(collect_set(labels) FILTER (WHERE is_crowded = {kind}))") for kind in (False, True))
+    listed_labels, crowded_labels = sites.agg(*kinds).first()
+    if crowded_labels:
+        crowded = sites.where("is_crowded").select("ending")
+        best = _best_by_path(parsed, join_summary(rules, crowded, "ending", "left_semi"), crowded_labels)
+        parsed = parsed.join(store(best, "best-rules"), ["host", "path"], "left")
+        rules = store(join_summary(rules, crowded, "ending", "left_anti"), "listed-rules")
+    else:
+        parsed = parsed.withColumn("best", F.lit(None).cast(rules.schema["rank"].dataType))
+    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["start"]))
+    for labels in listed_labels:
+        by_host = rules.where(F.col("labels") == labels).groupBy("ending")
+        lists = by_host.agg(F.collect_list(F.struct("start", "rank")).alias("rules"))
         parsed = (
-            join_summary(keyed, by_host.agg(F.collect_set(ranked).alias("rules")), "ending", "left")
-            .withColumn("best", F.greatest("best", F.array_max(fitting)))
+            join_summary(parsed.withColumn("ending", _ending(labels)), lists, "ending", "left")
+            .withColumn("best", F.greatest("best", F.array_max(fitting["rank"])))
             .select(parsed.columns)
         )
     return parsed
 
 
+def _best_by_path(parsed: DataFrame, rules: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """The ``best`` rule of each distinct ``host`` and ``path`` that one fits, however many rules its host has.
+
+    An address asks for its path's beginning at each length that the rules of its host have, so the work for it is
+    bounded by its own length.
+    """
+    lengths = rules.groupBy("ending").agg(F.collect_set(F.length("start")).alias("lengths"))
+    endings = F.explode(F.array_distinct(F.array(*map(_ending, labels)))).alias("ending")
+    asked = join_summary(parsed.select("host", "path", endings), lengths, "ending").select(
+        "host", "path", "ending", F.explode("lengths").alias("length")
+    )
+    asked = asked.where("length <= length(path)").withColumn("start", F.left("path", "length"))
+    return join_summary(asked, rules, ["ending", "start"]).groupBy("host", "path").agg(F.max("rank").alias("best"))
+
+
 def _hits(url: Column, vocabulary: Vocabulary) -> Column:
     terms, hits_type = tuple(vocabulary.terms), to_arrow_type(StructType.fromDDL(_HITS_SCHEMA))
 

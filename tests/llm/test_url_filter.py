@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from linkwright.llm import url_filter
 from linkwright.llm.url_filter import RULE_SCHEMA, TermFinder, Vocabulary, judge_urls, keep_allowed, rule_table
 from linkwright.llm.url_terms import TERMS, Term
-from linkwright.session import small_table
+from linkwright.session import join_summary, small_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import lowered, plan_of, with_clashing_columns
 
@@ -102,6 +103,25 @@ def test_the_longest_rule_decides_and_then_the_vocabulary(spark, pages, broadcas
     assert ("BroadcastHashJoin" in plan_of(found)) == (broadcast_bytes != "-1")
 
 
+def test_a_host_with_most_of_the_rules_is_never_gathered_into_one_list(spark, pages, monkeypatch):
+    def join_and_measure(rows, summary, *how):
+        if "rules" in summary.columns:
+            sizes.append(summary.agg(F.max(F.size("rules"))).first()[0])
+        return join_summary(rows, summary, *how)
+
+    draw, sizes = random.Random(3), []
+    verdicts = ["allow", "block"]
+    rules = [("example.com", f"/{draw.randrange(10 ** draw.randint(2, 5))}", draw.choice(verdicts)) for _ in range(900)]
+    rules += [("com", f"/{draw.randrange(10**9)}0", draw.choice(verdicts)) for _ in range(100)]
+    rules += [*RULES, ("com", "", "allow"), ("www.example.com", "/", "block"), ("example.com", "/é🛒", "allow")]
+    hosts = ["example.com", "www.example.com", "a.example.com", "notexample.com", "com"]
+    rows = pages + [(-n, f"http://{draw.choice(hosts)}{start}{n}") for n, (_, start, _) in enumerate(rules)]
+    monkeypatch.setattr(url_filter, "join_summary", join_and_measure)
+    found = judge_urls(small_table(spark, rows, PAGES), small_table(spark, rules, RULE_SCHEMA))
+    assert_same_rows(found, [(page_id, *judged(url, rules)) for page_id, url in rows])
+    assert max(sizes) <= url_filter.MAX_LISTED_RULES
+
+
 def test_one_strict_or_several_different_soft_terms_reject(spark):
     blocked = ["casino", "CASINO777", "%63asino", "x/free_spins", "mypornsite", "free-bets", "freebets", "hot/win/cash"]
     allowed = ["essex", "sussex/alphabets", "specialist", "bets/bets", "free/win", "poker", "occasino", "freebetsy"]
