@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkwright.llm.quality_rules import Condition, Rule, judge_documents, keep_accepted, learn_rules
+from linkwright.functions.ids import hash_bucket
+from linkwright.llm.quality_rules import Condition, Covering, Rule, judge_documents, keep_accepted, learn_rules
+from linkwright.llm.text_statistics import MEASURES
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import (
     CLASHING,
@@ -23,6 +27,8 @@ from tests.llm.corpus import (
     words_in,
 )
 
+COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capitals n_digits n_stops n_stutters"
+
 
 def statistics(text):
     words, lines = words_in(text), [line for line in (text or "").split("\n") if words_in(line)]
@@ -70,6 +76,40 @@ def test_rules_learned_from_noisy_labels_are_right_on_other_documents(spark):
     assert sum(kept == example(n)[1] for n, kept in verdicts) >= 0.98 * 300
 
 
+def test_each_condition_is_as_good_as_trying_every_threshold_and_each_rule_as_short_as_it_should_be(spark):
+    def measures(text):
+        counts = dict(zip(COUNTS.split(), statistics(text)))
+        return {name: counts[count] / max(counts.get(per, 1), 1) for name, (count, per) in MEASURES.items()}
+
+    def covered(ids, conditions):
+        return {n for n in ids if all((values[n][c.measure] > c.threshold) == c.above for c in conditions)}
+
+    def gain(ids, condition):
+        hit = covered(ids, [condition])
+        return len(hit & bad) and len(hit & bad) * math.log2(len(hit & bad) / len(hit) * len(ids) / len(ids & bad))
+
+    def worth(ids):
+        return len(ids & bad) - Covering().min_precision * len(ids)
+
+    texts = {n: example(n)[0] for n in range(400) if not statistics(example(n)[0])[-1]}
+    values, bad = {n: measures(text) for n, text in texts.items()}, {n for n in texts if example(n)[1] == (n % 41 == 0)}
+    table = documents(spark, texts.items())
+    rules = learn_rules(table, labels(spark, [(n, int(n not in bad)) for n in texts]))
+    pruning = {row[0] for row in rows_of(table.where(hash_bucket(3, F.lit("pruning"), "doc_id") == 0))}
+    uncovered = set(texts)
+    assert len(rules) >= 2
+    for conditions in (rule.conditions for rule in rules):
+        for place, condition in enumerate(conditions):
+            ids = covered(uncovered - pruning, conditions[:place])
+            cuts = {(name, value) for n in ids for name, value in values[n].items()}
+            best = max(gain(ids, Condition(name, above, value)) for name, value in cuts for above in (True, False))
+            # The learner tries only thresholds that lie 6% apart.
+            assert gain(ids, condition) >= 0.94 * best
+        worths = [worth(covered(uncovered & pruning, conditions[: end + 1])) for end in range(len(conditions))]
+        assert worths[-1] > max([0, *worths[:-1]])
+        uncovered -= covered(uncovered, conditions)
+
+
 def test_the_first_reason_is_named_and_rejected_rows_go(spark):
     rules = [
         Rule((Condition("capital_share", True, 0.5), Condition("words", False, 70))),
