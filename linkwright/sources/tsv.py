@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linkwright.sources import files
-from linkwright.sources.quoted_text import field_value, read_records, split_fields
+from linkwright.sources.quoted_text import read_records
 
 _DIALECT = {
     "sep": "\t",
@@ -73,17 +73,15 @@ def read_tsv(spark: SparkSession, path: str, required: Sequence[str], dialect: D
 
 
 def _as_columns(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    record, fields = F.col("record"), F.col("fields")
-    values = [field_value(F.get(fields, place)) for place in range(len(header))]
+    values = [F.expr(f"make_valid_utf8(string(get(fields, {place})))") for place in range(len(header))]
     is_header = F.array_min(F.array(*(F.nvl(value == name, F.lit(True)) for value, name in zip(values, header))))
-    heads = F.col("heads").isNotNull()
+    heads, is_complete = F.expr("heads IS NOT NULL"), F.expr(f"size(fields) = {len(header)}")
+    excerpt = F.expr("left(string(fields), 99)")
     is_data = (
-        F.when(heads & (F.size(fields) == len(header)) & is_header, False)
+        F.when(heads & is_complete & is_header, False)
         .when(heads, F.raise_error(F.concat_ws(" ", "heads", F.lit(f"does not begin with the header {header}"))))
-        .when(record == "", False)
-        .when(F.size(fields) == len(header), True)
-        .otherwise(F.raise_error(F.concat(F.lit(f"a record without the fields {header}: "), record.substr(1, 99))))
+        .when(F.expr("size(fields) = 1 AND fields[0] IS NULL"), False)
+        .when(is_complete, True)
+        .otherwise(F.raise_error(F.concat(F.lit(f"a record without the fields {header}: "), excerpt)))
     )
-    # As the output of a generator, the fields are split once and not again for every column.
-    split = records.withColumn("fields", F.explode(F.array(split_fields(record))))
-    return split.where(is_data).select(*(value.alias(name) for value, name in zip(values, header)))
+    return records.where(is_data).select(values).toDF(*header)

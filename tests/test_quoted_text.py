@@ -8,10 +8,12 @@ import io
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkwright.kernels import quotes
 from linkwright.sources import quoted_text
 from linkwright.sources.tsv import read_tsv
 from tests.comparison import assert_same_rows
@@ -32,9 +34,44 @@ def as_text(rows, line_end="\n"):
     return text.getvalue()
 
 
+def followed(text, state="start"):
+    """The fields as they are written, read a character at a time, and whether the last is left open."""
+    fields = [""]
+    for character in text:
+        if character == "\t" and state != "inside":
+            fields, state = [*fields, ""], "start"
+            continue
+        fields[-1] += character
+        if character == '"':
+            state = {"start": "inside", "inside": "shut", "shut": "inside", "plain": "plain"}[state]
+        elif state != "inside":
+            state = "plain"
+    return fields, state == "inside"
+
+
+def value_of(field):
+    is_quoted = len(field) > 1 and field[0] == field[-1] == '"' and '"' not in field[1:-1].replace('""', "")
+    return field[1:-1].replace('""', '"').encode() if is_quoted else field.encode() or None
+
+
+@given(st.lists(st.text('"\t\n\ré', max_size=10), min_size=1))
+@settings(deadline=None, max_examples=500)
+def test_batches_are_followed_and_split_as_by_reading_each_character(texts):
+    for found, state in zip(quotes.endings(pa.array(texts, pa.binary())), ("start", "inside")):
+        assert found.tolist() == [followed(text, state)[1] for text in texts]
+    whole = ["", *(text for text in texts if not followed(text)[1])]
+    expected = [list(map(value_of, followed(text.removesuffix("\r"))[0])) for text in whole]
+    assert quotes.split_fields(pa.array(whole, pa.binary())).to_pylist() == expected
+
+
+def test_bytes_that_are_no_text_are_replaced(spark, tmp_path):
+    (tmp_path / "t.tsv").write_bytes(b'a\tb\nx\xff\t"\xc3\ny"\n')
+    assert_same_rows(read_tsv(spark, str(tmp_path), ["a"]), [("x\ufffd", "\ufffd\ny")])
+
+
 @given(st.lists(st.tuples(st.booleans(), st.booleans()), min_size=1), st.booleans())
 def test_the_prefix_scan_follows_the_quote_state_like_a_loop(endings, state):
-    scanned = quoted_text.quote_states(*np.array(endings).T, state)
+    scanned = quotes.quote_states(*np.array(endings).T, state)
     assert scanned.tolist() == [state := ending[state] for ending in endings]
 
 
