@@ -5,7 +5,10 @@ from __future__ import annotations
 import logging
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from linkwright.sources.stages import write_table
 
 log = logging.getLogger("linkwright")
 
@@ -33,3 +36,11 @@ def counted(title: str, stored: DataFrame) -> DataFrame:
     """Report the row count of a stored table and hand the table on."""
     report(title, rows=row_count(stored))
     return stored
+
+
+def counted_write(title: str, rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` and hand it on. Its rows are counted as they are written, which saves a job."""
+    seen = Observation()
+    stored = write_table(rows.observe(seen, F.expr("count(*) AS rows")), path)
+    _row_counts[stored] = seen.get["rows"]
+    return counted(title, stored)
