@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
@@ -34,14 +35,19 @@ class PlainModel:
             self.discounts[length] = [0, *(found if min(found) > 0 else (0.5, 1, 1.5))]
             counts = Counter(gram[1:] for gram in counts)
 
+    @cache
+    def spare_and_total(self, context):
+        seen, discount = self.followers[context], self.discounts[len(context) + 1]
+        return sum(discount[min(count, 3)] for count in seen.values()), seen.total()
+
     def probability(self, gram):
         if not gram:
             return 1 / (len(self.followers[()]) + 1)
         seen, discount = self.followers.get(gram[:-1]), self.discounts[len(gram)]
         if not seen:
             return self.probability(gram[1:])
-        spare = sum(discount[min(count, 3)] for count in seen.values())
-        return (seen[gram[-1]] - discount[min(seen[gram[-1]], 3)] + spare * self.probability(gram[1:])) / seen.total()
+        spare, total = self.spare_and_total(gram[:-1])
+        return (seen[gram[-1]] - discount[min(seen[gram[-1]], 3)] + spare * self.probability(gram[1:])) / total
 
     def perplexity(self, text):
         grams = Counter(events(text, self.order))
