@@ -51,18 +51,20 @@ class SecretScanner:
     min_length: int = 16
     min_score: float = 10.0
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
         """The secrets of a text that is not null, as structs of ``kind``, ``start`` and ``end``.
 
         Places are code points from 0, the end excluded. Spans are ordered by start, then as the patterns are
-        listed, ``random`` last. They may overlap, but a pattern's span is not reported again as ``random``.
+        listed, ``random`` last. They may overlap, but a pattern's secret is not reported again as ``random``.
+        With ``whole_matches``, a span also covers what announces its secret, such as ``password=``.
         """
         runs = Pattern(RANDOM, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{self.min_length},}}")
         random = F.filter(_matches(text, runs), lambda match: self.model.score(match["secret"]) >= self.min_score)
         kinds = F.lit([pattern.kind for pattern in (*self.patterns, runs)])
 
         def with_random(known: Column) -> Column:
-            return F.array_append(known, F.array_except(random["place"], F.flatten(known)))
+            places = F.transform(known, lambda matches: matches["whole" if whole_matches else "place"])
+            return F.array_append(places, F.array_except(random["place"], F.flatten(known)["place"]))
 
         def unpacked(places: Column, rank: Column) -> Column:
             return F.transform(
@@ -72,7 +74,7 @@ class SecretScanner:
                 ),
             )
 
-        by_kind = let(F.array(*(_matches(text, pattern)["place"] for pattern in self.patterns)), with_random)
+        by_kind = let(F.array(*(_matches(text, pattern) for pattern in self.patterns)), with_random)
         return F.transform(
             F.sort_array(F.flatten(F.transform(by_kind, unpacked))),
             lambda span: F.struct(
@@ -87,13 +89,13 @@ def train_scanner(documents: DataFrame, labels: DataFrame, max_documents: int =
     return SecretScanner(train_randomness_model(labelled_strings(trusted)))
 
 
-def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
+def find_secrets(documents: DataFrame, scanner: SecretScanner, whole_matches: bool = False) -> DataFrame:
     """One row per document: ``doc_id`` and ``secrets``, the spans found in its whole text.
 
     A null or empty text has none. Null ids and repeated rows stay as they are, and other columns are ignored.
     An empty table gives no rows.
     """
-    return documents.select("doc_id", computed_once(scanner.spans(text_or_empty())).alias("secrets"))
+    return documents.select("doc_id", computed_once(scanner.spans(text_or_empty(), whole_matches)).alias("secrets"))
 
 
 def redact_secrets(documents: DataFrame, scanner: SecretScanner, marker: str = "<SECRET>") -> DataFrame:
@@ -113,15 +115,16 @@ def redact_secrets(documents: DataFrame, scanner: SecretScanner, marker: str = "
 
 
 def _matches(text: Column, pattern: Pattern) -> Column:
-    """Structs of ``secret`` and ``place``, which holds the start in its upper half and the end in its lower.
+    """Structs of ``secret``, its ``place`` and that of the ``whole`` match.
 
+    A place holds the start in its upper half and the end in its lower.
     Spark's regular expressions give no positions, so these are summed up from the matches and the gaps.
     """
 
     def located(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        place = F.shiftleft(end.cast("long") - F.length(secret), 32) + end
-        return F.struct(secret.alias("secret"), place.alias("place"))
+        place, whole = (F.shiftleft(end.cast("long") - F.length(part), 32) + end for part in (secret, match))
+        return F.struct(secret.alias("secret"), place.alias("place"), whole.alias("whole"))
 
     def locate(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.slice(F.split(text, pattern.regex), 1, F.size(found))).otherwise(found)
