@@ -27,7 +27,7 @@ from linkwright.llm.corpus_counts import (
     CountedBlock,
 )
 from linkwright.llm.count_exchange import MAX_FAN_OUT
-from linkwright.llm.tables import releasing_shuffles
+from linkwright.session import releasing_shuffles
 
 # A context's bucket is the number of binary digits of its count; bucket 0 holds contexts never counted.
 BUCKETS = 65

@@ -25,9 +25,9 @@ from linkwright.llm.buffers import squeeze, unsqueeze
 from linkwright.llm.expressions import text_or_empty, word_count
 from linkwright.llm.key_filter import KeyFilter
 from linkwright.llm.ngrams import ngram_keys, shard_of, shard_runs
-from linkwright.llm.tables import releasing_shuffles, store
+from linkwright.llm.tables import store
 from linkwright.llm.words import hashed_words, text_batches
-from linkwright.session import deal_out, join_summary, shuffle_width, stack
+from linkwright.session import deal_out, join_summary, releasing_shuffles, shuffle_width, stack
 from linkwright.sources.scratch import scratch_folder, scratch_scope
 
 # Discounts for counts of one, two and more, where there is too little text to estimate them.

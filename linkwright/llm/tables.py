@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.session import cores, setting_default
+from linkwright.session import cores, releasing_shuffles
 from linkwright.sources.files import locate
 from linkwright.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -48,11 +47,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_labels: int, qu
     return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, Spark frees a job's shuffle files as soon as the job ends, not at some later collection."""
-    return setting_default(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-
-
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` into a table in the shared checkpoint folder and free the shuffles that led to it."""
     with releasing_shuffles(rows.sparkSession):

@@ -17,7 +17,7 @@ from linkwright.llm.bm25 import LIGHTEST_FIRST, Bm25, term_weights
 from linkwright.llm.buffers import squeeze, unsqueeze
 from linkwright.llm.inverted_index import SEGMENT, InvertedIndex, by_segment
 from linkwright.llm.max_score import PairLists
-from linkwright.llm.tables import releasing_shuffles
+from linkwright.session import releasing_shuffles
 from linkwright.sources import files
 from linkwright.sources.scratch import scratch_folder
 

@@ -96,3 +96,26 @@ def test_the_decoy_pool_is_cut_at_its_size_but_keeps_its_targets(data, world):
     sampled = small_table(data.spark, vectors.sample_missed_entities(world), "s1_id string, o_id string, source int")
     pool = embedding_quality.decoy_pool(data.distinct("business_name"), sampled, size=50)
     assert_same_rows(pool, vectors.decoy_pool(world, size=50))
+
+
+@pytest.fixture
+def visits_per_pass(monkeypatch):
+    """How often queries meet a pool tile, for each pass over the tiles that a search makes."""
+    seen, search_tiles = [], neighbours.search_tiles
+
+    def counting(queries, pool, tilings, *further):
+        seen.append(queries.join(tilings, regions.REGION).groupBy().sum("pool_tiles").first()[0] or 0)
+        return search_tiles(queries, pool, tilings, *further)
+
+    monkeypatch.setattr(neighbours, "search_tiles", counting)
+    return seen
+
+
+def test_exact_search_in_waves_holds_few_partial_lists_at_a_time(data, world, visits_per_pass, monkeypatch):
+    embedded, search = data.vectors(), NeighbourSearch(pool_per_tile=50)
+    exact_neighbours(queries_of(embedded), pool_of(embedded), search)
+    total = visits_per_pass.pop()
+    monkeypatch.setattr(neighbours, "VISITS_PER_WAVE", total // 3 + 1)
+    found = exact_neighbours(queries_of(embedded), pool_of(embedded), search)
+    verify("exact_neighbours", rows_of(found.drop("country")), world)
+    assert sum(visits_per_pass) == total and max(visits_per_pass) < total / 2
