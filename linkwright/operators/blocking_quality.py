@@ -13,7 +13,7 @@ from linkwright.operators.blocking import Blocking, blocks_of_masters, partner_s
 from linkwright.operators.normalize import attach_records, masters_of
 from linkwright.operators.profiles import country_blocks
 from linkwright.operators.token_index import BLOCK, as_documents, field_and_token, record_terms, term_frequencies
-from linkwright.operators.truth import flag_pairs, label_pairs, true_among
+from linkwright.operators.truth import flag_pairs, label_candidates, true_among
 from linkwright.session import small_table, stack
 
 FREQUENCY_CAPS = (50, 100, 250, 500, 1000)
@@ -143,7 +143,7 @@ def top_k_recall_curve(
 ) -> DataFrame:
     """Candidate counts and recall for several sizes of the per-record cap."""
     # A record is cut at k exactly if it has a pair of rank k + 1.
-    ranked = label_pairs(top_candidates(records, replace(blocking, top_k=max(sizes) + 1)), true_pairs)
+    ranked = label_candidates(top_candidates(records, replace(blocking, top_k=max(sizes) + 1)), true_pairs)
     per_rank = ranked.groupBy("source", "pair_rank").agg(F.count("*").alias("pairs"), F.sum("label").alias("hits"))
     measures = [
         measure
@@ -165,7 +165,7 @@ def quality_by_country(true_pairs: DataFrame, records: DataFrame, capped: DataFr
     """Recall, purity and reduction of the capped candidates per source and country of the master list."""
     unit = ["source", "country"]
     per_master = (
-        label_pairs(capped, true_pairs)
+        label_candidates(capped, true_pairs)
         .groupBy(*unit, "s1_id")
         .agg(F.count("*").alias("pairs"), F.sum("label").alias("hits"))
     )

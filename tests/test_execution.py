@@ -19,7 +19,8 @@ from linkwright.session import join_summary, setting_default, small_table
 from linkwright.sources.buckets import MAX_NAMED_KEYS
 from linkwright.sources.scratch import materialize
 from linkwright.sources.versioned import KeyedTable
-from tests.comparison import assert_same_rows
+from tests.brute_force import verify
+from tests.comparison import assert_same_rows, rows_of
 
 # Thresholds at which a few thousand rows count as a skewed partition.
 EAGER_SKEW_HANDLING = {
@@ -117,3 +118,18 @@ def test_a_look_up_of_few_keys_skips_most_pages_of_their_buckets(spark, tmp_path
         leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
         scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
         assert count <= sum(scan.metrics().apply("numOutputRows").value() for scan in scans) <= most_scanned
+
+
+@pytest.fixture
+def unbroadcast(spark, awkward_dir):
+    """The awkward tables in a session that joins them as it would large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return Dataset(session, awkward_dir)
+
+
+def test_labelling_shuffles_no_row_of_features(unbroadcast, world):
+    labelled = unbroadcast.labelled_features()
+    after_features, _, before_features = final_plan(labelled).partition("ArrowEvalPython")
+    assert "Exchange" in before_features and "Exchange" not in after_features
+    verify("labelled_features", rows_of(labelled), world)
