@@ -8,6 +8,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from linkwright.operators import record_tiles
 from linkwright.operators.blocking import top_candidates
 from linkwright.operators.decisions import STRETCH, list_ids
 from linkwright.operators.features import pair_features
@@ -133,3 +134,18 @@ def test_labelling_shuffles_no_row_of_features(unbroadcast, world):
     after_features, _, before_features = final_plan(labelled).partition("ArrowEvalPython")
     assert "Exchange" in before_features and "Exchange" not in after_features
     verify("labelled_features", rows_of(labelled), world)
+
+
+@pytest.fixture
+def small_tiles(monkeypatch):
+    monkeypatch.setattr(record_tiles, "LEAST_TILED_BYTES", 1)
+    monkeypatch.setattr(record_tiles, "BYTES_PER_TILE", 100_000)
+
+
+def test_pairs_meet_many_records_in_tiles_and_are_not_sorted_with_their_texts(unbroadcast, world, small_tiles):
+    stored = unbroadcast.records("test")
+    features = pair_features(materialize(top_candidates(stored), "pairs"), stored)
+    plan = final_plan(features)
+    assert re.findall(r"Exchange [\w(]*\((\w+)", plan) == ["_task", "s1_id", "_task"]
+    assert set(re.findall(r"Sort \[(\w+)", plan)) == {"s1_id"}
+    verify("pair_features", rows_of(features), world)
