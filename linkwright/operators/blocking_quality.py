@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.defaults import NOISY_SOURCES, PAIR
-from linkwright.operators.blocking import Blocking, blocks_of_masters, partner_sets, top_candidates
+from linkwright.operators.blocking import Blocking, blocks_of_masters, count_candidates, top_candidates
 from linkwright.operators.normalize import attach_records, masters_of
 from linkwright.operators.profiles import country_blocks
 from linkwright.operators.token_index import BLOCK, as_documents, field_and_token, record_terms, term_frequencies
@@ -128,9 +128,9 @@ def cost_forecast(records: DataFrame, blocking: Blocking = Blocking()) -> DataFr
 def frequency_cap_sweep(true_pairs: DataFrame, records: DataFrame, caps: Sequence[int] = FREQUENCY_CAPS) -> DataFrame:
     """Exact candidate counts and recall for several frequency caps, from one blocking pass."""
     widest = Blocking(max(caps), max(caps))
-    partners = partner_sets(records, widest, {f"ids_{cap}": F.col("freq") <= cap for cap in caps})
+    counts = count_candidates(records, widest)
     totals = _totals_per_source(
-        partners.selectExpr("source", *(f"size(ids_{cap}) AS candidate_pairs_{cap}" for cap in caps)),
+        counts.selectExpr("source", *(f"if(rarest <= {cap}, pairs, 0) AS candidate_pairs_{cap}" for cap in caps)),
         trace_true_pairs(true_pairs, records).selectExpr(
             "source", "1 AS true_pairs", *(f"rarest <= {cap} AS found_{cap}" for cap in caps)
         ),

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -44,3 +44,10 @@ def assert_scalable_plan(frame: DataFrame) -> None:
     plan = frame._jdf.queryExecution().sparkPlan().toString()
     found = [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
     assert not found, f"the plan holds {found}"
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What a local session has written to shuffle files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -16,6 +16,7 @@ from linkwright.operators.blocking import (
     token_candidates,
     top_candidates,
 )
+from linkwright.operators.blocking_quality import frequency_cap_sweep
 from linkwright.operators.fuzzy_joins import similar_records, trigram_name_pairs
 from linkwright.operators.normalize import masters_of, prepare_records
 from linkwright.operators.typo_join import typo_name_pairs
@@ -23,7 +24,7 @@ from linkwright.session import small_table
 from linkwright.sources.tables import RECORD_SCHEMA
 from tests.brute_force import verify
 from tests.brute_force.strings import grams
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, shuffled_bytes
 
 
 def make_records(spark, rows):
@@ -101,3 +102,18 @@ def test_similar_records_near_the_limit_are_all_found_with_all_their_copies(spar
     expected = [(f"S1-{n}", f"S2-{m}") for n in close for m in close if names[n] == names[m]]
     assert len(expected) > 900
     assert_same_rows(similar_records(make_records(spark, rows)).select("s1_id", "o_id"), expected)
+
+
+@pytest.fixture(scope="module")
+def one_large_block(spark):
+    """500 master and 500 noisy records with one name, and an address for every ten of each."""
+    return make_records(spark, [(f"S{s}-{n}", "Chain", f"lot{n // 10}", "US") for s in (1, 2) for n in range(500)])
+
+
+def test_counting_candidates_does_not_shuffle_a_list_per_master(spark, one_large_block):
+    true_pairs = small_table(spark, [("S1-0", "S2-10", 2)], "s1_id string, o_id string, source int")
+    before = shuffled_bytes(spark)
+    sweep = frequency_cap_sweep(true_pairs, one_large_block, caps=(19, 20, 1000)).where("source = 2")
+    expected = [(19, 0, 0), (20, 5000, 0), (1000, 250_000, 1)]
+    assert_same_rows(sweep.select("max_freq", "candidate_pairs", "found"), expected)
+    assert 0 < shuffled_bytes(spark) - before < 250_000
