@@ -119,3 +119,18 @@ def test_exact_search_in_waves_holds_few_partial_lists_at_a_time(data, world, vi
     found = exact_neighbours(queries_of(embedded), pool_of(embedded), search)
     verify("exact_neighbours", rows_of(found.drop("country")), world)
     assert sum(visits_per_pass) == total and max(visits_per_pass) < total / 2
+
+
+def test_search_by_cells_in_waves_reaches_its_recall_with_full_lists(supplied, visits_per_pass, monkeypatch):
+    in_waves = neighbours.in_waves
+
+    def in_two_waves(queries, pool, tilings, *further):
+        total = tilings.selectExpr("sum(queries * pool_tiles)").first()[0]
+        monkeypatch.setattr(neighbours, "VISITS_PER_WAVE", total // 2 + 1)
+        return in_waves(queries, pool, tilings, *further)
+
+    monkeypatch.setattr(neighbours, "in_waves", in_two_waves)
+    embedded, world = supplied
+    found = search_cells(embedded, NeighbourSearch(pool_per_tile=600, pool_per_cell=20))
+    verify("embedding_candidates", found, world)
+    assert len(visits_per_pass) == 4 and max(visits_per_pass) < sum(visits_per_pass) / 2
