@@ -14,6 +14,7 @@ from linkwright.operators.decisions import STRETCH, list_ids
 from linkwright.operators.features import pair_features
 from linkwright.operators.normalize import attach_records
 from linkwright.operators.ordered import with_position
+from linkwright.operators.truth import true_among
 from linkwright.plans.dataset import Dataset
 from linkwright.queries import decisions, records
 from linkwright.session import join_summary, setting_default, small_table
@@ -149,3 +150,12 @@ def test_pairs_meet_many_records_in_tiles_and_are_not_sorted_with_their_texts(un
     assert re.findall(r"Exchange [\w(]*\((\w+)", plan) == ["_task", "s1_id", "_task"]
     assert set(re.findall(r"Sort \[(\w+)", plan)) == {"s1_id"}
     verify("pair_features", rows_of(features), world)
+
+
+def test_true_candidates_are_picked_without_parting_the_pairs_of_a_master(unbroadcast):
+    candidates = [("S1-1", "S2-1"), ("S1-1", "S2-2"), ("S1-2", "S2-1"), ("S1-2", None), (None, "S2-1")]
+    truth = [("S1-1", "S2-1"), ("S1-1", "S2-1"), ("S1-2", "S2-2"), ("S1-2", None), (None, "S2-1")]
+    tables = (small_table(unbroadcast.spark, rows, "s1_id string, o_id string") for rows in (candidates, truth))
+    found = true_among(*tables)
+    assert re.search(r"Exchange hashpartitioning\(s1_id#\d+, \d+\)", final_plan(found))
+    assert_same_rows(found, [("S1-1", "S2-1")])
