@@ -20,9 +20,10 @@ from linkwright.queries import decisions, records
 from linkwright.session import join_summary, setting_default, small_table
 from linkwright.sources.buckets import MAX_NAMED_KEYS
 from linkwright.sources.scratch import materialize
+from linkwright.sources.stages import UnitStore, write_table
 from linkwright.sources.versioned import KeyedTable
 from tests.brute_force import verify
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, data_files, rows_of
 
 # Thresholds at which a few thousand rows count as a skewed partition.
 EAGER_SKEW_HANDLING = {
@@ -159,3 +160,14 @@ def test_true_candidates_are_picked_without_parting_the_pairs_of_a_master(unbroa
     found = true_among(*tables)
     assert re.search(r"Exchange hashpartitioning\(s1_id#\d+, \d+\)", final_plan(found))
     assert_same_rows(found, [("S1-1", "S2-1")])
+
+
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_stage_outputs_are_packed_tightly_unless_a_codec_is_chosen(spark, tmp_path, chosen):
+    session, schema = spark.newSession(), "s1_id string, source int, country string"
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    rows = small_table(session, [("S1-1", 2, "US")], schema)
+    write_table(rows, f"{tmp_path}/whole")
+    UnitStore(session, f"{tmp_path}/units", schema).write_rows(rows)
+    assert {path.suffixes[-2] for path in data_files(tmp_path)} == {f".{chosen or 'zstd'}"}
