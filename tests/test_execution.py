@@ -15,8 +15,10 @@ from linkwright.operators.features import pair_features
 from linkwright.operators.normalize import attach_records
 from linkwright.operators.ordered import with_position
 from linkwright.operators.truth import true_among
+from linkwright.plans import preparation
 from linkwright.plans.dataset import Dataset
 from linkwright.queries import decisions, records
+from linkwright.queries.features import labelled_features
 from linkwright.session import join_summary, setting_default, small_table
 from linkwright.sources.buckets import MAX_NAMED_KEYS
 from linkwright.sources.scratch import materialize
@@ -171,3 +173,9 @@ def test_stage_outputs_are_packed_tightly_unless_a_codec_is_chosen(spark, tmp_pa
     write_table(rows, f"{tmp_path}/whole")
     UnitStore(session, f"{tmp_path}/units", schema).write_rows(rows)
     assert {path.suffixes[-2] for path in data_files(tmp_path)} == {f".{chosen or 'zstd'}"}
+
+
+def test_the_training_table_is_written_where_its_features_are_computed(unbroadcast, monkeypatch):
+    monkeypatch.setattr(preparation, "write_table", lambda rows, path: rows)
+    plan = final_plan(labelled_features(unbroadcast.spark, unbroadcast.data_dir))
+    assert "Exchange" in plan and "Exchange" not in plan.partition("ArrowEvalPython")[0]
