@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from linkwright.operators import embedding_quality, neighbours, regions
+from linkwright.operators import coded_neighbours, embedding_quality, neighbours, regions
 from linkwright.operators.embeddings import EncoderTraining, adapt_encoder, embed_names
 from linkwright.operators.neighbours import (
     NeighbourSearch,
@@ -15,6 +15,7 @@ from linkwright.operators.neighbours import (
     queries_of,
 )
 from linkwright.plans.dataset import Dataset
+from linkwright.plans.stored_neighbour_index import NeighbourIndex
 from linkwright.session import small_table
 from tests.brute_force import World, vectors, verify
 from tests.comparison import assert_same_rows, rows_of
@@ -103,11 +104,12 @@ def visits_per_pass(monkeypatch):
     """How often queries meet a pool tile, for each pass over the tiles that a search makes."""
     seen, search_tiles = [], neighbours.search_tiles
 
-    def counting(queries, pool, tilings, *further):
+    def counting(queries, pool, tilings, *further, **options):
         seen.append(queries.join(tilings, regions.REGION).groupBy().sum("pool_tiles").first()[0] or 0)
-        return search_tiles(queries, pool, tilings, *further)
+        return search_tiles(queries, pool, tilings, *further, **options)
 
     monkeypatch.setattr(neighbours, "search_tiles", counting)
+    monkeypatch.setattr(coded_neighbours, "search_tiles", counting)
     return seen
 
 
@@ -134,3 +136,11 @@ def test_search_by_cells_in_waves_reaches_its_recall_with_full_lists(supplied, v
     found = search_cells(embedded, NeighbourSearch(pool_per_tile=600, pool_per_cell=20))
     verify("embedding_candidates", found, world)
     assert len(visits_per_pass) == 4 and max(visits_per_pass) < sum(visits_per_pass) / 2
+
+
+def test_a_stored_index_is_searched_in_waves(data, world, visits_per_pass, monkeypatch, tmp_path):
+    index, masters = NeighbourIndex(data.spark, f"{tmp_path}/index", data.encoder()), data.rows(sources=[1])
+    index.build(data.rows())
+    monkeypatch.setattr(neighbours, "VISITS_PER_WAVE", masters.count())
+    verify("embedding_candidates", rows_of(index.search(masters).drop("neighbour_rank")), world)
+    assert max(visits_per_pass) < 0.7 * sum(visits_per_pass)
