@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import time
 from contextlib import ExitStack
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from linkwright.operators.features import pair_features
 from linkwright.operators.normalize import attach_records
 from linkwright.operators.ordered import with_position
 from linkwright.operators.truth import true_among
-from linkwright.plans import preparation
+from linkwright.plans import end_to_end, preparation
 from linkwright.plans.dataset import Dataset
+from linkwright.plans.workspace import Workspace
 from linkwright.queries import decisions, records
 from linkwright.queries.features import labelled_features
 from linkwright.session import join_summary, setting_default, small_table
@@ -179,3 +182,23 @@ def test_the_training_table_is_written_where_its_features_are_computed(unbroadca
     monkeypatch.setattr(preparation, "write_table", lambda rows, path: rows)
     plan = final_plan(labelled_features(unbroadcast.spark, unbroadcast.data_dir))
     assert "Exchange" in plan and "Exchange" not in plan.partition("ArrowEvalPython")[0]
+
+
+def test_a_stage_of_a_large_run_leaves_no_shuffle_files_behind(data, tmp_path, monkeypatch):
+    monkeypatch.setattr(end_to_end, "MANY_RECORDS", 1)
+    disk = data.spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for folder in disk.localDirsString() for path in Path(folder).rglob("shuffle_*.data")}
+
+    tables = ["train_ground_truth", *(f"{split}_source{n}" for split in ("train", "test") for n in (1, 2, 3))]
+    work = Workspace(data.spark)
+    linking = end_to_end.LinkingRun(work, data.export_tsv(tables, f"{tmp_path}/input"), f"{tmp_path}/output")
+    linking.run("normalize")
+    before = shuffle_files()
+    linking._run_stage("block")
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
