@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkwright.operators import record_tiles
 from linkwright.operators.blocking import top_candidates
 from linkwright.operators.decisions import STRETCH, list_ids
+from linkwright.operators.embeddings import with_embedding_score
 from linkwright.operators.features import pair_features
 from linkwright.operators.normalize import attach_records
 from linkwright.operators.ordered import with_position
@@ -202,3 +203,12 @@ def test_a_stage_of_a_large_run_leaves_no_shuffle_files_behind(data, tmp_path, m
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_pairs_are_not_sorted_with_their_vectors(unbroadcast, small_tiles):
+    numbers = unbroadcast.spark.range(2000)
+    vector = "array(double(id), 1D) AS embedding"
+    vectors = numbers.selectExpr("if(id < 10, 1, 2) AS source", "string(id) AS entity_id", vector)
+    scored = with_embedding_score(numbers.selectExpr("string(id % 10) AS s1_id", "string(id) AS o_id"), vectors)
+    assert "Sort [o_id" not in final_plan(scored)
+    assert_same_rows(scored, [(str(n % 10), str(n), n % 10 * n + 1.0) for n in range(10, 2000)])
