@@ -8,7 +8,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from linkwright.operators import token_index
+from linkwright.operators import block_join, token_index
 from linkwright.operators.blocking import (
     Blocking,
     cap_candidates,
@@ -117,3 +117,18 @@ def test_counting_candidates_does_not_shuffle_a_list_per_master(spark, one_large
     expected = [(19, 0, 0), (20, 5000, 0), (1000, 250_000, 1)]
     assert_same_rows(sweep.select("max_freq", "candidate_pairs", "found"), expected)
     assert 0 < shuffled_bytes(spark) - before < 250_000
+
+
+@pytest.mark.parametrize(("most_blocks", "stores_entries"), [(1_000_000, False), (0, True)])
+def test_entries_of_few_blocks_are_derived_and_not_stored(records, world, monkeypatch, most_blocks, stores_entries):
+    stored, store = [], block_join.materialize
+    monkeypatch.setattr(block_join, "materialize", lambda rows, label: stored.append(label) or store(rows, label))
+    monkeypatch.setattr(block_join, "MAX_BROADCAST_BLOCKS", most_blocks)
+    verify("approx_similar_records", rows_of(similar_records(records)), world)
+    assert ("blocks" in stored) == stores_entries
+
+
+def test_a_block_is_not_refined_into_more_entries_than_it_saves_comparisons(spark):
+    entries = spark.range(80).selectExpr("id DIV 40 AS block", "id % 2 = 0 AS is_left", "if(id < 40, 1, 20) AS slack")
+    sized = block_join.size_blocks(entries, comparisons_per_entry=1, fan_out="slack + 1")
+    assert_same_rows(sized.select("block", "is_costly").distinct(), [(0, True), (1, False)])
