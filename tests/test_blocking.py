@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import string
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from linkwright.kernels.packed_lists import in_slices, pack
 from linkwright.operators import block_join, token_index
 from linkwright.operators.blocking import (
     Blocking,
@@ -132,3 +134,25 @@ def test_a_block_is_not_refined_into_more_entries_than_it_saves_comparisons(spar
     entries = spark.range(80).selectExpr("id DIV 40 AS block", "id % 2 = 0 AS is_left", "if(id < 40, 1, 20) AS slack")
     sized = block_join.size_blocks(entries, comparisons_per_entry=1, fan_out="slack + 1")
     assert_same_rows(sized.select("block", "is_costly").distinct(), [(0, True), (1, False)])
+
+
+def test_lists_travel_compressed_and_are_unpacked_for_few_owners_at_a_time():
+    ids = [[f"S2-{n}-{place}" for place in range(100)] for n in range(39)] + [["", "é \n", "S2-1"]]
+    frequent = ["\n".join(["aroad nfoods"] * len(some)) for some in ids]
+    keys = {"term": [f"n{n}" for n in range(40)], "country": ["US"] * 40}
+    packed = pa.Table.from_struct_array(pack(pa.array(ids), pa.array(frequent))).to_pydict()
+    assert sum(map(len, packed["packed"])) < sum(packed["bytes"]) / 4
+    owners = pa.table({"terms": [[term, "nfoods"] for term in keys["term"]], "country": keys["country"]})
+    slices = [lists for _, lists in in_slices(owners, pa.table(keys | packed), 10_000)]
+    assert max(sum(lists["bytes"].to_pylist()) for lists in slices) <= 10_000
+    assert pa.concat_tables(slices).select(["ids", "frequent"]).to_pydict() == {"ids": ids, "frequent": frequent}
+
+
+def test_ranking_in_slices_of_few_owners_gives_the_same_candidates(records, world, monkeypatch):
+    monkeypatch.setattr(token_index, "BYTES_PER_SLICE", 20_000)
+    monkeypatch.setattr(token_index, "OWNERS_PER_SHARD", 50)
+    monkeypatch.setattr(token_index, "MAX_CARRIED_TERMS", 0)
+    index = index_noisy_records(records)
+    sharded = token_index.assign_shards(token_index.as_documents(masters_of(records)), index, tasks=1)
+    assert max(count for _, count in rows_of(sharded.groupBy("shard").count())) <= 50
+    verify("cap_candidates", rows_of(top_candidates(records, index=index).drop("country")), world)
