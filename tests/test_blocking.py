@@ -156,3 +156,10 @@ def test_ranking_in_slices_of_few_owners_gives_the_same_candidates(records, worl
     sharded = token_index.assign_shards(token_index.as_documents(masters_of(records)), index, tasks=1)
     assert max(count for _, count in rows_of(sharded.groupBy("shard").count())) <= 50
     verify("cap_candidates", rows_of(top_candidates(records, index=index).drop("country")), world)
+
+
+def test_blocking_does_not_shuffle_a_list_per_master(spark, one_large_block):
+    before = shuffled_bytes(spark)
+    pairs = token_candidates(one_large_block, Blocking(1000, 1000))
+    assert_same_rows(pairs.groupBy("by_name_token", "by_addr_token").count(), [(1, 1, 5000), (1, 0, 245_000)])
+    assert 0 < shuffled_bytes(spark) - before < 250_000
