@@ -144,3 +144,21 @@ def test_a_stored_index_is_searched_in_waves(data, world, visits_per_pass, monke
     monkeypatch.setattr(neighbours, "VISITS_PER_WAVE", masters.count())
     verify("embedding_candidates", rows_of(index.search(masters).drop("neighbour_rank")), world)
     assert max(visits_per_pass) < 0.7 * sum(visits_per_pass)
+
+
+def test_an_audit_searches_for_all_masters_but_stores_only_the_lists_of_its_sample(data, visits_per_pass, monkeypatch):
+    embedded, stored, as_pairs = data.vectors(), [], neighbours.as_pairs
+    queries, pool = queries_of(embedded), pool_of(embedded)
+    neighbours.approximate_neighbours(queries, pool)
+    total = visits_per_pass.pop()
+
+    def counting(lists):
+        stored.append(lists.select("s1_id").distinct().count())
+        return as_pairs(lists)
+
+    monkeypatch.setattr(neighbours, "as_pairs", counting)
+    monkeypatch.setattr(neighbours, "VISITS_PER_WAVE", total // 2 + 1)
+    audit = embedding_quality.recall_audit(queries, pool, size=5).collect()
+    assert sum(visits_per_pass[1:]) == total
+    assert stored == [len({row.s1_id for row in audit})] * 2 and 0 < stored[1] <= 5
+    assert sum(row.good for row in audit) >= 0.85 * sum(row.k for row in audit)
