@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from linkwright.operators import record_tiles
+from linkwright.operators import boosting, record_tiles
 from linkwright.operators.blocking import top_candidates
 from linkwright.operators.decisions import STRETCH, list_ids
 from linkwright.operators.embeddings import with_embedding_score
@@ -25,7 +25,7 @@ from linkwright.queries import decisions, records
 from linkwright.queries.features import labelled_features
 from linkwright.session import join_summary, setting_default, small_table
 from linkwright.sources.buckets import MAX_NAMED_KEYS
-from linkwright.sources.scratch import materialize
+from linkwright.sources.scratch import enable_checkpoints, materialize
 from linkwright.sources.stages import UnitStore, write_table
 from linkwright.sources.versioned import KeyedTable
 from tests.brute_force import verify
@@ -212,3 +212,20 @@ def test_pairs_are_not_sorted_with_their_vectors(unbroadcast, small_tiles):
     scored = with_embedding_score(numbers.selectExpr("string(id % 10) AS s1_id", "string(id) AS o_id"), vectors)
     assert "Sort [o_id" not in final_plan(scored)
     assert_same_rows(scored, [(str(n % 10), str(n), n % 10 * n + 1.0) for n in range(10, 2000)])
+
+
+def test_a_fit_holds_only_its_latest_checkpoints_and_leaves_none_behind(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+    enable_checkpoints(spark)
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before, held = set(root.glob("rdd-*")), []
+
+    def count_checkpoints(trees, loss):
+        held.append(len(set(root.glob("rdd-*")) - before))
+
+    ids = "string(id) AS s1_id", "string(id) AS o_id"
+    rows = spark.range(2000).selectExpr(*ids, "double(id % 97) AS size", "int(id % 97 > 60) AS label")
+    settings = boosting.Boosting(max_trees=8, max_leaves=2, trees_per_wave=1)
+    fit = boosting.fit_boosted_trees(rows, rows, settings, features=["size"], on_tree=count_checkpoints)
+    assert fit.trees == 8 and max(held) == 2
+    assert set(root.glob("rdd-*")) == before
