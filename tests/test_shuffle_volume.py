@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwright.functions import key_filter
+from linkwright.operators import token_index
+from linkwright.operators.normalize import distinct_rows
 from linkwright.operators.truth import true_among
 
 PAIRS = 40_000
@@ -62,3 +64,32 @@ def test_a_key_filter_passes_every_member_however_full_it_is(spark, monkeypatch,
     members = spark.range(3000).select(F.expr("if(id = 0, NULL, string(id % 2000)) AS key"))
     assert members.where(key_filter.may_be_among(members, ["key"])).count() == 3000
     assert members.where(key_filter.may_be_among(members.limit(0), ["key"])).isEmpty()
+
+
+def test_copies_are_dropped_in_the_shuffle_that_spreads_the_records(spark):
+    rows = spark.range(300).selectExpr("nullif(string(id % 50), '0') AS entity_id", "id % 100 AS business_name")
+    assert len(shuffled_rows(distinct_rows(rows))) == 1
+    assert distinct_rows(rows).count() == 100
+
+
+def test_only_rare_terms_are_shuffled_to_build_an_index(spark, monkeypatch, without_broadcasts):
+    common = "transform(sequence(0, int(id % 30)), n -> 'a' || n)"
+    documents = spark.range(600).selectExpr(
+        "int(2 + id % 2) AS source",
+        "'S-' || id AS entity_id",
+        "array('', 'New Zealand', 'US')[int(id % 3)] AS country",
+        f"if(id = 7, array(), array('n' || id % 200, 'n' || id % 200) || {common}) AS terms",
+    )
+    crowded = token_index.crowded_within(documents, 10)
+
+    def entries(index) -> list[tuple]:
+        return sorted(
+            (row.term, row.country, row.source, row.load, sorted(row.wordy), entity_id, sorted(line.split()))
+            for row in index.collect()
+            for entity_id, line in zip(row.ids, row.frequent.split("\n"), strict=True)
+        )
+
+    index = token_index.build_index(documents, crowded)
+    assert shuffled_rows(index) == [len(entries(index))]
+    monkeypatch.setattr(token_index, "MAX_BROADCAST_BYTES", 0)
+    assert entries(token_index.build_index(documents, crowded)) == entries(index)
