@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkwright.functions import key_filter
 from linkwright.operators import token_index
+from linkwright.operators.changes import candidate_changes
 from linkwright.operators.normalize import distinct_rows
 from linkwright.operators.truth import true_among
 
@@ -93,3 +94,17 @@ def test_only_rare_terms_are_shuffled_to_build_an_index(spark, monkeypatch, with
     assert shuffled_rows(index) == [len(entries(index))]
     monkeypatch.setattr(token_index, "MAX_BROADCAST_BYTES", 0)
     assert entries(token_index.build_index(documents, crowded)) == entries(index)
+
+
+def test_unchanged_pairs_are_shuffled_once_to_find_the_changes(spark, candidates, without_broadcasts):
+    pairs = candidates.selectExpr("*", "1 AS by_name_token", "0 AS by_addr_token")
+    after = pairs.where("o_id != 'S2-1'").withColumn("by_addr_token", F.expr("int(o_id = 'S2-2')"))
+    updated = spark.range(3, 5).selectExpr("'S2-' || id AS entity_id")
+    changes = candidate_changes(pairs.where("o_id != 'S2-4'"), after, updated)
+    assert sum(shuffled_rows(changes)) < 2.1 * PAIRS
+    assert sorted(map(tuple, changes.collect())) == [
+        ("S1-0", "S2-1", 2, "removed", 1, 0),
+        ("S1-0", "S2-2", 2, "rescore", 1, 1),
+        ("S1-0", "S2-3", 2, "rescore", 1, 0),
+        ("S1-0", "S2-4", 2, "added", 1, 0),
+    ]
