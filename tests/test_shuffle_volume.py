@@ -9,7 +9,8 @@ from linkwright.functions import key_filter
 from linkwright.operators import token_index
 from linkwright.operators.changes import candidate_changes
 from linkwright.operators.normalize import distinct_rows
-from linkwright.operators.truth import true_among
+from linkwright.operators.sampling import learning_pairs, worth_labelling
+from linkwright.operators.truth import label_candidates, true_among
 
 PAIRS = 40_000
 
@@ -108,3 +109,9 @@ def test_unchanged_pairs_are_shuffled_once_to_find_the_changes(spark, candidates
         ("S1-0", "S2-3", 2, "rescore", 1, 0),
         ("S1-0", "S2-4", 2, "added", 1, 0),
     ]
+
+
+def test_pairs_that_thinning_drops_are_not_shuffled_to_be_labelled(candidates, true_pairs, without_broadcasts):
+    kept = learning_pairs(label_candidates(worth_labelling(candidates, true_pairs), true_pairs))
+    assert max(shuffled_rows(kept)) < PAIRS / 3
+    assert sorted(kept.collect()) == sorted(learning_pairs(label_candidates(candidates, true_pairs)).collect())
