@@ -13,7 +13,7 @@ from linkwright.operators.blocking import Blocking, blocks_of_masters, count_can
 from linkwright.operators.normalize import attach_records, masters_of
 from linkwright.operators.profiles import country_blocks
 from linkwright.operators.token_index import BLOCK, as_documents, field_and_token, record_terms, term_frequencies
-from linkwright.operators.truth import flag_pairs, label_candidates, true_among
+from linkwright.operators.truth import count_labelled, flag_pairs, label_candidates, true_among
 from linkwright.session import small_table, stack
 
 FREQUENCY_CAPS = (50, 100, 250, 500, 1000)
@@ -143,8 +143,8 @@ def top_k_recall_curve(
 ) -> DataFrame:
     """Candidate counts and recall for several sizes of the per-record cap."""
     # A record is cut at k exactly if it has a pair of rank k + 1.
-    ranked = label_candidates(top_candidates(records, replace(blocking, top_k=max(sizes) + 1)), true_pairs)
-    per_rank = ranked.groupBy("source", "pair_rank").agg(F.count("*").alias("pairs"), F.sum("label").alias("hits"))
+    ranked = top_candidates(records, replace(blocking, top_k=max(sizes) + 1))
+    per_rank = count_labelled(ranked, true_pairs, ["source", "pair_rank"])
     measures = [
         measure
         for k in sizes

@@ -10,7 +10,7 @@ from linkwright.operators import token_index
 from linkwright.operators.changes import candidate_changes
 from linkwright.operators.normalize import distinct_rows
 from linkwright.operators.sampling import learning_pairs, worth_labelling
-from linkwright.operators.truth import label_candidates, true_among
+from linkwright.operators.truth import count_labelled, label_candidates, true_among
 
 PAIRS = 40_000
 
@@ -115,3 +115,9 @@ def test_pairs_that_thinning_drops_are_not_shuffled_to_be_labelled(candidates, t
     kept = learning_pairs(label_candidates(worth_labelling(candidates, true_pairs), true_pairs))
     assert max(shuffled_rows(kept)) < PAIRS / 3
     assert sorted(kept.collect()) == sorted(learning_pairs(label_candidates(candidates, true_pairs)).collect())
+
+
+def test_false_candidates_are_counted_without_being_shuffled(candidates, true_pairs, without_broadcasts):
+    counts = count_labelled(candidates, true_pairs, ["pair_rank"])
+    assert max(shuffled_rows(counts)) < PAIRS / 10
+    assert sorted(map(tuple, counts.collect())) == [(rank, 1000, 1000 * (rank == 3)) for rank in range(1, 41)]
