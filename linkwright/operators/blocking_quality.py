@@ -13,7 +13,7 @@ from linkwright.operators.blocking import Blocking, blocks_of_masters, count_can
 from linkwright.operators.normalize import attach_records, masters_of
 from linkwright.operators.profiles import country_blocks
 from linkwright.operators.token_index import BLOCK, as_documents, field_and_token, record_terms, term_frequencies
-from linkwright.operators.truth import count_labelled, flag_pairs, label_candidates, true_among
+from linkwright.operators.truth import count_labelled, flag_pairs, true_among
 from linkwright.session import small_table, stack
 
 FREQUENCY_CAPS = (50, 100, 250, 500, 1000)
@@ -164,11 +164,7 @@ def top_k_recall_curve(
 def quality_by_country(true_pairs: DataFrame, records: DataFrame, capped: DataFrame) -> DataFrame:
     """Recall, purity and reduction of the capped candidates per source and country of the master list."""
     unit = ["source", "country"]
-    per_master = (
-        label_candidates(capped, true_pairs)
-        .groupBy(*unit, "s1_id")
-        .agg(F.count("*").alias("pairs"), F.sum("label").alias("hits"))
-    )
+    per_master = count_labelled(capped, true_pairs, [*unit, "s1_id"])
     offered = per_master.groupBy(unit).agg(
         F.sum("pairs").alias("candidate_pairs"), F.count("*").alias("served"), F.sum("hits").alias("found")
     )

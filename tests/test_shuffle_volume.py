@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkwright.functions import key_filter
 from linkwright.operators import token_index
+from linkwright.operators.blocking_quality import quality_by_country
 from linkwright.operators.changes import candidate_changes
 from linkwright.operators.normalize import distinct_rows
 from linkwright.operators.sampling import learning_pairs, worth_labelling
@@ -121,3 +122,11 @@ def test_false_candidates_are_counted_without_being_shuffled(candidates, true_pa
     counts = count_labelled(candidates, true_pairs, ["pair_rank"])
     assert max(shuffled_rows(counts)) < PAIRS / 10
     assert sorted(map(tuple, counts.collect())) == [(rank, 1000, 1000 * (rank == 3)) for rank in range(1, 41)]
+
+
+def test_quality_by_country_shuffles_counts_instead_of_pairs(spark, candidates, true_pairs, without_broadcasts):
+    records = spark.range(1200).selectExpr("1 AS source", "'S1-' || id AS entity_id", "'US' AS country")
+    quality = quality_by_country(true_pairs, records, candidates)
+    assert max(shuffled_rows(quality)) < PAIRS / 10
+    row = quality.where("source = 2").first()
+    assert (row.candidate_pairs, row.entities_without, row.true_pairs, row.found) == (PAIRS, 200, 1000, 1000)
