@@ -12,6 +12,7 @@ from linkwright.operators.changes import candidate_changes
 from linkwright.operators.normalize import distinct_rows
 from linkwright.operators.sampling import learning_pairs, worth_labelling
 from linkwright.operators.truth import count_labelled, label_candidates, true_among
+from linkwright.sources import versioned
 
 PAIRS = 40_000
 
@@ -130,3 +131,16 @@ def test_quality_by_country_shuffles_counts_instead_of_pairs(spark, candidates,
     assert max(shuffled_rows(quality)) < PAIRS / 10
     row = quality.where("source = 2").first()
     assert (row.candidate_pairs, row.entities_without, row.true_pairs, row.found) == (PAIRS, 200, 1000, 1000)
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_a_look_up_of_many_keys_does_not_shuffle_the_stored_table(
+    spark, tmp_path, monkeypatch, without_broadcasts, most_broadcast
+):
+    monkeypatch.setattr(versioned, "MAX_BROADCAST_KEYS", most_broadcast, raising=False)
+    table = versioned.KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "id AS value"), 0)
+    table.upsert(spark.range(10).selectExpr("id AS key", "-id AS value"), 1, removed="key = 5")
+    found = table.read(among=spark.range(500).selectExpr("int(id) AS key"))
+    assert max(shuffled_rows(found), default=0) < 2000
+    assert dict(found.collect()) == {key: -key if key < 10 else key for key in range(500) if key != 5}
