@@ -15,6 +15,7 @@ from linkwright.operators.profiles import country_blocks
 from linkwright.operators.token_index import BLOCK, as_documents, field_and_token, record_terms, term_frequencies
 from linkwright.operators.truth import count_labelled, flag_pairs, true_among
 from linkwright.session import small_table, stack
+from linkwright.sources.scratch import materialize
 
 FREQUENCY_CAPS = (50, 100, 250, 500, 1000)
 CAP_SIZES = (1, 2, 5, 10, 20, 40, 80)
@@ -73,10 +74,16 @@ def trace_true_pairs(true_pairs: DataFrame, records: DataFrame, blocking: Blocki
 def blocking_recall(
     true_pairs: DataFrame, records: DataFrame, capped: DataFrame, blocking: Blocking = Blocking()
 ) -> DataFrame:
-    """Per source, the true pairs and how many of them survive blocking and the cap."""
-    traced = flag_pairs(trace_true_pairs(true_pairs, records, blocking), true_among(capped, true_pairs), "in_capped")
+    """Per source, the true pairs and how many of them survive blocking and the cap.
+
+    The ``capped`` pairs are among those that ``blocking`` finds, so only the true pairs that they lack are traced.
+    """
+    flagged = flag_pairs(true_pairs.where("source IS NOT NULL"), true_among(capped, true_pairs), "in_capped")
+    flagged = materialize(flagged, "true-pairs")
+    traced = trace_true_pairs(flagged.where("in_capped = 0").drop("in_capped"), records, blocking)
     totals = _totals_per_source(
-        traced.selectExpr("source", "1 AS true_pairs", "is_candidate AS in_blocking", "in_capped")
+        flagged.selectExpr("source", "1 AS true_pairs", "in_capped AS in_blocking", "in_capped"),
+        traced.selectExpr("source", "int(is_candidate) AS in_blocking"),
     )
     return totals.selectExpr(
         "*",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwright.functions import key_filter
-from linkwright.operators import token_index
+from linkwright.operators import blocking_quality, token_index
 from linkwright.operators.blocking_quality import quality_by_country
 from linkwright.operators.changes import candidate_changes
 from linkwright.operators.normalize import distinct_rows
@@ -144,3 +144,20 @@ def test_a_look_up_of_many_keys_does_not_shuffle_the_stored_table(
     found = table.read(among=spark.range(500).selectExpr("int(id) AS key"))
     assert max(shuffled_rows(found), default=0) < 2000
     assert dict(found.collect()) == {key: -key if key < 10 else key for key in range(500) if key != 5}
+
+
+def test_only_true_pairs_that_the_cap_lacks_are_traced(spark, monkeypatch, candidates, true_pairs):
+    ids = true_pairs.selectExpr("stack(2, 1, s1_id, 2, o_id) AS (source, entity_id)", "s1_id")
+    tokens = "array(if(entity_id = 'S2-2', 'other', s1_id)) AS name_tokens", "array('road') AS addr_tokens"
+    records = ids.selectExpr("source", "entity_id", "'US' AS country", *tokens)
+    trace, traced = blocking_quality.trace_true_pairs, []
+
+    def counting_trace(pairs, *arguments):
+        traced.append(pairs.count())
+        return trace(pairs, *arguments)
+
+    monkeypatch.setattr(blocking_quality, "trace_true_pairs", counting_trace)
+    capped = candidates.where("s1_id NOT IN ('S1-0', 'S1-1', 'S1-2')")
+    row = blocking_quality.blocking_recall(true_pairs, records, capped).where("source = 2").first()
+    assert (row.true_pairs, row.in_blocking, row.in_capped) == (1000, 999, 997)
+    assert traced == [3]
