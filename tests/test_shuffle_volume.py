@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linkwright.functions import key_filter
+from linkwright.kernels.packed_lists import pack, unpack
 from linkwright.operators import blocking_quality, token_index
 from linkwright.operators.blocking_quality import quality_by_country
 from linkwright.operators.changes import candidate_changes
@@ -161,3 +165,18 @@ def test_only_true_pairs_that_the_cap_lacks_are_traced(spark, monkeypatch, candi
     row = blocking_quality.blocking_recall(true_pairs, records, capped).where("source = 2").first()
     assert (row.true_pairs, row.in_blocking, row.in_capped) == (1000, 999, 997)
     assert traced == [3]
+
+
+def test_lists_travel_in_fewer_bytes_as_codes_and_come_back_as_they_were():
+    draw = random.Random(1)
+    words = ["a" + "".join(draw.choices("abcdefghijklmnopqrstuvwxyzé", k=8)) for _ in range(600)]
+    lines = [[" ".join(draw.sample(words, draw.randrange(9))) for _ in range(size)] for size in (1, 2, 50, 200)]
+    lines += [[""], ["", "", ""], [words[0]], [words[-1]], ["", words[-1], ""]]
+    ids = pa.array([[f"S2-{n}" for n in range(len(some))] for some in lines])
+    frequent, vocabulary = pa.array(["\n".join(some) for some in lines]), pa.array(words[:-20])
+    plain, coded = (pa.Table.from_struct_array(pack(ids, frequent, known)) for known in (None, vocabulary))
+    assert coded["packed"].nbytes < 0.6 * plain["packed"].nbytes
+    for rows in (slice(None), slice(4, 7)):
+        restored = unpack(coded[rows], vocabulary)
+        assert restored["ids"].to_pylist() == ids[rows].to_pylist()
+        assert restored["frequent"].to_pylist() == frequent[rows].to_pylist()
