@@ -7,7 +7,7 @@ import tracemalloc
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from linkwright.kernels.packed_lists import pack, unpack
+from linkwright.kernels.packed_lists import in_parts, pack, unpack
 from linkwright.operators import token_index
 from linkwright.operators.blocking import index_noisy_records
 from linkwright.operators.normalize import masters_of
@@ -38,3 +38,26 @@ def test_a_shard_is_worked_on_in_parts_of_bounded_load(records, monkeypatch):
 
     served, most = token_index.in_shards(owners, index, weigh, schema).agg(F.sum("owners"), F.max("load")).first()
     assert served == token_index.assign_shards(owners, index, tasks=1).count() and 0 < most < 2000
+
+
+def test_a_shard_s_lists_are_not_held_in_memory_together():
+    def batches():
+        for n in range(40):
+            owner = {"terms": [[f"n{n}"]], "country": ["US"], "heaviest": [n], "load": [10]}
+            lists = {"term": [f"n{n}"], "country": ["US"], "packed": [bytes([n]) * (1 << 20)]}
+            yield pa.record_batch(owner), pa.record_batch(lists)
+
+    before, served = pa.total_allocated_bytes(), []
+    for owners, lists in in_parts(batches(), 20):
+        assert pa.total_allocated_bytes() - before < 10 << 20
+        assert [packed[0] for packed in lists["packed"].to_pylist()] == owners["heaviest"].to_pylist()
+        served += owners["heaviest"].to_pylist()
+    assert served == list(range(40))
+
+
+def test_long_lists_of_similar_terms_are_not_stored_side_by_side(spark):
+    term = "if(id < 6000, 'a' || id % 300, 'n' || id) AS term"
+    entries = spark.range(15_000).selectExpr(term, "'US' AS country", "2 AS source", "string(id) AS entity_id")
+    lists = token_index.posting_lists(entries.selectExpr("*", "'' AS frequent", "1 AS load", "'' AS own_list"))
+    loads = lists.toArrow()["load"].to_numpy()
+    assert max(loads[start : start + 100].sum() for start in range(0, len(loads), 100)) < 500
